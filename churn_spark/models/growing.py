@@ -1,0 +1,101 @@
+"""Growing a small random forest inside one task.
+
+MLlib fits one model per series of Spark jobs, which suits a large table but not thousands of small
+companies. This grows the same kind of forest for a company whose rows are known to fit in a task.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from churn_spark.models.trees import LEAF, Trees
+
+# Trees grow side by side, as many as keep this many (tree, row) pairs in memory.
+_PAIRS_AT_ONCE = 500_000
+
+
+def _gini(weights: np.ndarray) -> np.ndarray:
+    return weights[:, 0] * weights[:, 1] / (weights[:, 0] + weights[:, 1])
+
+
+def _best_cuts(
+    node: np.ndarray, values: np.ndarray, draws: np.ndarray, class_weights: np.ndarray, min_leaf_weight: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes whose ``values`` can be cut, the least impurity that a cut leaves, and its threshold."""
+    order = np.lexsort((values, node))
+    node, values, through = node[order], values[order], np.cumsum(draws[order], axis=0)
+    before = np.vstack([[0, 0], through])
+    cuts = np.flatnonzero((node[:-1] == node[1:]) & (values[:-1] < values[1:]))
+    left = (through[cuts] - before[np.searchsorted(node, node[cuts])]) * class_weights
+    right = (before[np.searchsorted(node, node[cuts], side="right")] - through[cuts]) * class_weights
+    allowed = np.minimum(left.sum(axis=1), right.sum(axis=1)) >= min_leaf_weight
+    cuts, impurity = cuts[allowed], (_gini(left) + _gini(right))[allowed]
+    by_merit = np.lexsort((impurity, node[cuts]))
+    winners = by_merit[np.diff(node[cuts][by_merit], prepend=-1) > 0]
+    below, above = values[cuts[winners]], values[cuts[winners] + 1]
+    midway = (below + above) / 2
+    return node[cuts[winners]], impurity[winners], np.where(midway < above, midway, below)
+
+
+def _levels(
+    points: np.ndarray, labels: np.ndarray, tree: np.ndarray, limits: tuple[int, int, float], rng: np.random.Generator
+) -> Iterator[pa.Table]:
+    """The nodes of several trees, one depth at a time. Node k has the children 2k + 1 and 2k + 2."""
+    n_candidates, max_depth, min_leaf_share = limits
+    n_rows, n_features = points.shape
+    class_weights = n_rows / (2 * np.bincount(labels))
+    bootstrap = rng.multinomial(n_rows, np.full(n_rows, 1 / n_rows), size=len(tree))
+    node, row = np.nonzero(bootstrap)
+    draws = bootstrap[node, row, np.newaxis] * np.eye(2, dtype=int)[labels[row]]
+    number, depth = np.zeros_like(tree), 0
+    while len(tree):
+        weights = np.column_stack([np.bincount(node, column, len(tree)) for column in draws.T]) * class_weights
+        is_open = (weights.all(axis=1) & (depth < max_depth))[node]
+        node, row, draws = node[is_open], row[is_open], draws[is_open]
+
+        feature, threshold, least = np.full(len(tree), LEAF), np.zeros(len(tree)), np.full(len(tree), np.inf)
+        n_tried = np.zeros(len(tree), int)
+        # A feature that cannot be cut in a node does not count among that node's candidates.
+        for candidate in rng.random((len(tree), n_features)).argsort(axis=1).T:
+            on = n_tried[node] < n_candidates
+            values = points[row[on], candidate[node[on]]]
+            cut, impurity, at = _best_cuts(node[on], values, draws[on], class_weights, min_leaf_share * n_rows)
+            n_tried[cut] += 1
+            better = impurity < least[cut]
+            cut = cut[better]
+            feature[cut], threshold[cut], least[cut] = candidate[cut], at[better], impurity[better]
+
+        yield pa.table(
+            {
+                "tree_no": tree,
+                "node_no": number,
+                "feature_no": feature,
+                "threshold": threshold,
+                "left_no": 2 * number + 1,
+                "right_no": 2 * number + 2,
+                "weight_0": weights[:, 0],
+                "weight_1": weights[:, 1],
+            }
+        )
+        splits = feature != LEAF
+        node, row, draws = node[splits[node]], row[splits[node]], draws[splits[node]]
+        node = 2 * (np.cumsum(splits) - 1)[node] + (points[row, feature[node]] > threshold[node])
+        tree, number, depth = tree[splits].repeat(2), (2 * number[splits, np.newaxis] + [1, 2]).ravel(), depth + 1
+
+
+def grow_forest(
+    points: np.ndarray,
+    labels: np.ndarray,
+    n_trees: int,
+    n_candidates: int,
+    max_depth: int,
+    min_leaf_share: float,
+    seed: int,
+) -> Trees:
+    """Bootstrapped, class-balanced Gini trees that try ``n_candidates`` random features per split."""
+    rng, limits = np.random.default_rng(seed), (n_candidates, max_depth, min_leaf_share)
+    n_batches = min(n_trees, n_trees * len(points) // _PAIRS_AT_ONCE + 1)
+    batches = np.array_split(np.arange(n_trees), n_batches)
+    levels = [level for trees in batches for level in _levels(points, labels, trees, limits, rng)]
+    return Trees.from_table(pa.concat_tables(levels))

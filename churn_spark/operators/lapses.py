@@ -1,0 +1,55 @@
+"""Lapse alerts, kept as each customer's spells of activity.
+
+A spell is a longest run of orders without a lapse between them, and every spell's end is an alert that
+has either fallen due or will if nothing more is ordered. Spells only ever grow and merge, so adding
+orders in any sequence, any number of times, gives the same result, and no order has to be kept.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from churn_spark.domain import CUSTOMER_KEY, MAX_IDLE_DAYS
+from churn_spark.functions.dates import timestamp
+from churn_spark.operators.rollups import is_attributable
+
+LAPSE_AFTER = timedelta(days=MAX_IDLE_DAYS + 1)
+
+
+def order_stretches(feed: DataFrame) -> DataFrame:
+    """Each customer's first and last order in calendar stretches too short to hold a lapse.
+
+    This reduces even the busiest account to four rows a year before anything is shuffled.
+    """
+    stretch = F.floor(F.unix_date(F.col("tx_ts").cast("date")) / LAPSE_AFTER.days)
+    return (
+        feed.where(is_attributable())
+        .groupBy(*CUSTOMER_KEY, stretch.alias("stretch"))
+        .agg(F.min("tx_ts").alias("first_order_at"), F.max("tx_ts").alias("last_order_at"))
+        .drop("stretch")
+    )
+
+
+def merge_spells(stretches: DataFrame) -> DataFrame:
+    """Join stretches or earlier spells, which may overlap, into spells with their lapse and return times."""
+    in_order = Window.partitionBy(*CUSTOMER_KEY).orderBy("first_order_at")
+    active_until = F.max("last_order_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_spell = F.coalesce(F.col("first_order_at") >= active_until + LAPSE_AFTER, F.lit(True))
+    spells = (
+        stretches.withColumn("spell_start", F.when(starts_spell, F.col("first_order_at")))
+        .withColumn("first_order_at", F.max("spell_start").over(in_order))
+        .groupBy(*CUSTOMER_KEY, "first_order_at")
+        .agg(F.max("last_order_at").alias("last_order_at"))
+    )
+    return spells.withColumns(
+        {"lapsed_at": F.col("last_order_at") + LAPSE_AFTER, "returned_at": F.lead("first_order_at").over(in_order)}
+    )
+
+
+def alerts_due(spells: DataFrame, as_of: datetime) -> DataFrame:
+    """The alerts raised by ``as_of``. One is still open if ``returned_at`` is null."""
+    now, returned_at = timestamp(as_of), F.col("returned_at")
+    return spells.where(F.col("lapsed_at") <= now).select(
+        *CUSTOMER_KEY, "last_order_at", "lapsed_at", F.when(returned_at <= now, returned_at).alias("returned_at")
+    )
