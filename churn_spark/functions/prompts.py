@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churn_spark.domain import CAPTIONS, LIFETIME, Factor
-from churn_spark.functions.numbers import number_text
+from churn_spark.functions.numbers import is_finite, number_text
 from churn_spark.functions.text import NOT_AVAILABLE
 
 CUSTOMER_ADVISER = "You advise an online shop on keeping one customer. Suggest steps its staff can take."
@@ -26,9 +26,9 @@ _MONEY_FEATURES = ("avg_order_total_weekly", "avg_order_total_monthly")
 
 
 def _figure_line(feature: str, available: Collection[str]) -> Column:
-    value = number_text(F.col(feature)) if feature in available else F.lit(None)
-    amount = F.concat(F.lit("$" if feature in _MONEY_FEATURES else ""), value)
-    return F.concat(F.lit(f"{CAPTIONS[feature]}: "), F.coalesce(amount, F.lit(NOT_AVAILABLE)))
+    value = F.col(feature) if feature in available else F.lit(None)
+    amount = F.concat(F.lit("$" if feature in _MONEY_FEATURES else ""), number_text(value))
+    return F.concat(F.lit(f"{CAPTIONS[feature]}: "), F.when(is_finite(value), amount).otherwise(NOT_AVAILABLE))
 
 
 def customer_prompt(factors: Sequence[Factor], available: Collection[str] = LIFETIME.features) -> Column:

@@ -73,15 +73,13 @@ def check_uploads(uploads: DataFrame, features: Sequence[str] = LIFETIME.feature
     )
 
 
-def score_lines(uploads: DataFrame, model: Model) -> DataFrame:
-    """One row per line of the scored files, from which every other output is a projection.
+def parse_lines(uploads: DataFrame, features: Sequence[str] = LIFETIME.features) -> DataFrame:
+    """One row per line, with its upload's verdict, its ``values``, and its features as doubles.
 
-    Line 0 is the header and the only line of a rejected upload. Records have their features as doubles
-    and their ``churn_prediction``. ``csv_line`` is the line to send back: all the uploaded values, with
-    the prediction in place of an uploaded one or else at the end.
+    Line 0 is the header. It is the only line of a rejected upload, and has no values there.
     """
     lines = F.when(F.col("status") == ACCEPTED, F.col("lines")).otherwise(F.array(F.lit(None)))
-    exploded = check_uploads(uploads, model.features).select(
+    exploded = check_uploads(uploads, features).select(
         "upload_id",
         "file_name",
         "status",
@@ -90,19 +88,29 @@ def score_lines(uploads: DataFrame, model: Model) -> DataFrame:
         F.size("header").alias("width"),
         F.posexplode(lines).alias("line_no", "values"),
     )
-    values, width, old_answer_at = F.col("values"), F.col("width"), F.col("position")[PREDICTION]
-    typed = exploded.withColumns(
+    values = F.col("values")
+    return exploded.withColumns(
         {name: F.when(F.col("line_no") > 0, _value(values, name)) for name in TEXT_COLUMNS}
-        | {name: parse_number(_value(values, name)) for name in model.features}
+        | {name: parse_number(_value(values, name)) for name in features}
     )
+
+
+def score_lines(uploads: DataFrame, model: Model) -> DataFrame:
+    """The lines with their ``churn_prediction``, from which every output of scoring uploads follows.
+
+    ``csv_line`` is the line to send back: all the uploaded values, with the prediction in place of an
+    uploaded one or else at the end.
+    """
+    values, width, old_answer_at = F.col("values"), F.col("width"), F.col("position")[PREDICTION]
     answer = F.when(F.col("line_no") == 0, PREDICTION).otherwise(F.col(PREDICTION).cast("string"))
     answer_at = F.when(old_answer_at >= 0, old_answer_at).otherwise(width)
     cells = F.transform(
         F.sequence(F.lit(0), F.greatest(width - 1, answer_at)),
         lambda at: F.when(at == answer_at, answer).otherwise(F.get(values, at)),
     )
-    scored = score(typed, model).withColumn("csv_line", F.when(values.isNotNull(), join_values(cells)))
-    return scored.drop("position", "width", "values", PROBABILITY)
+    scored = score(parse_lines(uploads, model.features), model)
+    lines = scored.withColumn("csv_line", F.when(values.isNotNull(), join_values(cells)))
+    return lines.drop("position", "width", "values", PROBABILITY)
 
 
 def scored_records(lines: DataFrame, features: Sequence[str] = LIFETIME.features) -> DataFrame:
