@@ -32,6 +32,7 @@ BOOSTING_STEP = 0.3
 RIDGE_PENALTY = 0.01
 
 _ROWS_PER_PARTITION = 100_000
+_WEIGHT_STEP = 2.0**-18
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -57,16 +58,28 @@ def repeatable_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(n_partitions, place).sortWithinPartitions(place)
 
 
-def _examples(train: DataFrame, scaler: Scaler, label: str) -> DataFrame:
-    """MLlib's input, materialised because it makes several passes before it caches anything."""
+def _stable(statistic: float) -> float:
+    """A statistic without its last digits, which depend on the order in which tasks finish."""
+    return float(f"{statistic:.9g}")
+
+
+def _examples(train: DataFrame, family: Family, label: str, scaler: Scaler | None = None) -> tuple[DataFrame, Scaler]:
+    """MLlib's input and the scaler behind it, materialised because MLlib reads it several times.
+
+    The class weights are multiples of a power of two. Their sums are then exact in any order, so two
+    equally good splits tie in the same way in every run.
+    """
     sizes = class_sizes(train, label)
     require_both_classes(sizes)
+    if scaler is None:
+        exact = fit_scaler(train, family.features)
+        scaler = Scaler(exact.features, tuple(map(_stable, exact.means)), tuple(map(_stable, exact.scales)))
     examples = repeatable_layout(train, sum(sizes.values())).select(
         array_to_vector(F.array(*scaler.columns())).alias("features"),
         F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
-        balanced_weight(label, sizes).alias("weight"),
+        (F.rint(balanced_weight(label, sizes) / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
     )
-    return materialize(examples)
+    return materialize(examples), scaler
 
 
 def _exported_trees(spark: SparkSession, ensemble: MLWritable, weight_0: Column, weight_1: Column) -> Trees:
@@ -96,7 +109,7 @@ def fit_forest(
     scaler: Scaler | None = None,
 ) -> Model:
     """A random forest on complete rows, standardised by their own statistics unless given a ``scaler``."""
-    scaler = scaler or fit_scaler(train, family.features)
+    examples, scaler = _examples(train, family, label, scaler)
     forest = RandomForestClassifier(
         weightCol="weight",
         numTrees=N_TREES,
@@ -105,7 +118,7 @@ def fit_forest(
         minWeightFractionPerNode=MIN_LEAF_SHARE,
         featureSubsetStrategy=str(features_per_split(len(family.features))),
         seed=SEED,
-    ).fit(_examples(train, scaler, label))
+    ).fit(examples)
     class_weights = F.col("stats")
     trees = _exported_trees(train.sparkSession, forest, class_weights[0], class_weights[1])
     return Model(f"{family.name}_{FOREST}", family.name, FOREST, scaler, trees)
@@ -118,7 +131,7 @@ def fit_boosted(train: DataFrame, family: Family, label: str = LABEL) -> Model:
     lie outside 0 to 1. The Gini decrease of such weights is proportional to the decrease in variance,
     so scoring, importances and contributions need no second implementation.
     """
-    scaler = fit_scaler(train, family.features)
+    examples, scaler = _examples(train, family, label)
     ensemble = GBTClassifier(
         weightCol="weight",
         maxIter=BOOSTING_ITERATIONS,
@@ -126,7 +139,7 @@ def fit_boosted(train: DataFrame, family: Family, label: str = LABEL) -> Model:
         stepSize=BOOSTING_STEP,
         maxBins=FINE_BINS,
         seed=SEED,
-    ).fit(_examples(train, scaler, label))
+    ).fit(examples)
     weight, weighted_output = F.col("stats")[0], F.col("stats")[1]
     # MLlib's margin is half the log-odds.
     weighted_log_odds = 2 * F.get(F.lit(list(ensemble.treeWeights)), "treeID") * weighted_output
@@ -136,9 +149,9 @@ def fit_boosted(train: DataFrame, family: Family, label: str = LABEL) -> Model:
 
 def fit_linear(train: DataFrame, family: Family, label: str = LABEL) -> Model:
     """Logistic regression: mean weighted log loss plus half the penalty times the squared coefficients."""
-    scaler = fit_scaler(train, family.features)
+    examples, scaler = _examples(train, family, label)
     fitted = LogisticRegression(
         weightCol="weight", regParam=RIDGE_PENALTY, standardization=False, tol=1e-12, maxIter=200
-    ).fit(_examples(train, scaler, label))
+    ).fit(examples)
     coefficients = tuple(fitted.coefficients.toArray().tolist())
     return Model(f"{family.name}_{LINEAR}", family.name, LINEAR, scaler, None, coefficients, fitted.intercept)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, LIFETIME, PREDICTION, WEEKLY
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
 from churn_spark.operators import reports, uploads
@@ -66,8 +66,9 @@ def score_csv_export(
     ``single_line``, values may not hold line breaks, and even one file is read by many tasks.
     """
     model = load_model(spark, model_dir, LIFETIME)
-    rows = csv_files.read_csv(spark, source, model.features, multiline=not single_line)
-    scored = score(rows, model).drop(PROBABILITY)
+    rows = csv_files.read_csv(spark, source, multiline=not single_line).withColumn("_as_sent", F.struct("*"))
+    answered = F.col("_as_sent").withField(PREDICTION, F.col(PREDICTION)).alias("record")
+    scored = score(csv_files.with_numbers(rows, model.features), model).select(answered).select("record.*")
     with output_store(spark, output_dir, "scored-export").commit(model=model.name) as commit:
         csv_files.write_csv(scored, commit.new_folder("scored"))
     return scored

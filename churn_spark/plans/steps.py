@@ -33,7 +33,7 @@ def export_scoring_rows(spark: SparkSession, source: str, *, output_dir: str | N
     store = output_store(spark, output_dir, "export")
     with store.commit() as commit:
         csv_files.write_csv(read_table(spark, source, SCORING_ROWS), commit.new_folder("rows"))
-    exported = csv_files.read_csv(spark, store.path("rows"), LIFETIME.features)
+    exported = csv_files.with_numbers(csv_files.read_csv(spark, store.path("rows")), LIFETIME.features)
     return exported.withColumn("row_id", F.col("row_id").cast("long"))
 
 

@@ -57,15 +57,15 @@ def stream_model_rollover(
     """
     models, store = ModelFolder(spark, model_dir or source), output_store(spark, output_dir, "answers")
     requests, is_early = read_table(spark, source, REQUESTS), F.col("received_at") < timestamp(rollover_at)
-    files_per_batch = max(1, requests.rdd.getNumPartitions())
+    inbox, files_per_batch = f"{store.root}/inbox", max(1, requests.rdd.getNumPartitions())
     phases = [(models.named(old_model), is_early), (models.live(LIFETIME), ~is_early)]
     for phase, (model, has_arrived) in enumerate(phases, 1):
         job = RequestScorer(store, model)
-        if store.notes.get("phase", 0) < phase:
-            with store.commit(phase=phase) as commit:
-                commit.append("inbox", requests.where(has_arrived).repartition(2 * files_per_batch))
-        if store.notes["phase"] == phase:
-            job.run(f"{store.root}/inbox/*", files_per_batch)
+        if store.notes.get("phases_done", 0) < phase:
+            # A rerun after a stop delivers this phase's requests again, and the job ignores them as copies.
+            requests.where(has_arrived).repartition(2 * files_per_batch).write.parquet(inbox, mode="append")
+            with store.commit(phases_done=phase):
+                job.run(inbox, files_per_batch)
     rounded = as_score(F.col(PROBABILITY))
     return job.result().select(
         "request_id", "model_name", rounded.alias(PROBABILITY), prediction(rounded).alias(PREDICTION)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churn_spark.functions.numbers import parse_number
+from churn_spark.session import small_frame
 from churn_spark.sources.tables import require_columns
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,16 +17,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, numbers: Sequence[str], multiline: bool = True) -> DataFrame:
-    """CSV files of any size that share one header, in any column order and with any extra columns.
+def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """CSV files of any size that share one header, with every column as text.
 
-    The columns named in ``numbers`` must be there and become doubles, null where they hold no finite
-    number. The others stay text. Turn ``multiline`` off if no value holds a line break: Spark can then
-    split one large file among many tasks.
+    Turn ``multiline`` off if no value holds a line break: Spark can then split one file among many tasks.
     """
-    rows = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
-    require_columns(rows, numbers)
-    return rows.withColumns({name: parse_number(F.col(name)) for name in numbers})
+    return spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
+
+
+def with_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named text columns, which must be there, as doubles; null where they hold no finite number."""
+    require_columns(rows, names)
+    return rows.withColumns({name: parse_number(F.col(name)) for name in names})
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -33,13 +36,21 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
 
     ``upload_id`` is a hash of the file's path, so it is the same in every run.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("content"),
-    )
+    scan = spark.read.load(path, "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    files = scan.select(F.col("_metadata.file_path").alias("url"), F.col("content").cast("string"))
+    # Spark lists a file of zero bytes but makes no row of it, and it too must get its rejection.
+    urls = [(url, "") for url in scan.inputFiles() if url.lower().endswith(".csv")]
+    listed = small_frame(spark, urls, "url string, content string")
+
+    def as_uploads(rows: DataFrame) -> DataFrame:
+        file_path = F.url_decode(F.replace(F.parse_url("url", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        return rows.select(
+            F.shiftrightunsigned(F.xxhash64(file_path), 1).alias("upload_id"),
+            F.substring_index(file_path, "/", -1).alias("file_name"),
+            "content",
+        )
+
+    return as_uploads(files).unionByName(as_uploads(listed).join(as_uploads(files), "upload_id", "left_anti"))
 
 
 def write_upload_folders(lines: DataFrame, path: str) -> None:

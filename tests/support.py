@@ -83,8 +83,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} is not {other}"
 
 
-def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, source: str, statement: str, may_be_empty: bool = False) -> None:
     columns, rows = run_sql(source, statement)
+    assert rows or may_be_empty, "the tables give the statement nothing to return"
     assert result.columns == columns
     assert_same_rows(result, rows)
 
