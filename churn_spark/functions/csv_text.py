@@ -18,35 +18,26 @@ _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
 def _terminated(document: Column) -> Column:
     """The text without a byte-order mark, and with its last line ended."""
-    return F.concat(F.regexp_replace(document, r"\A﻿", ""), F.lit("\n"))
+    return F.concat(F.regexp_replace(document, r"\A\x{FEFF}", ""), F.lit("\n"))
 
 
 def has_open_quote(document: Column) -> Column:
     return document.contains('"') & ~_terminated(document).rlike(rf"\A(?:{_RECORD}\r?\n)*+\z")
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    trailing = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, trailing)).otherwise(field)
-
-
-def _values(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+def split_records(document: Column) -> Column:
+    """The text of every record, header first. Empty lines are left out, and so is all after an open quote."""
+    return F.array_remove(F.regexp_extract_all(_terminated(document), F.lit(rf"\G({_RECORD})\r?\n"), 1), "")
 
 
-def split_document(document: Column) -> Column:
-    """The values of every non-empty line, header first, as an array of arrays of strings."""
-    records = F.regexp_extract_all(_terminated(document), F.lit(rf"\G({_RECORD})\r?\n"), 1)
-    return F.transform(F.array_remove(records, ""), _values)
+def split_fields(record: Column) -> Column:
+    """A record's fields as they were written, quotes included."""
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
-def _quote(value: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[",\r\n﻿]'), quoted).otherwise(value)
-
-
-def join_values(values: Column) -> Column:
-    """One CSV record that reads back as ``values``; a null is written as an empty field."""
-    return F.array_join(F.transform(values, _quote), ",", "")
+def unquote(field: Column) -> Column:
+    """The value that a field stands for."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    trailing = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, trailing)).otherwise(field)

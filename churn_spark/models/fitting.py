@@ -31,7 +31,11 @@ BOOSTING_DEPTH = 3
 BOOSTING_STEP = 0.3
 RIDGE_PENALTY = 0.01
 
-_ROWS_PER_PARTITION = 100_000
+# Every partition sends MLlib a histogram per open node, so partitions are few: a handful of small ones,
+# and more only when they would outgrow a task's memory.
+_FEW_PARTITIONS = 8
+_MIN_PARTITION_ROWS = 5000
+_MAX_PARTITION_ROWS = 500_000
 _WEIGHT_STEP = 2.0**-18
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -53,7 +57,8 @@ def repeatable_layout(rows: DataFrame, n_rows: int) -> DataFrame:
 
     MLlib seeds its random draws per partition, so only a fixed layout makes a seed mean the same model.
     """
-    n_partitions = max(1, min(8, n_rows // 2000), math.ceil(n_rows / _ROWS_PER_PARTITION))
+    worthwhile = min(_FEW_PARTITIONS, round(n_rows / _MIN_PARTITION_ROWS))
+    n_partitions = max(2, worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
     place = F.xxhash64(*rows.columns)
     return rows.repartition(n_partitions, place).sortWithinPartitions(place)
 

@@ -125,6 +125,13 @@ def company_tables(nodes: DataFrame, family: Family) -> ModelTables:
     )
 
 
+def saved_company_nodes(folder: ModelFolder, family: Family) -> DataFrame:
+    """``company_id`` and the nodes of every company's saved forest."""
+    prefix = _name_prefix(family)
+    company_id = F.substr("model_name", F.lit(len(prefix) + 1)).try_cast("long").alias("company_id")
+    return folder.tables.nodes.where(F.col("model_name").startswith(prefix)).select(company_id, "*").drop("model_name")
+
+
 def load_company_model(spark: SparkSession, path: str, family: Family, company_id: int) -> Model:
     """The model that serves a company: its own if one was saved, else the shared one."""
     folder = ModelFolder(spark, path)

@@ -7,6 +7,7 @@ models trained here have the same form, can be inspected with SQL, and need no p
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -59,14 +60,17 @@ class ModelFolder:
         return self.named(self._live.get(family.name, f"{family.name}_forest"))
 
     def named(self, name: str) -> Model:
-        models = _read_models(self.tables, [name])
+        models = _read_models(self.tables, name)
         if not models:
             raise LookupError(f"No model named {name!r} in {self._path}")
         return models[0]
 
     def of_family(self, family: Family) -> list[Model]:
-        names = self.tables.bundles.where(F.col("family") == family.name).select("model_name").collect()
-        return _read_models(self.tables, [row.model_name for row in names])
+        return [model for model in self._all if model.family == family.name]
+
+    @cached_property
+    def _all(self) -> list[Model]:
+        return _read_models(self.tables)
 
 
 def collect_bounded(rows: DataFrame) -> pa.Table:
@@ -77,8 +81,8 @@ def collect_bounded(rows: DataFrame) -> pa.Table:
     return table
 
 
-def _read_models(tables: ModelTables, names: list[str]) -> list[Model]:
-    wanted = [table.where(F.col("model_name").isin(names)) for table in tables]
+def _read_models(tables: ModelTables, name: str | None = None) -> list[Model]:
+    wanted = [table.where(F.col("model_name") == name) if name else table for table in tables]
     bundles, features, nodes = in_parallel(tables.bundles.sparkSession, collect_bounded, wanted)
     return [_assemble(bundle, features, nodes) for bundle in bundles.sort_by("model_name").to_pylist()]
 
@@ -136,7 +140,7 @@ def save_tables(commit: Commit, tables: ModelTables, live: Model) -> None:
     """
     named = zip(_SCHEMAS, tables, strict=True)
     written = ModelTables(*in_parallel(tables.bundles.sparkSession, lambda entry: commit.replace(*entry), named))
-    if [model.fingerprint for model in _read_models(written, [live.name])] != [live.fingerprint]:
+    if [model.fingerprint for model in _read_models(written, live.name)] != [live.fingerprint]:
         raise OSError(f"Model {live.name!r} does not read back as it was written")
     commit.notes["live_models"] = {live.family: live.name}
 

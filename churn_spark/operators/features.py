@@ -21,6 +21,8 @@ from churn_spark.functions.labels import lifetime_churn, weekly_churn
 from churn_spark.functions.numbers import all_finite
 from churn_spark.sources.tables import require_columns
 
+_CUTOFF_STEP_DAYS = WINDOW_DAYS // 3
+
 
 def lifetime_feature_columns(as_of: Column) -> dict[str, Column]:
     """The five lifetime features of a summary row, by name.
@@ -64,6 +66,11 @@ def trailing_weeks(weekly: DataFrame, as_of: datetime, weeks: int = WINDOW_WEEKS
     return weekly.where(F.col("week_end_date") >= F.lit(window_start(as_of, weeks)))
 
 
+def measure_sums() -> list[Column]:
+    """Aggregates that sum the four measures under their own names."""
+    return [F.sum(measure).alias(measure) for measure in WINDOW_FEATURE_OF]
+
+
 def window_sums(within: Column | None = None) -> list[Column]:
     """Aggregates that sum the four measures into the four weekly features, money exactly."""
     return [
@@ -91,31 +98,49 @@ def weekly_features(weekly: DataFrame, as_of: datetime) -> DataFrame:
     return with_weekly_label(money_as_double(trailing_sums(weekly, as_of)))
 
 
-def features_with_outcome(weekly: DataFrame, first: date, last: date, step_days: int = 28) -> DataFrame:
-    """Complete weekly features at past cut-offs (``as_of_date``), labelled by what came after.
+def _around(weekly: DataFrame, first: date, last: date) -> DataFrame:
+    reach = timedelta(days=WINDOW_DAYS)
+    return weekly.where(F.col("week_end_date").between(first - reach, last + reach))
 
-    Cut-offs run from ``first`` through ``last``. Nothing dated after a cut-off enters its features;
-    ``churned_later`` applies the weekly rule to the twelve weeks that follow, where no orders count as
-    zero. Each row is sent only to the few cut-offs near it, and one aggregation makes both sides.
-    """
-    reach, day = timedelta(days=WINDOW_DAYS), F.col("week_end_date")
-    offset = F.datediff(day, F.lit(first))
-    nearest = F.greatest(F.ceil((offset - WINDOW_DAYS) / step_days), F.lit(0)).cast("int")
-    furthest = F.least(F.floor((offset + WINDOW_DAYS) / step_days), F.lit((last - first).days // step_days))
-    near_cutoffs = (
-        weekly.where(day.between(first - reach, last + reach))
-        .withColumn("step", F.explode(F.when(nearest <= furthest, F.sequence(nearest, furthest.cast("int")))))
-        .withColumn("as_of_date", F.date_add(F.lit(first), F.col("step") * step_days))
-    )
-    is_later = day > F.col("as_of_date")
+
+def _features_and_outcome(rows: DataFrame, key: list[str], cutoff: Column) -> DataFrame:
+    is_later = F.col("week_end_date") > cutoff
 
     def later(measure: str) -> Column:
         return F.coalesce(F.sum(F.when(is_later, F.col(measure))), F.lit(0))
 
-    labelled = near_cutoffs.groupBy(*CUSTOMER_KEY, "as_of_date").agg(
-        *window_sums(~is_later), weekly_churn(later("order_count"), later("order_total")).alias(FORWARD_LABEL)
+    outcome = weekly_churn(later("order_count"), later("order_total")).alias(FORWARD_LABEL)
+    return money_as_double(rows.groupBy(*key).agg(*window_sums(~is_later), outcome).dropna(subset=WEEKLY.features))
+
+
+def features_with_outcome(weekly: DataFrame, cutoff: date) -> DataFrame:
+    """Complete weekly features at a past cut-off, labelled by what came after, from one aggregation.
+
+    Nothing dated after the cut-off enters a feature. ``churned_later`` applies the weekly rule to the
+    twelve weeks that follow, where no orders count as zero.
+    """
+    return _features_and_outcome(_around(weekly, cutoff, cutoff), CUSTOMER_KEY, F.lit(cutoff))
+
+
+def outcome_history(weekly: DataFrame, first: date, last: date) -> DataFrame:
+    """:func:`features_with_outcome` at every fourth week (``as_of_date``) from ``first`` through ``last``.
+
+    Windows start and end on cut-offs, so all dates strictly between two cut-offs count alike. They are
+    added up first, and only after the shuffles is each sum copied to the six or seven cut-offs near it.
+    """
+    offset = F.datediff("week_end_date", F.lit(first))
+    past_cutoff = F.pmod(offset, F.lit(_CUTOFF_STEP_DAYS))
+    stand_in = F.date_sub("week_end_date", F.greatest(past_cutoff - 1, F.lit(0))).alias("week_end_date")
+    periods = _around(weekly, first, last).groupBy(*CUSTOMER_KEY, stand_in).agg(*measure_sums())
+
+    nearest = F.greatest(F.ceil((offset - WINDOW_DAYS) / _CUTOFF_STEP_DAYS), F.lit(0))
+    furthest = F.floor(F.least(offset + WINDOW_DAYS, F.lit((last - first).days)) / _CUTOFF_STEP_DAYS)
+    near_cutoffs = (
+        periods.repartition(*CUSTOMER_KEY)
+        .withColumn("step", F.explode(F.when(nearest <= furthest, F.sequence(nearest, furthest))))
+        .withColumn("as_of_date", F.date_add(F.lit(first), F.col("step").cast("int") * _CUTOFF_STEP_DAYS))
     )
-    return money_as_double(labelled.dropna(subset=WEEKLY.features))
+    return _features_and_outcome(near_cutoffs, [*CUSTOMER_KEY, "as_of_date"], F.col("as_of_date"))
 
 
 def label_counts(labelled: DataFrame, features: Sequence[str], label: str, groups: Sequence[str] = ()) -> DataFrame:

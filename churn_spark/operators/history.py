@@ -10,19 +10,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churn_spark.domain import (
-    CUSTOMER_KEY,
-    LABEL,
-    LIFETIME,
-    MEASURES,
-    WEEK_KEY,
-    WEEKLY,
-    WINDOW_DAYS,
-    WINDOW_FEATURE_OF,
-)
+from churn_spark.domain import CUSTOMER_KEY, LABEL, LIFETIME, WEEK_KEY, WEEKLY, WINDOW_DAYS, WINDOW_FEATURE_OF
 from churn_spark.functions.dates import every_week, week_end
 from churn_spark.operators.features import (
     lifetime_feature_columns,
+    measure_sums,
     money_as_double,
     window_sums,
     with_lifetime_label,
@@ -47,11 +39,7 @@ def _window_changes(weekly: DataFrame, first: date, last: date) -> DataFrame:
 
     The label is null while the window holds no row.
     """
-    by_date = (
-        _in_windows(weekly, first, last)
-        .groupBy(*WEEK_KEY)
-        .agg(*[F.sum(measure).alias(measure) for measure in MEASURES])
-    )
+    by_date = _in_windows(weekly, first, last).groupBy(*WEEK_KEY).agg(*measure_sums())
     day, enters = F.col("week_end_date"), F.col("sign") == 1
     sunday = F.when(enters, F.greatest(week_end(day), F.lit(first))).otherwise(week_end(day + (WINDOW_DAYS + 1)))
     moves = (

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import CUSTOMER_KEY, WEEK_KEY
 from churn_spark.functions.dates import week_end
+from churn_spark.operators.copies import drop_copies
 from churn_spark.sources.tables import MONEY
 
 SUMMARY_FIGURES = ["earliest_tx_date", "latest_tx_date", "order_count", "order_total"]
 
+# This many keys make about 10 MB.
+_MAX_BROADCAST_ROWS = 250_000
+
 
 def is_attributable() -> Column:
     """An order can be counted only if it says who placed it, and when."""
@@ -22,7 +26,7 @@ def is_attributable() -> Column:
 
 def distinct_orders(feed: DataFrame) -> DataFrame:
     """Each order once. Rows with the same ``tx_id`` are copies, so any of them will do."""
-    return feed.dropDuplicates(["tx_id"])
+    return drop_copies(feed, "tx_id")
 
 
 def countable_orders(feed: DataFrame) -> DataFrame:
@@ -107,8 +111,20 @@ def current_summary(summary: DataFrame) -> DataFrame:
     return freshest.select(*CUSTOMER_KEY, *[f"row.{name}" for name in SUMMARY_FIGURES])
 
 
-def merge_increments(stored: DataFrame, increments: DataFrame, key: list[str], totals: list[Column]) -> DataFrame:
-    """The new rows of just the keys that ``increments`` touch, with the ``action`` that stores them."""
+def merge_increments(
+    stored: DataFrame,
+    increments: DataFrame,
+    key: list[str],
+    totals: list[Column],
+    max_broadcast_rows: int = _MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """The new rows of just the keys that ``increments`` touch, with the ``action`` that stores them.
+
+    The keys of a small load are broadcast, so the stored table is scanned but not shuffled. A large load
+    touches so much of it that one aggregation over both is cheaper than a join.
+    """
+    if increments.count() <= max_broadcast_rows:
+        stored = stored.join(F.broadcast(increments.select(*key).distinct()), key, "left_semi")
     both = stored.select(*increments.columns, F.lit(True).alias("is_stored")).unionByName(
         increments.withColumn("is_stored", F.lit(False))
     )

@@ -39,12 +39,13 @@ def number_copies(rows: DataFrame) -> DataFrame:
 def shuffle_within(rows: DataFrame, strata: Sequence[str], key: Sequence[str] | None, seed: int = SEED) -> DataFrame:
     """Add a pseudo-random ``rank`` from 1 within each stratum, and the stratum's ``group_size``.
 
-    ``key`` names columns that are unique together; pass None if rows can repeat.
+    ``key`` names columns that are unique together; pass None if rows can repeat. ``rows`` is read twice
+    and should be materialised.
     """
-    keyed = rows if key else number_copies(rows)
+    keyed = rows if key else materialize(number_copies(rows))
     key = key or keyed.columns
     drawn = keyed.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
-    blocked = materialize(drawn.withColumn(BLOCK, F.shiftright("_draw", 64 - _BLOCK_BITS)))
+    blocked = drawn.withColumn(BLOCK, F.shiftright("_draw", 64 - _BLOCK_BITS))
     return materialize(rank_rows(blocked, ["_draw", *key], strata).select(*rows.columns, "rank", "group_size"))
 
 
@@ -71,7 +72,7 @@ def with_hold_out(shuffled: DataFrame, label: str, quotas: Mapping[int, int]) ->
 
 def stratified_split(rows: DataFrame, label: str, key: Sequence[str] | None, seed: int = SEED) -> DataFrame:
     """Shuffle the rows and mark exactly a fifth as ``is_test``, in the proportions of the classes."""
-    shuffled = shuffle_within(rows, [label], key, seed)
+    shuffled = shuffle_within(materialize(rows), [label], key, seed)
     return with_hold_out(shuffled, label, hold_out_quotas(class_sizes(shuffled, label)))
 
 
@@ -79,5 +80,5 @@ def stratified_folds(
     rows: DataFrame, label: str, key: Sequence[str] | None, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Shuffle the rows and add ``fold``; within a class, fold sizes differ by at most one."""
-    shuffled = shuffle_within(rows, [label], key, seed)
+    shuffled = shuffle_within(materialize(rows), [label], key, seed)
     return shuffled.withColumn("fold", F.pmod(F.col("rank") - 1, F.lit(n_folds)).cast("int"))

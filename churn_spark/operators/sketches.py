@@ -40,7 +40,8 @@ def feature_percentiles(
 def active_customers(feed: DataFrame, first: date, last: date) -> DataFrame:
     """Per company and Sunday, about how many distinct customers ordered in the trailing window.
 
-    Each order is read once, into the sketch of its week. Only the sketches go to thirteen windows each.
+    Each order is read once, into the sketch of its week. Only the sketches go to thirteen windows each,
+    after the last shuffle.
     """
     weeks = (
         feed.where(is_attributable())
@@ -49,7 +50,8 @@ def active_customers(feed: DataFrame, first: date, last: date) -> DataFrame:
     )
     sundays = every_week(F.greatest("week", F.lit(first)), F.least(F.col("week") + WINDOW_DAYS, F.lit(last)))
     return (
-        weeks.withColumn("as_of_date", F.explode(sundays))
+        weeks.repartition("company_id")
+        .withColumn("as_of_date", F.explode(sundays))
         .groupBy("company_id", "as_of_date")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("active_customers"))
     )

@@ -1,146 +1,145 @@
 """Checking and scoring uploads: whole CSV files, one per row, each with a header of its own.
 
-An upload is accepted or rejected as a whole. The verdict is reached within its row, before the records
-become rows of their own, so nothing has to be shuffled or joined back.
+The task that reads an upload only finds its line ends. The lines are then dealt out in parts of bounded
+size, so even an upload that holds a third of all records is parsed, scored and written by many tasks.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churn_spark.domain import LIFETIME, PREDICTION, PROBABILITY
-from churn_spark.functions.csv_text import has_open_quote, join_values, split_document
-from churn_spark.functions.numbers import parse_number
+from churn_spark.functions import csv_text
+from churn_spark.functions.numbers import all_finite, parse_number
 from churn_spark.functions.text import names_where
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
 
 ACCEPTED = "ok"
+# An upload is accepted or rejected as a whole, with the first of these that applies to any of its lines.
+STATUSES = ("empty", "malformed", "missing_column", "bad_value", ACCEPTED)
 TEXT_COLUMNS = ("customer_id", "note")
+LINES_PER_PART = 5000
 
+_PART_KEY = ["upload_id", "part_no"]
 
-def _value(record: Column, name: str) -> Column:
-    """A record's text in the first column of that name; null if it is empty or there is none."""
-    text = F.get(record, F.col("position")[name])
-    return F.when(text != "", text)
+
+def _parts(uploads: DataFrame, features: Sequence[str], lines_per_part: int) -> DataFrame:
+    """Each upload's ``records`` in one or more parts, each with what the header says about the columns."""
+    content, records, header = F.col("content"), F.col("records"), F.col("header")
+    split = uploads.withColumns(
+        {"records": csv_text.split_records(content), "has_open_quote": csv_text.has_open_quote(content)}
+    ).withColumn("header", F.transform(csv_text.split_fields(F.get(records, 0)), csv_text.unquote))
+    wanted = (*features, *TEXT_COLUMNS, PREDICTION)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(records), F.lit(1)), F.lit(lines_per_part))
+    described = split.select(
+        "upload_id",
+        "file_name",
+        "has_open_quote",
+        F.size(header).alias("width"),
+        F.struct(*[(F.array_position(header, name) - 1).cast("int").alias(name) for name in wanted]).alias("position"),
+        names_where({name: ~F.array_contains(header, name) for name in sorted(features)}).alias("missing_columns"),
+        records,
+    )
+    parts = F.posexplode(F.transform(starts, lambda start: F.slice(records, start, lines_per_part)))
+    return described.select(*described.columns[:-1], parts.alias("part_no", "records")).repartition(*_PART_KEY)
+
+
+def _text_or_null(field: Column) -> Column:
+    return F.when((field != "") & (field != '""'), csv_text.unquote(field))
 
 
-def check_uploads(uploads: DataFrame, features: Sequence[str] = LIFETIME.features) -> DataFrame:
-    """Each upload split into ``lines``, with its verdict.
+def parse_lines(
+    uploads: DataFrame, features: Sequence[str] = LIFETIME.features, lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
+    """One row per non-empty line, with its features as doubles and its own place in ``STATUSES``.
 
-    ``status`` is the first that applies of ``empty``, ``malformed`` (an open quote, or a record longer
-    than the header), ``missing_column``, ``bad_value`` (a feature that is neither empty nor a finite
-    number) and ``ok``. ``n_records`` and ``n_incomplete`` are given for accepted uploads only.
+    Line 0 is the header, and is there even for an empty upload. Columns bind by exact name, the first
+    of equal names counts, and a short record ends in empty values.
     """
-    content, header, lines = F.col("content"), F.col("header"), F.col("lines")
-    positions = [
-        (F.array_position(header, name) - 1).cast("int").alias(name)
-        for name in (*features, *TEXT_COLUMNS, PREDICTION)
-    ]
-    parsed = (
-        uploads.withColumns({"lines": split_document(content), "has_open_quote": has_open_quote(content)})
-        .withColumn("header", F.get(lines, 0))
-        .withColumn("position", F.struct(*positions))
+    lines = (
+        _parts(uploads, features, lines_per_part)
+        .select("*", F.posexplode_outer("records").alias("offset", "record"))
+        .withColumn("line_no", F.col("part_no") * lines_per_part + F.coalesce("offset", F.lit(0)))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+    )
+    columns = (*features, *TEXT_COLUMNS)
+    written = F.array(*[F.get("fields", F.col("position")[name]) for name in columns])
+    texts = lines.withColumn("texts", F.when(F.col("line_no") > 0, F.transform(written, _text_or_null))).withColumns(
+        {name: F.get("texts", n) for n, name in enumerate(columns)}
     )
-    records = F.slice(lines, 2, F.size(lines))
 
-    def in_any_feature(test: Callable[[Column], Column]) -> Callable[[Column], Column]:
-        return lambda record: reduce(operator.or_, (test(_value(record, name)) for name in features))
+    def n_filled() -> Column:
+        return reduce(operator.add, (F.col(name).isNotNull().cast("int") for name in features))
 
-    has_bad_value = in_any_feature(lambda text: text.isNotNull() & parse_number(text).isNull())
-    missing = names_where({name: F.col("position")[name] < 0 for name in sorted(features)})
+    typed = texts.withColumns({"n_texts": n_filled()} | {name: parse_number(F.col(name)) for name in features})
     status = (
-        F.when(F.col("has_open_quote") | F.exists(lines, lambda line: F.size(line) > F.size(header)), "malformed")
-        .when(header.isNull(), "empty")
-        .when(missing != "", "missing_column")
-        .when(F.exists(records, has_bad_value), "bad_value")
+        F.when(F.col("has_open_quote") | (F.size("fields") > F.col("width")), "malformed")
+        .when(F.col("record").isNull(), "empty")
+        .when(F.col("missing_columns") != "", "missing_column")
+        .when(n_filled() < F.col("n_texts"), "bad_value")
         .otherwise(ACCEPTED)
     )
-    accepted, incomplete = F.col("status") == ACCEPTED, F.filter(records, in_any_feature(F.isnull))
-    return (
-        parsed.withColumn("status", status)
-        .withColumns(
-            {
-                "missing_columns": F.when(F.col("status") == "missing_column", missing),
-                "n_records": F.when(accepted, F.size(lines) - 1).cast("long"),
-                "n_incomplete": F.when(accepted, F.size(incomplete)).cast("long"),
-            }
-        )
-        .drop("content", "has_open_quote")
-    )
+    judged = typed.withColumn("status_no", F.array_position(F.lit(list(STATUSES)), status).cast("int"))
+    return judged.drop("records", "offset", "has_open_quote", "texts", "n_texts")
 
 
-def parse_lines(uploads: DataFrame, features: Sequence[str] = LIFETIME.features) -> DataFrame:
-    """One row per line, with its upload's verdict, its ``values``, and its features as doubles.
+def verdicts(lines: DataFrame, features: Sequence[str] = LIFETIME.features, **more_counts: Column) -> DataFrame:
+    """One row per upload with its ``status`` and, if it is accepted, its ``n_records`` and ``n_incomplete``.
 
-    Line 0 is the header. It is the only line of a rejected upload, and has no values there.
+    ``malformed`` means an open quote or a record longer than the header, and ``bad_value`` a feature
+    that is neither empty nor a finite number. ``more_counts`` are further aggregates over the lines.
     """
-    lines = F.when(F.col("status") == ACCEPTED, F.col("lines")).otherwise(F.array(F.lit(None)))
-    exploded = check_uploads(uploads, features).select(
-        "upload_id",
-        "file_name",
-        "status",
-        "missing_columns",
-        "position",
-        F.size("header").alias("width"),
-        F.posexplode(lines).alias("line_no", "values"),
-    )
-    values = F.col("values")
-    return exploded.withColumns(
-        {name: F.when(F.col("line_no") > 0, _value(values, name)) for name in TEXT_COLUMNS}
-        | {name: parse_number(_value(values, name)) for name in features}
+    status, is_record = F.element_at(F.lit(list(STATUSES)), F.min("status_no")), F.col("line_no") > 0
+    counts = {"n_records": F.count_if(is_record), "n_incomplete": F.count_if(is_record & ~all_finite(features))}
+    judged = lines.groupBy("upload_id", "file_name", "missing_columns").agg(
+        status.alias("status"),
+        F.max("part_no").alias("last_part_no"),
+        *[F.when(status == ACCEPTED, count).alias(name) for name, count in (counts | more_counts).items()],
     )
+    return judged.withColumn("missing_columns", F.when(F.col("status") == "missing_column", F.col("missing_columns")))
 
 
-def score_lines(uploads: DataFrame, model: Model) -> DataFrame:
-    """The lines with their ``churn_prediction``, from which every output of scoring uploads follows.
+def rejected_uploads(judged: DataFrame) -> DataFrame:
+    rejected = judged.where(F.col("status") != ACCEPTED)
+    return rejected.select("upload_id", "file_name", F.col("status").alias("reason"), "missing_columns")
 
-    ``csv_line`` is the line to send back: all the uploaded values, with the prediction in place of an
-    uploaded one or else at the end.
-    """
-    values, width, old_answer_at = F.col("values"), F.col("width"), F.col("position")[PREDICTION]
-    answer = F.when(F.col("line_no") == 0, PREDICTION).otherwise(F.col(PREDICTION).cast("string"))
-    answer_at = F.when(old_answer_at >= 0, old_answer_at).otherwise(width)
-    cells = F.transform(
-        F.sequence(F.lit(0), F.greatest(width - 1, answer_at)),
-        lambda at: F.when(at == answer_at, answer).otherwise(F.get(values, at)),
-    )
-    scored = score(parse_lines(uploads, model.features), model)
-    lines = scored.withColumn("csv_line", F.when(values.isNotNull(), join_values(cells)))
-    return lines.drop("position", "width", "values", PROBABILITY)
 
+def accepted_lines(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """The lines of the accepted uploads. The verdicts are joined by part, so no upload is a hot key."""
+    part_no = F.explode(F.sequence(F.lit(0), "last_part_no")).alias("part_no")
+    return lines.join(judged.where(F.col("status") != ACCEPTED).select("upload_id", part_no), _PART_KEY, "left_anti")
 
-def scored_records(lines: DataFrame, features: Sequence[str] = LIFETIME.features) -> DataFrame:
-    return lines.where(F.col("line_no") > 0).select("upload_id", "customer_id", *features, "note", PREDICTION)
 
+def score_lines(lines: DataFrame, model: Model) -> DataFrame:
+    """Add ``churn_prediction`` and ``csv_line``, the line to send back.
 
-def rejected_uploads(lines: DataFrame) -> DataFrame:
-    rejected = lines.where(F.col("status") != ACCEPTED)
-    return rejected.select("upload_id", "file_name", F.col("status").alias("reason"), "missing_columns")
+    That is the uploaded text itself, filled up to the header's width, with the prediction in place of an
+    uploaded one or else at the end.
+    """
+    width, old_answer_at = F.col("width"), F.col("position")[PREDICTION]
+    answer = F.when(F.col("line_no") == 0, PREDICTION).otherwise(F.col(PREDICTION).cast("string"))
+    answer_at = F.when(old_answer_at >= 0, old_answer_at).otherwise(width)
+    filled = F.concat("fields", F.array_repeat(F.lit(""), width - F.size("fields")))
+    fields = F.concat(F.slice("fields", 1, answer_at), F.array(answer), F.slice("fields", answer_at + 2, width))
+    csv_line = F.when(F.col("record").isNotNull(), F.array_join(fields, ",", ""))
+    scored = score(lines, model).withColumn("fields", filled).withColumn("csv_line", csv_line)
+    return scored.drop("position", "width", "record", "fields", PROBABILITY)
 
 
-def upload_ledger(lines: DataFrame) -> DataFrame:
-    """Per upload: whether it was ``accepted`` and, if so, how many records it had, scored and flagged."""
-    counts = {
-        "n_records": F.count("*") - 1,
-        "n_scored": F.count(PREDICTION),
-        "n_flagged": F.count_if(F.col(PREDICTION) == 1),
-    }
-    uploads = lines.withColumn("accepted", F.col("status") == ACCEPTED).groupBy("upload_id", "accepted")
-    return uploads.agg(*[F.when(F.col("accepted"), count).alias(name) for name, count in counts.items()])
+def typed_records(lines: DataFrame, *more_columns: str) -> DataFrame:
+    records = lines.where(F.col("line_no") > 0)
+    return records.select("upload_id", "customer_id", *LIFETIME.features, "note", *more_columns)
 
 
-def scored_documents(lines: DataFrame, lines_per_part: int = 50_000) -> DataFrame:
-    """The scored CSV text of each accepted upload, in the form uploads arrive in: a ``content`` per row.
+def scored_documents(lines: DataFrame) -> DataFrame:
+    """The scored CSV text in the form that uploads arrive in, a ``content`` per row.
 
-    A very long upload comes in several parts, which make up the file when joined by ``part_no``.
+    A long upload comes in several parts, which make up the file when joined by ``part_no``.
     """
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "csv_line")))["csv_line"]
-    return (
-        lines.where(F.col("status") == ACCEPTED)
-        .groupBy("upload_id", "file_name", F.floor(F.col("line_no") / lines_per_part).alias("part_no"))
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"))
-    )
+    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
+    return lines.groupBy(*_PART_KEY, "file_name").agg(content.alias("content"))

@@ -11,6 +11,8 @@ The arguments mean the same everywhere:
 ``output_dir``
     Where a job publishes, as a :class:`~churn_spark.sources.store.Store`. By default a new folder under
     ``spark.checkpoint.dir``.
+``service``
+    Who writes retention advice. By default a dry run that calls nobody; None gives a notice instead.
 
 Each ``*_sql`` module states in plain DuckDB SQL what the jobs of the module beside it return. The tests
 hold the jobs to those statements.

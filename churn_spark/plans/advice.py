@@ -26,8 +26,6 @@ from churn_spark.sources.text_service import (
     unreliable_dry_run_service,
 )
 
-REPLIES = "replies"
-
 # Replies are committed in waves, so a stop loses at most this many calls, or a hundredth of a longer run.
 PROMPTS_PER_WAVE = 10_000
 _MAX_WAVES = 100
@@ -46,18 +44,20 @@ def advise(
     Replies are kept in ``store``. The service is asked only for flagged rows whose prompt has no good
     reply there yet, so a restart repeats just the calls that failed or were never made.
     """
+    # Kept apart, so that a rehearsal's replies are never taken for advice.
+    replies = "rehearsal_replies" if service in (dry_run_service, unreliable_dry_run_service) else "replies"
     scored = advice.with_prompts(score(rows, model), model)
     prompted = materialize(scored.select(row_key, PREDICTION, "prompt", "prompt_id"))
     pending = advice.distinct_prompts(prompted)
-    if REPLIES in store:
-        pending = pending.join(store.read(REPLIES).where(F.col("status") == OK), "prompt_id", "left_anti")
+    if replies in store:
+        pending = pending.join(store.read(replies).where(F.col("status") == OK), "prompt_id", "left_anti")
     pending = materialize(pending)
     n_waves = min(max(1, math.ceil(pending.count() / prompts_per_wave)), _MAX_WAVES)
     for wave in range(n_waves):
         prompts = pending.where(F.pmod(F.xxhash64("prompt_id"), F.lit(n_waves)) == wave)
         with store.commit() as commit:
-            commit.upsert(REPLIES, advice.fetch_replies(prompts, service).drop("prompt"), ["prompt_id"])
-    return advice.with_replies(prompted, store.read(REPLIES), row_key)
+            commit.upsert(replies, advice.fetch_replies(prompts, service).drop("prompt"), ["prompt_id"])
+    return advice.with_replies(prompted, store.read(replies), row_key)
 
 
 def customer_recommendations(

@@ -11,7 +11,7 @@ from churn_spark.functions.numbers import ratio_or_zero
 from churn_spark.models.scoring import is_flagged, probability, score, score_with_each
 from churn_spark.models.storage import ModelFolder, load_model
 from churn_spark.operators import metrics
-from churn_spark.operators.features import features_with_outcome
+from churn_spark.operators.features import outcome_history
 from churn_spark.plans.inputs import complete_records, records_with_outcome, scored_records
 from churn_spark.sources.tables import WEEKLY_TABLE, read_table
 
@@ -83,7 +83,7 @@ def weekly_backtest(
 ) -> DataFrame:
     """Replay the at-risk report on every fourth past Sunday, against the twelve weeks that followed."""
     first = sunday_on_or_after(since) + timedelta(days=WINDOW_DAYS)
-    records = features_with_outcome(read_table(spark, source, WEEKLY_TABLE), first, latest_known_cutoff(as_of))
+    records = outcome_history(read_table(spark, source, WEEKLY_TABLE), first, latest_known_cutoff(as_of))
     scored = score(records, load_model(spark, model_dir or source, WEEKLY))
     sundays = metrics.ranking_summary(scored, FORWARD_LABEL, ["as_of_date"])
     return sundays.select("as_of_date", "n_customers", "n_flagged", "n_churned", "n_caught", "roc_auc")

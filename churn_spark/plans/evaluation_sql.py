@@ -68,9 +68,8 @@ LIFT_DECILES = sql.statement(
     sql.OUTCOMES,
     sql.with_scores("scored", "outcomes", "weekly_forest"),
     """ranked AS (
-        SELECT churned_later,
-               (10 * (row_number() OVER (ORDER BY score DESC, company_id, customer_id) - 1) // count(*) OVER () + 1)::INT
-                   AS decile
+        SELECT churned_later, row_number() OVER (ORDER BY score DESC, company_id, customer_id) AS place,
+               (10 * (place - 1) // count(*) OVER () + 1)::INT AS decile
         FROM scored)""",
     """SELECT decile, count(*) AS n_customers, sum(churned_later)::BIGINT AS n_churned,
               avg(churned_later) / (SELECT nullif(avg(churned_later), 0) FROM ranked) AS lift,

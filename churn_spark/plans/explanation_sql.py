@@ -6,7 +6,8 @@ TOP_FACTORS = sql.statement(
     sql.FACTORS,
     """SELECT model_name, feature, caption, importance, factor_rank,
               CASE WHEN factor_rank <= 2 THEN 100 * importance
-                  / nullif(sum(importance) FILTER (factor_rank <= 2) OVER (PARTITION BY model_name), 0) END AS impact_pct
+                  / nullif(sum(importance) FILTER (factor_rank <= 2) OVER (PARTITION BY model_name), 0)
+              END AS impact_pct
        FROM factors""",
 )
 

@@ -33,8 +33,7 @@ def scored_records(
 
 def records_with_outcome(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:
     """The most recent weekly features whose outcome, ``churned_later``, is already known."""
-    cutoff = latest_known_cutoff(as_of)
-    return features.features_with_outcome(read_table(spark, source, WEEKLY_TABLE), cutoff, cutoff).drop("as_of_date")
+    return features.features_with_outcome(read_table(spark, source, WEEKLY_TABLE), latest_known_cutoff(as_of))
 
 
 def customers_to_report_on(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:

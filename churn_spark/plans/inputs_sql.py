@@ -209,7 +209,8 @@ factors AS (
         FROM model_features JOIN model_bundles USING (model_name)
         LEFT JOIN (SELECT model_name, feature_no, sum(gain / tree_gain) AS shares FROM gains GROUP BY ALL)
             USING (model_name, feature_no)
-        LEFT JOIN (SELECT model_name, count(DISTINCT tree_no) AS n_trees FROM gains GROUP BY ALL) USING (model_name)))"""
+        LEFT JOIN (SELECT model_name, count(DISTINCT tree_no) AS n_trees FROM gains GROUP BY ALL)
+            USING (model_name)))"""
 
 
 def factor(model: str, rank: int, column: str = "caption") -> str:
@@ -233,7 +234,8 @@ def number(text: str) -> str:
 
 
 _MEMBERS = ", ".join(f"arg_max_null(text, id) FILTER (key = '{name}') AS {name}" for name in LIFETIME_NAMES)
-REQUESTS = f"""deliveries AS (SELECT request_id, received_at, body, count(*) AS n_rows FROM score_requests GROUP BY ALL),
+REQUESTS = f"""deliveries AS (
+    SELECT request_id, received_at, body, count(*) AS n_rows FROM score_requests GROUP BY ALL),
 members AS (
     SELECT request_id, {_MEMBERS} FROM (
         SELECT request_id, key, id, value ->> '$' AS text
@@ -261,7 +263,8 @@ csv_records AS (
     FROM csv_lines JOIN headers USING (upload_id) WHERE line_no > 0),
 verdicts AS (
     SELECT upload_id, coalesce(n_records, 0) AS n_records, coalesce(n_incomplete, 0) AS n_incomplete,
-           array_to_string([name FOR name IN {sorted(LIFETIME_NAMES)} IF NOT list_contains(header, name)], ',') AS absent,
+           array_to_string([name FOR name IN {sorted(LIFETIME_NAMES)} IF NOT list_contains(header, name)], ',')
+               AS absent,
            CASE WHEN len(regexp_extract_all(text, '"')) % 2 = 1 OR is_long THEN 'malformed'
                 WHEN header IS NULL THEN 'empty' WHEN absent <> '' THEN 'missing_column'
                 WHEN is_bad THEN 'bad_value' ELSE 'ok' END AS status

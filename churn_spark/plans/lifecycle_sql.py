@@ -35,7 +35,8 @@ CHURN_TREND = sql.statement(
     """SELECT company_id, as_of_date, count(churned) AS n_customers, count(*) FILTER (churned = 1) AS n_churned,
               avg(churned) AS churn_rate, count(*) FILTER (churned > was) AS n_newly_churned,
               count(*) FILTER (churned < was) AS n_recovered, count(*) FILTER (churned IS NULL) AS n_dropped
-       FROM history FULL JOIN (SELECT company_id, customer_id, as_of_date + 7 AS as_of_date, churned AS was FROM history)
+       FROM history
+       FULL JOIN (SELECT company_id, customer_id, as_of_date + 7 AS as_of_date, churned AS was FROM history)
            USING (company_id, customer_id, as_of_date)
        WHERE as_of_date <= DATE '2025-08-24' GROUP BY ALL""",
 )
@@ -55,8 +56,8 @@ COHORT_RETENTION = sql.statement(
         SELECT *, date_trunc('month', min(week_end_date) OVER (PARTITION BY company_id, customer_id))::DATE
                   AS cohort_month
         FROM buying)""",
-    """SELECT company_id, cohort_month, date_diff('month', cohort_month, week_end_date)::INT AS months_since, cohort_size,
-              count(DISTINCT customer_id) AS n_active, n_active / cohort_size AS retention,
+    """SELECT company_id, cohort_month, date_diff('month', cohort_month, week_end_date)::INT AS months_since,
+              cohort_size, count(DISTINCT customer_id) AS n_active, n_active / cohort_size AS retention,
               sum(order_total)::DECIMAL(28,2) AS order_total
        FROM cohorts JOIN (SELECT company_id, cohort_month, count(DISTINCT customer_id) AS cohort_size
                           FROM cohorts GROUP BY ALL) USING (company_id, cohort_month)

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, LIFETIME, PREDICTION, WEEKLY
+from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.models.per_company import saved_company_nodes, score_by_company
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
 from churn_spark.operators import reports, uploads
@@ -13,6 +14,7 @@ from churn_spark.operators.joins import changed_rows
 from churn_spark.operators.requests import distinct_requests
 from churn_spark.operators.rollups import countable_orders
 from churn_spark.plans.advice import advise
+from churn_spark.plans.inputs import labelled_records
 from churn_spark.session import materialize
 from churn_spark.sources import csv_files
 from churn_spark.sources.store import output_store
@@ -43,18 +45,21 @@ def score_batch(
 
     Each accepted upload is written back under ``scored`` as CSV with a header, all its columns and
     ``churn_prediction``, in the form it came in: a folder per upload for files, and a ``content`` per row
-    for the table, unless ``as_files`` is set. The others are listed with the reason under ``rejected``.
+    for the table, unless ``as_files`` is set. The others are listed with the reason under ``rejected``,
+    and all of them, by id and file name, under ``ledger``.
     """
     model = load_model(spark, model_dir or source, LIFETIME)
     files = csv_files.read_upload_folder(spark, csv_dir) if csv_dir else read_table(spark, source, UPLOADS)
-    lines = materialize(uploads.score_lines(files, model))
+    lines = materialize(uploads.score_lines(uploads.parse_lines(files), model))
     with output_store(spark, output_dir, "scored-uploads").commit(model=model.name) as commit:
-        commit.replace("rejected", uploads.rejected_uploads(lines))
+        judged = commit.replace("ledger", uploads.verdicts(lines))
+        accepted = uploads.accepted_lines(lines, judged)
+        commit.replace("rejected", uploads.rejected_uploads(judged))
         if csv_dir or as_files:
-            csv_files.write_upload_folders(lines, commit.new_folder("scored"))
+            csv_files.write_upload_folders(accepted, commit.new_folder("scored"))
         else:
-            commit.replace("scored", uploads.scored_documents(lines))
-    return uploads.scored_records(lines)
+            commit.replace("scored", uploads.scored_documents(accepted))
+    return uploads.typed_records(accepted, PREDICTION)
 
 
 def score_csv_export(
@@ -135,3 +140,13 @@ def feed_rescore(
     model = load_model(spark, model_dir or source, LIFETIME)
     orders = countable_orders(read_table(spark, source, FEED))
     return reports.rescore_buyers(read_table(spark, source, SUMMARY), orders, model, as_of)
+
+
+def score_per_company(
+    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+) -> DataFrame:
+    """Score every customer in the window with their company's saved weekly model, or else the shared one."""
+    folder = ModelFolder(spark, model_dir or source)
+    customers = materialize(labelled_records(spark, source, WEEKLY, as_of))
+    scored = score_by_company(customers, saved_company_nodes(folder, WEEKLY), folder.live(WEEKLY))
+    return scored.select(*CUSTOMER_KEY, "model_scope", PROBABILITY, PREDICTION)

@@ -8,11 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, FORWARD_LABEL, LABEL, LIFETIME, PROBABILITY, WEEKLY, Family
+from churn_spark.domain import (
+    CUSTOMER_KEY,
+    DEFAULT_AS_OF,
+    FORWARD_LABEL,
+    LABEL,
+    LIFETIME,
+    PREDICTION,
+    PROBABILITY,
+    WEEKLY,
+    Family,
+)
 from churn_spark.functions.numbers import as_score
 from churn_spark.models import calibration
 from churn_spark.models.fitting import FINE_BINS, FULL_DEPTH, fit_forest, require_both_classes
-from churn_spark.models.scoring import probability, score_with_each
+from churn_spark.models.scoring import probability, score, score_with_each
 from churn_spark.models.storage import load_model, save_model
 from churn_spark.operators.metrics import ranking_summary, score_counts, summarise_counts
 from churn_spark.operators.sampling import N_FOLDS, class_sizes, stratified_folds
@@ -121,6 +131,33 @@ def calibrate_probabilities(
     records = records_with_outcome(spark, source, as_of)
     scored = materialize(records.select(*CUSTOMER_KEY, FORWARD_LABEL, as_score(probability(model)).alias(PROBABILITY)))
     mapping = calibration.fit_calibration(scored, FORWARD_LABEL)
-    with output_store(spark, output_dir, "calibration").commit(calibrated_model=model.name) as commit:
+    with output_store(spark, output_dir, "calibration").commit(calibrated_model=model.fingerprint) as commit:
         calibration.save_calibration(commit, mapping)
     return calibration.calibrate(scored, mapping)
+
+
+def calibrated_outlook(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    model_dir: str | None = None,
+    calibration_dir: str | None = None,
+) -> DataFrame:
+    """Per company, how many of today's customers to expect to churn in twelve weeks, and what they spend.
+
+    Scores become real chances through the mapping saved in ``calibration_dir``, which is fitted first if
+    there is none for the live weekly model.
+    """
+    model = load_model(spark, model_dir or source, WEEKLY)
+    store = output_store(spark, calibration_dir, "calibration")
+    if store.notes.get("calibrated_model") != model.fingerprint:
+        calibrate_probabilities(spark, source, as_of=as_of, model_dir=model_dir, output_dir=store.root)
+    scored = score(complete_records(spark, source, WEEKLY, as_of), model)
+    chances = calibration.calibrate(scored, calibration.load_calibration(spark, store.root))
+    return chances.groupBy("company_id").agg(
+        F.count("*").alias("n_customers"),
+        F.sum(PREDICTION).alias("n_flagged"),
+        F.sum(calibration.CALIBRATED).alias("expected_churners"),
+        F.sum(F.col(calibration.CALIBRATED) * F.col("last12weeks_order_total")).alias("expected_spend_at_risk"),
+    )

@@ -14,7 +14,7 @@ def _standardised(name: str) -> str:
     return f"({name} - (SELECT mean {stored})) / (SELECT scale {stored}) AS z_{name}"
 
 
-UPLOADED_RECORDS = sql.statement(sql.UPLOADS, "SELECT * FROM accepted_records")
+UPLOADED_RECORDS = sql.statement(sql.UPLOADS, "SELECT * EXCLUDE (line_no), line_no FROM accepted_records")
 
 EXPORT_SCORING_ROWS = f"""
     SELECT row_id, nullif(customer_id, '') AS customer_id,
@@ -93,6 +93,8 @@ WEIGHTED_RECORDS = sql.statement(
        FROM complete_lifetime""",
 )
 
-LIFETIME_PREDICTIONS = sql.statement(sql.SCORED_LIFETIME, "SELECT company_id, customer_id, churn_prediction FROM scored")
+LIFETIME_PREDICTIONS = sql.statement(
+    sql.SCORED_LIFETIME, "SELECT company_id, customer_id, churn_prediction FROM scored"
+)
 
 WEEKLY_PROBABILITIES = sql.statement(sql.SCORED_WEEKLY, "SELECT company_id, customer_id, churn_probability FROM scored")

@@ -13,12 +13,12 @@ from churn_spark.domain import DEFAULT_AS_OF, LIFETIME, PREDICTION, PROBABILITY,
 from churn_spark.functions.dates import timestamp
 from churn_spark.functions.numbers import as_score
 from churn_spark.models.scoring import prediction
-from churn_spark.models.storage import ModelFolder, load_model
-from churn_spark.sources.store import output_store
+from churn_spark.models.storage import ModelFolder, load_model, save_model
+from churn_spark.sources.store import Store, output_store
 from churn_spark.sources.tables import REQUESTS, WEEKLY_TABLE, read_table
 from churn_spark.streaming.job import StreamJob
 from churn_spark.streaming.orders import AtRiskKeeper, LapseWatcher, LifetimeRiskKeeper, WeeklyTableKeeper
-from churn_spark.streaming.requests import RequestMonitor, RequestScorer
+from churn_spark.streaming.requests import RequestMonitor, RequestScorer, scored_requests
 from churn_spark.streaming.uploads import UploadScorer
 
 DEFAULT_ROLLOVER = datetime(2025, 8, 17)
@@ -51,23 +51,25 @@ def stream_model_rollover(
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replay a change of model: stop the scoring stream at ``rollover_at`` and restart it with the live one.
+    """Replay a change of model: stop the scoring stream at ``rollover_at``, publish the live model, restart.
 
-    No request is lost or answered again, and each answer names the model that gave it.
+    The stream serves whatever ``<output_dir>/model`` holds when it starts, which at first is
+    ``old_model``. No request is lost or answered again, and each answer names the model that gave it.
     """
     models, store = ModelFolder(spark, model_dir or source), output_store(spark, output_dir, "answers")
     requests, is_early = read_table(spark, source, REQUESTS), F.col("received_at") < timestamp(rollover_at)
-    inbox, files_per_batch = f"{store.root}/inbox", max(1, requests.rdd.getNumPartitions())
+    serving, inbox = Store(spark, f"{store.root}/model"), f"{store.root}/inbox"
+    files_per_batch = max(1, requests.rdd.getNumPartitions())
     phases = [(models.named(old_model), is_early), (models.live(LIFETIME), ~is_early)]
-    for phase, (model, has_arrived) in enumerate(phases, 1):
-        job = RequestScorer(store, model)
-        if store.notes.get("phases_done", 0) < phase:
-            # A rerun after a stop delivers this phase's requests again, and the job ignores them as copies.
-            requests.where(has_arrived).repartition(2 * files_per_batch).write.parquet(inbox, mode="append")
-            with store.commit(phases_done=phase):
-                job.run(inbox, files_per_batch)
+    for model, has_arrived in phases[store.version :]:
+        with serving.commit() as commit:
+            save_model(spark, commit, model)
+        # A rerun after a stop delivers this phase's requests again, and the job ignores them as copies.
+        requests.where(has_arrived).repartition(2 * files_per_batch).write.parquet(inbox, mode="append")
+        with store.commit(served_by=model.name):
+            RequestScorer(store, load_model(spark, serving.root, LIFETIME)).run(inbox, files_per_batch)
     rounded = as_score(F.col(PROBABILITY))
-    return job.result().select(
+    return scored_requests(store).select(
         "request_id", "model_name", rounded.alias(PROBABILITY), prediction(rounded).alias(PREDICTION)
     )
 

@@ -29,7 +29,8 @@ STREAM_SCORE_UPLOADS = sql.statement(
 
 STREAM_REQUEST_MONITOR = sql.statement(
     _SCORED_REQUESTS,
-    """SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS n_requests, sum(n_rows - 1)::BIGINT AS n_copies,
+    """SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS n_requests,
+              sum(n_rows - 1)::BIGINT AS n_copies,
               count(*) - count(score) AS n_invalid, count(*) FILTER (churn_prediction = 1) AS n_flagged,
               avg(churn_probability) AS mean_probability
        FROM scored GROUP BY ALL""",

@@ -34,13 +34,13 @@ from churn_spark.plans.inputs import complete_records, customers_to_report_on, l
 from churn_spark.session import in_parallel, materialize, scratch_folder
 from churn_spark.sources.store import Store, output_store
 from churn_spark.sources.tables import SCORING_ROWS, read_table
-from churn_spark.sources.text_service import TextService
+from churn_spark.sources.text_service import TextService, dry_run_service
 
 log = logging.getLogger(__name__)
 
 # What customers do next is noisy, so a forecast is served best by shallow trees and coarse bins.
 FORECAST_DEPTH = 6
-FORECAST_BINS = 64
+FORECAST_BINS = 32
 # A company gets a model of its own if it has this many customers in each class.
 MIN_CLASS_SIZE_FOR_OWN_MODEL = 25
 
@@ -147,7 +147,7 @@ def train_per_company(
     A fifth of each company's classes is held out, rounded down. Saved models are found with
     :func:`churn_spark.models.per_company.load_company_model`.
     """
-    records = complete_records(spark, source, WEEKLY, as_of)
+    records = materialize(complete_records(spark, source, WEEKLY, as_of))
     share = sampling.TEST_SHARE
     split = sampling.shuffle_within(records, ["company_id", LABEL], CUSTOMER_KEY).withColumn(
         "is_test", F.col("rank") * share.denominator <= F.col("group_size") * share.numerator
@@ -174,7 +174,7 @@ def retrain_and_report(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     output_dir: str | None = None,
-    service: TextService | None = None,
+    service: TextService | None = dry_run_service,
 ) -> DataFrame:
     """The weekly run: retrain the weekly forest, save it, load it again and publish the at-risk report.
 

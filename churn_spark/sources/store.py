@@ -167,7 +167,8 @@ def _read(store: Store, dataset: dict) -> DataFrame:
         rows = scan(dataset["parts"])
     if dataset["changes"]:
         key, changes = dataset["key"], scan(dataset["changes"], f", {_REMOVED} boolean, {_VERSION} int")
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
+        newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
+        age = F.rank().over(newest_first) if len(dataset["changes"]) > 1 else F.lit(1)
         newest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(_REMOVED))
         rows = rows.join(changes, key, "left_anti").unionByName(newest.select(*columns))
     return rows.select(*columns)

@@ -103,6 +103,3 @@ class StreamJob(ABC):
     def _to_files(self, stream: DataFrame, name: str) -> DataStreamWriter:
         """A writer that appends to a Parquet folder, which Spark's file sink does exactly once."""
         return stream.writeStream.format("parquet").option("path", f"{self.store.root}/{name}")
-
-    def _from_files(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.store.root}/{name}")

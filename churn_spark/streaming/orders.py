@@ -36,7 +36,8 @@ class WeeklyTableKeeper(StreamJob):
         return self.store.read(WEEKLY_TABLE)
 
     def quarantine(self) -> DataFrame:
-        return rollups.distinct_orders(self._from_files("quarantine", f"{SCHEMAS[FEED]}, reason string"))
+        deliveries = self.spark.read.schema(f"{SCHEMAS[FEED]}, reason string").parquet(f"{self.store.root}/quarantine")
+        return rollups.distinct_orders(deliveries)
 
 
 class AtRiskKeeper(StreamJob):

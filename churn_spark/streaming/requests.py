@@ -19,6 +19,20 @@ _ANSWER_SCHEMA = (
 )
 
 
+def _answers(store: Store, outcome: str) -> DataFrame:
+    return store.spark.read.schema(_ANSWER_SCHEMA).parquet(f"{store.root}/answers").where(F.col("outcome") == outcome)
+
+
+def scored_requests(store: Store) -> DataFrame:
+    """The valid requests that a :class:`RequestScorer` has answered."""
+    return _answers(store, "scored").drop("invalid_fields", "outcome")
+
+
+def quarantined_requests(store: Store) -> DataFrame:
+    """The requests that a :class:`RequestScorer` could not answer, with their invalid fields."""
+    return _answers(store, "quarantined").select("request_id", "received_at", "invalid_fields")
+
+
 class _RequestJob(StreamJob):
     table = REQUESTS
 
@@ -49,14 +63,8 @@ class RequestScorer(_RequestJob):
         )
         return {"answers": self._to_files(answers, "answers").partitionBy("outcome")}
 
-    def _with_outcome(self, outcome: str) -> DataFrame:
-        return self._from_files("answers", _ANSWER_SCHEMA).where(F.col("outcome") == outcome)
-
     def result(self) -> DataFrame:
-        return self._with_outcome("scored").drop("invalid_fields", "outcome")
-
-    def quarantine(self) -> DataFrame:
-        return self._with_outcome("quarantined").select("request_id", "received_at", "invalid_fields")
+        return scored_requests(self.store)
 
 
 class RequestMonitor(_RequestJob):

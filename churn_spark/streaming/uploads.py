@@ -1,8 +1,10 @@
 """The stream of uploaded CSV files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from churn_spark.domain import PREDICTION
 from churn_spark.models.model import Model
 from churn_spark.operators import uploads
 from churn_spark.sources.store import Commit, Store
@@ -20,17 +22,20 @@ class UploadScorer(StreamJob):
         self.model = model
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"uploads": self._on_each_batch(uploads.score_lines(stream, self.model), self._append)}
+        lines = uploads.score_lines(uploads.parse_lines(stream), self.model)
+        return {"uploads": self._on_each_batch(lines, self._append)}
 
     @staticmethod
     def _append(commit: Commit, lines: DataFrame) -> None:
+        counts = {"n_scored": F.count(PREDICTION), "n_flagged": F.count_if(F.col(PREDICTION) == 1)}
         lines.persist()
         try:
-            commit.append("scored", uploads.scored_documents(lines))
-            commit.append("rejected", uploads.rejected_uploads(lines))
-            commit.append("ledger", uploads.upload_ledger(lines))
+            judged = commit.append("ledger", uploads.verdicts(lines, **counts))
+            commit.append("rejected", uploads.rejected_uploads(judged))
+            commit.append("scored", uploads.scored_documents(uploads.accepted_lines(lines, judged)))
         finally:
             lines.unpersist()
 
     def result(self) -> DataFrame:
-        return self.store.read("ledger")
+        accepted = (F.col("status") == uploads.ACCEPTED).alias("accepted")
+        return self.store.read("ledger").select("upload_id", accepted, "n_records", "n_scored", "n_flagged")

@@ -9,6 +9,8 @@ from datetime import date, datetime, timedelta
 
 from churn_spark.domain import DEFAULT_AS_OF, LIFETIME
 
+BOM = "\N{BYTE ORDER MARK}"
+
 _AMOUNTS = [None, 0, 0.01, 24.99, 25, 25.01, 49.99, 50, -50, 120.5, 999_999_999.99]
 _COUNTS = [None, -1, 0, 1, 1, 1, 2, 3, 40]
 _FEATURE_VALUES = [0.0, 0.05, 0.1, 0.25, 1.5, 30.0, 90.0, 91.0, 400.0, 5000.0, 5000.01, 20000.0, -3.0, 1.5e7]
@@ -81,8 +83,8 @@ def _upload(rng: random.Random, upload_id: int) -> tuple:
 
     records = [",".join(map(cell, header[: _or_rarely(rng, None, 2)])) for _ in range(rng.randrange(6))]
     lines = [",".join(header), *(_or_rarely(rng, record, "", "", record + ",9") for record in records)]
-    content = _or_rarely(rng, "", "﻿", "\n") + rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])
-    return upload_id, DEFAULT_AS_OF, "export.csv", _or_rarely(rng, content, "", "﻿\r\n", content + '\n"open')
+    content = _or_rarely(rng, "", BOM, "\n") + rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])
+    return upload_id, DEFAULT_AS_OF, "export.csv", _or_rarely(rng, content, "", BOM + "\r\n", content + '\n"open')
 
 
 def _scoring_row(rng: random.Random, row_id: int) -> tuple:

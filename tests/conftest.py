@@ -10,8 +10,13 @@ from churn_spark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
-    return build_session("local[*]", settings | {"spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -71,9 +71,9 @@ def test_weekly_features_come_in_key_order(spark, small):
 
 def test_nothing_after_the_cutoff_enters_a_feature(spark):
     weekly = [(1, 1, "2025-05-25", 1, 10, 0, 0), (1, 1, "2025-05-26", 5, 500, 9, 9), (1, 2, "2025-06-01", 5, 500, 0, 0)]
-    cutoff = date(2025, 5, 25)
-    records = features.features_with_outcome(frame(spark, WEEKLY_TABLE, weekly), cutoff, cutoff)
-    assert_same_rows(records, [(1, 1, cutoff, 1, 10.0, 0.0, 0, 0)])
+    rows, cutoff = frame(spark, WEEKLY_TABLE, weekly), date(2025, 5, 25)
+    assert_same_rows(features.features_with_outcome(rows, cutoff), [(1, 1, 1, 10.0, 0.0, 0, 0)])
+    assert_same_rows(features.outcome_history(rows, cutoff, cutoff), [(1, 1, cutoff, 1, 10.0, 0.0, 0, 0)])
 
 
 @pytest.mark.parametrize(("day", "cutoff"), [(23, date(2025, 5, 25)), (24, date(2025, 5, 25)), (25, date(2025, 6, 1))])

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import DEFAULT_AS_OF, LIFETIME, PREDICTION
 from churn_spark.functions import csv_text
+from churn_spark.operators import uploads
 from churn_spark.operators.requests import distinct_requests
-from churn_spark.operators.uploads import check_uploads, score_lines, scored_documents
 from churn_spark.plans import scoring
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import REQUESTS, UPLOADS
+from tests.awkward_tables import BOM
 from tests.support import assert_same_rows, frame
 
 HEADER = ",".join(LIFETIME.features)
@@ -48,10 +49,10 @@ def python_recency(body: str | None) -> float | None:
 def test_requests_are_read_as_a_strict_json_parser_would(spark):
     values = ["1", "-2.5E+3", "1e999", "01", "+1", ".5", "NaN", "true", "null", "[1]", '{"a":1}', "'1'", "9" * 40]
     values += [json.dumps(text) for text in (" 7 ", "+.5", "7d", "1_0", "0x10", "Infinity", "٣", "1\n", "", "1e999")]
-    members = [f'"{RECENCY}": {value}' for value in [*values, r'"7"']]
+    members = [f'"{RECENCY}": {value}' for value in [*values, r'"\u0037"']]
     members += [f'"{RECENCY.upper()}": 1', f'"x": {{"{RECENCY}": 1}}', f'"\\u0064{RECENCY[1:]}": 3', '"_end_mark": "1"']
     frames = ["{%s}", " \n{%s}\t", "{%s", "{%s,}", "[{%s}]", "{%s}]", "{%s} x", "{%s}{}", "{%s},{}", "{%s},{}]"]
-    frames += [f'{{"{RECENCY}": 8, %s}}', '{%s, "note": "raw\ttab"}', '{%s, "x": [1}', "{%s /* why */}", "﻿{%s}"]
+    frames += [f'{{"{RECENCY}": 8, %s}}', '{%s, "note": "raw\ttab"}', '{%s, "x": [1}', "{%s /* why */}", BOM + "{%s}"]
     bodies = [None, "", "null", "42", '"text"', *(outer % member for outer in frames for member in members)]
 
     requests = frame(spark, REQUESTS, [(n, DEFAULT_AS_OF, body) for n, body in enumerate(bodies)] * 2)
@@ -64,21 +65,15 @@ def test_documents_split_as_the_csv_module_splits_them(spark):
     pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(4000)]
     text = F.col("text")
-    rows = frame(spark, "text string", zip(texts)).select(
-        text, csv_text.has_open_quote(text), csv_text.split_document(text)
+    values = F.transform(
+        csv_text.split_records(text), lambda record: F.transform(csv_text.split_fields(record), csv_text.unquote)
     )
+    rows = frame(spark, "text string", zip(texts)).select(text, csv_text.has_open_quote(text), values)
     for document, is_open, lines in rows.collect():
         assert is_open == (python_rows(document + "\nend")[-1] != ["end"]), repr(document)
         assert is_open or lines == python_rows(document), repr(document)
 
 
-def test_joined_values_read_back_unchanged(spark):
-    rng = random.Random(8)
-    records = [["".join(rng.choices('a ,"\r\n\\店', k=rng.randrange(5))) for _ in range(3)] for _ in range(500)]
-    lines = frame(spark, "cells array<string>", zip(records)).select("cells", csv_text.join_values(F.col("cells")))
-    assert all(python_rows(line) == [cells] for cells, line in lines.collect())
-
-
 def uploads_of(spark, contents):
     return frame(spark, UPLOADS, [(n, DEFAULT_AS_OF, "a.csv", content) for n, content in enumerate(contents)])
 
@@ -86,17 +81,18 @@ def uploads_of(spark, contents):
 def test_the_first_fault_decides_the_verdict(spark):
     long_note = '"' + 'a ""long"" note,\n' * 50_000 + '"'
     verdicts = {
-        "﻿\r\n\n": ("empty", None, None, None),
+        BOM + "\r\n\n": ("empty", None, None, None),
         'a,b\n1,"2': ("malformed", None, None, None),
         "a,b\n1,2,3": ("malformed", None, None, None),
         f" {HEADER} \nx": ("missing_column", f"avg_order_total_monthly,{RECENCY}", None, None),
         f"{HEADER}\n1,2,3,4, ": ("bad_value", None, None, None),
         f"{HEADER}\n1,2,3,4,1e999": ("bad_value", None, None, None),
-        f"﻿{HEADER}": ("ok", None, 0, 0),
+        BOM + HEADER: ("ok", None, 0, 0),
         f'{HEADER},{RECENCY}\n\n"1", 2 ,3,4,5,junk\n1,2\n,,,,': ("ok", None, 3, 2),
+        f"{HEADER}\n" + "1,2,3,4,5\n" * 12_000 + "soon": ("bad_value", None, None, None),
         f"{HEADER},note\n" + "1,2,3,4,5\n" * 30_000 + f"1,2,3,4,5,{long_note}": ("ok", None, 30_001, 0),
     }
-    checked = check_uploads(uploads_of(spark, verdicts))
+    checked = uploads.verdicts(uploads.parse_lines(uploads_of(spark, verdicts)))
     assert_same_rows(
         checked.select("upload_id", "status", "missing_columns", "n_records", "n_incomplete"),
         [(n, *verdict) for n, verdict in enumerate(verdicts.values())],
@@ -121,11 +117,25 @@ RETURNED = [
 ]
 
 
-def test_a_long_upload_comes_back_in_parts_that_make_up_the_file(spark, lifetime_model):
-    lines = score_lines(uploads_of(spark, UPLOADED.values()), lifetime_model)
-    parts = scored_documents(lines, lines_per_part=2).orderBy("part_no").toPandas()
-    assert len(parts) == 4
-    assert [python_rows(text) for text in parts.groupby("upload_id").content.sum()] == RETURNED
+def sent_back(spark, model, contents, lines_per_part: int) -> list[list[list[str]]]:
+    parsed = uploads.parse_lines(uploads_of(spark, contents), lines_per_part=lines_per_part)
+    lines = uploads.score_lines(parsed, model)
+    parts = uploads.scored_documents(uploads.accepted_lines(lines, uploads.verdicts(lines))).orderBy("part_no")
+    return [python_rows(text) for text in parts.toPandas().groupby("upload_id").content.sum()]
+
+
+def test_parts_make_up_the_file_and_a_fault_in_one_rejects_them_all(spark, lifetime_model):
+    fault_at_the_end = f"{HEADER}\n{LOYAL}\n{LOYAL}\n{LOYAL}\nsoon"
+    assert sent_back(spark, lifetime_model, [*UPLOADED.values(), fault_at_the_end], lines_per_part=2) == RETURNED
+
+
+def test_any_text_reads_back_unchanged(spark, lifetime_model):
+    rng, written = random.Random(8), io.StringIO()
+    texts = [["".join(rng.choices('a ,"\r\n\\店', k=rng.randrange(5))) for _ in range(2)] for _ in range(500)]
+    rows = [["a", *LIFETIME.features, "b"], *([first, *LOYAL.split(","), last] for first, last in texts)]
+    csv.writer(written).writerows(rows)
+    (returned,) = sent_back(spark, lifetime_model, [written.getvalue()], lines_per_part=64)
+    assert [row[:-1] for row in returned] == rows
 
 
 def test_a_folder_of_files_comes_back_as_files(spark, small, tmp_path, out):

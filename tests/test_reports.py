@@ -41,7 +41,8 @@ def calls(folder: Path) -> list[list]:
 
 def published(spark, out: str) -> tuple[list[list[list[str]]], dict]:
     store = Store(spark, out)
-    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(Path(store.path("report")).glob("part*"))]
+    paths = sorted(Path(store.path("report")).glob("part*"))
+    files = [list(csv.reader(path.read_text().splitlines())) for path in paths]
     return files, json.loads(Path(store.path("summary"), "summary.json").read_text())
 
 
@@ -55,7 +56,7 @@ def test_the_report_is_one_sorted_csv_with_one_piece_of_advice(spark, small, tmp
     assert (summary["churn_count"], summary["recommendations"]) == (len(report), "Call them.")
     assert calls(tmp_path / "calls") == [[summary["prompt"], 300, 0.7]]
 
-    at_risk.next_week_at_risk(spark, small, output_dir=out, keep_company=True)
+    at_risk.next_week_at_risk(spark, small, output_dir=out, service=None, keep_company=True)
     files, summary = published(spark, out)
     assert files[0][0] == ["company_id", *REPORT_HEADER]
     assert summary["recommendations"] == text_service.UNAVAILABLE_NOTICE
@@ -78,7 +79,8 @@ def test_an_empty_window_is_an_error(spark, small, job):
 
 
 def test_a_table_without_a_feature_column_is_not_scored_as_nulls(spark, small, tmp_path):
-    read_table(spark, small, SCORING_ROWS).drop("avg_order_total_weekly").write.parquet(f"{tmp_path}/scoring_rows.parquet")
+    rows = read_table(spark, small, SCORING_ROWS)
+    rows.drop("avg_order_total_weekly").write.parquet(f"{tmp_path}/scoring_rows.parquet")
     with pytest.raises(ValueError, match="avg_order_total_weekly"):
         scoring.score_rows(spark, str(tmp_path), model_dir=small)
 
@@ -122,7 +124,8 @@ def test_a_restart_asks_only_for_what_failed_or_was_never_stored(spark, lifetime
     with stopped_at_commit(1, after_writing=True):
         run("stopped", fails_for="407.0")
     resumed = run("resumed", fails_for="407.0")
-    asked = [prompt for name in ("stopped", "resumed") for prompt, *_ in calls(tmp_path / name) if "407.0" not in prompt]
+    both_runs = calls(tmp_path / "stopped") + calls(tmp_path / "resumed")
+    asked = [prompt for prompt, *_ in both_runs if "407.0" not in prompt]
     assert len(asked) == len(set(asked)) == 19 and 0 < len(calls(tmp_path / "stopped")) < 20
     assert resumed.status.value_counts().to_dict() == {"ok": 190, "failed": 10, "skipped": 2}
 
@@ -131,10 +134,11 @@ def test_a_restart_asks_only_for_what_failed_or_was_never_stored(spark, lifetime
     assert recovered.recommendations.value_counts().to_dict() == {"Call them.": 200, "": 2}
 
 
-def test_without_a_hosted_model_every_flagged_row_gets_a_notice(spark, small):
+def test_without_a_hosted_model_flagged_rows_get_a_notice_and_no_rehearsed_reply(spark, small, out):
+    advice.customer_recommendations(spark, small, output_dir=out)
     flagged = scoring.score_rows(spark, small).where(F.col(PREDICTION) == 1)
     expected = flagged.select("row_id", F.lit(text_service.UNAVAILABLE_NOTICE), F.lit("unavailable"))
-    assert_same_rows(advice.live_retention_advice(spark, small).drop("prompt"), expected)
+    assert_same_rows(advice.live_retention_advice(spark, small, output_dir=out).drop("prompt"), expected)
 
 
 def test_a_prompt_says_which_figures_are_missing(spark):

@@ -42,7 +42,8 @@ def test_tuning_marks_the_depth_with_the_best_mean(spark, medium):
 def test_only_a_strictly_better_challenger_goes_live(spark, medium, out):
     rows = selection.model_promotion(spark, medium, output_dir=out).toPandas()
     held_out = rows[rows.is_test]
-    live, challenger = (pairwise_auc(held_out[LABEL], held_out[f"{name}_probability"]) for name in ("live", "challenger"))
+    live = pairwise_auc(held_out[LABEL], held_out.live_probability)
+    challenger = pairwise_auc(held_out[LABEL], held_out.challenger_probability)
     decision = Store(spark, out).notes["promotion"]
     assert (decision["live"]["roc_auc"], decision["challenger"]["roc_auc"]) == pytest.approx((live, challenger))
     assert challenger > max(live, 0.99) and decision["promoted"] and rows.promoted.all()
@@ -78,6 +79,15 @@ def test_calibration_is_the_isotonic_fit_and_can_be_loaded(spark, small, out):
     assert_same_rows(calibrated, [(0.0, float(expected[0])), (1.0, float(expected[-1])), (None, None)])
 
 
+def test_the_outlook_applies_the_saved_mapping_to_todays_scores(spark, small, out):
+    known = selection.calibrate_probabilities(spark, small, output_dir=out).toPandas().sort_values(PROBABILITY)
+    today = steps.weekly_probabilities(spark, small).toPandas()
+    today["chance"] = np.interp(today[PROBABILITY].round(6), known[PROBABILITY], known[calibration.CALIBRATED])
+    outlook = selection.calibrated_outlook(spark, small, calibration_dir=out).select("company_id", "expected_churners")
+    assert dict(outlook.collect()) == pytest.approx(today.groupby("company_id").chance.sum().to_dict())
+    assert Store(spark, out).version == 1
+
+
 def lloyd_cost(points: np.ndarray, rng: np.random.Generator) -> float:
     centres = rng.choice(np.unique(points, axis=0), 4, replace=False)
     for _ in range(100):
@@ -95,7 +105,8 @@ def test_segments_are_tight_stable_and_numbered_by_size(spark, medium):
     logs = np.log1p(rows[list(WEEKLY.features)].clip(lower=0).to_numpy())
     points, sizes = (logs - logs.mean(axis=0)) / logs.std(axis=0), np.bincount(rows.segment)
     assert len(sizes) == 4 and sizes[-1] > 0 and (np.diff(sizes) <= 0).all()
-    distances = np.column_stack([((points - points[rows.segment == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(4)])
+    means = [points[rows.segment == n].mean(axis=0) for n in range(4)]
+    distances = ((points[:, np.newaxis] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.99
     best = min(lloyd_cost(points, np.random.default_rng(seed)) for seed in range(10))
     assert distances[rows.index, rows.segment].sum() <= 1.15 * best

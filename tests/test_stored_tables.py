@@ -5,12 +5,24 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from churn_spark.domain import WEEK_KEY
+from churn_spark.operators.rollups import (
+    as_weekly_rows,
+    combine_weeks,
+    countable_orders,
+    merge_increments,
+    weekly_totals,
+)
 from churn_spark.plans import features, lifecycle, lifecycle_sql, rollups, rollups_sql, scoring, scoring_sql
 from churn_spark.sources.store import Store
+from churn_spark.sources.tables import FEED, WEEKLY_TABLE, read_table
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, make_source, physical_plan, stopped_at_commit
 
-MERGES = [(rollups.tx_summary_merge, rollups_sql.TX_SUMMARY_MERGE), (rollups.tx_weekly_merge, rollups_sql.TX_WEEKLY_MERGE)]
+MERGES = [
+    (rollups.tx_summary_merge, rollups_sql.TX_SUMMARY_MERGE),
+    (rollups.tx_weekly_merge, rollups_sql.TX_WEEKLY_MERGE),
+]
 each_merge = pytest.mark.parametrize(("merge", "statement"), MERGES, ids=["summary", "weekly"])
 
 
@@ -63,6 +75,14 @@ def test_overlapping_feeds_add_up_to_the_whole(spark, tables, source, tmp_path,
     assert [row[:2] for row in merged.where(F.col("action") != "unchanged").collect()] == [last_order[1:3]]
 
 
+def test_a_load_too_large_to_broadcast_merges_to_the_same_rows(spark, source):
+    stored = combine_weeks(read_table(spark, source, WEEKLY_TABLE))
+    increments = as_weekly_rows(countable_orders(read_table(spark, source, FEED)))
+    small_load, large_load = (merge_increments(stored, increments, WEEK_KEY, weekly_totals(), n) for n in (10**6, 10))
+    assert "Broadcast" in physical_plan(small_load) and "Join" not in physical_plan(large_load)
+    assert_same_rows(small_load, large_load)
+
+
 def test_undated_weekly_rows_are_quarantined(spark, tables, source, out):
     rollups.tx_weekly_merge(spark, source, output_dir=out)
     n_undated = sum(row[2] is None for row in tables["customer_tx_weekly"])

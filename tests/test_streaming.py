@@ -13,7 +13,7 @@ from churn_spark.plans import streams, streams_sql
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import FEED, REQUESTS, UPLOADS
 from churn_spark.streaming.orders import LapseWatcher, WeeklyTableKeeper
-from churn_spark.streaming.requests import RequestScorer
+from churn_spark.streaming.requests import quarantined_requests
 from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, make_source, stopped_at_commit
 
@@ -66,7 +66,7 @@ def test_stops_on_both_sides_of_a_commit_lose_and_repeat_nothing(spark, tables,
     assert not spark.streams.active
 
 
-def test_a_batch_that_spark_runs_again_answers_no_request_twice(spark, tables, source, inbox, out, lifetime_model):
+def test_a_batch_that_spark_runs_again_answers_no_request_twice(spark, tables, source, inbox, out):
     deliver(inbox, REQUESTS, tables[REQUESTS][0::2])
     streams.stream_score(spark, source, inbox=inbox, output_dir=out)
     # As if the job had been killed after writing the batch but before Spark recorded it as done.
@@ -75,13 +75,14 @@ def test_a_batch_that_spark_runs_again_answers_no_request_twice(spark, tables, s
     deliver(inbox, REQUESTS, tables[REQUESTS][1::2])
     answers = streams.stream_score(spark, source, inbox=inbox, output_dir=out)
     assert_matches_sql(answers, source, streams_sql.STREAM_SCORE)
-    quarantine = RequestScorer(Store(spark, out), lifetime_model).quarantine().collect()
+    quarantine = quarantined_requests(Store(spark, out)).collect()
     assert answers.count() + len(quarantine) == len(set(tables[REQUESTS]))
     assert all(row.invalid_fields for row in quarantine)
 
 
-def test_a_rollover_that_stops_between_the_models_keeps_the_first_answers(spark, source, out):
-    with stopped_at_commit(2):
+@pytest.mark.parametrize("stop", [2, 3])
+def test_a_rollover_that_stops_between_the_models_keeps_the_first_answers(spark, source, out, stop):
+    with stopped_at_commit(stop):
         streams.stream_model_rollover(spark, source, output_dir=out)
     first_answers = {path: path.read_bytes() for path in Path(out, "answers").rglob("*.parquet")}
     for _ in range(2):
@@ -113,7 +114,8 @@ def test_customers_join_and_leave_the_live_list(spark, small, tmp_path, inbox, o
     source = make_source(tmp_path / "source", small, customer_tx_weekly=[(1, 1, "2025-08-17", 1, 10, 0, 1)])
 
     def listed() -> list[int]:
-        return sorted(row.customer_id for row in streams.stream_at_risk(spark, source, inbox=inbox, output_dir=out).collect())
+        customers = streams.stream_at_risk(spark, source, inbox=inbox, output_dir=out)
+        return sorted(row.customer_id for row in customers.collect())
 
     assert listed() == [1]
     deliver(inbox, FEED, [order(0, "2025-08-20", 5, customer_id=2), *(order(n, "2025-08-20") for n in range(1, 12))])

@@ -24,7 +24,7 @@ from churn_spark.domain import (
 from churn_spark.models import fitting, per_company
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
-from churn_spark.plans import explanation, features, steps, training
+from churn_spark.plans import explanation, features, scoring, steps, training
 from churn_spark.plans.inputs import complete_records, records_with_outcome
 from churn_spark.session import materialize
 from churn_spark.sources.store import Store
@@ -136,7 +136,8 @@ def test_the_weekly_run_resumes_from_a_saved_bundle_and_never_from_half_of_one(s
 
 
 def test_a_retrained_model_scores_the_batch_much_like_the_rule(spark, medium):
-    rows = training.retrain_and_score(spark, medium).toPandas().merge(steps.label_scoring_rows(spark, medium).toPandas())
+    labels = steps.label_scoring_rows(spark, medium).toPandas()
+    rows = training.retrain_and_score(spark, medium).toPandas().merge(labels)
     inputs = steps.model_inputs(spark, medium).toPandas().set_index("row_id")
     assert (rows[PREDICTION].notna() == np.isfinite(inputs).all(axis=1)[rows.row_id].to_numpy()).all()
     answered = rows.dropna(subset=PREDICTION)
@@ -186,6 +187,7 @@ def test_large_enough_companies_get_a_model_that_can_be_found_again(spark, mediu
 
     records = complete_records(spark, medium, WEEKLY, DEFAULT_AS_OF)
     assert len(rows) == records.count()
+    assert_same_rows(scoring.score_per_company(spark, medium, model_dir=out).dropna(), result.drop(LABEL, "is_test"))
     for company_id in map(int, (is_large.idxmax(), is_large.idxmin())):
         model = per_company.load_company_model(spark, out, WEEKLY, company_id)
         assert (model.name != "weekly_forest") == is_large[company_id]
