@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -40,6 +41,21 @@ _WEIGHT_STEP = 2.0**-18
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class ForestShape:
+    """How a forest is grown. The defaults suit a label that is a rule on the features."""
+
+    max_depth: int = FULL_DEPTH
+    max_bins: int = FINE_BINS
+    # Remembering each row's node costs memory, and pays only if most rows travel deep into the trees.
+    remember_nodes: bool = False
+
+
+def forecast_shape(max_depth: int) -> ForestShape:
+    """For a noisy label, where no leaf is ever pure: the trees fill their depth and fine bins add nothing."""
+    return ForestShape(max_depth, max_bins=32, remember_nodes=max_depth > 6)
+
+
 def require_both_classes(sizes: Mapping[int, int], at_least: int = 1) -> None:
     if min(sizes.values()) < at_least:
         raise NotEnoughData(
@@ -109,8 +125,7 @@ def fit_forest(
     train: DataFrame,
     family: Family,
     label: str = LABEL,
-    max_depth: int = FULL_DEPTH,
-    max_bins: int = FINE_BINS,
+    shape: ForestShape = ForestShape(),
     scaler: Scaler | None = None,
 ) -> Model:
     """A random forest on complete rows, standardised by their own statistics unless given a ``scaler``."""
@@ -118,8 +133,9 @@ def fit_forest(
     forest = RandomForestClassifier(
         weightCol="weight",
         numTrees=N_TREES,
-        maxDepth=max_depth,
-        maxBins=max_bins,
+        maxDepth=shape.max_depth,
+        maxBins=shape.max_bins,
+        cacheNodeIds=shape.remember_nodes,
         minWeightFractionPerNode=MIN_LEAF_SHARE,
         featureSubsetStrategy=str(features_per_split(len(family.features))),
         seed=SEED,

@@ -7,7 +7,7 @@ models trained here have the same form, can be inspected with SQL, and need no p
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,12 +48,13 @@ class ModelFolder:
         self._path = path
         store = Store(spark, path)
         self._live = store.notes.get("live_models", {})
-        if "model_bundles" in store:
-            self.tables = ModelTables(*map(store.read, _SCHEMAS))
-        else:
-            self.tables = ModelTables(
-                *(spark.read.schema(schema).parquet(table_path(path, name)) for name, schema in _SCHEMAS.items())
-            )
+
+        def table(name: str) -> DataFrame:
+            if not self._live:
+                return spark.read.schema(_SCHEMAS[name]).parquet(table_path(path, name))
+            return reduce(DataFrame.unionByName, [store.read(f"{family}/{name}") for family in self._live])
+
+        self.tables = ModelTables(*map(table, _SCHEMAS))
 
     def live(self, family: Family) -> Model:
         """The model that serves a family: the one last published here, else ``<family>_forest``."""
@@ -133,19 +134,23 @@ def to_tables(spark: SparkSession, models: Sequence[Model]) -> ModelTables:
     )
 
 
-def save_tables(commit: Commit, tables: ModelTables, live: Model) -> None:
-    """Make ``tables`` the folder's models, in place of all earlier ones, with ``live`` serving its family.
+def save_tables(commit: Commit, tables: ModelTables, live: Model, **record) -> None:
+    """Make ``tables`` the models of ``live``'s family, in place of its earlier ones, and ``live`` serve it.
 
-    The live model is read back first, so a bundle that would predict differently is never published.
+    The other family's models stay. ``record`` says how the model came about, and is kept in the notes
+    under the family's name. The live model is read back first, so a bundle that would predict
+    differently is never published.
     """
-    named = zip(_SCHEMAS, tables, strict=True)
+    named = zip([f"{live.family}/{name}" for name in _SCHEMAS], tables, strict=True)
     written = ModelTables(*in_parallel(tables.bundles.sparkSession, lambda entry: commit.replace(*entry), named))
     if [model.fingerprint for model in _read_models(written, live.name)] != [live.fingerprint]:
         raise OSError(f"Model {live.name!r} does not read back as it was written")
-    commit.notes["live_models"] = {live.family: live.name}
+    commit.notes.setdefault("live_models", {})[live.family] = live.name
+    commit.notes[live.family] = record
 
 
-def save_model(spark: SparkSession, commit: Commit, live: Model, *others: Model) -> None:
-    """Publish ``live`` as its family's model, and keep ``others`` beside it under their names."""
-    models = [live, *(model for model in others if model.name != live.name)]
-    save_tables(commit, ModelTables(*(table.coalesce(1) for table in to_tables(spark, models))), live)
+def save_model(store: Store, live: Model, *others: Model, **record) -> None:
+    """Publish ``live`` as its family's model in one commit, with ``others`` beside it under their names."""
+    tables = to_tables(store.spark, [live, *(model for model in others if model.name != live.name)])
+    with store.commit() as commit:
+        save_tables(commit, ModelTables(*(table.coalesce(1) for table in tables)), live, **record)

@@ -92,23 +92,16 @@ def summarise_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame
     """Per group: ``n_customers``, ``n_churned``, ``n_flagged``, ``n_caught`` and the exact ``roc_auc``.
 
     The area is the share of (churned, stayed) pairs that the scores put in the right order, ties
-    counting half, and null if a class is absent. Pairs are counted, never formed: first those within a
-    block of neighbouring scores, then those between blocks.
+    counting half, and null if a class is absent. Pairs are counted, never formed, by a window over
+    :func:`score_counts`, so the score grid bounds its size and the number of customers does not.
     """
-
-    def combine(rows: DataFrame, within: list[str], order: str) -> DataFrame:
-        lower = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        outranked = F.col("churned") * F.coalesce(F.sum("stayed").over(lower), F.lit(0)).cast("double")
-        totals = [F.sum(name).alias(name) for name in ("churned", "stayed", "flagged", "caught", "right_pairs")]
-        return rows.withColumn("right_pairs", F.col("right_pairs") + outranked).groupBy(*within).agg(*totals)
-
     churned, stayed = F.col("churned"), F.col("stayed")
-    ties = counts.withColumns({BLOCK: F.floor(F.col("score") * _SCORE_BLOCKS), "right_pairs": churned / 2 * stayed})
-    return combine(combine(ties, [*groups, BLOCK], "score"), list(groups), BLOCK).select(
-        *groups,
-        F.coalesce(churned + stayed, F.lit(0)).alias("n_customers"),
-        *[F.coalesce(name, F.lit(0)).alias(f"n_{name}") for name in ("churned", "flagged", "caught")],
-        F.try_divide("right_pairs", churned.cast("double") * stayed).alias("roc_auc"),
+    up_to_score = Window.partitionBy(*groups).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("right_pairs", churned * (F.sum(stayed).over(up_to_score) - stayed / 2))
+    return ranked.groupBy(*groups).agg(
+        F.sum(churned + stayed).alias("n_customers"),
+        *[F.sum(name).alias(f"n_{name}") for name in ("churned", "flagged", "caught")],
+        F.try_divide(F.sum("right_pairs"), F.sum(churned).cast("double") * F.sum(stayed)).alias("roc_auc"),
     )
 
 

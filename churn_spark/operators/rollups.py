@@ -29,6 +29,12 @@ def distinct_orders(feed: DataFrame) -> DataFrame:
     return drop_copies(feed, "tx_id")
 
 
+def unseen_orders(feed: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each order once, unless ``seen`` has it. Files of ``seen`` outside the feed's id range are skipped."""
+    least, greatest = feed.agg(F.min("tx_id"), F.max("tx_id")).first()
+    return distinct_orders(feed).join(seen.where(F.col("tx_id").between(least, greatest)), "tx_id", "left_anti")
+
+
 def countable_orders(feed: DataFrame) -> DataFrame:
     """Each attributable order once, including refunds, late arrivals and future times."""
     return distinct_orders(feed.where(is_attributable()))

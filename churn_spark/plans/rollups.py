@@ -62,9 +62,8 @@ def _merge(store: Store, feed: DataFrame, rollup: _Rollup) -> DataFrame:
     The changed rows and the record of the orders behind them are one commit. So a rerun after a stop, a
     repeated feed and a feed that overlaps an earlier one all count each order exactly once.
     """
-    unseen, load_no = rollups.distinct_orders(feed), store.notes.get("load_no", 0)
-    if load_no:
-        unseen = unseen.join(store.read(SEEN_ORDERS), "tx_id", "left_anti")
+    load_no = store.notes.get("load_no", 0)
+    unseen = rollups.unseen_orders(feed, store.read(SEEN_ORDERS)) if load_no else rollups.distinct_orders(feed)
     with store.commit(load_no=load_no + 1) as commit:
         orders = commit.append(SEEN_ORDERS, unseen)
         if load_no and orders.isEmpty():
@@ -100,7 +99,9 @@ def tx_weekly_merge(spark: SparkSession, source: str, *, output_dir: str | None
     store = output_store(spark, output_dir, "weekly")
     if WEEKLY_TABLE not in store:
         weekly, is_undated = read_table(spark, source, WEEKLY_TABLE), F.col("week_end_date").isNull()
+        # In date order within each file, so that a reader of recent weeks can skip the rest.
+        weeks = rollups.combine_weeks(weekly.where(~is_undated)).sortWithinPartitions("week_end_date")
         with store.commit() as commit:
-            commit.replace(WEEKLY_TABLE, _as_untouched(rollups.combine_weeks(weekly.where(~is_undated))))
+            commit.replace(WEEKLY_TABLE, _as_untouched(weeks))
             commit.replace(QUARANTINED_ROWS, weekly.where(is_undated).withColumn("reason", F.lit("missing_date")))
     return _merge(store, read_table(spark, source, FEED), _WEEKLY)

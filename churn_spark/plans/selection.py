@@ -1,6 +1,6 @@
 """Choosing between models and settings, and calibrating the one in use."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -21,20 +21,22 @@ from churn_spark.domain import (
 )
 from churn_spark.functions.numbers import as_score
 from churn_spark.models import calibration
-from churn_spark.models.fitting import FINE_BINS, FULL_DEPTH, fit_forest, require_both_classes
+from churn_spark.models.fitting import FULL_DEPTH, ForestShape, fit_forest, forecast_shape, require_both_classes
 from churn_spark.models.scoring import probability, score, score_with_each
 from churn_spark.models.storage import load_model, save_model
 from churn_spark.operators.metrics import ranking_summary, score_counts, summarise_counts
 from churn_spark.operators.sampling import N_FOLDS, class_sizes, stratified_folds
 from churn_spark.plans.inputs import complete_records, labelled_records, records_with_outcome
-from churn_spark.plans.training import FORECAST_BINS, hold_out
+from churn_spark.plans.training import hold_out
 from churn_spark.session import in_parallel, materialize
 from churn_spark.sources.store import output_store
 
 CANDIDATE_DEPTHS = (3, 6, 12)
 
 
-def _fold_results(records: DataFrame, family: Family, label: str, depths: Sequence[int], max_bins: int) -> DataFrame:
+def _fold_results(
+    records: DataFrame, family: Family, label: str, depths: Sequence[int], shape: Callable[[int], ForestShape]
+) -> DataFrame:
     """Per ``max_depth`` and ``fold``, the ROC AUC there of a forest fitted on the other folds.
 
     Trees grow greedily from the top, so a shallow forest is a deep one cut short. Each fold is
@@ -45,7 +47,7 @@ def _fold_results(records: DataFrame, family: Family, label: str, depths: Sequen
     require_both_classes(sizes, at_least=N_FOLDS)
 
     def held_out_counts(fold: int) -> DataFrame:
-        model = fit_forest(folds.where(F.col("fold") != fold), family, label, max(depths), max_bins)
+        model = fit_forest(folds.where(F.col("fold") != fold), family, label, shape(max(depths)))
         candidates = [replace(model, name=str(depth), trees=model.trees.cut(depth)) for depth in depths]
         scored = score_with_each(folds.where(F.col("fold") == fold), candidates, keep=["fold", label])
         by_depth = scored.withColumn("max_depth", F.col("model_name").cast("int"))
@@ -69,13 +71,13 @@ def _fold_results(records: DataFrame, family: Family, label: str, depths: Sequen
 def cross_validate(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Five-fold stratified cross-validation of the lifetime forest: each fold's ROC AUC, mean and spread."""
     records = complete_records(spark, source, LIFETIME, as_of)
-    return _fold_results(records, LIFETIME, LABEL, [FULL_DEPTH], FINE_BINS).drop("max_depth")
+    return _fold_results(records, LIFETIME, LABEL, [FULL_DEPTH], ForestShape).drop("max_depth")
 
 
 def tune_forest(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Cross-validate the forecasting forest at several depths; ``is_best`` marks the shallowest winner."""
     records = records_with_outcome(spark, source, as_of)
-    results = _fold_results(records, WEEKLY, FORWARD_LABEL, CANDIDATE_DEPTHS, FORECAST_BINS)
+    results = _fold_results(records, WEEKLY, FORWARD_LABEL, CANDIDATE_DEPTHS, forecast_shape)
     place = F.rank().over(Window.orderBy(F.desc("mean_auc"), "max_depth"))
     return results.drop("n_churned", "std_auc").withColumn("is_best", place == 1)
 
@@ -91,7 +93,7 @@ def model_promotion(
     """Train a challenger, and let it replace the live weekly model only if its held-out ROC AUC is higher.
 
     The winner is published as the live model of ``output_dir``, which may be ``model_dir`` itself. The
-    other model and the decision, under ``promotion`` in the notes, are part of the same commit.
+    other model and the decision, under ``weekly`` in the notes, are part of the same commit.
     """
     store = output_store(spark, output_dir, "weekly-models")
     live = load_model(spark, model_dir or source, WEEKLY)
@@ -113,8 +115,8 @@ def model_promotion(
         "challenger": {"model": challenger.name, "roc_auc": challenger_auc},
         "promoted": promoted,
     }
-    with store.commit(promotion=decision) as commit:
-        save_model(spark, commit, *((challenger, live) if promoted else (live, challenger)))
+    winner, other = (challenger, live) if promoted else (live, challenger)
+    save_model(store, winner, other, promotion=decision)
     return scored.withColumn("promoted", F.lit(promoted))
 
 

@@ -43,8 +43,7 @@ def save_linear_model(
     """Fit a logistic weekly model on all customers, save its bundle, and return the saved feature list."""
     model = fit_linear(materialize(complete_records(spark, source, WEEKLY, as_of)), WEEKLY)
     store = output_store(spark, model_dir, "linear-model")
-    with store.commit(training={}) as commit:
-        save_model(spark, commit, model)
+    save_model(store, model)
     return ModelFolder(spark, store.root).tables.features
 
 

@@ -62,8 +62,7 @@ def stream_model_rollover(
     files_per_batch = max(1, requests.rdd.getNumPartitions())
     phases = [(models.named(old_model), is_early), (models.live(LIFETIME), ~is_early)]
     for model, has_arrived in phases[store.version :]:
-        with serving.commit() as commit:
-            save_model(spark, commit, model)
+        save_model(serving, model)
         # A rerun after a stop delivers this phase's requests again, and the job ignores them as copies.
         requests.where(has_arrived).repartition(2 * files_per_batch).write.parquet(inbox, mode="append")
         with store.commit(served_by=model.name):

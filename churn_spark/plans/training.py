@@ -22,7 +22,7 @@ from churn_spark.domain import (
     NotEnoughData,
 )
 from churn_spark.models import per_company
-from churn_spark.models.fitting import fit_boosted, fit_forest, require_both_classes
+from churn_spark.models.fitting import fit_boosted, fit_forest, forecast_shape, require_both_classes
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelTables, load_model, save_model, save_tables, to_tables
@@ -38,9 +38,8 @@ from churn_spark.sources.text_service import TextService, dry_run_service
 
 log = logging.getLogger(__name__)
 
-# What customers do next is noisy, so a forecast is served best by shallow trees and coarse bins.
-FORECAST_DEPTH = 6
-FORECAST_BINS = 32
+# What customers do next is noisy, so shallow trees forecast best. ``tune_forest`` checks this on your data.
+FORECAST_DEPTH = 4
 # A company gets a model of its own if it has this many customers in each class.
 MIN_CLASS_SIZE_FOR_OWN_MODEL = 25
 
@@ -78,7 +77,7 @@ def train_and_save(
     """The course of every training job. Returns the complete records with ``is_test`` and their scores.
 
     The model sees only the training rows. Counts, held-out metrics and importances are logged and saved
-    in the same commit as the bundle, under ``training`` in the store's notes.
+    in the same commit as the bundle, under the family's name in the store's notes.
     """
     split, counts = hold_out(labelled, family, label)
     model = fit(split.where(~F.col("is_test")), family, label)
@@ -91,8 +90,7 @@ def train_and_save(
         "held_out": evaluate(scored.where("is_test"), label),
         "importances": {factor.feature: factor.importance for factor in model.factors},
     }
-    with store.commit(training=record) as commit:
-        save_model(labelled.sparkSession, commit, model)
+    save_model(store, model, **record)
     log.info("Saved to %s: %s", store.root, json.dumps(record))
     return scored
 
@@ -134,7 +132,7 @@ def train_forward_churn(
     The other weekly models relearn a rule on their own features; this one learns what happened next.
     """
     store = output_store(spark, model_dir, "forecast-model")
-    fit = partial(fit_forest, max_depth=max_depth, max_bins=FORECAST_BINS)
+    fit = partial(fit_forest, shape=forecast_shape(max_depth))
     scored = train_and_save(records_with_outcome(spark, source, as_of), WEEKLY, store, as_of, FORWARD_LABEL, fit)
     return scored.drop(*WEEKLY.features)
 
@@ -162,7 +160,7 @@ def train_per_company(
 
     shared, nodes = in_parallel(spark, lambda fit: fit(), [partial(fit_forest, train, WEEKLY), fit_own])
     tables = map(DataFrame.unionByName, to_tables(spark, [shared]), per_company.company_tables(nodes, WEEKLY))
-    with output_store(spark, model_dir, "company-models").commit(training={}) as commit:
+    with output_store(spark, model_dir, "company-models").commit() as commit:
         save_tables(commit, ModelTables(*tables), live=shared)
     scored = per_company.score_by_company(split, nodes, shared)
     return scored.select(*CUSTOMER_KEY, "model_scope", LABEL, "is_test", PROBABILITY, PREDICTION)
@@ -183,7 +181,7 @@ def retrain_and_report(
     """
     output_dir = output_dir or scratch_folder(spark, "weekly-run")
     models = Store(spark, f"{output_dir}/model")
-    if models.notes.get("training", {}).get("as_of") == as_of.isoformat():
+    if models.notes.get(WEEKLY.name, {}).get("as_of") == as_of.isoformat():
         customers = customers_to_report_on(spark, source, as_of)
     else:
         customers = train_and_save(labelled_records(spark, source, WEEKLY, as_of), WEEKLY, models, as_of)

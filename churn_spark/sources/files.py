@@ -16,18 +16,11 @@ class Files:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.root}/{name}")
 
-    def exists(self, name: str = "") -> bool:
-        return self._system.exists(self._path(name))
-
     def last_match(self, pattern: str) -> str | None:
         """The base name of the alphabetically last file that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, name: str = "") -> int:
-        """Bytes in a file, or in a folder with everything below it."""
-        return self._system.getContentSummary(self._path(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
@@ -43,5 +36,5 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
+        if self._system.exists(self._path(name)) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.root}/{name}")

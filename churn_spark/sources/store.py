@@ -21,8 +21,10 @@ from pyspark.sql.types import StructType
 from churn_spark.session import scratch_folder
 from churn_spark.sources.files import Files
 
-# After this many upserts the changes are folded into the table, which keeps reading cheap.
+# To keep reading cheap, this many upserts are combined into one. The table itself is rewritten only when
+# the changes have reached this share of its rows, so the rewriting stays in proportion to them.
 MAX_CHANGE_FOLDERS = 16
+_REWRITE_AT_SHARE = 0.25
 
 _REMOVED = "_removed"
 _VERSION = "_version"
@@ -66,6 +68,8 @@ class Store:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise FileNotFoundError(f"Nothing named {name!r} has been committed under {self.root}")
+        if "schema" not in self._state["datasets"][name]:
+            raise TypeError(f"{name!r} is not a table; its files are in {self.path(name)}")
         return _read(self, self._state["datasets"][name])
 
     @contextmanager
@@ -93,10 +97,6 @@ class Commit:
         """Leave the store as it is."""
         self.is_abandoned = True
 
-    def read(self, name: str) -> DataFrame:
-        """A dataset with the changes made so far."""
-        return _read(self._store, self._datasets[name])
-
     def new_folder(self, name: str) -> str:
         """Replace a dataset by whatever the caller writes to the returned path, in any format."""
         part = self._new_part(name)
@@ -137,7 +137,13 @@ class Commit:
         changes = rows.withColumns({_REMOVED: removed, _VERSION: F.lit(self._version)})
         dataset["changes"].append(self._write(name, changes, None))
         if len(dataset["changes"]) >= MAX_CHANGE_FOLDERS:
-            self.replace(name, self.read(name), dataset["partition_by"])
+            self._combine_changes(name, dataset)
+
+    def _combine_changes(self, name: str, dataset: dict) -> None:
+        dataset["changes"] = [self._write(name, _latest_changes(self._store, dataset), None)]
+        n_rows = _read(self._store, {**dataset, "changes": []}).count()
+        if _latest_changes(self._store, dataset).count() >= _REWRITE_AT_SHARE * n_rows:
+            self.replace(name, _read(self._store, dataset), dataset["partition_by"])
 
     def _new_part(self, name: str) -> dict:
         return {"folder": f"{name}/v{self._version}-{uuid.uuid4().hex[:8]}", "except": []}
@@ -150,28 +156,34 @@ class Commit:
         return part
 
 
-def _read(store: Store, dataset: dict) -> DataFrame:
-    columns = StructType.fromDDL(dataset["schema"]).names
+def _scan(store: Store, parts: list[dict], schema: str) -> DataFrame:
+    return store.spark.read.schema(schema).parquet(*[f"{store.root}/{part['folder']}" for part in parts])
 
-    def scan(parts: list[dict], more_columns: str = "") -> DataFrame:
-        folders = [f"{store.root}/{part['folder']}" for part in parts]
-        return store.spark.read.schema(dataset["schema"] + more_columns).parquet(*folders)
+
+def _latest_changes(store: Store, dataset: dict) -> DataFrame:
+    """For each changed key, the rows of the last upsert that named it."""
+    changes = _scan(store, dataset["changes"], f"{dataset['schema']}, {_REMOVED} boolean, {_VERSION} int")
+    if len(dataset["changes"]) == 1:
+        return changes
+    age = F.rank().over(Window.partitionBy(*dataset["key"]).orderBy(F.desc(_VERSION)))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _read(store: Store, dataset: dict) -> DataFrame:
+    schema = dataset["schema"]
 
     def still_in_force(part: dict) -> DataFrame:
         replaced = reduce(operator.or_, map(F.expr, part["except"]), F.lit(False))
-        return scan([part]).where(~replaced.eqNullSafe(True))
+        return _scan(store, [part], schema).where(~replaced.eqNullSafe(True))
 
     if dataset["partition_by"]:
         rows = reduce(DataFrame.unionByName, map(still_in_force, dataset["parts"]))
     else:
-        rows = scan(dataset["parts"])
+        rows = _scan(store, dataset["parts"], schema)
     if dataset["changes"]:
-        key, changes = dataset["key"], scan(dataset["changes"], f", {_REMOVED} boolean, {_VERSION} int")
-        newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
-        age = F.rank().over(newest_first) if len(dataset["changes"]) > 1 else F.lit(1)
-        newest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(_REMOVED))
-        rows = rows.join(changes, key, "left_anti").unionByName(newest.select(*columns))
-    return rows.select(*columns)
+        unchanged = rows.join(_scan(store, dataset["changes"], schema), dataset["key"], "left_anti")
+        rows = unchanged.unionByName(_latest_changes(store, dataset).where(~F.col(_REMOVED)).select(*rows.columns))
+    return rows.select(*StructType.fromDDL(schema).names)
 
 
 def output_store(spark: SparkSession, output_dir: str | None, purpose: str) -> Store:

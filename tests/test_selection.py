@@ -44,7 +44,7 @@ def test_only_a_strictly_better_challenger_goes_live(spark, medium, out):
     held_out = rows[rows.is_test]
     live = pairwise_auc(held_out[LABEL], held_out.live_probability)
     challenger = pairwise_auc(held_out[LABEL], held_out.challenger_probability)
-    decision = Store(spark, out).notes["promotion"]
+    decision = Store(spark, out).notes["weekly"]["promotion"]
     assert (decision["live"]["roc_auc"], decision["challenger"]["roc_auc"]) == pytest.approx((live, challenger))
     assert challenger > max(live, 0.99) and decision["promoted"] and rows.promoted.all()
 

@@ -49,10 +49,14 @@ def test_the_second_of_two_writers_fails(spark, out):
     assert Store(spark, out).notes == {"writer": 1}
 
 
-def test_upserts_replace_whole_keys_before_and_after_they_are_folded_in(spark, rows, out, monkeypatch):
+@pytest.mark.parametrize(("n_bystanders", "n_folders"), [(0, 1), (100, 2)])
+def test_upserts_replace_whole_keys_and_rewrite_the_table_only_if_they_are_many(
+    spark, rows, out, monkeypatch, n_bystanders, n_folders
+):
     monkeypatch.setattr(stores, "MAX_CHANGE_FOLDERS", 3)
+    bystanders = [(100 + n, "z") for n in range(n_bystanders)]
     steps = [
-        ([(1, "a"), (2, "a"), (2, "b"), (9, None)], [(1, "a"), (2, "a"), (2, "b")]),
+        ([(1, "a"), (2, "a"), (2, "b"), (9, None), *bystanders], [(1, "a"), (2, "a"), (2, "b")]),
         ([(2, "c"), (3, "c"), (3, "d")], [(1, "a"), (2, "c"), (3, "c"), (3, "d")]),
         ([(1, None), (3, None)], [(2, "c")]),
         ([(1, "back")], [(1, "back"), (2, "c")]),
@@ -60,8 +64,8 @@ def test_upserts_replace_whole_keys_before_and_after_they_are_folded_in(spark, r
     for changes, expected in steps:
         with Store(spark, out).commit() as commit:
             commit.upsert("a", rows(*changes), ["k"], remove=F.isnull("v"))
-        assert_same_rows(Store(spark, out).read("a"), expected)
-    assert len(Store(spark, out).folders()["a"]) == 1
+        assert_same_rows(Store(spark, out).read("a"), expected + bystanders)
+    assert len(Store(spark, out).folders()["a"]) == n_folders
 
 
 def test_reading_what_was_never_committed_is_an_error(spark, out):

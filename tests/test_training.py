@@ -62,7 +62,7 @@ def test_the_rule_is_learned_reported_and_saved(spark, medium, out, job, family,
     training_means = result.where(~F.col("is_test")).agg(*map(F.avg, family.features)).first()
     assert saved.scaler.means == pytest.approx(tuple(training_means))
 
-    record = Store(spark, out).notes["training"]
+    record = Store(spark, out).notes[family.name]
     assert record["n_rows"] > record["n_complete"] == result.count()
     assert record["held_out"]["roc_auc"] == pytest.approx(area)
     assert record["held_out"]["classification_report"][2]["f1"] == pytest.approx(accuracy)
@@ -101,7 +101,7 @@ def test_the_forecast_is_about_as_good_as_counting_orders(spark, medium, out):
     held_out = check_hold_out(rows, FORWARD_LABEL)
     by_fewest_orders = pairwise_auc(held_out[FORWARD_LABEL], -held_out.last12weeks_order_count)
     assert pairwise_auc(held_out[FORWARD_LABEL], held_out[PROBABILITY]) >= by_fewest_orders - 0.04
-    assert Store(spark, out).notes["training"]["label"] == FORWARD_LABEL
+    assert Store(spark, out).notes["weekly"]["label"] == FORWARD_LABEL
 
 
 def test_training_refuses_sources_it_cannot_learn_from(spark, tmp_path):
