@@ -1,18 +1,32 @@
-"""Growing a small random forest inside one task.
+"""Growing some trees of a small random forest inside one task.
 
 MLlib fits one model per series of Spark jobs, which suits a large table but not thousands of small
-companies. This grows the same kind of forest for a company whose rows are known to fit in a task.
+companies. This grows the same kind of trees for a company whose rows are known to fit in a task.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from churn_spark.models.trees import LEAF, Trees
+from churn_spark.models.trees import LEAF, node_table
 
-# Trees grow side by side, as many as keep this many (tree, row) pairs in memory.
-_PAIRS_AT_ONCE = 500_000
+
+class Limits(NamedTuple):
+    features_per_split: int
+    max_depth: int
+    min_leaf_share: float
+
+
+class _Samples(NamedTuple):
+    """One entry per tree and row drawn for it: its node on the current level, and its draws per class."""
+
+    node: np.ndarray
+    row: np.ndarray
+    draws: np.ndarray
+
+    def where(self, selection: np.ndarray) -> "_Samples":
+        return _Samples(self.node[selection], self.row[selection], self.draws[selection])
 
 
 def _gini(weights: np.ndarray) -> np.ndarray:
@@ -20,11 +34,11 @@ def _gini(weights: np.ndarray) -> np.ndarray:
 
 
 def _best_cuts(
-    node: np.ndarray, values: np.ndarray, draws: np.ndarray, class_weights: np.ndarray, min_leaf_weight: float
+    samples: _Samples, values: np.ndarray, class_weights: np.ndarray, min_leaf_weight: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes whose ``values`` can be cut, the least impurity that a cut leaves, and its threshold."""
-    order = np.lexsort((values, node))
-    node, values, through = node[order], values[order], np.cumsum(draws[order], axis=0)
+    order = np.lexsort((values, samples.node))
+    node, values, through = samples.node[order], values[order], np.cumsum(samples.draws[order], axis=0)
     before = np.vstack([[0, 0], through])
     cuts = np.flatnonzero((node[:-1] == node[1:]) & (values[:-1] < values[1:]))
     left = (through[cuts] - before[np.searchsorted(node, node[cuts])]) * class_weights
@@ -38,64 +52,49 @@ def _best_cuts(
     return node[cuts[winners]], impurity[winners], np.where(midway < above, midway, below)
 
 
-def _levels(
-    points: np.ndarray, labels: np.ndarray, tree: np.ndarray, limits: tuple[int, int, float], rng: np.random.Generator
-) -> Iterator[pa.Table]:
-    """The nodes of several trees, one depth at a time. Node k has the children 2k + 1 and 2k + 2."""
-    n_candidates, max_depth, min_leaf_share = limits
-    n_rows, n_features = points.shape
+def _best_splits(
+    samples: _Samples, points: np.ndarray, feature_order: np.ndarray, class_weights: np.ndarray, limits: Limits
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and threshold, the best among the first usable features in its row of the order."""
+    n_nodes, min_leaf_weight = len(feature_order), limits.min_leaf_share * len(points)
+    feature, threshold = np.full(n_nodes, LEAF), np.zeros(n_nodes)
+    least_impurity, n_tried = np.full(n_nodes, np.inf), np.zeros(n_nodes, int)
+    for candidate in feature_order.T:
+        trying = samples.where(n_tried[samples.node] < limits.features_per_split)
+        values = points[trying.row, candidate[trying.node]]
+        nodes, impurity, cut_at = _best_cuts(trying, values, class_weights, min_leaf_weight)
+        n_tried[nodes] += 1
+        better = impurity < least_impurity[nodes]
+        nodes = nodes[better]
+        feature[nodes], threshold[nodes], least_impurity[nodes] = candidate[nodes], cut_at[better], impurity[better]
+    return feature, threshold
+
+
+def grow_trees(points: np.ndarray, labels: np.ndarray, tree_nos: np.ndarray, limits: Limits, seed: int) -> pa.Table:
+    """The node table of bootstrapped, class-balanced Gini trees, all grown together one level at a time.
+
+    Node k has the children 2k + 1 and 2k + 2.
+    """
+    rng, n_rows = np.random.default_rng([seed, tree_nos[0]]), len(points)
     class_weights = n_rows / (2 * np.bincount(labels))
-    bootstrap = rng.multinomial(n_rows, np.full(n_rows, 1 / n_rows), size=len(tree))
+    bootstrap = rng.multinomial(n_rows, np.full(n_rows, 1 / n_rows), size=len(tree_nos))
     node, row = np.nonzero(bootstrap)
-    draws = bootstrap[node, row, np.newaxis] * np.eye(2, dtype=int)[labels[row]]
-    number, depth = np.zeros_like(tree), 0
-    while len(tree):
-        weights = np.column_stack([np.bincount(node, column, len(tree)) for column in draws.T]) * class_weights
-        is_open = (weights.all(axis=1) & (depth < max_depth))[node]
-        node, row, draws = node[is_open], row[is_open], draws[is_open]
-
-        feature, threshold, least = np.full(len(tree), LEAF), np.zeros(len(tree)), np.full(len(tree), np.inf)
-        n_tried = np.zeros(len(tree), int)
-        # A feature that cannot be cut in a node does not count among that node's candidates.
-        for candidate in rng.random((len(tree), n_features)).argsort(axis=1).T:
-            on = n_tried[node] < n_candidates
-            values = points[row[on], candidate[node[on]]]
-            cut, impurity, at = _best_cuts(node[on], values, draws[on], class_weights, min_leaf_share * n_rows)
-            n_tried[cut] += 1
-            better = impurity < least[cut]
-            cut = cut[better]
-            feature[cut], threshold[cut], least[cut] = candidate[cut], at[better], impurity[better]
-
-        yield pa.table(
-            {
-                "tree_no": tree,
-                "node_no": number,
-                "feature_no": feature,
-                "threshold": threshold,
-                "left_no": 2 * number + 1,
-                "right_no": 2 * number + 2,
-                "weight_0": weights[:, 0],
-                "weight_1": weights[:, 1],
-            }
-        )
+    samples = _Samples(node, row, bootstrap[node, row, np.newaxis] * np.eye(2, dtype=int)[labels[row]])
+
+    tree_no, node_no, levels = tree_nos, np.zeros_like(tree_nos), []
+    while n_nodes := len(node_no):
+        weights = class_weights * np.transpose([np.bincount(samples.node, draws, n_nodes) for draws in samples.draws.T])
+        may_split = weights.all(axis=1) & (len(levels) < limits.max_depth)
+        samples = samples.where(may_split[samples.node])
+        feature_order = rng.random((n_nodes, points.shape[1])).argsort(axis=1)
+        feature, threshold = _best_splits(samples, points, feature_order, class_weights, limits)
+
         splits = feature != LEAF
-        node, row, draws = node[splits[node]], row[splits[node]], draws[splits[node]]
-        node = 2 * (np.cumsum(splits) - 1)[node] + (points[row, feature[node]] > threshold[node])
-        tree, number, depth = tree[splits].repeat(2), (2 * number[splits, np.newaxis] + [1, 2]).ravel(), depth + 1
-
-
-def grow_forest(
-    points: np.ndarray,
-    labels: np.ndarray,
-    n_trees: int,
-    n_candidates: int,
-    max_depth: int,
-    min_leaf_share: float,
-    seed: int,
-) -> Trees:
-    """Bootstrapped, class-balanced Gini trees that try ``n_candidates`` random features per split."""
-    rng, limits = np.random.default_rng(seed), (n_candidates, max_depth, min_leaf_share)
-    n_batches = min(n_trees, n_trees * len(points) // _PAIRS_AT_ONCE + 1)
-    batches = np.array_split(np.arange(n_trees), n_batches)
-    levels = [level for trees in batches for level in _levels(points, labels, trees, limits, rng)]
-    return Trees.from_table(pa.concat_tables(levels))
+        children = np.where(splits[:, np.newaxis], 2 * node_no[:, np.newaxis] + [1, 2], LEAF)
+        levels.append(node_table(tree_no, node_no, feature, threshold, *children.T, *weights.T))
+
+        node, row, draws = samples.where(splits[samples.node])
+        goes_right = points[row, feature[node]] > threshold[node]
+        samples = _Samples(2 * (np.cumsum(splits) - 1)[node] + goes_right, row, draws)
+        tree_no, node_no = tree_no[splits].repeat(2), children[splits].ravel()
+    return pa.concat_tables(levels)

@@ -12,19 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import LABEL, PREDICTION, PROBABILITY, SEED, Family
+from churn_spark.domain import CUSTOMER_KEY, LABEL, PREDICTION, PROBABILITY, SEED, Family
 from churn_spark.models.fitting import FULL_DEPTH, MIN_LEAF_SHARE, N_TREES, features_per_split, fit_forest
-from churn_spark.models.growing import grow_forest
+from churn_spark.models.growing import Limits, grow_trees
 from churn_spark.models.leaves import LeafSums
 from churn_spark.models.model import FOREST, Model, Scaler
 from churn_spark.models.scoring import prediction, score, standardised_points
 from churn_spark.models.storage import ModelFolder, ModelTables
 from churn_spark.models.trees import NODE_SCHEMA, Trees
 from churn_spark.operators.joins import salted_lookup
-from churn_spark.session import in_parallel, materialize
+from churn_spark.session import in_parallel, materialize, scratch_folder
 
-# No task fits on, or scores, much more than this many rows of one company: about 25 MB.
-MAX_ROWS_PER_TASK = 500_000
+# No task fits on, or scores, much more than this many rows of one company at a time: about 5 MB.
+MAX_ROWS_PER_TASK = 100_000
+# A company's trees are grown in as many batches as keep rows times trees below this.
+_WORK_PER_BATCH = 500_000
 
 OWN, SHARED = "own", "shared"
 
@@ -41,38 +43,60 @@ def _identity(features: tuple[str, ...]) -> Scaler:
     return Scaler(features, (0.0,) * len(features), (1.0,) * len(features))
 
 
-def fit_company_forests(train: DataFrame, family: Family, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
-    """``company_id`` and the nodes of its forest, for every company in the materialised ``train``.
+def _of_company(company_id: int, nodes: pa.Table) -> pa.Table:
+    return nodes.add_column(0, "company_id", pa.repeat(company_id, nodes.num_rows))
 
-    Companies are counted first. The many that fit in a task are all grown in one Spark job; each larger
-    one is fitted by MLlib across the cluster.
-    """
-    sizes = train.groupBy("company_id").count()
-    large = [row.company_id for row in sizes.where(F.col("count") > max_rows_per_task).collect()]
-    scaler, n_candidates = _identity(family.features), features_per_split(len(family.features))
 
-    def nodes_of(company_id: int, trees: Trees) -> pa.Table:
-        return trees.to_table().add_column(0, "company_id", pa.repeat(company_id, len(trees.tree)))
+def _grow_in_tasks(train: DataFrame, sizes: DataFrame, family: Family) -> DataFrame:
+    """The forests of the companies in ``sizes`` from one Spark job, with a group per batch of trees."""
+    scaler = _identity(family.features)
+    limits = Limits(features_per_split(len(family.features)), FULL_DEPTH, MIN_LEAF_SHARE)
 
-    def grow_in_task(rows: pa.Table) -> pa.Table:
+    def grow_batch(key: tuple, rows: pa.Table) -> pa.Table:
+        company_id, batch_no, n_batches = (value.as_py() for value in key)
         rows = rows.sort_by("customer_id")
         points, _ = standardised_points([rows[name] for name in scaler.features], scaler)
-        trees = grow_forest(points, rows[LABEL].to_numpy(), N_TREES, n_candidates, FULL_DEPTH, MIN_LEAF_SHARE, SEED)
-        return nodes_of(rows["company_id"][0].as_py(), trees)
-
-    def fit_on_cluster(company_id: int) -> DataFrame:
-        model = fit_forest(materialize(train.where(F.col("company_id") == company_id)), family, scaler=scaler)
-        return materialize(train.sparkSession.createDataFrame(nodes_of(company_id, model.trees)))
+        tree_nos = np.arange(batch_no, N_TREES, n_batches)
+        return _of_company(company_id, grow_trees(points, rows[LABEL].to_numpy(), tree_nos, limits, SEED))
 
-    small = train.where(~F.col("company_id").isin(large)).select("company_id", "customer_id", *family.features, LABEL)
+    n_batches = F.least(F.ceil(F.col("count") * N_TREES / _WORK_PER_BATCH), F.lit(N_TREES)).cast("int")
+    batch_counts = sizes.select("company_id", n_batches.alias("n_batches"))
+    batch = ["company_id", "batch_no", "n_batches"]
     # A fixed number of partitions, or Spark would merge these small but slow groups into one task.
     n_tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grown = (
-        small.repartition(n_tasks, "company_id")
-        .groupBy("company_id")
-        .applyInArrow(grow_in_task, f"company_id bigint, {NODE_SCHEMA}")
+    return (
+        salted_lookup(train.select(*CUSTOMER_KEY, *family.features, LABEL), batch_counts, "company_id", "customer_id")
+        .withColumn("batch_no", F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1)))
+        .repartition(n_tasks, *batch)
+        .groupBy(*batch)
+        .applyInArrow(grow_batch, f"company_id bigint, {NODE_SCHEMA}")
     )
-    return materialize(reduce(DataFrame.unionByName, in_parallel(train.sparkSession, fit_on_cluster, large), grown))
+
+
+def fit_company_forests(
+    train: DataFrame, companies: DataFrame, family: Family, max_rows_per_task: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """``company_id`` and the nodes of its forest for each of ``companies``, from the materialised ``train``.
+
+    Companies are counted first. The many that fit in a task are grown there; each larger one is fitted
+    by MLlib across the cluster.
+    """
+    spark = train.sparkSession
+    sizes = materialize(train.groupBy("company_id").count().join(companies, "company_id", "left_semi"))
+    is_large = F.col("count") > max_rows_per_task
+    large, by_company = [row.company_id for row in sizes.where(is_large).collect()], scratch_folder(spark, "companies")
+    if large:
+        # Written by company, so that each fit reads its own rows and not the whole table.
+        large_rows = train.where(F.col("company_id").isin(large)).hint("rebalance", "company_id")
+        large_rows.write.partitionBy("company_id").parquet(by_company)
+
+    def fit_on_cluster(company_id: int) -> DataFrame:
+        own_rows = spark.read.parquet(f"{by_company}/company_id={company_id}")
+        model = fit_forest(own_rows, family, scaler=_identity(family.features))
+        return materialize(spark.createDataFrame(_of_company(company_id, model.trees.to_table())))
+
+    forests = [_grow_in_tasks(train, sizes.where(~is_large), family), *in_parallel(spark, fit_on_cluster, large)]
+    return materialize(reduce(DataFrame.unionByName, forests))
 
 
 def score_by_company(

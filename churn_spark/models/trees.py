@@ -14,6 +14,13 @@ NODE_SCHEMA = (
 )
 
 
+def node_table(*columns: np.ndarray) -> pa.Table:
+    """Arrays in the order of ``NODE_SCHEMA``, as a table of that schema."""
+    fields = [definition.split() for definition in NODE_SCHEMA.split(",")]
+    schema = pa.schema([(name, pa.int32() if kind == "int" else pa.float64()) for name, kind in fields])
+    return pa.table(list(columns), schema=schema)
+
+
 @dataclass(frozen=True, eq=False)
 class Trees:
     """One entry per node, ordered by tree with the root first.
@@ -52,18 +59,9 @@ class Trees:
     def to_table(self) -> pa.Table:
         """As rows of ``NODE_SCHEMA``."""
         root, is_leaf = self.roots[self.tree], self.feature == LEAF
-        return pa.table(
-            {
-                "tree_no": self.tree.astype(np.int32),
-                "node_no": (np.arange(len(root)) - root).astype(np.int32),
-                "feature_no": self.feature.astype(np.int32),
-                "threshold": np.where(is_leaf, 0.0, self.threshold),
-                "left_no": np.where(is_leaf, LEAF, self.left - root).astype(np.int32),
-                "right_no": np.where(is_leaf, LEAF, self.right - root).astype(np.int32),
-                "weight_0": self.weight_0,
-                "weight_1": self.weight_1,
-            }
-        )
+        node_no, threshold = np.arange(len(root)) - root, np.where(is_leaf, 0.0, self.threshold)
+        children = [np.where(is_leaf, LEAF, child - root) for child in (self.left, self.right)]
+        return node_table(self.tree, node_no, self.feature, threshold, *children, self.weight_0, self.weight_1)
 
     @property
     def roots(self) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import operator
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -28,7 +29,6 @@ from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelTables, load_model, save_model, save_tables, to_tables
 from churn_spark.operators import metrics, sampling
 from churn_spark.operators.features import drop_incomplete, label_counts
-from churn_spark.operators.joins import salted_lookup
 from churn_spark.plans.at_risk import publish_report
 from churn_spark.plans.inputs import complete_records, customers_to_report_on, labelled_records, records_with_outcome
 from churn_spark.session import in_parallel, materialize, scratch_folder
@@ -151,14 +151,10 @@ def train_per_company(
         "is_test", F.col("rank") * share.denominator <= F.col("group_size") * share.numerator
     )
     is_large_class = (F.col("rank") == 1) & (F.col("group_size") >= MIN_CLASS_SIZE_FOR_OWN_MODEL)
-    companies = split.groupBy("company_id").agg((F.count_if(is_large_class) == 2).alias("has_own"))
+    companies = split.where(is_large_class).groupBy("company_id").count().where(F.col("count") == 2)
     train = split.where(~F.col("is_test"))
-
-    def fit_own() -> DataFrame:
-        own_rows = salted_lookup(train, companies, "company_id", spread_by="customer_id").where("has_own")
-        return per_company.fit_company_forests(materialize(own_rows), WEEKLY)
-
-    shared, nodes = in_parallel(spark, lambda fit: fit(), [partial(fit_forest, train, WEEKLY), fit_own])
+    fits = [partial(fit_forest, train, WEEKLY), partial(per_company.fit_company_forests, train, companies, WEEKLY)]
+    shared, nodes = in_parallel(spark, operator.call, fits)
     tables = map(DataFrame.unionByName, to_tables(spark, [shared]), per_company.company_tables(nodes, WEEKLY))
     with output_store(spark, model_dir, "company-models").commit() as commit:
         save_tables(commit, ModelTables(*tables), live=shared)

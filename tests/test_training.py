@@ -199,14 +199,16 @@ def test_large_enough_companies_get_a_model_that_can_be_found_again(spark, mediu
 
 
 def test_each_company_learns_from_its_own_rows_whether_or_not_it_fits_in_a_task(spark, weekly_model):
-    company, position = F.when(F.col("id") < 600, 1).otherwise(2).cast("long"), F.col("id") % 20
-    rows = spark.range(700).select(
+    company = F.when(F.col("id") < 6000, 1).when(F.col("id") < 9000, 2).otherwise(3).cast("long")
+    position = F.col("id") % 20
+    rows = spark.range(9100).select(
         company.alias("company_id"),
         F.col("id").alias("customer_id"),
         *[position.alias(name) for name in WEEKLY.features],
-        ((position < 8) == (company == 1)).cast("int").alias(LABEL),
+        ((position < 4 * company) == (company == 1)).cast("int").alias(LABEL),
     )
-    nodes = per_company.fit_company_forests(rows, WEEKLY, max_rows_per_task=200)
-    scored = per_company.score_by_company(rows, nodes, weekly_model, max_rows_per_task=200).collect()
-    assert len(scored) == 700
+    nodes = per_company.fit_company_forests(rows, rows.select("company_id").distinct(), WEEKLY, max_rows_per_task=4000)
+    assert_same_rows(nodes.where("node_no = 0").groupBy("company_id").count(), [(1, 200), (2, 200), (3, 200)])
+    scored = per_company.score_by_company(rows, nodes, weekly_model, max_rows_per_task=1000).collect()
+    assert len(scored) == 9100
     assert all(row.model_scope == "own" and row[PREDICTION] == row[LABEL] for row in scored)
