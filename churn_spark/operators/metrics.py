@@ -139,6 +139,7 @@ def lift_deciles(scored: DataFrame, label: str, tie_breakers: Sequence[str] = CU
         .groupBy(decile.alias("decile"))
         .agg(F.count("*").alias("n_customers"), F.sum(label).alias("n_churned"))
     )
+    # These windows see ten rows.
     so_far = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
     all_ten = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     all_churned = F.sum("n_churned").over(all_ten)

@@ -83,11 +83,11 @@ def parse_lines(
         .when(n_filled() < F.col("n_texts"), "bad_value")
         .otherwise(ACCEPTED)
     )
-    judged = typed.withColumn("status_no", F.array_position(F.lit(list(STATUSES)), status).cast("int"))
-    return judged.drop("records", "offset", "has_open_quote", "texts", "n_texts")
+    checked = typed.withColumn("status_no", F.array_position(F.lit(list(STATUSES)), status).cast("int"))
+    return checked.drop("records", "offset", "has_open_quote", "texts", "n_texts")
 
 
-def verdicts(lines: DataFrame, features: Sequence[str] = LIFETIME.features, **more_counts: Column) -> DataFrame:
+def upload_ledger(lines: DataFrame, features: Sequence[str] = LIFETIME.features, **more_counts: Column) -> DataFrame:
     """One row per upload with its ``status`` and, if it is accepted, its ``n_records`` and ``n_incomplete``.
 
     ``malformed`` means an open quote or a record longer than the header, and ``bad_value`` a feature
@@ -95,23 +95,23 @@ def verdicts(lines: DataFrame, features: Sequence[str] = LIFETIME.features, **mo
     """
     status, is_record = F.element_at(F.lit(list(STATUSES)), F.min("status_no")), F.col("line_no") > 0
     counts = {"n_records": F.count_if(is_record), "n_incomplete": F.count_if(is_record & ~all_finite(features))}
-    judged = lines.groupBy("upload_id", "file_name", "missing_columns").agg(
+    ledger = lines.groupBy("upload_id", "file_name", "missing_columns").agg(
         status.alias("status"),
         F.max("part_no").alias("last_part_no"),
         *[F.when(status == ACCEPTED, count).alias(name) for name, count in (counts | more_counts).items()],
     )
-    return judged.withColumn("missing_columns", F.when(F.col("status") == "missing_column", F.col("missing_columns")))
+    return ledger.withColumn("missing_columns", F.when(F.col("status") == "missing_column", F.col("missing_columns")))
 
 
-def rejected_uploads(judged: DataFrame) -> DataFrame:
-    rejected = judged.where(F.col("status") != ACCEPTED)
+def rejected_uploads(ledger: DataFrame) -> DataFrame:
+    rejected = ledger.where(F.col("status") != ACCEPTED)
     return rejected.select("upload_id", "file_name", F.col("status").alias("reason"), "missing_columns")
 
 
-def accepted_lines(lines: DataFrame, judged: DataFrame) -> DataFrame:
-    """The lines of the accepted uploads. The verdicts are joined by part, so no upload is a hot key."""
+def accepted_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The lines of the accepted uploads. The ledger is joined by part, so no upload is a hot key."""
     part_no = F.explode(F.sequence(F.lit(0), "last_part_no")).alias("part_no")
-    return lines.join(judged.where(F.col("status") != ACCEPTED).select("upload_id", part_no), _PART_KEY, "left_anti")
+    return lines.join(ledger.where(F.col("status") != ACCEPTED).select("upload_id", part_no), _PART_KEY, "left_anti")
 
 
 def score_lines(lines: DataFrame, model: Model) -> DataFrame:

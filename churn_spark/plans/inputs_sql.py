@@ -261,7 +261,7 @@ headers AS (SELECT upload_id, cells AS header FROM csv_lines WHERE line_no = 0),
 csv_records AS (
     SELECT upload_id, line_no, len(cells) > len(header) AS is_long, {_CELLS}
     FROM csv_lines JOIN headers USING (upload_id) WHERE line_no > 0),
-verdicts AS (
+ledger AS (
     SELECT upload_id, coalesce(n_records, 0) AS n_records, coalesce(n_incomplete, 0) AS n_incomplete,
            array_to_string([name FOR name IN {sorted(LIFETIME_NAMES)} IF NOT list_contains(header, name)], ',')
                AS absent,
@@ -274,4 +274,4 @@ verdicts AS (
         FROM csv_records GROUP BY upload_id) USING (upload_id)),
 accepted_records AS (
     SELECT upload_id, line_no, customer_id, {", ".join(f"{number(name)} AS {name}" for name in LIFETIME_NAMES)}, note
-    FROM csv_records JOIN verdicts USING (upload_id) WHERE status = 'ok')"""
+    FROM csv_records JOIN ledger USING (upload_id) WHERE status = 'ok')"""

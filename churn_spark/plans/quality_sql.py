@@ -64,7 +64,7 @@ UPLOAD_VALIDATION = sql.statement(
     """SELECT upload_id, status, CASE WHEN status = 'missing_column' THEN absent END AS missing_columns,
               CASE WHEN status = 'ok' THEN n_records END AS n_records,
               CASE WHEN status = 'ok' THEN n_incomplete END AS n_incomplete
-       FROM verdicts""",
+       FROM ledger""",
 )
 
 _GREATEST = "CASE '{0}' WHEN 'avg_order_total_weekly' THEN 5000 WHEN 'avg_order_total_monthly' THEN 20000 END"

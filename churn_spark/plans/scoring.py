@@ -52,9 +52,9 @@ def score_batch(
     files = csv_files.read_upload_folder(spark, csv_dir) if csv_dir else read_table(spark, source, UPLOADS)
     lines = materialize(uploads.score_lines(uploads.parse_lines(files), model))
     with output_store(spark, output_dir, "scored-uploads").commit(model=model.name) as commit:
-        judged = commit.replace("ledger", uploads.verdicts(lines))
-        accepted = uploads.accepted_lines(lines, judged)
-        commit.replace("rejected", uploads.rejected_uploads(judged))
+        ledger = commit.replace("ledger", uploads.upload_ledger(lines))
+        accepted = uploads.accepted_lines(lines, ledger)
+        commit.replace("rejected", uploads.rejected_uploads(ledger))
         if csv_dir or as_files:
             csv_files.write_upload_folders(accepted, commit.new_folder("scored"))
         else:

@@ -78,6 +78,7 @@ def tune_forest(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_A
     """Cross-validate the forecasting forest at several depths; ``is_best`` marks the shallowest winner."""
     records = records_with_outcome(spark, source, as_of)
     results = _fold_results(records, WEEKLY, FORWARD_LABEL, CANDIDATE_DEPTHS, forecast_shape)
+    # This window sees one row per depth and fold.
     place = F.rank().over(Window.orderBy(F.desc("mean_auc"), "max_depth"))
     return results.drop("n_churned", "std_auc").withColumn("is_best", place == 1)
 

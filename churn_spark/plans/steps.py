@@ -25,7 +25,7 @@ from churn_spark.sources.text_service import TextService, dry_run_service
 def uploaded_records(spark: SparkSession, source: str) -> DataFrame:
     """The records of all acceptable CSV uploads, with their columns bound by name and typed."""
     lines = materialize(uploads.parse_lines(read_table(spark, source, UPLOADS)).drop("record", "fields"))
-    return uploads.typed_records(uploads.accepted_lines(lines, uploads.verdicts(lines)), "line_no")
+    return uploads.typed_records(uploads.accepted_lines(lines, uploads.upload_ledger(lines)), "line_no")
 
 
 def export_scoring_rows(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ STREAM_SCORE_UPLOADS = sql.statement(
     """SELECT upload_id, status = 'ok' AS accepted, CASE WHEN accepted THEN count(point_no) END AS n_records,
               CASE WHEN accepted THEN count(score) END AS n_scored,
               CASE WHEN accepted THEN count(*) FILTER (churn_prediction = 1) END AS n_flagged
-       FROM verdicts LEFT JOIN scored USING (upload_id) GROUP BY upload_id, status""",
+       FROM ledger LEFT JOIN scored USING (upload_id) GROUP BY upload_id, status""",
 )
 
 STREAM_REQUEST_MONITOR = sql.statement(

@@ -111,7 +111,8 @@ class LapseWatcher(StreamJob):
     """Keeps every customer's lapse alerts, each stored with the time at which it falls due.
 
     An alert is written with the order that starts the silence, so a customer who never orders again
-    needs no timer. A later or a late order closes, postpones or withdraws it.
+    needs no timer. A later or a late order closes, postpones or withdraws it. The stored alerts are the
+    job's only state: each batch scans them for its own customers and rewrites just theirs.
     """
 
     table = FEED

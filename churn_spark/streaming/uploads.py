@@ -30,9 +30,9 @@ class UploadScorer(StreamJob):
         counts = {"n_scored": F.count(PREDICTION), "n_flagged": F.count_if(F.col(PREDICTION) == 1)}
         lines.persist()
         try:
-            judged = commit.append("ledger", uploads.verdicts(lines, **counts))
-            commit.append("rejected", uploads.rejected_uploads(judged))
-            commit.append("scored", uploads.scored_documents(uploads.accepted_lines(lines, judged)))
+            ledger = commit.append("ledger", uploads.upload_ledger(lines, **counts))
+            commit.append("rejected", uploads.rejected_uploads(ledger))
+            commit.append("scored", uploads.scored_documents(uploads.accepted_lines(lines, ledger)))
         finally:
             lines.unpersist()
 

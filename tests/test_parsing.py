@@ -78,9 +78,9 @@ def uploads_of(spark, contents):
     return frame(spark, UPLOADS, [(n, DEFAULT_AS_OF, "a.csv", content) for n, content in enumerate(contents)])
 
 
-def test_the_first_fault_decides_the_verdict(spark):
+def test_the_first_fault_decides_the_status(spark):
     long_note = '"' + 'a ""long"" note,\n' * 50_000 + '"'
-    verdicts = {
+    outcomes = {
         BOM + "\r\n\n": ("empty", None, None, None),
         'a,b\n1,"2': ("malformed", None, None, None),
         "a,b\n1,2,3": ("malformed", None, None, None),
@@ -92,10 +92,10 @@ def test_the_first_fault_decides_the_verdict(spark):
         f"{HEADER}\n" + "1,2,3,4,5\n" * 12_000 + "soon": ("bad_value", None, None, None),
         f"{HEADER},note\n" + "1,2,3,4,5\n" * 30_000 + f"1,2,3,4,5,{long_note}": ("ok", None, 30_001, 0),
     }
-    checked = uploads.verdicts(uploads.parse_lines(uploads_of(spark, verdicts)))
+    checked = uploads.upload_ledger(uploads.parse_lines(uploads_of(spark, outcomes)))
     assert_same_rows(
         checked.select("upload_id", "status", "missing_columns", "n_records", "n_incomplete"),
-        [(n, *verdict) for n, verdict in enumerate(verdicts.values())],
+        [(n, *outcome) for n, outcome in enumerate(outcomes.values())],
     )
 
 
@@ -120,7 +120,7 @@ RETURNED = [
 def sent_back(spark, model, contents, lines_per_part: int) -> list[list[list[str]]]:
     parsed = uploads.parse_lines(uploads_of(spark, contents), lines_per_part=lines_per_part)
     lines = uploads.score_lines(parsed, model)
-    parts = uploads.scored_documents(uploads.accepted_lines(lines, uploads.verdicts(lines))).orderBy("part_no")
+    parts = uploads.scored_documents(uploads.accepted_lines(lines, uploads.upload_ledger(lines))).orderBy("part_no")
     return [python_rows(text) for text in parts.toPandas().groupby("upload_id").content.sum()]
 
 

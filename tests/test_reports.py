@@ -141,6 +141,16 @@ def test_without_a_hosted_model_flagged_rows_get_a_notice_and_no_rehearsed_reply
     assert_same_rows(advice.live_retention_advice(spark, small, output_dir=out).drop("prompt"), expected)
 
 
+def test_the_configured_service_is_called_from_the_tasks(spark, small, tmp_path):
+    # A file with a made-up reply stands in for the endpoint.
+    (tmp_path / "reply.json").write_text('{"choices": [{"message": {"content": " Offer a voucher. "}}]}')
+    session = spark.newSession()
+    session.conf.set(text_service.URL_SETTING, (tmp_path / "reply.json").as_uri())
+    session.conf.set(text_service.MODEL_SETTING, "a-model")
+    advised = advice.live_retention_advice(session, small)
+    assert_same_rows(advised.select("recommendations", "status").distinct(), [("Offer a voucher.", "ok")])
+
+
 def test_a_prompt_says_which_figures_are_missing(spark):
     factors, recency = [Factor(LIFETIME.features[0], 0.0625)], LIFETIME.features[:1]
     row = frame(spark, "days_since_last_order bigint", [(70,)])
