@@ -73,10 +73,9 @@ def score(rows: DataFrame, model: Model) -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns once per ``model_name``, with that model's probability, from one pass."""
-    names = F.lit([model.name for model in models]).cast("array<string>")
-    probabilities = F.array(*map(probability, models)).cast("array<double>")
-    scored = rows.select(*keep, F.map_from_arrays(names, probabilities).alias("_by_model"))
-    return scored.select(*keep, F.explode("_by_model").alias("model_name", PROBABILITY))
+    names = F.lit([model.name for model in models]).cast("array<string>").alias("model_name")
+    scored = rows.select(*keep, F.array(*map(probability, models)).cast("array<double>").alias(PROBABILITY))
+    return scored.select(*keep, F.inline(F.arrays_zip(names, PROBABILITY)))
 
 
 def contributions(model: Model) -> Column:

@@ -54,6 +54,6 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_upload_folders(lines: DataFrame, path: str) -> None:
-    """A folder ``upload_id=<id>`` per upload, holding one file with its ``csv_line`` rows by ``line_no``."""
+    """A folder ``upload_id=<id>`` per upload, holding one text file with its ``csv_line`` rows by ``line_no``."""
     in_order = lines.dropna(subset="csv_line").repartition("upload_id").sortWithinPartitions("upload_id", "line_no")
     in_order.select("upload_id", "csv_line").write.partitionBy("upload_id").text(path)

@@ -8,6 +8,7 @@ a second writer fails when it commits.
 
 import copy
 import json
+import logging
 import operator
 import uuid
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from churn_spark.session import scratch_folder
 from churn_spark.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 # To keep reading cheap, this many upserts are combined into one. The table itself is rewritten only when
 # the changes have reached this share of its rows, so the rewriting stays in proportion to them.
 MAX_CHANGE_FOLDERS = 16
@@ -84,6 +87,7 @@ class Store:
             text = json.dumps(state, indent=1, default=str)
             self._commits.create_text(f"{state['version']:010d}.json", text)
             self._state = json.loads(text)
+            log.info("Committed version %d of %s", self.version, self.root)
 
 
 class Commit:

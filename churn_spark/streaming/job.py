@@ -14,6 +14,7 @@ from churn_spark.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_NO_BATCH = -1
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # Without a watermark the state grows with the input, so it is kept on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -46,6 +47,7 @@ class StreamJob(ABC):
 
     def __init__(self, store: Store):
         self.spark, self.store = store.spark, store
+        self._commit_no_rows: Callable[[], None] | None = None
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -75,6 +77,9 @@ class StreamJob(ABC):
             # Waiting on each in turn raises one query's failure even while another runs on.
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
+        if self._commit_no_rows and "batch_no" not in self.store.notes:
+            # Nothing has arrived yet, and readers should find empty tables and not missing ones.
+            self._commit_no_rows()
         return self.result()
 
     def replay(self, source: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -97,14 +102,18 @@ class StreamJob(ABC):
     def _on_each_batch(self, stream: DataFrame, apply: Callable[[Commit, DataFrame], None]) -> DataStreamWriter:
         """A writer that makes one commit per batch, and none for a batch that is replayed after a stop."""
 
+        def commit_batch(batch: DataFrame, batch_no: int) -> None:
+            with self.store.commit(batch_no=batch_no) as commit:
+                apply(commit, batch)
+
         def commit_once(batch: DataFrame, batch_no: int) -> None:
-            if batch_no > self.store.notes.get("batch_no", -1):
-                with self.store.commit(batch_no=batch_no) as commit:
-                    apply(commit, batch)
+            if batch_no > self.store.notes.get("batch_no", _NO_BATCH):
+                commit_batch(batch, batch_no)
             else:
                 # The output is already there, but Spark saves a batch's state only if it is computed.
                 batch.write.format("noop").mode("append").save()
 
+        self._commit_no_rows = lambda: commit_batch(self.spark.createDataFrame([], stream.schema), _NO_BATCH)
         return stream.writeStream.outputMode("update").foreachBatch(commit_once)
 
     def _to_files(self, stream: DataFrame, name: str) -> DataStreamWriter:

@@ -66,6 +66,20 @@ def test_stops_on_both_sides_of_a_commit_lose_and_repeat_nothing(spark, tables,
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(("job", "table"), [(streams.stream_score, REQUESTS), (streams.stream_lifetime_risk, FEED)])
+def test_a_first_run_with_an_empty_inbox_returns_no_rows(spark, tables, source, inbox, out, job, table):
+    assert job(spark, source, inbox=inbox, output_dir=out).collect() == []
+    deliver(inbox, table, tables[table])
+    statement = getattr(streams_sql, job.__name__.upper())
+    assert_matches_sql(job(spark, source, inbox=inbox, output_dir=out), source, statement)
+
+
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, source):
+    before = spark.conf.getAll
+    streams.stream_lapse_alerts(spark, source)
+    assert spark.conf.getAll == before
+
+
 def test_a_batch_that_spark_runs_again_answers_no_request_twice(spark, tables, source, inbox, out):
     deliver(inbox, REQUESTS, tables[REQUESTS][0::2])
     streams.stream_score(spark, source, inbox=inbox, output_dir=out)
