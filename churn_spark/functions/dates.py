@@ -37,12 +37,6 @@ def hour_start(moment: Column) -> Column:
     )
 
 
-def every_week(first: Column, last: Column) -> Column:
-    """The dates from ``first`` through ``last`` in steps of a week; null if ``last`` is earlier."""
-    weeks = F.floor(F.datediff(last, first) / 7).cast("int")
-    return F.when(weeks >= 0, F.transform(F.sequence(F.lit(0), weeks), lambda n: F.date_add(first, 7 * n)))
-
-
 def window_start(as_of: datetime, weeks: int = WINDOW_WEEKS) -> date:
     """The first date that belongs to the trailing window."""
     return as_of.date() - weeks * WEEK

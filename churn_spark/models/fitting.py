@@ -118,7 +118,8 @@ def _exported_trees(spark: SparkSession, ensemble: MLWritable, weight_0: Column,
         weight_0.alias("weight_0"),
         weight_1.alias("weight_1"),
     )
-    return Trees.from_table(collect_bounded(nodes))
+    # From a handful of rows, a tree's bootstrap can draw none. Such a tree has no vote.
+    return Trees.from_table(collect_bounded(nodes.where(F.col("weight_0") + F.col("weight_1") > 0)))
 
 
 def fit_forest(

@@ -7,11 +7,12 @@ Windows run per customer over rows already summed by date, so the calendar bound
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churn_spark.domain import CUSTOMER_KEY, LABEL, LIFETIME, WEEK_KEY, WEEKLY, WINDOW_DAYS, WINDOW_FEATURE_OF
-from churn_spark.functions.dates import every_week, week_end
+from churn_spark.functions.dates import week_end
+from churn_spark.functions.windows import per_customer
 from churn_spark.operators.features import (
     lifetime_feature_columns,
     measure_sums,
@@ -23,14 +24,21 @@ from churn_spark.operators.features import (
 from churn_spark.operators.rollups import as_summary_rows, summary_totals
 
 
+def once_per_week(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row once for every ``as_of_date`` from ``first`` through ``last`` in steps of a week."""
+    day_numbers = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7)))
+    weeks = rows.withColumn("as_of_date", F.explode(day_numbers))
+    return weeks.withColumn("as_of_date", F.date_from_unix_date("as_of_date"))
+
+
 def _in_windows(weekly: DataFrame, first: date, last: date) -> DataFrame:
     """The rows that fall in the window of any Sunday from ``first`` through ``last``."""
     return weekly.where(F.col("week_end_date").between(first - timedelta(days=WINDOW_DAYS), last))
 
 
-def _until_next(change: str, groups: list[str], last: date) -> Column:
-    """The last Sunday before the group's next change, or ``last`` if there is none."""
-    following = F.lead(change).over(Window.partitionBy(*groups).orderBy(change))
+def _until_next_change(group: WindowSpec, last: date) -> Column:
+    """The last Sunday before the group's next ``valid_from``, or ``last`` if there is none."""
+    following = F.lead("valid_from").over(group.orderBy("valid_from"))
     return F.coalesce(F.date_sub(following, 7), F.lit(last))
 
 
@@ -48,7 +56,7 @@ def _window_changes(weekly: DataFrame, first: date, last: date) -> DataFrame:
         .withColumn("valid_from", sunday)
         .where(F.col("valid_from") <= last)
     )
-    so_far = Window.partitionBy(*CUSTOMER_KEY).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = per_customer().orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
 
     def in_window(measure: str) -> Column:
         value = F.col(measure)
@@ -58,7 +66,7 @@ def _window_changes(weekly: DataFrame, first: date, last: date) -> DataFrame:
     after_each_move = moves.select(
         *CUSTOMER_KEY,
         "valid_from",
-        _until_next("valid_from", CUSTOMER_KEY, last).alias("valid_to"),
+        _until_next_change(per_customer(), last).alias("valid_to"),
         (F.sum("sign").over(so_far) > 0).alias("is_present"),
         *[in_window(measure).alias(feature) for measure, feature in WINDOW_FEATURE_OF.items()],
     )
@@ -70,13 +78,13 @@ def _window_changes(weekly: DataFrame, first: date, last: date) -> DataFrame:
 def weekly_feature_history(weekly: DataFrame, first: date, last: date) -> DataFrame:
     """The weekly features and label per customer and Sunday (``as_of_date``) with a row in the window."""
     periods = money_as_double(_window_changes(weekly, first, last).where("is_present"))
-    sundays = F.explode(every_week(F.col("valid_from"), F.col("valid_to")))
-    return periods.select(*CUSTOMER_KEY, sundays.alias("as_of_date"), *WEEKLY.features, LABEL)
+    sundays = once_per_week(periods, F.col("valid_from"), F.col("valid_to"))
+    return sundays.select(*CUSTOMER_KEY, "as_of_date", *WEEKLY.features, LABEL)
 
 
 def _status_changes(weekly: DataFrame, first: date, last: date) -> DataFrame:
     """The Sundays on which a customer's label changes, with the ``previous`` one. Null means absent."""
-    previous = F.lag(LABEL).over(Window.partitionBy(*CUSTOMER_KEY).orderBy("valid_from"))
+    previous = F.lag(LABEL).over(per_customer().orderBy("valid_from"))
     changes = _window_changes(weekly, first, last).select(
         *CUSTOMER_KEY, "valid_from", LABEL, previous.alias("previous")
     )
@@ -85,7 +93,7 @@ def _status_changes(weekly: DataFrame, first: date, last: date) -> DataFrame:
 
 def status_periods(weekly: DataFrame, first: date, last: date) -> DataFrame:
     """One row per longest run of Sundays on which a customer is present with the same label."""
-    valid_to = _until_next("valid_from", CUSTOMER_KEY, last).alias("valid_to")
+    valid_to = _until_next_change(per_customer(), last).alias("valid_to")
     periods = _status_changes(weekly, first, last).select(*CUSTOMER_KEY, "valid_from", valid_to, LABEL)
     return periods.where(F.col(LABEL).isNotNull())
 
@@ -127,10 +135,10 @@ def churn_trend(weekly: DataFrame, first: date, last: date) -> DataFrame:
         {
             "n_customers": F.sum("more_customers").over(so_far),
             "n_churned": F.sum("more_churned").over(so_far),
-            "valid_to": _until_next("valid_from", ["company_id"], last),
+            "valid_to": _until_next_change(Window.partitionBy("company_id"), last),
         }
     )
-    sundays = levels.withColumn("as_of_date", F.explode(every_week(F.col("valid_from"), F.col("valid_to"))))
+    sundays = once_per_week(levels, F.col("valid_from"), F.col("valid_to"))
     has_changes = F.col("as_of_date") == F.col("valid_from")
     return sundays.select(
         "company_id",
@@ -151,7 +159,7 @@ def lifetime_feature_history(orders: DataFrame, first: date, last: date) -> Data
     next_month = F.add_months(F.trunc(F.greatest("tx_ts", "received_at").cast("date"), "month"), 1)
     known = orders.withColumn("known_from", F.greatest(next_month, F.lit(first))).where(F.col("known_from") <= last)
     news = as_summary_rows(known, "known_from").groupBy(*CUSTOMER_KEY, "known_from").agg(*summary_totals())
-    so_far = Window.partitionBy(*CUSTOMER_KEY).orderBy("known_from")
+    so_far = per_customer().orderBy("known_from")
     superseded = F.coalesce(F.lead("known_from").over(so_far), F.add_months(F.lit(last), 1))
     summaries = news.withColumns(
         {

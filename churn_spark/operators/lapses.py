@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import CUSTOMER_KEY, MAX_IDLE_DAYS
 from churn_spark.functions.dates import timestamp
+from churn_spark.functions.windows import per_customer
 from churn_spark.operators.rollups import is_attributable
 
 LAPSE_AFTER = timedelta(days=MAX_IDLE_DAYS + 1)
@@ -33,7 +34,7 @@ def order_stretches(feed: DataFrame) -> DataFrame:
 
 def merge_spells(stretches: DataFrame) -> DataFrame:
     """Join stretches or earlier spells, which may overlap, into spells with their lapse and return times."""
-    in_order = Window.partitionBy(*CUSTOMER_KEY).orderBy("first_order_at")
+    in_order = per_customer().orderBy("first_order_at")
     active_until = F.max("last_order_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_spell = F.coalesce(F.col("first_order_at") >= active_until + LAPSE_AFTER, F.lit(True))
     spells = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churn_spark.domain import CUSTOMER_KEY, MAX_IDLE_DAYS, WEEK_KEY, WINDOW_DAYS
 from churn_spark.functions.dates import timestamp, whole_days, window_start
 from churn_spark.functions.labels import weekly_churn_reason
+from churn_spark.functions.windows import per_customer
 from churn_spark.operators.features import trailing_weeks
 from churn_spark.operators.rollups import current_summary, is_attributable
 from churn_spark.sources.tables import MONEY_SUM
@@ -54,7 +55,7 @@ def weeks_until_churned(weekly: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy(*CUSTOMER_KEY, week_no.alias("week_no"))
         .agg(F.sum("order_count").alias("orders"), F.sum("order_total").alias("spend"))
     )
-    backwards = Window.partitionBy(*CUSTOMER_KEY).orderBy(F.desc("week_no"))
+    backwards = per_customer().orderBy(F.desc("week_no"))
     orders_left, spend_left = (F.coalesce(F.sum(name).over(backwards), F.lit(0)) for name in ("orders", "spend"))
     moments = weeks.select(
         *CUSTOMER_KEY,
@@ -77,7 +78,7 @@ def cohort_retention(weekly: DataFrame, as_of: datetime) -> DataFrame:
         _buying_weeks(weekly, as_of)
         .groupBy(*CUSTOMER_KEY, F.trunc("week_end_date", "month").alias("month"))
         .agg(F.sum("order_total").alias("order_total"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy(*CUSTOMER_KEY)))
+        .withColumn("cohort_month", F.min("month").over(per_customer()))
     )
     cohort = ["company_id", "cohort_month"]
     cells = months.groupBy(*cohort, F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
@@ -121,7 +122,7 @@ def winback_episodes(weekly: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy(*WEEK_KEY)
         .agg(F.sum("order_count").alias("orders"), F.sum("order_total").alias("spend"))
     )
-    day, in_order = F.col("week_end_date"), Window.partitionBy(*CUSTOMER_KEY).orderBy("week_end_date")
+    day, in_order = F.col("week_end_date"), per_customer().orderBy("week_end_date")
     is_return = F.datediff(day, "previous") > MAX_IDLE_DAYS
     # Twelve weeks are shorter than the silence, so a date can only count toward the latest return.
     since_return = dates.withColumn("previous", F.lag(day).over(in_order)).withColumns(
@@ -153,7 +154,7 @@ def lapse_sweep(feed: DataFrame, as_of: datetime, limits: Sequence[int] = LAPSE_
     stretches = times.groupBy(*CUSTOMER_KEY, stretch.alias("stretch")).agg(
         F.min("tx_ts").alias("first_order"), F.max("tx_ts").alias("last_order"), F.count("*").alias("n_silences")
     )
-    returned_at = F.lead("first_order").over(Window.partitionBy(*CUSTOMER_KEY).orderBy("stretch"))
+    returned_at = F.lead("first_order").over(per_customer().orderBy("stretch"))
     silences = stretches.select(
         "company_id",
         "n_silences",

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churn_spark.domain import WINDOW_DAYS
-from churn_spark.functions.dates import every_week, week_end
+from churn_spark.functions.dates import week_end
+from churn_spark.operators.history import once_per_week
 from churn_spark.operators.rollups import is_attributable
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -48,10 +49,9 @@ def active_customers(feed: DataFrame, first: date, last: date) -> DataFrame:
         .groupBy("company_id", week_end(F.col("tx_ts")).alias("week"))
         .agg(F.hll_sketch_agg("customer_id", _DISTINCT_PRECISION).alias("buyers"))
     )
-    sundays = every_week(F.greatest("week", F.lit(first)), F.least(F.col("week") + WINDOW_DAYS, F.lit(last)))
+    enters, stays_through = F.greatest("week", F.lit(first)), F.least(F.col("week") + WINDOW_DAYS, F.lit(last))
     return (
-        weeks.repartition("company_id")
-        .withColumn("as_of_date", F.explode(sundays))
+        once_per_week(weeks.repartition("company_id"), enters, stays_through)
         .groupBy("company_id", "as_of_date")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("active_customers"))
     )

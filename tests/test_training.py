@@ -95,6 +95,11 @@ def test_the_same_rows_in_another_layout_give_the_same_forest(spark, small):
     assert first.fingerprint == second.fingerprint
 
 
+def test_the_smallest_allowed_source_still_gives_probabilities(spark, tmp_path):
+    weekly = [(1, n, "2025-08-17", orders, 100 * orders, 0, 0) for n, orders in enumerate([1, 1, 5, 6])]
+    check_hold_out(training.train_weekly(spark, make_source(tmp_path, customer_tx_weekly=weekly)).toPandas())
+
+
 def test_the_forecast_is_about_as_good_as_counting_orders(spark, medium, out):
     rows = training.train_forward_churn(spark, medium, model_dir=out).toPandas()
     rows = rows.merge(records_with_outcome(spark, medium, DEFAULT_AS_OF).toPandas(), how="outer", validate="1:1")
