@@ -57,7 +57,7 @@ class Store:
         return name in self._state["datasets"]
 
     def folders(self) -> dict[str, list[str]]:
-        """The folders in force per dataset. Any other data folder under the root is superseded."""
+        """The folders in force per dataset. A dataset's other folders are superseded."""
         return {
             name: [f"{self.root}/{part['folder']}" for part in dataset["parts"] + dataset["changes"]]
             for name, dataset in self._state["datasets"].items()
