@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from churn_spark.domain import NotEnoughData
+from churn_spark.functions.dates import parse_moment
 from churn_spark.plans.catalog import all_jobs
 from churn_spark.session import build_session
 from churn_spark.sources.store import Store
@@ -18,21 +19,14 @@ from churn_spark.sources.text_service import configured_service, dry_run_service
 _SERVICES = {"hosted": configured_service, "dry-run": lambda spark: dry_run_service, "none": lambda spark: None}
 
 
-def _moment(text: str) -> datetime:
-    moment = datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
-    if moment.tzinfo:
-        raise argparse.ArgumentTypeError("the tables' times have no zone, so this may not have one either")
-    return moment
-
-
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     if parameter.name == "service":
         parser.add_argument(flag, choices=_SERVICES, default="hosted", help="who writes the advice (default: hosted)")
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
-    elif kind is datetime:
-        parser.add_argument(flag, type=_moment, required=True, help="an ISO date or time, or 'now'")
+    elif kind in (datetime, datetime | None):
+        parser.add_argument(flag, type=parse_moment, default=parameter.default, help="an ISO date or time")
     elif parameter.default is inspect.Parameter.empty:
         parser.add_argument(flag, required=True)
     else:

@@ -1,7 +1,7 @@
 """The vocabulary and business constants that all jobs share."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 # The same customer_id in two companies is two customers.
 CUSTOMER_KEY = ["company_id", "customer_id"]
@@ -12,9 +12,8 @@ FORWARD_LABEL = "churned_later"
 PROBABILITY = "churn_probability"
 PREDICTION = "churn_prediction"
 
-# No job reads a clock. These bound the reporting period unless the caller names another one.
+# Histories start here unless the caller names another day.
 HISTORY_START = date(2024, 1, 1)
-DEFAULT_AS_OF = datetime(2025, 8, 24, 6)
 
 # Lifetime churn rule: silent for too long, or ordering too rarely.
 MAX_IDLE_DAYS = 90

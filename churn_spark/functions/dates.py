@@ -1,5 +1,6 @@
 """Calendar arithmetic on zoneless times. No result depends on the session's time zone."""
 
+import os
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -8,6 +9,20 @@ from pyspark.sql import functions as F
 from churn_spark.domain import WINDOW_WEEKS
 
 WEEK = timedelta(weeks=1)
+AS_OF_VARIABLE = "CHURN_AS_OF"
+
+
+def parse_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise ValueError("The tables' times have no zone, so this one may not have one either")
+    return moment
+
+
+def current_time() -> datetime:
+    """The local time, unless ``CHURN_AS_OF`` names the moment that all jobs of a scheduled run are to share."""
+    pinned = os.environ.get(AS_OF_VARIABLE)
+    return parse_moment(pinned) if pinned else datetime.now().replace(microsecond=0)
 
 
 def timestamp(moment: datetime) -> Column:

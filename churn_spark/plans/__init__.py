@@ -5,7 +5,7 @@ The arguments mean the same everywhere:
 ``source``
     A folder with one ``<table>.parquet`` per input table, another job's ``output_dir``, or a JDBC URL.
 ``as_of``
-    The moment that counts as now.
+    The moment that counts as now. By default the one in ``CHURN_AS_OF``, or else the local time.
 ``model_dir``
     Where a job finds its models (by default ``source``), or where a training job saves them.
 ``output_dir``

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF, LIFETIME, PREDICTION, WEEKLY
+from churn_spark.domain import LIFETIME, PREDICTION, WEEKLY
+from churn_spark.functions.dates import current_time
 from churn_spark.functions.prompts import COHORT_ADVISER, cohort_prompt
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
@@ -91,9 +92,10 @@ def live_retention_advice(
 
 
 def company_prompts(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """A strategy prompt per company, naming the two features that weigh most on its own flagged customers."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     flagged = at_risk(score(complete_records(spark, source, WEEKLY, as_of), model))
     return leading_features(flagged, model, "company_id").select(
@@ -105,12 +107,13 @@ def company_recommendations(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
     service: TextService | None = dry_run_service,
 ) -> DataFrame:
     """One strategy advice text per company with flagged customers."""
+    as_of = as_of or current_time()
     prompts = company_prompts(spark, source, as_of=as_of, model_dir=model_dir)
     with output_store(spark, output_dir, "company-advice").commit() as commit:
         return commit.replace("company_advice", advice.fetch_replies(prompts, service, COHORT_ADVISER))

@@ -5,7 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, PROBABILITY, WEEKLY
+from churn_spark.domain import CUSTOMER_KEY, PROBABILITY, WEEKLY
+from churn_spark.functions.dates import current_time
 from churn_spark.functions.prompts import COHORT_ADVISER
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
@@ -51,7 +52,7 @@ def next_week_at_risk(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
     service: TextService | None = dry_run_service,
@@ -62,6 +63,7 @@ def next_week_at_risk(
     It is published as CSV, without ``company_id`` unless ``keep_company`` is set, beside a summary with
     the count and one advice text. A window without any row is an error; one with nobody flagged is not.
     """
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     customers = customers_to_report_on(spark, source, as_of)
     store = output_store(spark, output_dir, "at-risk")
@@ -72,20 +74,22 @@ def at_risk_summary(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     service: TextService | None = dry_run_service,
 ) -> DataFrame:
     """The report's headline alone: the number flagged, the top two factors and one strategy advice text."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     flagged = reports.at_risk(score(customers_to_report_on(spark, source, as_of), model))
     return small_frame(spark, [_summarise(flagged, model, service).values()], _SUMMARY_SCHEMA)
 
 
 def revenue_at_risk(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Per company, how many customers and how much twelve-week revenue the weekly model puts at risk."""
+    as_of = as_of or current_time()
     sums = trailing_sums(read_table(spark, source, WEEKLY_TABLE), as_of)
     return reports.revenue_at_risk(score(sums, load_model(spark, model_dir or source, WEEKLY)))
 
@@ -94,25 +98,28 @@ def retention_shortlist(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     length: int = reports.SHORTLIST_LENGTH,
 ) -> DataFrame:
     """Each company's flagged customers most worth an offer, by probability times twelve-week spend."""
+    as_of = as_of or current_time()
     return reports.shortlist(scored_records(spark, source, WEEKLY, as_of, model_dir), length)
 
 
 def at_risk_changes(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Who entered or left the at-risk list since last week, as changes for campaign tools to apply."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     return reports.list_changes(read_table(spark, source, WEEKLY_TABLE), model, as_of)
 
 
 def at_risk_segments(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The flagged customers in four behaviour segments, so that retention campaigns can differ."""
+    as_of = as_of or current_time()
     flagged = reports.at_risk(scored_records(spark, source, WEEKLY, as_of, model_dir))
     return with_segments(flagged.select(*CUSTOMER_KEY, *WEEKLY.features), WEEKLY.features)

@@ -5,8 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF, FORWARD_LABEL, HISTORY_START, LABEL, LIFETIME, WEEKLY, WINDOW_DAYS
-from churn_spark.functions.dates import latest_known_cutoff, sunday_on_or_after
+from churn_spark.domain import FORWARD_LABEL, HISTORY_START, LABEL, LIFETIME, WEEKLY, WINDOW_DAYS
+from churn_spark.functions.dates import current_time, latest_known_cutoff, sunday_on_or_after
 from churn_spark.functions.numbers import ratio_or_zero
 from churn_spark.models.scoring import is_flagged, probability, score, score_with_each
 from churn_spark.models.storage import ModelFolder, load_model
@@ -17,23 +17,26 @@ from churn_spark.sources.tables import WEEKLY_TABLE, read_table
 
 
 def confusion_matrix(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The lifetime model's hits and misses against the lifetime churn rule."""
+    as_of = as_of or current_time()
     return metrics.confusion_matrix(scored_records(spark, source, LIFETIME, as_of, model_dir), LABEL)
 
 
 def classification_report(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Precision, recall, F1 and support of the weekly model against the weekly churn rule."""
+    as_of = as_of or current_time()
     return metrics.classification_report(scored_records(spark, source, WEEKLY, as_of, model_dir), LABEL)
 
 
 def roc_auc(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The exact area under the ROC curve of every stored model against its family's churn rule."""
+    as_of = as_of or current_time()
     folder = ModelFolder(spark, model_dir or source)
     lifetime, weekly = (
         score_with_each(complete_records(spark, source, family, as_of), folder.of_family(family), keep=[LABEL])
@@ -48,16 +51,18 @@ def roc_auc(
 
 
 def threshold_curve(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The weekly model's ROC and precision-recall curve at every cut-off, marking the best F1."""
+    as_of = as_of or current_time()
     return metrics.threshold_curve(scored_records(spark, source, WEEKLY, as_of, model_dir), LABEL)
 
 
 def company_metrics(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """How well the one shared weekly model serves each company."""
+    as_of = as_of or current_time()
     companies = metrics.ranking_summary(scored_records(spark, source, WEEKLY, as_of, model_dir), LABEL, ["company_id"])
     everyone, churned, flagged, caught = (F.col(f"n_{name}") for name in ("customers", "churned", "flagged", "caught"))
     mistakes = (churned - caught) + (flagged - caught)
@@ -78,10 +83,11 @@ def weekly_backtest(
     source: str,
     *,
     since: date = HISTORY_START,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Replay the at-risk report on every fourth past Sunday, against the twelve weeks that followed."""
+    as_of = as_of or current_time()
     first = sunday_on_or_after(since) + timedelta(days=WINDOW_DAYS)
     records = outcome_history(read_table(spark, source, WEEKLY_TABLE), first, latest_known_cutoff(as_of))
     scored = score(records, load_model(spark, model_dir or source, WEEKLY))
@@ -90,26 +96,29 @@ def weekly_backtest(
 
 
 def lift_deciles(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """How much of the later churn a campaign reaches by contacting the riskiest tenths of customers."""
+    as_of = as_of or current_time()
     scored = score(records_with_outcome(spark, source, as_of), load_model(spark, model_dir or source, WEEKLY))
     return metrics.lift_deciles(scored, FORWARD_LABEL)
 
 
 def calibration_bins(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Each weekly model's probabilities beside the churn that really followed, in ten bins."""
+    as_of = as_of or current_time()
     models = ModelFolder(spark, model_dir or source).of_family(WEEKLY)
     scored = score_with_each(records_with_outcome(spark, source, as_of), models, keep=[FORWARD_LABEL])
     return metrics.calibration_bins(scored, FORWARD_LABEL, ["model_name"])
 
 
 def auc_confidence_interval(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """A bootstrap interval for each weekly model's ROC AUC on later churn, to see if differences matter."""
+    as_of = as_of or current_time()
     folder = ModelFolder(spark, model_dir or source)
     records = records_with_outcome(spark, source, as_of)
     scored = score_with_each(records, folder.of_family(WEEKLY), keep=[FORWARD_LABEL])
@@ -122,11 +131,12 @@ def model_version_changes(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     old_model: str = "weekly_forest_old",
 ) -> DataFrame:
     """Per company, whose flag differs between an older weekly model and the live one, and by how much."""
+    as_of = as_of or current_time()
     folder = ModelFolder(spark, model_dir or source)
     both = complete_records(spark, source, WEEKLY, as_of).select(
         "company_id", probability(folder.named(old_model)).alias("old"), probability(folder.live(WEEKLY)).alias("new")

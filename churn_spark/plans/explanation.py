@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, LIFETIME, PROBABILITY, WEEKLY
+from churn_spark.domain import CUSTOMER_KEY, LIFETIME, PROBABILITY, WEEKLY
+from churn_spark.functions.dates import current_time
 from churn_spark.models.fitting import fit_forest, fit_linear
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
@@ -28,16 +29,18 @@ def top_factors(spark: SparkSession, source: str, *, model_dir: str | None = Non
     return explain.rank_model_features(ModelFolder(spark, model_dir or source).tables)
 
 
-def impurity_importance(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def impurity_importance(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Which lifetime features drive churn among today's customers, by a freshly trained forest."""
+    as_of = as_of or current_time()
     split, _ = hold_out(labelled_records(spark, source, LIFETIME, as_of), LIFETIME)
     factors = fit_forest(split.where(~F.col("is_test")), LIFETIME).factors
     rows = [(factor.feature, factor.importance, rank) for rank, factor in enumerate(factors, 1)]
     return small_frame(spark, rows, "feature string, importance double, factor_rank int")
 
 
-def coefficient_importance(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def coefficient_importance(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The weekly features by the size of their standardised coefficients in a fresh logistic model."""
+    as_of = as_of or current_time()
     model = fit_linear(materialize(complete_records(spark, source, WEEKLY, as_of)), WEEKLY)
     terms = zip(model.features, model.coefficients, strict=True)
     rows = [(feature, coefficient, abs(coefficient), model.intercept) for feature, coefficient in terms]
@@ -45,17 +48,19 @@ def coefficient_importance(spark: SparkSession, source: str, *, as_of: datetime
 
 
 def permutation_importance(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """How often the weekly model's predictions change when one feature is shuffled among the customers."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     return explain.permutation_importance(labelled_records(spark, source, WEEKLY, as_of), model, CUSTOMER_KEY)
 
 
 def customer_factor_contributions(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Each flagged customer's own reasons: what every weekly feature adds to their probability."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     reasons = explain.explain_rows(at_risk(score(complete_records(spark, source, WEEKLY, as_of), model)), model)
     return reasons.select(*CUSTOMER_KEY, "feature", "contribution", "factor_rank", PROBABILITY)

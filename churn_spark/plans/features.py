@@ -5,8 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, HISTORY_START, LABEL, LIFETIME, MEASURES, WEEKLY, Family
-from churn_spark.functions.dates import sunday_on_or_after, sunday_on_or_before
+from churn_spark.domain import CUSTOMER_KEY, HISTORY_START, LABEL, LIFETIME, MEASURES, WEEKLY, Family
+from churn_spark.functions.dates import current_time, sunday_on_or_after, sunday_on_or_before
 from churn_spark.operators import history, sketches
 from churn_spark.operators.features import label_counts
 from churn_spark.operators.rollups import countable_orders
@@ -18,18 +18,21 @@ from churn_spark.sources.store import output_store
 from churn_spark.sources.tables import FEED, WEEKLY_TABLE, read_table
 
 
-def lifetime_features(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def lifetime_features(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The lifetime model's input per summary row: recency, four order rates and the churn label."""
+    as_of = as_of or current_time()
     return labelled_records(spark, source, LIFETIME, as_of)
 
 
-def weekly_features(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def weekly_features(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The weekly model's input per customer, in key order: four twelve-week sums and the churn label."""
+    as_of = as_of or current_time()
     return labelled_records(spark, source, WEEKLY, as_of).orderBy(*CUSTOMER_KEY)
 
 
-def churn_rate(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def churn_rate(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Each company's churn rate under both rules beside the overall rate, and its rows fit for training."""
+    as_of = as_of or current_time()
 
     def per_company(family: Family) -> DataFrame:
         counts = label_counts(labelled_records(spark, source, family, as_of), family.features, LABEL, ["company_id"])
@@ -40,8 +43,9 @@ def churn_rate(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS
     return companies.join(F.broadcast(two_families), "family")
 
 
-def scaler_fit(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def scaler_fit(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The mean and scale of all nine features over every complete record."""
+    as_of = as_of or current_time()
 
     def statistics(family: Family) -> DataFrame:
         fitted = scaler_statistics(complete_records(spark, source, family, as_of), family.features)
@@ -50,11 +54,12 @@ def scaler_fit(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS
     return statistics(LIFETIME).unionByName(statistics(WEEKLY))
 
 
-def training_set(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def training_set(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The weekly records ready for any classifier: split 80/20, standardised and class-weighted.
 
     Scaler and weights come from the training rows alone; held-out rows have no weight.
     """
+    as_of = as_of or current_time()
     split = stratified_split(complete_records(spark, source, WEEKLY, as_of), LABEL, CUSTOMER_KEY)
     is_training = ~F.col("is_test")
     scaled = zip(MEASURES, fit_scaler(split.where(is_training), WEEKLY.features).columns(), strict=True)
@@ -73,7 +78,7 @@ def weekly_feature_history(
     source: str,
     *,
     since: date = HISTORY_START,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Backfill the weekly features and label for every Sunday from ``since`` to ``as_of``.
@@ -81,6 +86,7 @@ def weekly_feature_history(
     No later week leaks into a Sunday. The history is stored by Sunday, and a run replaces only the
     Sundays it covers, so a single one can be read or recomputed alone. Returns the whole history.
     """
+    as_of = as_of or current_time()
     first, last = sunday_on_or_after(since), sunday_on_or_before(as_of.date())
     sundays = history.weekly_feature_history(read_table(spark, source, WEEKLY_TABLE), first, last)
     store = output_store(spark, output_dir, "weekly-history")
@@ -90,14 +96,16 @@ def weekly_feature_history(
 
 
 def lifetime_feature_history(
-    spark: SparkSession, source: str, *, since: date = HISTORY_START, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, *, since: date = HISTORY_START, as_of: datetime | None = None
 ) -> DataFrame:
     """The lifetime features and label at the start of each month after ``since``, from orders known by then."""
+    as_of = as_of or current_time()
     first = (since.replace(day=1) + timedelta(days=31)).replace(day=1)
     orders = countable_orders(read_table(spark, source, FEED))
     return history.lifetime_feature_history(orders, first, as_of.date().replace(day=1))
 
 
-def approx_feature_quantiles(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Approximate percentiles of each company's weekly features, to see if the churn limits suit it."""
+    as_of = as_of or current_time()
     return sketches.feature_percentiles(labelled_records(spark, source, WEEKLY, as_of), WEEKLY.features)

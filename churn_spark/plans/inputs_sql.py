@@ -1,6 +1,6 @@
 """Common table expressions from which the jobs' DuckDB statements are put together.
 
-They spell out every date and limit for the default as-of time and share no code with the jobs, so that
+They spell out every date and limit for one as-of time and share no code with the jobs, so that
 agreement between the two means something. They favour the plainest formulation over the fastest.
 """
 

@@ -5,8 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF, HISTORY_START
-from churn_spark.functions.dates import WEEK, sunday_on_or_after, sunday_on_or_before
+from churn_spark.domain import HISTORY_START
+from churn_spark.functions.dates import WEEK, current_time, sunday_on_or_after, sunday_on_or_before
 from churn_spark.operators import history, lifecycle, sketches
 from churn_spark.session import materialize
 from churn_spark.sources.store import Store, output_store
@@ -19,21 +19,24 @@ def _sundays(since: date, as_of: datetime) -> tuple[date, date]:
     return sunday_on_or_after(since), sunday_on_or_before(as_of.date())
 
 
-def silent_customers(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def silent_customers(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Past buyers whom the at-risk report can never show, because they have no row in its window."""
+    as_of = as_of or current_time()
     summary, weekly = read_table(spark, source, SUMMARY), read_table(spark, source, WEEKLY_TABLE)
     return lifecycle.silent_customers(summary, weekly, as_of)
 
 
-def weeks_until_churned(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def weeks_until_churned(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Early warning: in how many weeks each customer meets the weekly rule if they order nothing more."""
+    as_of = as_of or current_time()
     return lifecycle.weeks_until_churned(read_table(spark, source, WEEKLY_TABLE), as_of)
 
 
 def churn_trend(
-    spark: SparkSession, source: str, *, since: date = HISTORY_START, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, *, since: date = HISTORY_START, as_of: datetime | None = None
 ) -> DataFrame:
     """Each company's churn rate on every Sunday, with the flows into and out of churn."""
+    as_of = as_of or current_time()
     return history.churn_trend(read_table(spark, source, WEEKLY_TABLE), *_sundays(since, as_of))
 
 
@@ -49,7 +52,7 @@ def churn_status_history(
     source: str,
     *,
     since: date = HISTORY_START,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each customer's weekly churn status as validity periods, extended one Sunday at a time.
@@ -57,6 +60,7 @@ def churn_status_history(
     The first run backfills all earlier Sundays. Every run then merges in the Sundays not yet stored,
     which rewrites the open periods and only appends to the closed ones. Merging again changes nothing.
     """
+    as_of = as_of or current_time()
     weekly, (first, last) = read_table(spark, source, WEEKLY_TABLE), _sundays(since, as_of)
     store = output_store(spark, output_dir, "status-history")
     if OPEN_PERIODS not in store:
@@ -67,28 +71,33 @@ def churn_status_history(
     return closed.withColumn("is_current", F.lit(False)).unionByName(current.withColumn("is_current", F.lit(True)))
 
 
-def cohort_retention(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Per company, the share of each first-order month's customers who still order in each later month."""
+    as_of = as_of or current_time()
     return lifecycle.cohort_retention(read_table(spark, source, WEEKLY_TABLE), as_of)
 
 
-def churn_survival(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def churn_survival(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Per company, the Kaplan-Meier curve of how many weeks customers stay."""
+    as_of = as_of or current_time()
     return lifecycle.survival_curves(read_table(spark, source, SUMMARY), as_of)
 
 
-def winback_episodes(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def winback_episodes(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The customers who came back after more than 90 silent days, and what they spent on returning."""
+    as_of = as_of or current_time()
     return lifecycle.winback_episodes(read_table(spark, source, WEEKLY_TABLE), as_of)
 
 
-def lapse_threshold_sweep(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def lapse_threshold_sweep(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """A test of the 90-day rule: for several limits, how often a customer silent that long came back."""
+    as_of = as_of or current_time()
     return lifecycle.lapse_sweep(read_table(spark, source, FEED), as_of)
 
 
 def approx_active_customers(
-    spark: SparkSession, source: str, *, since: date = HISTORY_START, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, *, since: date = HISTORY_START, as_of: datetime | None = None
 ) -> DataFrame:
     """About how many distinct buyers each company had in every trailing twelve-week window."""
+    as_of = as_of or current_time()
     return sketches.active_customers(read_table(spark, source, FEED), *_sundays(since, as_of))

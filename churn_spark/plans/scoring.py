@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.domain import CUSTOMER_KEY, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.functions.dates import current_time
 from churn_spark.models.per_company import saved_company_nodes, score_by_company
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
@@ -112,7 +113,7 @@ def customer_risk_table(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -120,6 +121,7 @@ def customer_risk_table(
 
     A later run writes only the customers whose row changed, and removes those no longer in either table.
     """
+    as_of = as_of or current_time()
     models = ModelFolder(spark, model_dir or source)
     summary, weekly = read_table(spark, source, SUMMARY), read_table(spark, source, WEEKLY_TABLE)
     risks = reports.customer_risks(summary, weekly, models.live(LIFETIME), models.live(WEEKLY), as_of)
@@ -134,18 +136,20 @@ def customer_risk_table(
 
 
 def feed_rescore(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Rescore just the customers with new orders in the feed, showing their lifetime risk before and after."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, LIFETIME)
     orders = countable_orders(read_table(spark, source, FEED))
     return reports.rescore_buyers(read_table(spark, source, SUMMARY), orders, model, as_of)
 
 
 def score_per_company(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score every customer in the window with their company's saved weekly model, or else the shared one."""
+    as_of = as_of or current_time()
     folder = ModelFolder(spark, model_dir or source)
     customers = materialize(labelled_records(spark, source, WEEKLY, as_of))
     scored = score_by_company(customers, saved_company_nodes(folder, WEEKLY), folder.live(WEEKLY))

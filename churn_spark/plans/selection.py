@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import (
     CUSTOMER_KEY,
-    DEFAULT_AS_OF,
     FORWARD_LABEL,
     LABEL,
     LIFETIME,
@@ -19,6 +18,7 @@ from churn_spark.domain import (
     WEEKLY,
     Family,
 )
+from churn_spark.functions.dates import current_time
 from churn_spark.functions.numbers import as_score
 from churn_spark.models import calibration
 from churn_spark.models.fitting import FULL_DEPTH, ForestShape, fit_forest, forecast_shape, require_both_classes
@@ -68,14 +68,16 @@ def _fold_results(
     )
 
 
-def cross_validate(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def cross_validate(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Five-fold stratified cross-validation of the lifetime forest: each fold's ROC AUC, mean and spread."""
+    as_of = as_of or current_time()
     records = complete_records(spark, source, LIFETIME, as_of)
     return _fold_results(records, LIFETIME, LABEL, [FULL_DEPTH], ForestShape).drop("max_depth")
 
 
-def tune_forest(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def tune_forest(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Cross-validate the forecasting forest at several depths; ``is_best`` marks the shallowest winner."""
+    as_of = as_of or current_time()
     records = records_with_outcome(spark, source, as_of)
     results = _fold_results(records, WEEKLY, FORWARD_LABEL, CANDIDATE_DEPTHS, forecast_shape)
     # This window sees one row per depth and fold.
@@ -87,7 +89,7 @@ def model_promotion(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -96,6 +98,7 @@ def model_promotion(
     The winner is published as the live model of ``output_dir``, which may be ``model_dir`` itself. The
     other model and the decision, under ``weekly`` in the notes, are part of the same commit.
     """
+    as_of = as_of or current_time()
     store = output_store(spark, output_dir, "weekly-models")
     live = load_model(spark, model_dir or source, WEEKLY)
     split, _ = hold_out(labelled_records(spark, source, WEEKLY, as_of), WEEKLY)
@@ -125,11 +128,12 @@ def calibrate_probabilities(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Map the weekly model's scores to the chances of churn that really followed, and save the mapping."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     records = records_with_outcome(spark, source, as_of)
     scored = materialize(records.select(*CUSTOMER_KEY, FORWARD_LABEL, as_score(probability(model)).alias(PROBABILITY)))
@@ -143,7 +147,7 @@ def calibrated_outlook(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     calibration_dir: str | None = None,
 ) -> DataFrame:
@@ -152,6 +156,7 @@ def calibrated_outlook(
     Scores become real chances through the mapping saved in ``calibration_dir``, which is fitted first if
     there is none for the live weekly model.
     """
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     store = output_store(spark, calibration_dir, "calibration")
     if store.notes.get("calibrated_model") != model.fingerprint:

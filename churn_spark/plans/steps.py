@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, DEFAULT_AS_OF, LABEL, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.domain import CUSTOMER_KEY, LABEL, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
 from churn_spark.functions import dates, prompts
 from churn_spark.functions.text import caption
 from churn_spark.models.fitting import fit_forest, fit_linear
@@ -38,9 +38,10 @@ def export_scoring_rows(spark: SparkSession, source: str, *, output_dir: str | N
 
 
 def save_linear_model(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Fit a logistic weekly model on all customers, save its bundle, and return the saved feature list."""
+    as_of = as_of or dates.current_time()
     model = fit_linear(materialize(complete_records(spark, source, WEEKLY, as_of)), WEEKLY)
     store = output_store(spark, model_dir, "linear-model")
     save_model(store, model)
@@ -59,8 +60,9 @@ def model_inputs(spark: SparkSession, source: str, *, model_dir: str | None = No
     return features.select_features(read_table(spark, source, SCORING_ROWS), model.features, keep=["row_id"])
 
 
-def trailing_weeks(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def trailing_weeks(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The weekly rows that the twelve-week features are summed from."""
+    as_of = as_of or dates.current_time()
     return features.trailing_weeks(read_table(spark, source, WEEKLY_TABLE), as_of)
 
 
@@ -69,49 +71,56 @@ def label_scoring_rows(spark: SparkSession, source: str) -> DataFrame:
     return features.with_lifetime_label(read_table(spark, source, SCORING_ROWS)).select("row_id", LABEL)
 
 
-def label_customers(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def label_customers(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """What the weekly churn rule says of each customer in the window."""
+    as_of = as_of or dates.current_time()
     return labelled_records(spark, source, WEEKLY, as_of).select(*CUSTOMER_KEY, LABEL)
 
 
-def trainable_records(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def trainable_records(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The lifetime records that have every feature, and so reach training."""
+    as_of = as_of or dates.current_time()
     return complete_records(spark, source, LIFETIME, as_of)
 
 
 def flagged_customers(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The customers whom the weekly model flags, with their unscaled sums and probability."""
+    as_of = as_of or dates.current_time()
     flagged = reports.at_risk(scored_records(spark, source, WEEKLY, as_of, model_dir))
     return flagged.select(*CUSTOMER_KEY, *WEEKLY.features, PROBABILITY)
 
 
 def flagged_with_factors(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The rows of the at-risk report, without publishing anything."""
+    as_of = as_of or dates.current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     flagged = reports.at_risk(score(complete_records(spark, source, WEEKLY, as_of), model))
     return reports.with_top_factors(flagged.select(*CUSTOMER_KEY, *WEEKLY.features), model.top_factors)
 
 
 def report_preview(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The at-risk report in the columns of its CSV, which leave the company out."""
+    as_of = as_of or dates.current_time()
     return reports.report_columns(flagged_with_factors(spark, source, as_of=as_of, model_dir=model_dir))
 
 
-def sums_in_customer_order(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sums_in_customer_order(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The twelve-week sums with money as exact decimals, sorted by company and customer."""
+    as_of = as_of or dates.current_time()
     return features.trailing_sums(read_table(spark, source, WEEKLY_TABLE), as_of).orderBy(*CUSTOMER_KEY)
 
 
 def factor_shares(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Each flagged customer's own top two factors, with their percentage of those two's impact."""
+    as_of = as_of or dates.current_time()
     model = load_model(spark, model_dir or source, WEEKLY)
     reasons = explain.explain_rows(reports.at_risk(score(complete_records(spark, source, WEEKLY, as_of), model)), model)
     top = reasons.where(F.col("factor_rank") <= explain.N_TOP_FACTORS)
@@ -134,33 +143,35 @@ def _lifetime_feature(spark: SparkSession, source: str, as_of: datetime, feature
     return labelled_records(spark, source, LIFETIME, as_of).select(*CUSTOMER_KEY, feature)
 
 
-def days_since_last_order(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def days_since_last_order(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Per summary row, the complete days since the last order."""
+    as_of = as_of or dates.current_time()
     return _lifetime_feature(spark, source, as_of, "days_since_last_order")
 
 
 def avg_order_count_weekly(spark: SparkSession, source: str) -> DataFrame:
     """Per summary row, the orders per active week."""
-    return _lifetime_feature(spark, source, DEFAULT_AS_OF, "avg_order_count_weekly")
+    return _lifetime_feature(spark, source, dates.current_time(), "avg_order_count_weekly")
 
 
 def avg_order_count_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Per summary row, the orders per active 30-day month."""
-    return _lifetime_feature(spark, source, DEFAULT_AS_OF, "avg_order_count_monthly")
+    return _lifetime_feature(spark, source, dates.current_time(), "avg_order_count_monthly")
 
 
 def avg_order_total_weekly(spark: SparkSession, source: str) -> DataFrame:
     """Per summary row, the spend per active week."""
-    return _lifetime_feature(spark, source, DEFAULT_AS_OF, "avg_order_total_weekly")
+    return _lifetime_feature(spark, source, dates.current_time(), "avg_order_total_weekly")
 
 
 def avg_order_total_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Per summary row, the spend per active 30-day month."""
-    return _lifetime_feature(spark, source, DEFAULT_AS_OF, "avg_order_total_monthly")
+    return _lifetime_feature(spark, source, dates.current_time(), "avg_order_total_monthly")
 
 
-def captioned_features(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def captioned_features(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Each customer's weekly features as one row per feature, under the caption that people see."""
+    as_of = as_of or dates.current_time()
     points = features.select_features(labelled_records(spark, source, WEEKLY, as_of), WEEKLY.features, CUSTOMER_KEY)
     values = points.unpivot(CUSTOMER_KEY, list(WEEKLY.features), "feature", "value")
     return values.withColumn("caption", caption(F.col("feature")))
@@ -188,8 +199,9 @@ def result_records(
     return answers.select("row_id", F.to_json(F.struct(*reports.result_fields(model.top_factors))).alias("result"))
 
 
-def split_lifetime_records(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def split_lifetime_records(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The complete lifetime records with the stratified fifth that training holds out."""
+    as_of = as_of or dates.current_time()
     records = labelled_records(spark, source, LIFETIME, as_of)
     return hold_out(records, LIFETIME)[0].select(*records.columns, "is_test")
 
@@ -202,28 +214,32 @@ def standardised_rows(spark: SparkSession, source: str, *, model_dir: str | None
     return rows.select("row_id", *[value.alias(f"z_{name}") for name, value in scaled])
 
 
-def weighted_records(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def weighted_records(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The complete lifetime records with the weight that makes both classes count the same."""
+    as_of = as_of or dates.current_time()
     records = complete_records(spark, source, LIFETIME, as_of)
     weight = scaling.balanced_weight(LABEL, sampling.class_sizes(records, LABEL))
     return records.select(*CUSTOMER_KEY, LABEL, weight.alias("weight"))
 
 
-def fitted_forest_nodes(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fitted_forest_nodes(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """The node table of a weekly forest fitted on all complete customers, with none held out."""
+    as_of = as_of or dates.current_time()
     model = fit_forest(materialize(complete_records(spark, source, WEEKLY, as_of)), WEEKLY)
     return to_tables(spark, [model]).nodes
 
 
 def lifetime_predictions(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The lifetime model's prediction for every complete summary row."""
+    as_of = as_of or dates.current_time()
     return scored_records(spark, source, LIFETIME, as_of, model_dir).select(*CUSTOMER_KEY, PREDICTION)
 
 
 def weekly_probabilities(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The weekly model's churn probability for every complete customer."""
+    as_of = as_of or dates.current_time()
     return scored_records(spark, source, WEEKLY, as_of, model_dir).select(*CUSTOMER_KEY, PROBABILITY)

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
-from churn_spark.functions.dates import timestamp
+from churn_spark.domain import LIFETIME, PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.functions.dates import current_time, timestamp
 from churn_spark.functions.numbers import as_score
 from churn_spark.models.scoring import prediction
 from churn_spark.models.storage import ModelFolder, load_model, save_model
@@ -119,11 +119,12 @@ def stream_at_risk(
     *,
     inbox: str | None = None,
     every: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the at-risk list live: start from the weekly table and rescore customers as their orders arrive."""
+    as_of = as_of or current_time()
     weekly, model = read_table(spark, source, WEEKLY_TABLE), load_model(spark, model_dir or source, WEEKLY)
     return _run(AtRiskKeeper(output_store(spark, output_dir, "at-risk"), weekly, model, as_of), source, inbox, every)
 
@@ -134,11 +135,12 @@ def stream_lifetime_risk(
     *,
     inbox: str | None = None,
     every: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each customer's lifetime summary and churn score current from the order stream."""
+    as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, LIFETIME)
     return _run(LifetimeRiskKeeper(output_store(spark, output_dir, "risks"), model, as_of), source, inbox, every)
 
@@ -149,8 +151,9 @@ def stream_lapse_alerts(
     *,
     inbox: str | None = None,
     every: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert when a customer passes 90 days without an order, and close it when they return."""
+    as_of = as_of or current_time()
     return _run(LapseWatcher(output_store(spark, output_dir, "lapses"), as_of), source, inbox, every)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import (
     CUSTOMER_KEY,
-    DEFAULT_AS_OF,
     FORWARD_LABEL,
     LABEL,
     LIFETIME,
@@ -22,6 +21,7 @@ from churn_spark.domain import (
     Family,
     NotEnoughData,
 )
+from churn_spark.functions.dates import current_time
 from churn_spark.models import per_company
 from churn_spark.models.fitting import fit_boosted, fit_forest, forecast_shape, require_both_classes
 from churn_spark.models.model import Model
@@ -96,25 +96,28 @@ def train_and_save(
 
 
 def train_lifetime(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Train, evaluate and save the lifetime forest. Returns every complete summary row, scored."""
+    as_of = as_of or current_time()
     store = output_store(spark, model_dir, "lifetime-model")
     return train_and_save(labelled_records(spark, source, LIFETIME, as_of), LIFETIME, store, as_of)
 
 
 def train_weekly(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Train, evaluate and save the twelve-week forest. Returns every complete customer, scored."""
+    as_of = as_of or current_time()
     store = output_store(spark, model_dir, "weekly-model")
     return train_and_save(labelled_records(spark, source, WEEKLY, as_of), WEEKLY, store, as_of)
 
 
 def train_boosted_trees(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Train gradient-boosted trees in place of the lifetime forest, as a bundle that every job accepts."""
+    as_of = as_of or current_time()
     store = output_store(spark, model_dir, "boosted-model")
     return train_and_save(labelled_records(spark, source, LIFETIME, as_of), LIFETIME, store, as_of, fit=fit_boosted)
 
@@ -123,7 +126,7 @@ def train_forward_churn(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     model_dir: str | None = None,
     max_depth: int = FORECAST_DEPTH,
 ) -> DataFrame:
@@ -131,6 +134,7 @@ def train_forward_churn(
 
     The other weekly models relearn a rule on their own features; this one learns what happened next.
     """
+    as_of = as_of or current_time()
     store = output_store(spark, model_dir, "forecast-model")
     fit = partial(fit_forest, shape=forecast_shape(max_depth))
     scored = train_and_save(records_with_outcome(spark, source, as_of), WEEKLY, store, as_of, FORWARD_LABEL, fit)
@@ -138,13 +142,14 @@ def train_forward_churn(
 
 
 def train_per_company(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Train a weekly forest for every large enough company, and a shared one for the rest.
 
     A fifth of each company's classes is held out, rounded down. Saved models are found with
     :func:`churn_spark.models.per_company.load_company_model`.
     """
+    as_of = as_of or current_time()
     records = materialize(complete_records(spark, source, WEEKLY, as_of))
     share = sampling.TEST_SHARE
     split = sampling.shuffle_within(records, ["company_id", LABEL], CUSTOMER_KEY).withColumn(
@@ -166,7 +171,7 @@ def retrain_and_report(
     spark: SparkSession,
     source: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
     service: TextService | None = dry_run_service,
 ) -> DataFrame:
@@ -175,6 +180,7 @@ def retrain_and_report(
     The bundle goes to ``<output_dir>/model`` and the report to ``<output_dir>/report``. A run that finds
     a bundle already saved for the same ``as_of`` resumes from it without training again.
     """
+    as_of = as_of or current_time()
     output_dir = output_dir or scratch_folder(spark, "weekly-run")
     models = Store(spark, f"{output_dir}/model")
     if models.notes.get(WEEKLY.name, {}).get("as_of") == as_of.isoformat():
@@ -186,9 +192,10 @@ def retrain_and_report(
 
 
 def retrain_and_score(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, model_dir: str | None = None
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Retrain the lifetime forest, save it, and score the waiting batch rows from the saved bundle alone."""
+    as_of = as_of or current_time()
     rows = read_table(spark, source, SCORING_ROWS)
     model_dir = model_dir or scratch_folder(spark, "lifetime-model")
     train_lifetime(spark, source, as_of=as_of, model_dir=model_dir)

@@ -7,7 +7,8 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from churn_spark.domain import DEFAULT_AS_OF, LIFETIME
+from churn_spark.domain import LIFETIME
+from tests.support import AS_OF
 
 BOM = "\N{BYTE ORDER MARK}"
 
@@ -16,7 +17,7 @@ _COUNTS = [None, -1, 0, 1, 1, 1, 2, 3, 40]
 _FEATURE_VALUES = [0.0, 0.05, 0.1, 0.25, 1.5, 30.0, 90.0, 91.0, 400.0, 5000.0, 5000.01, 20000.0, -3.0, 1.5e7]
 _NUDGES = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(hours=23)]
 _ANCHORS = [
-    DEFAULT_AS_OF,
+    AS_OF,
     datetime(2025, 8, 1),
     datetime(2025, 5, 26),
     datetime(2025, 3, 30, 2, 30),
@@ -84,7 +85,7 @@ def _upload(rng: random.Random, upload_id: int) -> tuple:
     records = [",".join(map(cell, header[: _or_rarely(rng, None, 2)])) for _ in range(rng.randrange(6))]
     lines = [",".join(header), *(_or_rarely(rng, record, "", "", record + ",9") for record in records)]
     content = _or_rarely(rng, "", BOM, "\n") + rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])
-    return upload_id, DEFAULT_AS_OF, "export.csv", _or_rarely(rng, content, "", BOM + "\r\n", content + '\n"open')
+    return upload_id, AS_OF, "export.csv", _or_rarely(rng, content, "", BOM + "\r\n", content + '\n"open')
 
 
 def _scoring_row(rng: random.Random, row_id: int) -> tuple:

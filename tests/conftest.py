@@ -4,8 +4,17 @@ from pathlib import Path
 import pytest
 
 from churn_spark.domain import LIFETIME, WEEKLY
+from churn_spark.functions.dates import AS_OF_VARIABLE
 from churn_spark.models.storage import load_model
 from churn_spark.session import build_session
+from tests.support import AS_OF
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_clock():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, AS_OF.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")

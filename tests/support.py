@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from churn_spark.sources.files import Files
 from churn_spark.sources.tables import SCHEMAS
 
+# The moment at which the sample tables end.
+AS_OF = datetime(2025, 8, 24, 6)
 MODEL_TABLES = ("model_bundles", "model_features", "forest_nodes")
 
 

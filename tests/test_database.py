@@ -6,7 +6,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF
 from churn_spark.operators.features import trailing_weeks
 from churn_spark.plans import at_risk, at_risk_sql, features, features_sql
 from churn_spark.plans.extract import database_extract
@@ -14,7 +13,7 @@ from churn_spark.sources.database import OPTION_PREFIX, Database
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import SCHEMAS, SUMMARY, WEEKLY_TABLE, read_table
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, make_source, physical_plan
+from tests.support import AS_OF, assert_matches_sql, assert_same_rows, frame, make_source, physical_plan
 
 
 def database_of(spark, **tables) -> str:
@@ -39,7 +38,7 @@ def url(spark, source) -> str:
 def test_every_row_arrives_unchanged_however_the_read_is_divided(spark, source, url, out, rows_per_task):
     totals = database_extract(spark, Database(url, rows_per_task=rows_per_task), output_dir=out)
     summary = read_table(spark, source, SUMMARY)
-    window = trailing_weeks(read_table(spark, source, WEEKLY_TABLE), DEFAULT_AS_OF)
+    window = trailing_weeks(read_table(spark, source, WEEKLY_TABLE), AS_OF)
     assert_same_rows(read_table(spark, out, SUMMARY), summary)
     assert_same_rows(read_table(spark, out, WEEKLY_TABLE), window)
     assert sum(row.n_rows for row in totals.collect()) == summary.count() + window.count()
@@ -55,7 +54,7 @@ def test_ranges_are_even_despite_far_out_ids_and_keep_null_ones(spark):
 
 def test_the_window_is_filtered_in_the_database(spark, url):
     weekly = Database(url).read(spark, WEEKLY_TABLE, SCHEMAS[WEEKLY_TABLE], "customer_id")
-    assert "*GreaterThanOrEqual(WEEK_END_DATE,2025-06-01)" in physical_plan(trailing_weeks(weekly, DEFAULT_AS_OF))
+    assert "*GreaterThanOrEqual(WEEK_END_DATE,2025-06-01)" in physical_plan(trailing_weeks(weekly, AS_OF))
 
 
 def test_jobs_can_read_the_database_directly(spark, source, url):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF, LABEL, LIFETIME
+from churn_spark.domain import LABEL, LIFETIME
 from churn_spark.functions.dates import latest_known_cutoff
 from churn_spark.functions.numbers import number_text
 from churn_spark.functions.text import caption
@@ -13,7 +13,7 @@ from churn_spark.operators import features
 from churn_spark.plans import features as jobs
 from churn_spark.plans.features_sql import WEEKLY_FEATURE_HISTORY
 from churn_spark.sources.tables import SUMMARY, WEEKLY_TABLE
-from tests.support import assert_matches_sql, assert_same_rows, frame, make_source, physical_plan
+from tests.support import AS_OF, assert_matches_sql, assert_same_rows, frame, make_source, physical_plan
 
 # first order, last order, count, total; then recency, the four rates and the label.
 LIFETIME_CASES = {
@@ -32,7 +32,7 @@ LIFETIME_CASES = {
 @pytest.fixture(scope="module")
 def lifetime(spark):
     rows = [(1, number, *given) for number, (given, _) in enumerate(LIFETIME_CASES.values())]
-    return features.lifetime_features(frame(spark, SUMMARY, rows), DEFAULT_AS_OF)
+    return features.lifetime_features(frame(spark, SUMMARY, rows), AS_OF)
 
 
 def test_lifetime_features_and_label(lifetime):
@@ -61,7 +61,7 @@ def test_weekly_features_and_label(spark):
         (1, 5, 2, 60.0, None, 6, 0),
         (2, 1, 3, 90.0, 0.0, 9, 0),
     ]
-    assert_same_rows(features.weekly_features(frame(spark, WEEKLY_TABLE, weekly), DEFAULT_AS_OF), expected)
+    assert_same_rows(features.weekly_features(frame(spark, WEEKLY_TABLE, weekly), AS_OF), expected)
 
 
 def test_weekly_features_come_in_key_order(spark, small):

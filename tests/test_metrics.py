@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF, FORWARD_LABEL, PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.domain import FORWARD_LABEL, PREDICTION, PROBABILITY, WEEKLY
 from churn_spark.models.scoring import prediction, score, score_with_each
 from churn_spark.models.storage import ModelFolder
 from churn_spark.operators import explain, metrics
 from churn_spark.plans import evaluation, evaluation_sql, explanation, features, inputs_sql, lifecycle, quality
 from churn_spark.plans.inputs import complete_records, records_with_outcome
 from churn_spark.plans.quality_sql import FEATURE_DRIFT
-from tests.support import assert_matches_sql, assert_same_rows, frame, pairwise_auc, run_sql
+from tests.support import AS_OF, assert_matches_sql, assert_same_rows, frame, pairwise_auc, run_sql
 
 
 def scored_rows(spark, churned: list[float], stayed: list[float]):
@@ -63,7 +63,7 @@ def test_exact_ranks_hold_across_many_blocks(spark, small):
 
 def test_bootstrap_error_is_close_to_delongs(spark, medium):
     models = ModelFolder(spark, medium).of_family(WEEKLY)
-    rows = score_with_each(records_with_outcome(spark, medium, DEFAULT_AS_OF), models, [FORWARD_LABEL]).toPandas()
+    rows = score_with_each(records_with_outcome(spark, medium, AS_OF), models, [FORWARD_LABEL]).toPandas()
     intervals = evaluation.auc_confidence_interval(spark, medium).collect()
     assert len(intervals) == len(models)
     for interval in intervals:
@@ -77,7 +77,7 @@ def test_bootstrap_error_is_close_to_delongs(spark, medium):
 
 
 def test_permutation_importance_is_near_the_share_over_all_pairs(spark, small, weekly_model):
-    points = complete_records(spark, small, WEEKLY, DEFAULT_AS_OF).toPandas()[list(WEEKLY.features)].astype(float)
+    points = complete_records(spark, small, WEEKLY, AS_OF).toPandas()[list(WEEKLY.features)].astype(float)
 
     def predictions(table) -> np.ndarray:
         numbered = spark.createDataFrame(table.assign(n=range(len(table))))

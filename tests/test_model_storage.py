@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from churn_spark.domain import DEFAULT_AS_OF, LIFETIME, PROBABILITY, WEEKLY
+from churn_spark.domain import LIFETIME, PROBABILITY, WEEKLY
 from churn_spark.models import storage
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model, save_model
@@ -15,7 +15,7 @@ from churn_spark.operators.explain import explain_rows
 from churn_spark.plans import at_risk, scoring, scoring_sql
 from churn_spark.plans.inputs import complete_records
 from churn_spark.sources.store import Store
-from tests.support import assert_matches_sql, make_source
+from tests.support import AS_OF, assert_matches_sql, make_source
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_the_report_accepts_a_linear_model(spark, small, out, linear_model):
 
 
 def test_a_linear_models_contributions_add_up_to_its_log_odds(spark, small, linear_model):
-    scored = score(complete_records(spark, small, WEEKLY, DEFAULT_AS_OF), linear_model)
+    scored = score(complete_records(spark, small, WEEKLY, AS_OF), linear_model)
     customers = explain_rows(scored, linear_model).toPandas().groupby(["company_id", "customer_id"])
     log_odds = linear_model.intercept + customers.contribution.sum()
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), customers[PROBABILITY].first())
@@ -52,7 +52,7 @@ def test_equally_important_features_keep_their_order(linear_model):
 
 
 def test_features_bind_by_name_in_the_models_own_order(spark, small, weekly_model):
-    records = complete_records(spark, small, WEEKLY, DEFAULT_AS_OF)
+    records = complete_records(spark, small, WEEKLY, AS_OF)
     usual, reversed_columns = (
         sorted(score(rows, weekly_model).select("company_id", "customer_id", PROBABILITY).collect())
         for rows in (records, records.select(*reversed(records.columns)))

@@ -14,7 +14,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from churn_spark.domain import DEFAULT_AS_OF, LIFETIME, PREDICTION
+from churn_spark.domain import LIFETIME, PREDICTION
 from churn_spark.functions import csv_text
 from churn_spark.operators import uploads
 from churn_spark.operators.requests import distinct_requests
@@ -22,7 +22,7 @@ from churn_spark.plans import scoring
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import REQUESTS, UPLOADS
 from tests.awkward_tables import BOM
-from tests.support import assert_same_rows, frame
+from tests.support import AS_OF, assert_same_rows, frame
 
 HEADER = ",".join(LIFETIME.features)
 RECENCY = LIFETIME.features[0]
@@ -55,7 +55,7 @@ def test_requests_are_read_as_a_strict_json_parser_would(spark):
     frames += [f'{{"{RECENCY}": 8, %s}}', '{%s, "note": "raw\ttab"}', '{%s, "x": [1}', "{%s /* why */}", BOM + "{%s}"]
     bodies = [None, "", "null", "42", '"text"', *(outer % member for outer in frames for member in members)]
 
-    requests = frame(spark, REQUESTS, [(n, DEFAULT_AS_OF, body) for n, body in enumerate(bodies)] * 2)
+    requests = frame(spark, REQUESTS, [(n, AS_OF, body) for n, body in enumerate(bodies)] * 2)
     parsed = distinct_requests(requests, [RECENCY]).select("request_id", RECENCY, "is_valid")
     assert_same_rows(parsed, [(n, value, value is not None) for n, value in enumerate(map(python_recency, bodies))])
 
@@ -75,7 +75,7 @@ def test_documents_split_as_the_csv_module_splits_them(spark):
 
 
 def uploads_of(spark, contents):
-    return frame(spark, UPLOADS, [(n, DEFAULT_AS_OF, "a.csv", content) for n, content in enumerate(contents)])
+    return frame(spark, UPLOADS, [(n, AS_OF, "a.csv", content) for n, content in enumerate(contents)])
 
 
 def test_the_first_fault_decides_the_status(spark):

@@ -3,14 +3,14 @@
 import numpy as np
 import pytest
 
-from churn_spark.domain import DEFAULT_AS_OF, FORWARD_LABEL, LABEL, PROBABILITY, WEEKLY, NotEnoughData
+from churn_spark.domain import FORWARD_LABEL, LABEL, PROBABILITY, WEEKLY, NotEnoughData
 from churn_spark.models import calibration
 from churn_spark.models.segments import with_segments
 from churn_spark.models.storage import ModelFolder
 from churn_spark.plans import at_risk, selection, steps
 from churn_spark.plans.inputs import records_with_outcome
 from churn_spark.sources.store import Store
-from tests.support import assert_same_rows, frame, make_source, pairwise_auc, stopped_at_commit
+from tests.support import AS_OF, assert_same_rows, frame, make_source, pairwise_auc, stopped_at_commit
 
 
 def test_cross_validation_deals_even_folds_and_finds_the_rule(spark, medium):
@@ -35,7 +35,7 @@ def test_tuning_marks_the_depth_with_the_best_mean(spark, medium):
     assert list(means.index) == [3, 6, 12] and len(results) == 15
     assert (results.groupby("fold").n_rows.nunique() == 1).all()
     assert (results.is_best == (results.max_depth == means.idxmax())).all()
-    records = records_with_outcome(spark, medium, DEFAULT_AS_OF).toPandas()
+    records = records_with_outcome(spark, medium, AS_OF).toPandas()
     assert means.max() >= pairwise_auc(records[FORWARD_LABEL], -records.last12weeks_order_count) - 0.03
 
 

@@ -8,14 +8,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from churn_spark.domain import DEFAULT_AS_OF, PROBABILITY
+from churn_spark.domain import PROBABILITY
 from churn_spark.plans import streams, streams_sql
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import FEED, REQUESTS, UPLOADS
 from churn_spark.streaming.orders import LapseWatcher, WeeklyTableKeeper
 from churn_spark.streaming.requests import quarantined_requests
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, make_source, stopped_at_commit
+from tests.support import AS_OF, arrow_table, assert_matches_sql, assert_same_rows, make_source, stopped_at_commit
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,7 @@ def deliver(inbox: str, table: str, rows: list[tuple]) -> None:
 
 
 def order(tx_id: int, placed: str | None, amount: float = 100, customer_id: int | None = 1) -> tuple:
-    return tx_id, 1, customer_id, placed, amount, 0, 10, DEFAULT_AS_OF
+    return tx_id, 1, customer_id, placed, amount, 0, 10, AS_OF
 
 
 @pytest.mark.parametrize(
@@ -142,7 +142,7 @@ def test_a_later_start_rescores_customers_who_ordered_nothing(spark, small, inbo
     deliver(inbox, FEED, [order(day, f"2025-08-{day:02d}") for day in range(1, 24, 4)])
     now, next_year = (
         streams.stream_lifetime_risk(spark, small, inbox=inbox, output_dir=out, as_of=as_of).first()
-        for as_of in (DEFAULT_AS_OF, datetime(2026, 8, 24))
+        for as_of in (AS_OF, datetime(2026, 8, 24))
     )
     assert now.order_count == next_year.order_count == 6
     assert now[PROBABILITY] < 0.5 < next_year[PROBABILITY]
@@ -157,9 +157,9 @@ def test_an_alert_is_raised_closed_and_withdrawn(spark, inbox, out):
     assert alerts(datetime(2025, 4, 1, 23, 59)) == []
     assert alerts(lapsed) == [(ordered, lapsed, None)]
     deliver(inbox, FEED, [order(2, "2025-06-01")])
-    assert alerts(DEFAULT_AS_OF) == [(ordered, lapsed, returned)]
+    assert alerts(AS_OF) == [(ordered, lapsed, returned)]
     deliver(inbox, FEED, [order(3, "2025-03-15")])
-    assert alerts(DEFAULT_AS_OF) == []
+    assert alerts(AS_OF) == []
 
 
 def test_a_watching_job_picks_up_files_until_it_is_stopped(spark, inbox, out):
@@ -173,4 +173,4 @@ def test_a_watching_job_picks_up_files_until_it_is_stopped(spark, inbox, out):
             query.stop()
 
     threading.Thread(target=deliver_then_stop).start()
-    assert LapseWatcher(Store(spark, out), DEFAULT_AS_OF).run(inbox, every="200 milliseconds").count() == 1
+    assert LapseWatcher(Store(spark, out), AS_OF).run(inbox, every="200 milliseconds").count() == 1

@@ -12,7 +12,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from churn_spark.domain import (
-    DEFAULT_AS_OF,
     FORWARD_LABEL,
     LABEL,
     LIFETIME,
@@ -28,7 +27,7 @@ from churn_spark.plans import explanation, features, scoring, steps, training
 from churn_spark.plans.inputs import complete_records, records_with_outcome
 from churn_spark.session import materialize
 from churn_spark.sources.store import Store
-from tests.support import assert_same_rows, make_source, pairwise_auc, stopped_at_commit
+from tests.support import AS_OF, assert_same_rows, make_source, pairwise_auc, stopped_at_commit
 
 RULE_FEATURES = {"days_since_last_order", "avg_order_count_weekly"}
 
@@ -58,7 +57,7 @@ def test_the_rule_is_learned_reported_and_saved(spark, medium, out, job, family,
 
     saved = load_model(spark, out, family)
     assert (saved.features, saved.trees.count) == (family.features, n_trees)
-    assert_same_rows(result.drop("is_test"), score(complete_records(spark, medium, family, DEFAULT_AS_OF), saved))
+    assert_same_rows(result.drop("is_test"), score(complete_records(spark, medium, family, AS_OF), saved))
     training_means = result.where(~F.col("is_test")).agg(*map(F.avg, family.features)).first()
     assert saved.scaler.means == pytest.approx(tuple(training_means))
 
@@ -80,7 +79,7 @@ def test_a_bundle_predicts_as_the_mllib_model_it_came_from(spark, small, monkeyp
         return export(session, ensemble, *weights)
 
     monkeypatch.setattr(fitting, "_exported_trees", export_and_keep)
-    records = materialize(records_with_outcome(spark, small, DEFAULT_AS_OF))
+    records = materialize(records_with_outcome(spark, small, AS_OF))
     model = fit(records, WEEKLY, FORWARD_LABEL)
     vectors = score(records, model).withColumn("features", array_to_vector(F.array(*model.scaler.columns())))
     ours, theirs = np.array(
@@ -90,7 +89,7 @@ def test_a_bundle_predicts_as_the_mllib_model_it_came_from(spark, small, monkeyp
 
 
 def test_the_same_rows_in_another_layout_give_the_same_forest(spark, small):
-    records = complete_records(spark, small, WEEKLY, DEFAULT_AS_OF)
+    records = complete_records(spark, small, WEEKLY, AS_OF)
     first, second = (fitting.fit_forest(materialize(rows), WEEKLY) for rows in (records, records.repartition(5)))
     assert first.fingerprint == second.fingerprint
 
@@ -102,7 +101,7 @@ def test_the_smallest_allowed_source_still_gives_probabilities(spark, tmp_path):
 
 def test_the_forecast_is_about_as_good_as_counting_orders(spark, medium, out):
     rows = training.train_forward_churn(spark, medium, model_dir=out).toPandas()
-    rows = rows.merge(records_with_outcome(spark, medium, DEFAULT_AS_OF).toPandas(), how="outer", validate="1:1")
+    rows = rows.merge(records_with_outcome(spark, medium, AS_OF).toPandas(), how="outer", validate="1:1")
     held_out = check_hold_out(rows, FORWARD_LABEL)
     by_fewest_orders = pairwise_auc(held_out[FORWARD_LABEL], -held_out.last12weeks_order_count)
     assert pairwise_auc(held_out[FORWARD_LABEL], held_out[PROBABILITY]) >= by_fewest_orders - 0.04
@@ -190,7 +189,7 @@ def test_large_enough_companies_get_a_model_that_can_be_found_again(spark, mediu
     assert ((rows.model_scope == "own") == is_large[rows.company_id].to_numpy()).all()
     assert (rows[PREDICTION] == rows[LABEL])[rows.is_test].mean() >= 0.95
 
-    records = complete_records(spark, medium, WEEKLY, DEFAULT_AS_OF)
+    records = complete_records(spark, medium, WEEKLY, AS_OF)
     assert len(rows) == records.count()
     assert_same_rows(scoring.score_per_company(spark, medium, model_dir=out).dropna(), result.drop(LABEL, "is_test"))
     for company_id in map(int, (is_large.idxmax(), is_large.idxmin())):
