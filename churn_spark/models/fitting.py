@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +15,7 @@ from churn_spark.domain import LABEL, SEED, Family, NotEnoughData
 from churn_spark.models.model import BOOSTED, FOREST, LINEAR, Model, Scaler
 from churn_spark.models.storage import collect_bounded
 from churn_spark.models.trees import Trees
-from churn_spark.operators.sampling import class_sizes
+from churn_spark.operators.sampling import class_sizes, hold_out_quotas, stratified_sample
 from churn_spark.operators.scaling import balanced_weight, fit_scaler
 from churn_spark.session import materialize, scratch_folder
 
@@ -24,8 +25,8 @@ FULL_DEPTH = 30
 # MLlib splits only between bins. A churn rule is a sharp edge: the closer a bin boundary lies to it,
 # the sooner the leaves are pure, so many bins give smaller trees as well as better ones.
 FINE_BINS = 1024
-# No leaf holds less than this share of the weight, which bounds a tree at about 10,000 leaves on any data.
-MIN_LEAF_SHARE = 1e-4
+# Trees are fitted on a stratified sample of at most this many rows, which bounds their size and cost.
+MAX_TRAIN_ROWS = 1_000_000
 
 BOOSTING_ITERATIONS = 20
 BOOSTING_DEPTH = 3
@@ -84,17 +85,33 @@ def _stable(statistic: float) -> float:
     return float(f"{statistic:.9g}")
 
 
-def _examples(train: DataFrame, family: Family, label: str, scaler: Scaler | None = None) -> tuple[DataFrame, Scaler]:
+def bounded_sample(
+    rows: DataFrame, label: str, sizes: Mapping[int, int], max_rows: int | None
+) -> tuple[DataFrame, Mapping[int, int]]:
+    """A seeded sample of at most ``max_rows`` rows in which both classes keep their share, and its class sizes."""
+    n_rows = sum(sizes.values())
+    if max_rows is None or n_rows <= max_rows:
+        return rows, sizes
+    if max_rows < 2:
+        raise ValueError("max_train_rows must leave room for a row of each class")
+    churned = min(max(hold_out_quotas(sizes, Fraction(max_rows, n_rows))[1], 1), max_rows - 1)
+    quotas = {0: max_rows - churned, 1: churned}
+    return stratified_sample(rows, label, quotas), quotas
+
+
+def _examples(
+    train: DataFrame, family: Family, label: str, max_rows: int | None = None, sizes: Mapping[int, int] | None = None
+) -> tuple[DataFrame, Scaler]:
     """MLlib's input and the scaler behind it, materialised because MLlib reads it several times.
 
     The class weights are multiples of a power of two. Their sums are then exact in any order, so two
     equally good splits tie in the same way in every run.
     """
-    sizes = class_sizes(train, label)
+    sizes = sizes or class_sizes(train, label)
     require_both_classes(sizes)
-    if scaler is None:
-        exact = fit_scaler(train, family.features)
-        scaler = Scaler(exact.features, tuple(map(_stable, exact.means)), tuple(map(_stable, exact.scales)))
+    exact = fit_scaler(train, family.features)
+    scaler = Scaler(exact.features, tuple(map(_stable, exact.means)), tuple(map(_stable, exact.scales)))
+    train, sizes = bounded_sample(train, label, sizes, max_rows)
     examples = repeatable_layout(train, sum(sizes.values())).select(
         array_to_vector(F.array(*scaler.columns())).alias("features"),
         F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
@@ -127,17 +144,20 @@ def fit_forest(
     family: Family,
     label: str = LABEL,
     shape: ForestShape = ForestShape(),
-    scaler: Scaler | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    sizes: Mapping[int, int] | None = None,
 ) -> Model:
-    """A random forest on complete rows, standardised by their own statistics unless given a ``scaler``."""
-    examples, scaler = _examples(train, family, label, scaler)
+    """A random forest on at most ``max_train_rows`` of the complete rows, standardised by the statistics of all.
+
+    ``sizes`` are the classes' sizes, if the caller has already counted them.
+    """
+    examples, scaler = _examples(train, family, label, max_train_rows, sizes)
     forest = RandomForestClassifier(
         weightCol="weight",
         numTrees=N_TREES,
         maxDepth=shape.max_depth,
         maxBins=shape.max_bins,
         cacheNodeIds=shape.remember_nodes,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
         featureSubsetStrategy=str(features_per_split(len(family.features))),
         seed=SEED,
     ).fit(examples)
@@ -146,14 +166,20 @@ def fit_forest(
     return Model(f"{family.name}_{FOREST}", family.name, FOREST, scaler, trees)
 
 
-def fit_boosted(train: DataFrame, family: Family, label: str = LABEL) -> Model:
+def fit_boosted(
+    train: DataFrame,
+    family: Family,
+    label: str = LABEL,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    sizes: Mapping[int, int] | None = None,
+) -> Model:
     """Gradient-boosted trees, stored in the same node table as a forest.
 
     A node's weight is divided so that the share in ``weight_1`` is its output in log-odds, which may
     lie outside 0 to 1. The Gini decrease of such weights is proportional to the decrease in variance,
     so scoring, importances and contributions need no second implementation.
     """
-    examples, scaler = _examples(train, family, label)
+    examples, scaler = _examples(train, family, label, max_train_rows, sizes)
     ensemble = GBTClassifier(
         weightCol="weight",
         maxIter=BOOSTING_ITERATIONS,

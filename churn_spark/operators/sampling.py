@@ -76,6 +76,12 @@ def stratified_split(rows: DataFrame, label: str, key: Sequence[str] | None, see
     return with_hold_out(shuffled, label, hold_out_quotas(class_sizes(shuffled, label)))
 
 
+def stratified_sample(rows: DataFrame, label: str, quotas: Mapping[int, int], seed: int = SEED) -> DataFrame:
+    """Exactly the quota of each class, from rows that may repeat."""
+    drawn = with_hold_out(shuffle_within(rows, [label], None, seed), label, quotas)
+    return drawn.where("is_test").select(*rows.columns)
+
+
 def stratified_folds(
     rows: DataFrame, label: str, key: Sequence[str] | None, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:

@@ -11,6 +11,8 @@ The arguments mean the same everywhere:
 ``output_dir``
     Where a job publishes, as a :class:`~churn_spark.sources.store.Store`. By default a new folder under
     ``spark.checkpoint.dir``.
+``max_train_rows``
+    The most rows that trees are fitted on. More are sampled down, by class and with a fixed seed.
 ``service``
     Who writes retention advice. By default a dry run that calls nobody; None gives a notice instead.
 

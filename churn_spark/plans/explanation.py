@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import CUSTOMER_KEY, LIFETIME, PROBABILITY, WEEKLY
 from churn_spark.functions.dates import current_time
-from churn_spark.models.fitting import fit_forest, fit_linear
+from churn_spark.models.fitting import MAX_TRAIN_ROWS, fit_forest, fit_linear
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
 from churn_spark.operators import explain
@@ -29,11 +29,13 @@ def top_factors(spark: SparkSession, source: str, *, model_dir: str | None = Non
     return explain.rank_model_features(ModelFolder(spark, model_dir or source).tables)
 
 
-def impurity_importance(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
+def impurity_importance(
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Which lifetime features drive churn among today's customers, by a freshly trained forest."""
     as_of = as_of or current_time()
     split, _ = hold_out(labelled_records(spark, source, LIFETIME, as_of), LIFETIME)
-    factors = fit_forest(split.where(~F.col("is_test")), LIFETIME).factors
+    factors = fit_forest(split.where(~F.col("is_test")), LIFETIME, max_train_rows=max_train_rows).factors
     rows = [(factor.feature, factor.importance, rank) for rank, factor in enumerate(factors, 1)]
     return small_frame(spark, rows, "feature string, importance double, factor_rank int")
 

@@ -1,9 +1,10 @@
 """Choosing between models and settings, and calibrating the one in use."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from churn_spark.domain import (
 from churn_spark.functions.dates import current_time
 from churn_spark.functions.numbers import as_score
 from churn_spark.models import calibration
-from churn_spark.models.fitting import FULL_DEPTH, ForestShape, fit_forest, forecast_shape, require_both_classes
-from churn_spark.models.scoring import probability, score, score_with_each
+from churn_spark.models.fitting import MAX_TRAIN_ROWS, ForestShape, fit_forest, forecast_shape, require_both_classes
+from churn_spark.models.scoring import probability, score
 from churn_spark.models.storage import load_model, save_model
 from churn_spark.operators.metrics import ranking_summary, score_counts, summarise_counts
 from churn_spark.operators.sampling import N_FOLDS, class_sizes, stratified_folds
@@ -35,25 +36,21 @@ CANDIDATE_DEPTHS = (3, 6, 12)
 
 
 def _fold_results(
-    records: DataFrame, family: Family, label: str, depths: Sequence[int], shape: Callable[[int], ForestShape]
+    records: DataFrame, family: Family, label: str, shapes: Sequence[ForestShape], max_train_rows: int
 ) -> DataFrame:
-    """Per ``max_depth`` and ``fold``, the ROC AUC there of a forest fitted on the other folds.
-
-    Trees grow greedily from the top, so a shallow forest is a deep one cut short. Each fold is
-    therefore fitted once, at the greatest depth, and the folds are fitted side by side.
-    """
+    """Per ``max_depth`` and ``fold``, the ROC AUC there of a forest of that shape fitted on the other folds."""
     folds = stratified_folds(records, label, family.unique_key)
     sizes = class_sizes(folds, label)
     require_both_classes(sizes, at_least=N_FOLDS)
 
-    def held_out_counts(fold: int) -> DataFrame:
-        model = fit_forest(folds.where(F.col("fold") != fold), family, label, shape(max(depths)))
-        candidates = [replace(model, name=str(depth), trees=model.trees.cut(depth)) for depth in depths]
-        scored = score_with_each(folds.where(F.col("fold") == fold), candidates, keep=["fold", label])
-        by_depth = scored.withColumn("max_depth", F.col("model_name").cast("int"))
-        return materialize(score_counts(by_depth, label, ["max_depth", "fold"]))
+    def held_out_counts(trial: tuple[ForestShape, int]) -> DataFrame:
+        shape, fold = trial
+        model = fit_forest(folds.where(F.col("fold") != fold), family, label, shape, max_train_rows)
+        scored = score(folds.where(F.col("fold") == fold), model).withColumn("max_depth", F.lit(shape.max_depth))
+        return materialize(score_counts(scored, label, ["max_depth", "fold"]))
 
-    counts = reduce(DataFrame.unionByName, in_parallel(records.sparkSession, held_out_counts, range(N_FOLDS)))
+    trials = product(shapes, range(N_FOLDS))
+    counts = reduce(DataFrame.unionByName, in_parallel(records.sparkSession, held_out_counts, trials))
     # In a fixed order, so that equal results add up to exactly equal means.
     all_folds = Window.partitionBy("max_depth").orderBy("fold").rowsBetween(-N_FOLDS, N_FOLDS)
     return summarise_counts(counts, ["max_depth", "fold"]).select(
@@ -68,18 +65,23 @@ def _fold_results(
     )
 
 
-def cross_validate(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Five-fold stratified cross-validation of the lifetime forest: each fold's ROC AUC, mean and spread."""
     as_of = as_of or current_time()
     records = complete_records(spark, source, LIFETIME, as_of)
-    return _fold_results(records, LIFETIME, LABEL, [FULL_DEPTH], ForestShape).drop("max_depth")
+    return _fold_results(records, LIFETIME, LABEL, [ForestShape()], max_train_rows).drop("max_depth")
 
 
-def tune_forest(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Cross-validate the forecasting forest at several depths; ``is_best`` marks the shallowest winner."""
     as_of = as_of or current_time()
     records = records_with_outcome(spark, source, as_of)
-    results = _fold_results(records, WEEKLY, FORWARD_LABEL, CANDIDATE_DEPTHS, forecast_shape)
+    shapes = [forecast_shape(depth) for depth in CANDIDATE_DEPTHS]
+    results = _fold_results(records, WEEKLY, FORWARD_LABEL, shapes, max_train_rows)
     # This window sees one row per depth and fold.
     place = F.rank().over(Window.orderBy(F.desc("mean_auc"), "max_depth"))
     return results.drop("n_churned", "std_auc").withColumn("is_best", place == 1)
@@ -92,6 +94,7 @@ def model_promotion(
     as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Train a challenger, and let it replace the live weekly model only if its held-out ROC AUC is higher.
 
@@ -102,7 +105,7 @@ def model_promotion(
     store = output_store(spark, output_dir, "weekly-models")
     live = load_model(spark, model_dir or source, WEEKLY)
     split, _ = hold_out(labelled_records(spark, source, WEEKLY, as_of), WEEKLY)
-    challenger = fit_forest(split.where(~F.col("is_test")), WEEKLY)
+    challenger = fit_forest(split.where(~F.col("is_test")), WEEKLY, max_train_rows=max_train_rows)
     challenger = replace(challenger, name=f"{challenger.name}_{challenger.fingerprint[:8]}")
 
     contenders = {"live_probability": live, "challenger_probability": challenger}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churn_spark.domain import CUSTOMER_KEY, LABEL, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
 from churn_spark.functions import dates, prompts
 from churn_spark.functions.text import caption
-from churn_spark.models.fitting import fit_forest, fit_linear
+from churn_spark.models.fitting import MAX_TRAIN_ROWS, fit_forest, fit_linear
 from churn_spark.models.scoring import score, score_with_each
 from churn_spark.models.storage import ModelFolder, load_model, save_model, to_tables
 from churn_spark.operators import explain, features, reports, sampling, scaling, uploads
@@ -222,11 +222,13 @@ def weighted_records(spark: SparkSession, source: str, *, as_of: datetime | None
     return records.select(*CUSTOMER_KEY, LABEL, weight.alias("weight"))
 
 
-def fitted_forest_nodes(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
+def fitted_forest_nodes(
+    spark: SparkSession, source: str, *, as_of: datetime | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """The node table of a weekly forest fitted on all complete customers, with none held out."""
     as_of = as_of or dates.current_time()
-    model = fit_forest(materialize(complete_records(spark, source, WEEKLY, as_of)), WEEKLY)
-    return to_tables(spark, [model]).nodes
+    records = materialize(complete_records(spark, source, WEEKLY, as_of))
+    return to_tables(spark, [fit_forest(records, WEEKLY, max_train_rows=max_train_rows)]).nodes
 
 
 def lifetime_predictions(

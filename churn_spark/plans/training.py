@@ -23,7 +23,7 @@ from churn_spark.domain import (
 )
 from churn_spark.functions.dates import current_time
 from churn_spark.models import per_company
-from churn_spark.models.fitting import fit_boosted, fit_forest, forecast_shape, require_both_classes
+from churn_spark.models.fitting import MAX_TRAIN_ROWS, fit_boosted, fit_forest, forecast_shape, require_both_classes
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelTables, load_model, save_model, save_tables, to_tables
@@ -44,14 +44,19 @@ FORECAST_DEPTH = 4
 MIN_CLASS_SIZE_FOR_OWN_MODEL = 25
 
 
+def _class_sizes(counts: dict) -> dict[int, int]:
+    return {0: counts["n_complete"] - counts["n_complete_churned"], 1: counts["n_complete_churned"]}
+
+
 def hold_out(labelled: DataFrame, family: Family, label: str = LABEL) -> tuple[DataFrame, dict]:
     """The complete records with a stratified fifth marked ``is_test``, and counts of what came in."""
-    labelled = materialize(labelled)
+    # Lifetime records are a plain scan, which costs less to repeat than to store.
+    labelled = labelled if family == LIFETIME else materialize(labelled)
     counts = label_counts(labelled, family.features, label).first()
     if not counts.n_rows:
         raise NotEnoughData(f"The source has no {family.name} records to train on")
     log.info("%d %s records, churn rate %.2f%%", counts.n_rows, family.name, 100 * counts.churn_rate)
-    sizes = {0: counts.n_complete - counts.n_complete_churned, 1: counts.n_complete_churned}
+    sizes = _class_sizes(counts.asDict())
     require_both_classes(sizes, at_least=2)
     shuffled = sampling.shuffle_within(drop_incomplete(labelled, family.features), [label], family.unique_key)
     return sampling.with_hold_out(shuffled, label, sampling.hold_out_quotas(sizes)), counts.asDict()
@@ -71,22 +76,27 @@ def train_and_save(
     family: Family,
     store: Store,
     as_of: datetime,
+    max_train_rows: int,
     label: str = LABEL,
-    fit: Callable[[DataFrame, Family, str], Model] = fit_forest,
+    fit: Callable[..., Model] = fit_forest,
 ) -> DataFrame:
     """The course of every training job. Returns the complete records with ``is_test`` and their scores.
 
-    The model sees only the training rows. Counts, held-out metrics and importances are logged and saved
-    in the same commit as the bundle, under the family's name in the store's notes.
+    The model sees only the training rows, and at most ``max_train_rows`` of them; every record is split and
+    scored. Counts, held-out metrics and importances are logged and saved in the same commit as the bundle,
+    under the family's name in the store's notes.
     """
     split, counts = hold_out(labelled, family, label)
-    model = fit(split.where(~F.col("is_test")), family, label)
+    sizes = _class_sizes(counts)
+    train_sizes = {value: sizes[value] - held for value, held in sampling.hold_out_quotas(sizes).items()}
+    model = fit(split.where(~F.col("is_test")), family, label, max_train_rows=max_train_rows, sizes=train_sizes)
     scored = materialize(score(split.select(*labelled.columns, "is_test"), model))
     record = {
         "model": model.name,
         "label": label,
         "as_of": as_of.isoformat(),
         **counts,
+        "n_fitted": min(sum(train_sizes.values()), max_train_rows),
         "held_out": evaluate(scored.where("is_test"), label),
         "importances": {factor.feature: factor.importance for factor in model.factors},
     }
@@ -96,30 +106,46 @@ def train_and_save(
 
 
 def train_lifetime(
-    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Train, evaluate and save the lifetime forest. Returns every complete summary row, scored."""
     as_of = as_of or current_time()
     store = output_store(spark, model_dir, "lifetime-model")
-    return train_and_save(labelled_records(spark, source, LIFETIME, as_of), LIFETIME, store, as_of)
+    return train_and_save(labelled_records(spark, source, LIFETIME, as_of), LIFETIME, store, as_of, max_train_rows)
 
 
 def train_weekly(
-    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Train, evaluate and save the twelve-week forest. Returns every complete customer, scored."""
     as_of = as_of or current_time()
     store = output_store(spark, model_dir, "weekly-model")
-    return train_and_save(labelled_records(spark, source, WEEKLY, as_of), WEEKLY, store, as_of)
+    return train_and_save(labelled_records(spark, source, WEEKLY, as_of), WEEKLY, store, as_of, max_train_rows)
 
 
 def train_boosted_trees(
-    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Train gradient-boosted trees in place of the lifetime forest, as a bundle that every job accepts."""
     as_of = as_of or current_time()
     store = output_store(spark, model_dir, "boosted-model")
-    return train_and_save(labelled_records(spark, source, LIFETIME, as_of), LIFETIME, store, as_of, fit=fit_boosted)
+    records = labelled_records(spark, source, LIFETIME, as_of)
+    return train_and_save(records, LIFETIME, store, as_of, max_train_rows, fit=fit_boosted)
 
 
 def train_forward_churn(
@@ -129,6 +155,7 @@ def train_forward_churn(
     as_of: datetime | None = None,
     model_dir: str | None = None,
     max_depth: int = FORECAST_DEPTH,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Train a weekly forest that forecasts: features from one window, label from the twelve weeks after.
 
@@ -137,12 +164,17 @@ def train_forward_churn(
     as_of = as_of or current_time()
     store = output_store(spark, model_dir, "forecast-model")
     fit = partial(fit_forest, shape=forecast_shape(max_depth))
-    scored = train_and_save(records_with_outcome(spark, source, as_of), WEEKLY, store, as_of, FORWARD_LABEL, fit)
-    return scored.drop(*WEEKLY.features)
+    records = records_with_outcome(spark, source, as_of)
+    return train_and_save(records, WEEKLY, store, as_of, max_train_rows, FORWARD_LABEL, fit).drop(*WEEKLY.features)
 
 
 def train_per_company(
-    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Train a weekly forest for every large enough company, and a shared one for the rest.
 
@@ -158,7 +190,10 @@ def train_per_company(
     is_large_class = (F.col("rank") == 1) & (F.col("group_size") >= MIN_CLASS_SIZE_FOR_OWN_MODEL)
     companies = split.where(is_large_class).groupBy("company_id").count().where(F.col("count") == 2)
     train = split.where(~F.col("is_test"))
-    fits = [partial(fit_forest, train, WEEKLY), partial(per_company.fit_company_forests, train, companies, WEEKLY)]
+    fits = [
+        partial(fit_forest, train, WEEKLY, max_train_rows=max_train_rows),
+        partial(per_company.fit_company_forests, train, companies, WEEKLY),
+    ]
     shared, nodes = in_parallel(spark, operator.call, fits)
     tables = map(DataFrame.unionByName, to_tables(spark, [shared]), per_company.company_tables(nodes, WEEKLY))
     with output_store(spark, model_dir, "company-models").commit() as commit:
@@ -174,6 +209,7 @@ def retrain_and_report(
     as_of: datetime | None = None,
     output_dir: str | None = None,
     service: TextService | None = dry_run_service,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """The weekly run: retrain the weekly forest, save it, load it again and publish the at-risk report.
 
@@ -186,18 +222,24 @@ def retrain_and_report(
     if models.notes.get(WEEKLY.name, {}).get("as_of") == as_of.isoformat():
         customers = customers_to_report_on(spark, source, as_of)
     else:
-        customers = train_and_save(labelled_records(spark, source, WEEKLY, as_of), WEEKLY, models, as_of)
+        records = labelled_records(spark, source, WEEKLY, as_of)
+        customers = train_and_save(records, WEEKLY, models, as_of, max_train_rows)
     model = load_model(spark, models.root, WEEKLY)
     return publish_report(customers, model, Store(spark, f"{output_dir}/report"), service)
 
 
 def retrain_and_score(
-    spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Retrain the lifetime forest, save it, and score the waiting batch rows from the saved bundle alone."""
     as_of = as_of or current_time()
     rows = read_table(spark, source, SCORING_ROWS)
     model_dir = model_dir or scratch_folder(spark, "lifetime-model")
-    train_lifetime(spark, source, as_of=as_of, model_dir=model_dir)
+    train_lifetime(spark, source, as_of=as_of, model_dir=model_dir, max_train_rows=max_train_rows)
     scored = score(rows, load_model(spark, model_dir, LIFETIME))
     return scored.select("row_id", "customer_id", PROBABILITY, PREDICTION)

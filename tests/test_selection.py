@@ -5,8 +5,11 @@ import pytest
 
 from churn_spark.domain import FORWARD_LABEL, LABEL, PROBABILITY, WEEKLY, NotEnoughData
 from churn_spark.models import calibration
+from churn_spark.models.fitting import fit_forest, forecast_shape
+from churn_spark.models.scoring import score
 from churn_spark.models.segments import with_segments
 from churn_spark.models.storage import ModelFolder
+from churn_spark.operators.sampling import stratified_folds
 from churn_spark.plans import at_risk, selection, steps
 from churn_spark.plans.inputs import records_with_outcome
 from churn_spark.sources.store import Store
@@ -38,6 +41,12 @@ def test_tuning_marks_the_depth_with_the_best_mean(spark, medium):
     records = records_with_outcome(spark, medium, AS_OF).toPandas()
     assert means.max() >= pairwise_auc(records[FORWARD_LABEL], -records.last12weeks_order_count) - 0.03
 
+    folds = stratified_folds(records_with_outcome(spark, medium, AS_OF), FORWARD_LABEL, WEEKLY.unique_key)
+    shallow = fit_forest(folds.where("fold != 2"), WEEKLY, FORWARD_LABEL, forecast_shape(3))
+    scored = score(folds.where("fold = 2"), shallow).toPandas()
+    (reported,) = results.query("max_depth == 3 and fold == 2").roc_auc
+    assert reported == pytest.approx(pairwise_auc(scored[FORWARD_LABEL], scored[PROBABILITY].round(6)), abs=1e-12)
+
 
 def test_only_a_strictly_better_challenger_goes_live(spark, medium, out):
     rows = selection.model_promotion(spark, medium, output_dir=out).toPandas()

@@ -94,6 +94,18 @@ def test_the_same_rows_in_another_layout_give_the_same_forest(spark, small):
     assert first.fingerprint == second.fingerprint
 
 
+def test_the_bound_on_training_rows_samples_each_class_and_still_scores_everyone(spark, small, out):
+    rows = spark.range(1000).withColumn(LABEL, (F.col("id") < 100).cast("int"))
+    sample, again = (fitting.bounded_sample(table, LABEL, {0: 900, 1: 100}, 50)[0] for table in (rows, rows.repartition(3)))
+    assert_same_rows(sample.groupBy(LABEL).count(), [(0, 45), (1, 5)])
+    assert_same_rows(sample, again)
+
+    scored = training.train_weekly(spark, small, model_dir=out, max_train_rows=40)
+    assert scored.dropna().count() == complete_records(spark, small, WEEKLY, AS_OF).count() > 100
+    trees = load_model(spark, out, WEEKLY).trees
+    assert (trees.weight_0 + trees.weight_1)[trees.roots].mean() == pytest.approx(40, rel=0.05)
+
+
 def test_the_smallest_allowed_source_still_gives_probabilities(spark, tmp_path):
     weekly = [(1, n, "2025-08-17", orders, 100 * orders, 0, 0) for n, orders in enumerate([1, 1, 5, 6])]
     check_hold_out(training.train_weekly(spark, make_source(tmp_path, customer_tx_weekly=weekly)).toPandas())

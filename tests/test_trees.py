@@ -38,13 +38,12 @@ def as_trees(nodes: dict) -> Trees:
     return Trees.from_table(arrow_table(NODE_SCHEMA, [(*key, *node) for key, node in reversed(nodes.items())]))
 
 
-def walk(nodes: dict, point, max_depth: int = 99) -> float:
+def walk(nodes: dict, point) -> float:
     total = 0.0
     for tree_no in {tree_no for tree_no, _ in nodes}:
         node = nodes[tree_no, 0]
-        for _ in range(max_depth):
-            if node[0] != LEAF:
-                node = nodes[tree_no, node[2] if point[node[0]] <= node[1] else node[3]]
+        while node[0] != LEAF:
+            node = nodes[tree_no, node[2] if point[node[0]] <= node[1] else node[3]]
         total += node[5] / (node[4] + node[5])
     return total
 
@@ -73,13 +72,6 @@ def test_a_result_does_not_depend_on_the_rest_of_the_batch(points):
     assert outputs(trees, points[:0]).size == 0
 
 
-@pytest.mark.parametrize("depth", [0, 2, 30])
-def test_cut_trees_answer_as_if_the_walk_stopped_there(points, depth):
-    nodes = random_nodes(random.Random(2), 6)
-    expected = [walk(nodes, point, depth) for point in points]
-    np.testing.assert_allclose(outputs(as_trees(nodes).cut(depth), points), expected)
-
-
 def test_path_credits_lead_from_the_roots_to_the_answer(points):
     trees = as_trees(random_nodes(random.Random(3), 6))
     credits = LeafSums(trees, trees.path_credits(3))(points)
