@@ -1,165 +1,111 @@
-"""A forest of its own for each company.
+"""Storing and applying a forest of its own for each company.
 
-The number of companies grows with the data, so these models stay a distributed node table: they are
-fitted, stored and applied without being collected. Trees do not care about scale, so they split on the
-raw features and their stored scaler is the identity.
+The number of companies grows with the data, so these models stay two distributed tables, apart from the
+shared models: ``company_model_features`` (each company's feature order and scaler) and ``company_forest_nodes``.
 """
 
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, LABEL, PREDICTION, PROBABILITY, SEED, Family
-from churn_spark.models.fitting import FULL_DEPTH, MIN_LEAF_SHARE, N_TREES, features_per_split, fit_forest
-from churn_spark.models.growing import Limits, grow_trees
+from churn_spark.domain import PREDICTION, PROBABILITY, WEEKLY
+from churn_spark.functions.numbers import all_finite
 from churn_spark.models.leaves import LeafSums
 from churn_spark.models.model import FOREST, Model, Scaler
-from churn_spark.models.scoring import prediction, score, standardised_points
-from churn_spark.models.storage import ModelFolder, ModelTables
+from churn_spark.models.scoring import prediction, score
+from churn_spark.models.storage import collect_bounded, load_model
 from churn_spark.models.trees import NODE_SCHEMA, Trees
 from churn_spark.operators.joins import salted_lookup
-from churn_spark.session import in_parallel, materialize, scratch_folder
+from churn_spark.session import materialize, small_frame
+from churn_spark.sources.store import Commit, Store
+from churn_spark.sources.tables import has_table, table_path
 
-# No task fits on, or scores, much more than this many rows of one company at a time: about 5 MB.
+# No task scores much more than this many rows of one company at a time: about 5 MB.
 MAX_ROWS_PER_TASK = 100_000
-# A company's trees are grown in as many batches as keep rows times trees below this.
-_WORK_PER_BATCH = 500_000
 
 OWN, SHARED = "own", "shared"
 
+_SCHEMAS = {
+    "company_model_features": "company_id bigint, feature_no int, feature string, mean double, scale double",
+    "company_forest_nodes": f"company_id bigint, {NODE_SCHEMA}",
+}
 
-def _name_prefix(family: Family) -> str:
-    return f"{family.name}_{FOREST}_company_"
 
+class CompanyModels(NamedTuple):
+    features: DataFrame
+    nodes: DataFrame
 
-def _model_name(family: Family) -> Column:
-    return F.concat(F.lit(_name_prefix(family)), F.col("company_id").cast("string")).alias("model_name")
 
+def save_company_models(commit: Commit, nodes: DataFrame) -> CompanyModels:
+    """Replace the companies' forests by ones that split on the raw weekly features, and return them as stored."""
+    features_name, nodes_name = _SCHEMAS
+    nodes = commit.replace(nodes_name, nodes.hint("rebalance", "company_id"))
+    names = F.posexplode(F.lit(list(WEEKLY.features))).alias("feature_no", "feature")
+    features = nodes.select("company_id").distinct().select("*", names, F.lit(0.0).alias("mean"), F.lit(1.0).alias("scale"))
+    return CompanyModels(commit.replace(features_name, features), nodes)
 
-def _identity(features: tuple[str, ...]) -> Scaler:
-    return Scaler(features, (0.0,) * len(features), (1.0,) * len(features))
 
+def read_company_models(spark: SparkSession, path: str) -> CompanyModels:
+    """The companies' forests last saved in a folder, else those that it holds as Parquet, else none."""
+    store = Store(spark, path)
 
-def _of_company(company_id: int, nodes: pa.Table) -> pa.Table:
-    return nodes.add_column(0, "company_id", pa.repeat(company_id, nodes.num_rows))
+    def table(name: str, schema: str) -> DataFrame:
+        if name in store:
+            return store.read(name)
+        if has_table(spark, path, name):
+            return spark.read.schema(schema).parquet(table_path(path, name))
+        return small_frame(spark, [], schema)
 
+    return CompanyModels(*(table(name, schema) for name, schema in _SCHEMAS.items()))
 
-def _grow_in_tasks(train: DataFrame, sizes: DataFrame, family: Family) -> DataFrame:
-    """The forests of the companies in ``sizes`` from one Spark job, with a group per batch of trees."""
-    scaler = _identity(family.features)
-    limits = Limits(features_per_split(len(family.features)), FULL_DEPTH, MIN_LEAF_SHARE)
 
-    def grow_batch(key: tuple, rows: pa.Table) -> pa.Table:
-        company_id, batch_no, n_batches = (value.as_py() for value in key)
-        rows = rows.sort_by("customer_id")
-        points, _ = standardised_points([rows[name] for name in scaler.features], scaler)
-        tree_nos = np.arange(batch_no, N_TREES, n_batches)
-        return _of_company(company_id, grow_trees(points, rows[LABEL].to_numpy(), tree_nos, limits, SEED))
-
-    n_batches = F.least(F.ceil(F.col("count") * N_TREES / _WORK_PER_BATCH), F.lit(N_TREES)).cast("int")
-    batch_counts = sizes.select("company_id", n_batches.alias("n_batches"))
-    batch = ["company_id", "batch_no", "n_batches"]
-    # A fixed number of partitions, or Spark would merge these small but slow groups into one task.
-    n_tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        salted_lookup(train.select(*CUSTOMER_KEY, *family.features, LABEL), batch_counts, "company_id", "customer_id")
-        .withColumn("batch_no", F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1)))
-        .repartition(n_tasks, *batch)
-        .groupBy(*batch)
-        .applyInArrow(grow_batch, f"company_id bigint, {NODE_SCHEMA}")
-    )
+def load_company_model(spark: SparkSession, path: str, company_id: int) -> Model:
+    """The weekly model that serves a company: its own if it has one, else the shared one."""
+    features, nodes = (table.where(F.col("company_id") == company_id) for table in read_company_models(spark, path))
+    statistics = features.orderBy("feature_no").select("feature", "mean", "scale").collect()
+    if not statistics:
+        return load_model(spark, path, WEEKLY)
+    scaler, trees = Scaler(*zip(*statistics, strict=True)), Trees.from_table(collect_bounded(nodes))
+    return Model(f"{WEEKLY.name}_{FOREST}_company_{company_id}", WEEKLY.name, FOREST, scaler, trees)
 
 
-def fit_company_forests(
-    train: DataFrame, companies: DataFrame, family: Family, max_rows_per_task: int = MAX_ROWS_PER_TASK
-) -> DataFrame:
-    """``company_id`` and the nodes of its forest for each of ``companies``, from the materialised ``train``.
-
-    Companies are counted first. The many that fit in a task are grown there; each larger one is fitted
-    by MLlib across the cluster.
-    """
-    spark = train.sparkSession
-    sizes = materialize(train.groupBy("company_id").count().join(companies, "company_id", "left_semi"))
-    is_large = F.col("count") > max_rows_per_task
-    large, by_company = [row.company_id for row in sizes.where(is_large).collect()], scratch_folder(spark, "companies")
-    if large:
-        # Written by company, so that each fit reads its own rows and not the whole table.
-        large_rows = train.where(F.col("company_id").isin(large)).hint("rebalance", "company_id")
-        large_rows.write.partitionBy("company_id").parquet(by_company)
-
-    def fit_on_cluster(company_id: int) -> DataFrame:
-        own_rows = spark.read.parquet(f"{by_company}/company_id={company_id}")
-        model = fit_forest(own_rows, family, scaler=_identity(family.features))
-        return materialize(spark.createDataFrame(_of_company(company_id, model.trees.to_table())))
-
-    forests = [_grow_in_tasks(train, sizes.where(~is_large), family), *in_parallel(spark, fit_on_cluster, large)]
-    return materialize(reduce(DataFrame.unionByName, forests))
+def _score_shard(customers: pa.Table, forest: pa.Table) -> pa.Table:
+    trees = Trees.from_table(forest)
+    points = customers["point"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    totals = LeafSums(trees, trees.outputs[np.newaxis])(points.reshape(-1, len(WEEKLY.features)))[:, 0]
+    return customers.append_column(PROBABILITY, pa.array(totals / trees.count))
 
 
 def score_by_company(
-    rows: DataFrame, nodes: DataFrame, shared: Model, max_rows_per_task: int = MAX_ROWS_PER_TASK
+    rows: DataFrame, models: CompanyModels, shared: Model, max_rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
     """Score materialised ``rows`` with their company's forest, else with ``shared``; add ``model_scope``.
 
     A company's rows are cut into as many shards as their number needs, and its forest meets each shard.
     """
-    scaler = _identity(shared.features)
-    shard_counts = materialize(
+    scaler = F.sort_array(F.collect_list(F.struct("feature_no", "feature", "mean", "scale"))).alias("scaler")
+    companies = materialize(
         rows.groupBy("company_id")
         .agg(F.ceil(F.count("*") / max_rows_per_task).alias("n_shards"))
-        .join(nodes.select("company_id").distinct(), "company_id")
+        .join(models.features.groupBy("company_id").agg(scaler), "company_id")
     )
+    values = F.create_map(*[part for name in WEEKLY.features for part in (F.lit(name), F.col(name).cast("double"))])
+    point = F.transform("scaler", lambda of: (values[of["feature"]] - of["mean"]) / of["scale"]).alias("point")
     shard = F.pmod(F.xxhash64("customer_id"), "n_shards").alias("shard")
-    sharded = materialize(salted_lookup(rows, shard_counts, "company_id", "customer_id").select(*rows.columns, shard))
-    forests = nodes.join(shard_counts, "company_id").withColumn(
+    sharded = materialize(salted_lookup(rows, companies, "company_id", "customer_id").select(*rows.columns, point, shard))
+    forests = models.nodes.join(companies.drop("scaler"), "company_id").withColumn(
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_shards") - 1))
     )
-
-    def score_shard(customers: pa.Table, forest: pa.Table) -> pa.Table:
-        trees = Trees.from_table(forest)
-        points, incomplete = standardised_points([customers[name] for name in scaler.features], scaler)
-        totals = LeafSums(trees, trees.outputs[np.newaxis])(points)[:, 0]
-        return customers.append_column(PROBABILITY, pa.array(totals / trees.count, mask=incomplete))
-
+    probability = F.when(all_finite(WEEKLY.features), F.col(PROBABILITY))
     own = (
         sharded.where(F.col("shard").isNotNull())
         .groupBy("company_id", "shard")
         .cogroup(forests.groupBy("company_id", "shard"))
-        .applyInArrow(score_shard, f"{sharded.schema.toDDL()}, {PROBABILITY} double")
-        .withColumns({PREDICTION: prediction(F.col(PROBABILITY)), "model_scope": F.lit(OWN)})
+        .applyInArrow(_score_shard, f"{sharded.schema.toDDL()}, {PROBABILITY} double")
+        .withColumns({PROBABILITY: probability, PREDICTION: prediction(probability), "model_scope": F.lit(OWN)})
     )
     others = score(sharded.where(F.col("shard").isNull()), shared).withColumn("model_scope", F.lit(SHARED))
-    return own.unionByName(others).drop("shard")
-
-
-def company_tables(nodes: DataFrame, family: Family) -> ModelTables:
-    """The companies' forests as ordinary model tables, each named ``<family>_forest_company_<id>``."""
-    names = nodes.where((F.col("tree_no") == 0) & (F.col("node_no") == 0)).select(_model_name(family))
-    bundles = names.withColumns(
-        {"family": F.lit(family.name), "kind": F.lit(FOREST), "intercept": F.lit(0.0), "saved_at": F.localtimestamp()}
-    )
-    features = names.select("*", F.posexplode(F.lit(list(family.features))).alias("feature_no", "feature"))
-    return ModelTables(
-        bundles,
-        features.withColumns({"mean": F.lit(0.0), "scale": F.lit(1.0), "coefficient": F.lit(0.0)}),
-        nodes.select(_model_name(family), "*").drop("company_id"),
-    )
-
-
-def saved_company_nodes(folder: ModelFolder, family: Family) -> DataFrame:
-    """``company_id`` and the nodes of every company's saved forest."""
-    prefix = _name_prefix(family)
-    company_id = F.substr("model_name", F.lit(len(prefix) + 1)).try_cast("long").alias("company_id")
-    return folder.tables.nodes.where(F.col("model_name").startswith(prefix)).select(company_id, "*").drop("model_name")
-
-
-def load_company_model(spark: SparkSession, path: str, family: Family, company_id: int) -> Model:
-    """The model that serves a company: its own if one was saved, else the shared one."""
-    folder = ModelFolder(spark, path)
-    try:
-        return folder.named(f"{_name_prefix(family)}{company_id}")
-    except LookupError:
-        return folder.live(family)
+    return own.unionByName(others).drop("point", "shard")

@@ -7,11 +7,10 @@ models trained here have the same form, can be inspected with SQL, and need no p
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
-from functools import cached_property, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +19,9 @@ from churn_spark.models.model import LINEAR, Model, Scaler
 from churn_spark.models.trees import NODE_SCHEMA, Trees
 from churn_spark.session import in_parallel, small_frame
 from churn_spark.sources.store import Commit, Store
-from churn_spark.sources.tables import table_path
+from churn_spark.sources.tables import has_table, table_path
 
-# A model travels to every task that scores with it. This bounds it at about 250 MB, which is more
-# than any forest fitted here can reach.
+# A model travels to every task that scores with it. This bounds each one at about 250 MB.
 MAX_NODES = 5_000_000
 
 _SCHEMAS = {
@@ -42,36 +40,36 @@ class ModelTables(NamedTuple):
 
 
 class ModelFolder:
-    """The models in a folder that a training job wrote, or that holds the three tables as Parquet."""
+    """The models that jobs have saved in a folder, and those that it holds as three Parquet tables.
+
+    A saved model hides only the one of its own name.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self._spark, self._path = spark, path
         store = Store(spark, path)
         self._live = store.notes.get("live_models", {})
-
-        def table(name: str) -> DataFrame:
-            if not self._live:
-                return spark.read.schema(_SCHEMAS[name]).parquet(table_path(path, name))
-            return reduce(DataFrame.unionByName, [store.read(f"{family}/{name}") for family in self._live])
-
-        self.tables = ModelTables(*map(table, _SCHEMAS))
+        parts = {name: [store.read(f"{family}/{name}") for family in self._live] for name in _SCHEMAS}
+        if not self._live or has_table(spark, path, "model_bundles"):
+            saved = [row.model_name for bundles in parts["model_bundles"] for row in bundles.collect()]
+            for name, schema in _SCHEMAS.items():
+                plain = spark.read.schema(schema).parquet(table_path(path, name))
+                parts[name].append(plain.where(~F.col("model_name").isin(saved)))
+        self.tables = ModelTables(*(reduce(DataFrame.unionByName, tables) for tables in parts.values()))
 
     def live(self, family: Family) -> Model:
         """The model that serves a family: the one last published here, else ``<family>_forest``."""
         return self.named(self._live.get(family.name, f"{family.name}_forest"))
 
     def named(self, name: str) -> Model:
-        models = _read_models(self.tables, name)
-        if not models:
+        if (model := _read_model(self.tables, name)) is None:
             raise LookupError(f"No model named {name!r} in {self._path}")
-        return models[0]
+        return model
 
     def of_family(self, family: Family) -> list[Model]:
-        return [model for model in self._all if model.family == family.name]
-
-    @cached_property
-    def _all(self) -> list[Model]:
-        return _read_models(self.tables)
+        """The models that can serve all companies. Each is read, and held to the size bound, by itself."""
+        names = self.tables.bundles.where(F.col("family") == family.name).select("model_name").collect()
+        return in_parallel(self._spark, self.named, sorted(name for (name,) in names))
 
 
 def collect_bounded(rows: DataFrame) -> pa.Table:
@@ -82,16 +80,14 @@ def collect_bounded(rows: DataFrame) -> pa.Table:
     return table
 
 
-def _read_models(tables: ModelTables, name: str | None = None) -> list[Model]:
-    wanted = [table.where(F.col("model_name") == name) if name else table for table in tables]
+def _read_model(tables: ModelTables, name: str) -> Model | None:
+    wanted = [table.where(F.col("model_name") == name) for table in tables]
     bundles, features, nodes = in_parallel(tables.bundles.sparkSession, collect_bounded, wanted)
-    return [_assemble(bundle, features, nodes) for bundle in bundles.sort_by("model_name").to_pylist()]
+    return _assemble(bundles.to_pylist()[0], features.sort_by("feature_no"), nodes) if bundles.num_rows else None
 
 
 def _assemble(bundle: dict, features: pa.Table, nodes: pa.Table) -> Model:
     name, is_linear = bundle["model_name"], bundle["kind"] == LINEAR
-    features = features.filter(pc.field("model_name") == name).sort_by("feature_no")
-    nodes = nodes.filter(pc.field("model_name") == name)
     has_gaps = any(column.null_count for column in features.columns + nodes.columns)
     if has_gaps or not features.num_rows or not (is_linear or nodes.num_rows):
         raise ValueError(f"Model {name!r} is incomplete")
@@ -134,23 +130,23 @@ def to_tables(spark: SparkSession, models: Sequence[Model]) -> ModelTables:
     )
 
 
-def save_tables(commit: Commit, tables: ModelTables, live: Model, **record) -> None:
-    """Make ``tables`` the models of ``live``'s family, in place of its earlier ones, and ``live`` serve it.
+def write_models(commit: Commit, spark: SparkSession, live: Model, *others: Model, **record) -> None:
+    """Make ``live`` serve its family, with ``others`` beside it, in place of the family's models saved earlier.
 
-    The other family's models stay. ``record`` says how the model came about, and is kept in the notes
-    under the family's name. The live model is read back first, so a bundle that would predict
-    differently is never published.
+    All other models stay. ``record`` says how the model came about, and is kept in the notes under the
+    family's name. The live model is read back first, so a bundle that would predict differently is never
+    published.
     """
-    named = zip([f"{live.family}/{name}" for name in _SCHEMAS], tables, strict=True)
-    written = ModelTables(*in_parallel(tables.bundles.sparkSession, lambda entry: commit.replace(*entry), named))
-    if [model.fingerprint for model in _read_models(written, live.name)] != [live.fingerprint]:
+    tables = to_tables(spark, [live, *(model for model in others if model.name != live.name)])
+    named = [(f"{live.family}/{name}", table.coalesce(1)) for name, table in zip(_SCHEMAS, tables, strict=True)]
+    read_back = _read_model(ModelTables(*in_parallel(spark, lambda entry: commit.replace(*entry), named)), live.name)
+    if read_back is None or read_back.fingerprint != live.fingerprint:
         raise OSError(f"Model {live.name!r} does not read back as it was written")
     commit.notes.setdefault("live_models", {})[live.family] = live.name
     commit.notes[live.family] = record
 
 
 def save_model(store: Store, live: Model, *others: Model, **record) -> None:
-    """Publish ``live`` as its family's model in one commit, with ``others`` beside it under their names."""
-    tables = to_tables(store.spark, [live, *(model for model in others if model.name != live.name)])
+    """Publish what :func:`write_models` writes as a commit of its own."""
     with store.commit() as commit:
-        save_tables(commit, ModelTables(*(table.coalesce(1) for table in tables)), live, **record)
+        write_models(commit, store.spark, live, *others, **record)

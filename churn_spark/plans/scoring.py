@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import CUSTOMER_KEY, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
 from churn_spark.functions.dates import current_time
-from churn_spark.models.per_company import saved_company_nodes, score_by_company
+from churn_spark.models.per_company import read_company_models, score_by_company
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
 from churn_spark.operators import reports, uploads
@@ -150,7 +150,7 @@ def score_per_company(
 ) -> DataFrame:
     """Score every customer in the window with their company's saved weekly model, or else the shared one."""
     as_of = as_of or current_time()
-    folder = ModelFolder(spark, model_dir or source)
+    folder = model_dir or source
     customers = materialize(labelled_records(spark, source, WEEKLY, as_of))
-    scored = score_by_company(customers, saved_company_nodes(folder, WEEKLY), folder.live(WEEKLY))
+    scored = score_by_company(customers, read_company_models(spark, folder), load_model(spark, folder, WEEKLY))
     return scored.select(*CUSTOMER_KEY, "model_scope", PROBABILITY, PREDICTION)

@@ -23,10 +23,11 @@ from churn_spark.domain import (
 )
 from churn_spark.functions.dates import current_time
 from churn_spark.models import per_company
+from churn_spark.models.company_forests import fit_company_forests
 from churn_spark.models.fitting import MAX_TRAIN_ROWS, fit_boosted, fit_forest, forecast_shape, require_both_classes
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
-from churn_spark.models.storage import ModelTables, load_model, save_model, save_tables, to_tables
+from churn_spark.models.storage import load_model, save_model, write_models
 from churn_spark.operators import metrics, sampling
 from churn_spark.operators.features import drop_incomplete, label_counts
 from churn_spark.plans.at_risk import publish_report
@@ -178,7 +179,8 @@ def train_per_company(
 ) -> DataFrame:
     """Train a weekly forest for every large enough company, and a shared one for the rest.
 
-    A fifth of each company's classes is held out, rounded down. Saved models are found with
+    A fifth of each company's classes is held out, rounded down. A company's forest sees all its training
+    rows; ``max_train_rows`` bounds the shared one. Saved models are found with
     :func:`churn_spark.models.per_company.load_company_model`.
     """
     as_of = as_of or current_time()
@@ -188,17 +190,17 @@ def train_per_company(
         "is_test", F.col("rank") * share.denominator <= F.col("group_size") * share.numerator
     )
     is_large_class = (F.col("rank") == 1) & (F.col("group_size") >= MIN_CLASS_SIZE_FOR_OWN_MODEL)
-    companies = split.where(is_large_class).groupBy("company_id").count().where(F.col("count") == 2)
+    companies = materialize(split.where(is_large_class).groupBy("company_id").count().where(F.col("count") == 2))
     train = split.where(~F.col("is_test"))
     fits = [
         partial(fit_forest, train, WEEKLY, max_train_rows=max_train_rows),
-        partial(per_company.fit_company_forests, train, companies, WEEKLY),
+        partial(fit_company_forests, train.join(companies, "company_id", "left_semi"), WEEKLY),
     ]
     shared, nodes = in_parallel(spark, operator.call, fits)
-    tables = map(DataFrame.unionByName, to_tables(spark, [shared]), per_company.company_tables(nodes, WEEKLY))
     with output_store(spark, model_dir, "company-models").commit() as commit:
-        save_tables(commit, ModelTables(*tables), live=shared)
-    scored = per_company.score_by_company(split, nodes, shared)
+        write_models(commit, spark, shared)
+        own = per_company.save_company_models(commit, nodes)
+    scored = per_company.score_by_company(split, own, shared)
     return scored.select(*CUSTOMER_KEY, "model_scope", LABEL, "is_test", PROBABILITY, PREDICTION)
 
 

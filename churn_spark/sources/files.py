@@ -16,6 +16,9 @@ class Files:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.root}/{name}")
 
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
     def last_match(self, pattern: str) -> str | None:
         """The base name of the alphabetically last file that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
@@ -36,5 +39,5 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path(name)) or not self._system.rename(draft, self._path(name)):
+        if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.root}/{name}")

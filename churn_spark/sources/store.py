@@ -2,8 +2,9 @@
 
 A job writes new folders beside the old ones and then adds one numbered commit file that lists the
 folders now in force. Readers follow the newest commit, so a job that stops half-way leaves the
-previous output intact. Nothing is ever overwritten or deleted. One job writes to a store at a time;
-a second writer fails when it commits.
+previous output intact. Nothing is ever overwritten or deleted. One job writes to a store at a time.
+A second writer fails when it commits, but on an object store, which cannot rename atomically, two that
+commit in the same instant may both succeed, so there the scheduler must keep them apart.
 """
 
 import copy

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churn_spark.sources.database import Database
+from churn_spark.sources.files import Files
 from churn_spark.sources.store import Store
 
 SUMMARY = "customer_tx_summary"
@@ -51,6 +52,10 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    return Files(spark, source).exists(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table with its declared types.
 

@@ -31,6 +31,20 @@ def test_saving_replaces_only_its_own_family(spark, small, out, lifetime_model,
     assert_matches_sql(scoring.customer_risk_table(spark, small, model_dir=out), small, scoring_sql.CUSTOMER_RISK_TABLE)
 
 
+def test_saving_beside_plain_tables_leaves_their_other_models_loadable(spark, small, tmp_path, lifetime_model, linear_model):
+    source = make_source(tmp_path, small)
+    save_model(Store(spark, source), replace(linear_model, intercept=9.0))
+    folder = ModelFolder(spark, source)
+    assert folder.live(LIFETIME).fingerprint == lifetime_model.fingerprint and folder.live(WEEKLY).intercept == 9
+    assert [model.name for model in folder.of_family(WEEKLY)] == ["weekly_forest", "weekly_forest_old", "weekly_linear"]
+
+
+def test_the_size_bound_holds_for_each_model_and_not_for_the_folder(spark, small, monkeypatch):
+    sizes = [len(model.trees.tree) for model in ModelFolder(spark, small).of_family(WEEKLY) if model.trees]
+    monkeypatch.setattr(storage, "MAX_NODES", max(sizes))
+    assert len(ModelFolder(spark, small).of_family(WEEKLY)) == 3
+
+
 def test_the_report_accepts_a_linear_model(spark, small, out, linear_model):
     save_model(Store(spark, out), linear_model)
     row = at_risk.next_week_at_risk(spark, small, model_dir=out).first()

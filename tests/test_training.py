@@ -22,8 +22,8 @@ from churn_spark.domain import (
 )
 from churn_spark.models import fitting, per_company
 from churn_spark.models.scoring import score
-from churn_spark.models.storage import ModelFolder, load_model
-from churn_spark.plans import explanation, features, scoring, steps, training
+from churn_spark.models.storage import ModelFolder, load_model, save_model
+from churn_spark.plans import evaluation, explanation, features, scoring, steps, training
 from churn_spark.plans.inputs import complete_records, records_with_outcome
 from churn_spark.session import materialize
 from churn_spark.sources.store import Store
@@ -205,7 +205,7 @@ def test_large_enough_companies_get_a_model_that_can_be_found_again(spark, mediu
     assert len(rows) == records.count()
     assert_same_rows(scoring.score_per_company(spark, medium, model_dir=out).dropna(), result.drop(LABEL, "is_test"))
     for company_id in map(int, (is_large.idxmax(), is_large.idxmin())):
-        model = per_company.load_company_model(spark, out, WEEKLY, company_id)
+        model = per_company.load_company_model(spark, out, company_id)
         assert (model.name != "weekly_forest") == is_large[company_id]
         answers = (
             table.where(F.col("company_id") == company_id).select("customer_id", PROBABILITY)
@@ -213,18 +213,7 @@ def test_large_enough_companies_get_a_model_that_can_be_found_again(spark, mediu
         )
         assert_same_rows(*answers)
 
-
-def test_each_company_learns_from_its_own_rows_whether_or_not_it_fits_in_a_task(spark, weekly_model):
-    company = F.when(F.col("id") < 6000, 1).when(F.col("id") < 9000, 2).otherwise(3).cast("long")
-    position = F.col("id") % 20
-    rows = spark.range(9100).select(
-        company.alias("company_id"),
-        F.col("id").alias("customer_id"),
-        *[position.alias(name) for name in WEEKLY.features],
-        ((position < 4 * company) == (company == 1)).cast("int").alias(LABEL),
-    )
-    nodes = per_company.fit_company_forests(rows, rows.select("company_id").distinct(), WEEKLY, max_rows_per_task=4000)
-    assert_same_rows(nodes.where("node_no = 0").groupBy("company_id").count(), [(1, 200), (2, 200), (3, 200)])
-    scored = per_company.score_by_company(rows, nodes, weekly_model, max_rows_per_task=1000).collect()
-    assert len(scored) == 9100
-    assert all(row.model_scope == "own" and row[PREDICTION] == row[LABEL] for row in scored)
+    assert [row.model_name for row in evaluation.roc_auc(spark, medium, model_dir=out).collect()] == ["weekly_forest"]
+    save_model(Store(spark, out), ModelFolder(spark, medium).named("weekly_linear"))
+    assert per_company.load_company_model(spark, out, int(is_large.idxmax())).kind == "forest"
+    assert per_company.load_company_model(spark, out, int(is_large.idxmin())).name == "weekly_linear"

@@ -1,4 +1,4 @@
-"""The tree arrays, the two ways of finding leaves, and the in-task forest, against brute force."""
+"""The tree arrays and the two ways of finding leaves, against brute force."""
 
 import random
 
@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from churn_spark.models import leaves
-from churn_spark.models.growing import Limits, grow_trees
 from churn_spark.models.leaves import LeafSums
 from churn_spark.models.trees import LEAF, NODE_SCHEMA, Trees
 from tests.support import arrow_table
@@ -83,26 +82,3 @@ def test_importances_skip_trees_that_never_split():
     pure_leaves = [(0, 1, LEAF, 0.0, LEAF, LEAF, 4.0, 0.0), (0, 2, LEAF, 0.0, LEAF, LEAF, 0.0, 4.0)]
     nodes = [(0, 0, 1, 0.0, 1, 2, 4.0, 4.0), *pure_leaves, (1, 0, LEAF, 0.0, LEAF, LEAF, 4.0, 4.0)]
     assert Trees.from_table(arrow_table(NODE_SCHEMA, nodes)).importances(2).tolist() == [0.0, 1.0]
-
-
-def grow_forest(values: np.ndarray, labels: np.ndarray, n_trees: int) -> Trees:
-    return Trees.from_table(grow_trees(values, labels, np.arange(n_trees), Limits(2, 30, 1e-4), seed=42))
-
-
-def test_grown_forest_learns_a_rule_and_is_repeatable():
-    values = np.random.default_rng(0).integers(0, 40, (900, 4)).astype(float)
-    values[:, 3] = 5
-    labels = ((values[:, 0] < 5) | (values[:, 1] > 33)).astype(int)
-    forest, again = (grow_forest(values[:600], labels[:600], 50) for _ in range(2))
-    assert forest.to_table() == again.to_table()
-    assert np.mean((outputs(forest, values[600:]) > 25) == labels[600:]) > 0.98
-    assert forest.importances(4)[:2].sum() > 0.9
-    splits = forest.feature != LEAF
-    np.testing.assert_allclose(
-        forest.weight_1[splits], forest.weight_1[forest.left[splits]] + forest.weight_1[forest.right[splits]]
-    )
-    assert forest.outputs[forest.roots].mean() == pytest.approx(0.5, abs=0.02)
-
-
-def test_rows_that_cannot_be_told_apart_grow_no_splits():
-    assert set(grow_forest(np.ones((10, 4)), np.arange(10) % 2, 5).feature) == {LEAF}
