@@ -14,16 +14,11 @@ from churn_spark.functions.dates import parse_moment
 from churn_spark.plans.catalog import all_jobs
 from churn_spark.session import build_session
 from churn_spark.sources.store import Store
-from churn_spark.sources.text_service import configured_service, dry_run_service
-
-_SERVICES = {"hosted": configured_service, "dry-run": lambda spark: dry_run_service, "none": lambda spark: None}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
-    if parameter.name == "service":
-        parser.add_argument(flag, choices=_SERVICES, default="hosted", help="who writes the advice (default: hosted)")
-    elif kind is bool:
+    if kind is bool:
         parser.add_argument(flag, action="store_true")
     elif kind in (datetime, datetime | None):
         parser.add_argument(flag, type=parse_moment, default=parameter.default, help="an ISO date or time")
@@ -47,7 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about)
         command.add_argument("source", help="a folder of Parquet tables, a job's output folder or a JDBC URL")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+            # A service is code, so the command line always uses the configured one.
+            if parameter.name != "service":
+                _add_option(command, parameter)
         command.add_argument("--save-to", help="a new folder for the returned rows as Parquet; else some are shown")
     return parser
 
@@ -58,8 +55,6 @@ def _describe(spark: SparkSession, output_dir: str) -> None:
 
 
 def _run(spark: SparkSession, job: Callable, source: str, save_to: str | None, **options) -> None:
-    if "service" in options:
-        options["service"] = _SERVICES[options["service"]](spark)
     rows = job(spark, source, **options)
     if save_to:
         rows.write.parquet(save_to)

@@ -1,5 +1,7 @@
 """Retention advice for flagged rows. Each distinct prompt is sent once, however many rows share it."""
 
+import hashlib
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -9,46 +11,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churn_spark.domain import PREDICTION
-from churn_spark.functions.prompts import CUSTOMER_ADVISER, customer_prompt
+from churn_spark.functions.prompts import customer_prompt
 from churn_spark.models.model import Model
 from churn_spark.operators.joins import salted_lookup
-from churn_spark.sources.text_service import TextService, ask
+from churn_spark.sources.text_service import UNAVAILABLE, UNAVAILABLE_NOTICE, TextService, ask, identity_of
 
 SKIPPED = "skipped"
 
-# The service sees at most the product of these two calls at a time.
-MAX_CALLING_TASKS = 16
-CALLS_PER_TASK = 4
+# How many calls the service sees at a time, unless the caller says otherwise.
+DEFAULT_CONCURRENCY = 64
 
 
 def with_prompts(scored: DataFrame, model: Model) -> DataFrame:
-    """Add ``prompt`` and its digest ``prompt_id``. Only a flagged row has one; the others get ''."""
+    """Add ``prompt``. Only a flagged row has one; the others get ''."""
     prompt = F.when(F.col(PREDICTION) == 1, customer_prompt(model.top_factors, scored.columns)).otherwise("")
-    prompted = scored.withColumn("prompt", prompt)
-    return prompted.withColumn("prompt_id", F.when(F.col("prompt") != "", F.sha2("prompt", 256)))
+    return scored.withColumn("prompt", prompt)
+
+
+def with_prompt_ids(prompted: DataFrame, service: TextService, system: str) -> DataFrame:
+    """Add ``prompt_id``, a digest of all that decides a reply: who is asked, in what role, and what."""
+    asked = hashlib.sha256(repr((identity_of(service), system)).encode()).hexdigest()
+    return prompted.withColumn("prompt_id", F.when(F.col("prompt") != "", F.sha2(F.concat(F.lit(asked), "prompt"), 256)))
+
+
+def with_notices(prompted: DataFrame) -> DataFrame:
+    """The ``recommendations`` and ``status`` of each row when there is no service to ask."""
+    has_prompt = F.col("prompt") != ""
+    notice, status = F.when(has_prompt, UNAVAILABLE_NOTICE).otherwise(""), F.when(has_prompt, UNAVAILABLE).otherwise(SKIPPED)
+    return prompted.withColumns({"recommendations": notice, "status": status})
 
 
 def distinct_prompts(prompted: DataFrame) -> DataFrame:
     return prompted.where(F.col("prompt_id").isNotNull()).select("prompt_id", "prompt").distinct()
 
 
-def fetch_replies(prompts: DataFrame, service: TextService | None, system: str = CUSTOMER_ADVISER) -> DataFrame:
+def fetch_replies(prompts: DataFrame, service: TextService, system: str, concurrency: int) -> DataFrame:
     """Add the service's ``recommendations`` for each ``prompt``, and the call's ``status``.
 
-    Every evaluation calls the service again, so write the result once and read that.
+    At most ``concurrency`` calls are open at a time. Every evaluation calls the service again, so write
+    the result once and read that.
     """
+    calls_per_task = math.ceil(concurrency / prompts.sparkSession.sparkContext.defaultParallelism)
 
     def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
+        with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
                 replies = list(pool.map(partial(ask, service, system), batch["prompt"].to_pylist()))
                 texts = pa.array([reply.recommendations for reply in replies], pa.string())
                 statuses = pa.array([reply.status for reply in replies], pa.string())
                 yield batch.append_column("recommendations", texts).append_column("status", statuses)
 
-    n_tasks = min(MAX_CALLING_TASKS, prompts.sparkSession.sparkContext.defaultParallelism)
     schema = f"{prompts.schema.toDDL()}, recommendations string, status string"
-    return prompts.repartition(n_tasks).mapInArrow(call_service, schema)
+    return prompts.repartition(concurrency // calls_per_task).mapInArrow(call_service, schema)
 
 
 def with_replies(prompted: DataFrame, replies: DataFrame, row_key: str) -> DataFrame:

@@ -14,7 +14,10 @@ The arguments mean the same everywhere:
 ``max_train_rows``
     The most rows that trees are fitted on. More are sampled down, by class and with a fixed seed.
 ``service``
-    Who writes retention advice. By default a dry run that calls nobody; None gives a notice instead.
+    Who writes retention advice. By default the hosted model in ``spark.churn.advice.url``; without one,
+    the advice is a notice.
+``concurrency``
+    The most calls that the service sees at a time.
 
 Each ``*_sql`` module states in plain DuckDB SQL what the jobs of the module beside it return. The tests
 hold the jobs to those statements.

@@ -1,6 +1,8 @@
 """Retention advice for single customers and for companies."""
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,57 +10,71 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import LIFETIME, PREDICTION, WEEKLY
 from churn_spark.functions.dates import current_time
-from churn_spark.functions.prompts import COHORT_ADVISER, cohort_prompt
+from churn_spark.functions.prompts import COHORT_ADVISER, CUSTOMER_ADVISER, cohort_prompt
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import load_model
 from churn_spark.operators import advice
+from churn_spark.operators.advice import DEFAULT_CONCURRENCY
 from churn_spark.operators.explain import leading_features
 from churn_spark.operators.reports import at_risk
 from churn_spark.plans.inputs import complete_records
-from churn_spark.session import materialize
+from churn_spark.session import materialize, scratch_folder
 from churn_spark.sources.store import Store, output_store
 from churn_spark.sources.tables import SCORING_ROWS, read_table
-from churn_spark.sources.text_service import (
-    OK,
-    TextService,
-    configured_service,
-    dry_run_service,
-    unreliable_dry_run_service,
-)
+from churn_spark.sources.text_service import OK, TextService, configured_service
 
 # Replies are committed in waves, so a stop loses at most this many calls, or a hundredth of a longer run.
 PROMPTS_PER_WAVE = 10_000
 _MAX_WAVES = 100
+_REPLIES = "replies"
 
 
-def advise(
-    rows: DataFrame,
-    row_key: str,
-    model: Model,
-    service: TextService | None,
-    store: Store,
-    prompts_per_wave: int = PROMPTS_PER_WAVE,
-) -> DataFrame:
-    """Per row: its key, ``churn_prediction``, ``prompt``, ``recommendations`` and the call's ``status``.
+@dataclass(frozen=True)
+class Adviser:
+    """Asks ``service``, or else the one that the session configures, and keeps the replies in ``store``.
 
-    Replies are kept in ``store``. The service is asked only for flagged rows whose prompt has no good
-    reply there yet, so a restart repeats just the calls that failed or were never made.
+    Each distinct prompt is sent once, and only if that service has given it no good reply yet, so a
+    restart repeats just the calls that failed or were never made.
     """
-    # Kept apart, so that a rehearsal's replies are never taken for advice.
-    replies = "rehearsal_replies" if service in (dry_run_service, unreliable_dry_run_service) else "replies"
-    scored = advice.with_prompts(score(rows, model), model)
-    prompted = materialize(scored.select(row_key, PREDICTION, "prompt", "prompt_id"))
-    pending = advice.distinct_prompts(prompted)
-    if replies in store:
-        pending = pending.join(store.read(replies).where(F.col("status") == OK), "prompt_id", "left_anti")
-    pending = materialize(pending)
-    n_waves = min(max(1, math.ceil(pending.count() / prompts_per_wave)), _MAX_WAVES)
-    for wave in range(n_waves):
-        prompts = pending.where(F.pmod(F.xxhash64("prompt_id"), F.lit(n_waves)) == wave)
-        with store.commit() as commit:
-            commit.upsert(replies, advice.fetch_replies(prompts, service).drop("prompt"), ["prompt_id"])
-    return advice.with_replies(prompted, store.read(replies), row_key)
+
+    store: Store
+    service: TextService | None = None
+    concurrency: int = DEFAULT_CONCURRENCY
+    prompts_per_wave: int = PROMPTS_PER_WAVE
+
+    def advise(self, rows: DataFrame, row_key: str, model: Model) -> DataFrame:
+        """Per row: its key, ``churn_prediction``, and if flagged a ``prompt`` with its reply."""
+        prompted = advice.with_prompts(score(rows, model), model).select(row_key, PREDICTION, "prompt")
+        return self.answer(prompted, row_key, CUSTOMER_ADVISER)
+
+    def answer(self, prompted: DataFrame, row_key: str, system: str) -> DataFrame:
+        """Add ``recommendations`` and the call's ``status`` to rows with a ``prompt``, which may be empty."""
+        service = self.service or configured_service(self.store.spark)
+        if service is None:
+            return advice.with_notices(prompted)
+        prompted = materialize(advice.with_prompt_ids(prompted, service, system))
+        pending = advice.distinct_prompts(prompted)
+        if _REPLIES in self.store:
+            pending = pending.join(self.store.read(_REPLIES).where(F.col("status") == OK), "prompt_id", "left_anti")
+        for prompts in self._waves(materialize(pending)):
+            replies = advice.fetch_replies(prompts, service, system, self.concurrency)
+            with self.store.commit() as commit:
+                commit.upsert(_REPLIES, replies.drop("prompt"), ["prompt_id"])
+        return advice.with_replies(prompted, self.store.read(_REPLIES), row_key)
+
+    def _waves(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """Several waves are first written to a folder each, so that none reads the others' prompts."""
+        n_waves = min(math.ceil(pending.count() / self.prompts_per_wave), _MAX_WAVES)
+        if n_waves < 2:
+            yield pending
+            return
+        folder = scratch_folder(self.store.spark, "prompts")
+        dealt = pending.withColumn("wave", F.pmod(F.xxhash64("prompt_id"), F.lit(n_waves)))
+        dealt.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+        waves = self.store.spark.read.schema(dealt.schema).parquet(folder)
+        for wave in range(n_waves):
+            yield waves.where(F.col("wave") == wave).drop("wave")
 
 
 def customer_recommendations(
@@ -67,27 +83,33 @@ def customer_recommendations(
     *,
     model_dir: str | None = None,
     output_dir: str | None = None,
-    service: TextService | None = unreliable_dry_run_service,
+    service: TextService | None = None,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """A retention prompt and advice for every flagged batch row, surviving failed calls and restarts.
 
-    ``status`` is ``ok``, ``failed``, ``unavailable`` (no service) or ``skipped`` (not flagged). Unless
-    given a ``service``, this is a rehearsal in which some calls fail on purpose.
+    ``status`` is ``ok``, ``failed``, ``unavailable`` (no service) or ``skipped`` (not flagged).
     """
     model = load_model(spark, model_dir or source, LIFETIME)
-    store = output_store(spark, output_dir, "advice")
-    return advise(read_table(spark, source, SCORING_ROWS), "row_id", model, service, store)
+    adviser = Adviser(output_store(spark, output_dir, "advice"), service, concurrency)
+    return adviser.advise(read_table(spark, source, SCORING_ROWS), "row_id", model)
 
 
 def live_retention_advice(
-    spark: SparkSession, source: str, *, model_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """Advice for every flagged batch row from the hosted model named in ``spark.churn.advice.url``.
 
     Without that setting no call is made, and each row carries a notice and the status ``unavailable``.
     """
-    service = configured_service(spark)
-    advised = customer_recommendations(spark, source, model_dir=model_dir, output_dir=output_dir, service=service)
+    advised = customer_recommendations(
+        spark, source, model_dir=model_dir, output_dir=output_dir, concurrency=concurrency
+    )
     return at_risk(advised).drop(PREDICTION)
 
 
@@ -110,10 +132,13 @@ def company_recommendations(
     as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
-    service: TextService | None = dry_run_service,
+    service: TextService | None = None,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
-    """One strategy advice text per company with flagged customers."""
+    """One strategy advice text per company with flagged customers. Companies with the same prompt share a call."""
     as_of = as_of or current_time()
     prompts = company_prompts(spark, source, as_of=as_of, model_dir=model_dir)
-    with output_store(spark, output_dir, "company-advice").commit() as commit:
-        return commit.replace("company_advice", advice.fetch_replies(prompts, service, COHORT_ADVISER))
+    store = output_store(spark, output_dir, "company-advice")
+    advised = Adviser(store, service, concurrency).answer(prompts, "company_id", COHORT_ADVISER)
+    with store.commit() as commit:
+        return commit.replace("company_advice", advised)

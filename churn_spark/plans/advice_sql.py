@@ -1,4 +1,7 @@
-"""What the advice jobs return with the dry-run services, in DuckDB SQL."""
+"""What the advice jobs return, in DuckDB SQL.
+
+The service is taken to reply with the prompt's MD5, and for single customers to fail if that starts with 0.
+"""
 
 from churn_spark.plans import inputs_sql as sql
 

@@ -20,7 +20,7 @@ from churn_spark.sources.csv_files import write_csv
 from churn_spark.sources.files import Files
 from churn_spark.sources.store import Store, output_store
 from churn_spark.sources.tables import WEEKLY_TABLE, read_table
-from churn_spark.sources.text_service import TextService, ask, dry_run_service
+from churn_spark.sources.text_service import TextService, ask, configured_service
 
 _SUMMARY_SCHEMA = "churn_count bigint, top_factor_1 string, top_factor_2 string, prompt string, recommendations string"
 
@@ -28,7 +28,8 @@ _SUMMARY_SCHEMA = "churn_count bigint, top_factor_1 string, top_factor_2 string,
 def _summarise(flagged: DataFrame, model: Model, service: TextService | None) -> dict:
     """The report's headline with advice. The one call is made here, where no task retry can repeat it."""
     headline = reports.report_headline(flagged, model.top_factors).first().asDict()
-    return headline | {"recommendations": ask(service, COHORT_ADVISER, headline["prompt"]).recommendations}
+    reply = ask(service or configured_service(flagged.sparkSession), COHORT_ADVISER, headline["prompt"])
+    return headline | {"recommendations": reply.recommendations}
 
 
 def publish_report(
@@ -55,7 +56,7 @@ def next_week_at_risk(
     as_of: datetime | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
-    service: TextService | None = dry_run_service,
+    service: TextService | None = None,
     keep_company: bool = False,
 ) -> DataFrame:
     """The main report: the customers whom the weekly model flags, with their sums and its top two factors.
@@ -76,7 +77,7 @@ def at_risk_summary(
     *,
     as_of: datetime | None = None,
     model_dir: str | None = None,
-    service: TextService | None = dry_run_service,
+    service: TextService | None = None,
 ) -> DataFrame:
     """The report's headline alone: the number flagged, the top two factors and one strategy advice text."""
     as_of = as_of or current_time()

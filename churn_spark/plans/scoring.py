@@ -11,16 +11,17 @@ from churn_spark.models.per_company import read_company_models, score_by_company
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
 from churn_spark.operators import reports, uploads
+from churn_spark.operators.advice import DEFAULT_CONCURRENCY
 from churn_spark.operators.joins import changed_rows
 from churn_spark.operators.requests import distinct_requests
 from churn_spark.operators.rollups import countable_orders
-from churn_spark.plans.advice import advise
+from churn_spark.plans.advice import Adviser
 from churn_spark.plans.inputs import labelled_records
 from churn_spark.session import materialize
 from churn_spark.sources import csv_files
 from churn_spark.sources.store import output_store
 from churn_spark.sources.tables import FEED, REQUESTS, SCORING_ROWS, SUMMARY, UPLOADS, WEEKLY_TABLE, read_table
-from churn_spark.sources.text_service import TextService, dry_run_service
+from churn_spark.sources.text_service import TextService
 
 RISK_TABLE = "customer_risk"
 
@@ -86,7 +87,8 @@ def score_explained(
     *,
     model_dir: str | None = None,
     output_dir: str | None = None,
-    service: TextService | None = dry_run_service,
+    service: TextService | None = None,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """Answer each valid JSON request with a prediction, the model's top two factors and, if flagged, advice.
 
@@ -96,7 +98,7 @@ def score_explained(
     model = load_model(spark, model_dir or source, LIFETIME)
     store = output_store(spark, output_dir, "answers")
     requests = materialize(distinct_requests(read_table(spark, source, REQUESTS), model.features))
-    answers = advise(requests.where("is_valid"), "request_id", model, service, store)
+    answers = Adviser(store, service, concurrency).advise(requests.where("is_valid"), "request_id", model)
     with store.commit(model=model.name) as commit:
         answers.select("request_id", *reports.result_fields(model.top_factors)).write.json(commit.new_folder("answers"))
         invalid = requests.where(~F.col("is_valid"))

@@ -12,14 +12,15 @@ from churn_spark.models.fitting import MAX_TRAIN_ROWS, fit_forest, fit_linear
 from churn_spark.models.scoring import score, score_with_each
 from churn_spark.models.storage import ModelFolder, load_model, save_model, to_tables
 from churn_spark.operators import explain, features, reports, sampling, scaling, uploads
-from churn_spark.plans.advice import advise
+from churn_spark.operators.advice import DEFAULT_CONCURRENCY
+from churn_spark.plans.advice import Adviser
 from churn_spark.plans.inputs import complete_records, labelled_records, scored_records
 from churn_spark.plans.training import hold_out
 from churn_spark.session import materialize
 from churn_spark.sources import csv_files
 from churn_spark.sources.store import output_store
 from churn_spark.sources.tables import SCORING_ROWS, SUMMARY, UPLOADS, WEEKLY_TABLE, read_table
-from churn_spark.sources.text_service import TextService, dry_run_service
+from churn_spark.sources.text_service import TextService
 
 
 def uploaded_records(spark: SparkSession, source: str) -> DataFrame:
@@ -190,12 +191,13 @@ def result_records(
     *,
     model_dir: str | None = None,
     output_dir: str | None = None,
-    service: TextService | None = dry_run_service,
+    service: TextService | None = None,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """For each complete batch row, the JSON answer that a scoring request with its values would get."""
     model = load_model(spark, model_dir or source, LIFETIME)
     rows = features.drop_incomplete(read_table(spark, source, SCORING_ROWS), model.features)
-    answers = advise(rows, "row_id", model, service, output_store(spark, output_dir, "advice"))
+    answers = Adviser(output_store(spark, output_dir, "advice"), service, concurrency).advise(rows, "row_id", model)
     return answers.select("row_id", F.to_json(F.struct(*reports.result_fields(model.top_factors))).alias("result"))
 
 

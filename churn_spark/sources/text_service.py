@@ -10,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Length limit and sampling temperature of every request for advice.
@@ -46,17 +47,9 @@ def ask(service: TextService | None, system: str, prompt: str) -> Reply:
         return Reply(f"{FAILURE_NOTICE}: {error}", FAILED)
 
 
-def dry_run_service(system: str, prompt: str, max_tokens: int, temperature: float) -> str:
-    """Answers with the prompt's fingerprint, to rehearse a job without paying for calls."""
-    return f"  advice:{hashlib.md5(prompt.encode()).hexdigest()} "
-
-
-def unreliable_dry_run_service(system: str, prompt: str, max_tokens: int, temperature: float) -> str:
-    """Like :func:`dry_run_service`, but fails for one prompt in sixteen, to rehearse outages too."""
-    reply = dry_run_service(system, prompt, max_tokens, temperature)
-    if "advice:0" in reply:
-        raise ConnectionError("rehearsed outage")
-    return reply
+def identity_of(service: TextService) -> str:
+    """What tells a service's stored replies from another's: its ``identity``, or else a digest of its code and state."""
+    return getattr(service, "identity", None) or hashlib.sha256(cloudpickle.dumps(service)).hexdigest()
 
 
 @dataclass(frozen=True)
@@ -73,6 +66,10 @@ class HostedService:
     backoff_seconds: float = 1
     send: Callable = urllib.request.urlopen
 
+    @property
+    def identity(self) -> str:
+        return f"{self.model} at {self.url}"
+
     def __call__(self, system: str, prompt: str, max_tokens: int, temperature: float) -> str:
         messages = [{"role": "system", "content": system}, {"role": "user", "content": prompt}]
         body = {"model": self.model, "messages": messages, "max_tokens": max_tokens, "temperature": temperature}

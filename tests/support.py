@@ -1,5 +1,6 @@
 """Building small tables, running DuckDB statements and comparing results."""
 
+import hashlib
 import math
 import shutil
 from collections.abc import Iterable, Sequence
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from churn_spark.sources.files import Files
 from churn_spark.sources.tables import SCHEMAS
+from churn_spark.sources.text_service import TextService
 
 # The moment at which the sample tables end.
 AS_OF = datetime(2025, 8, 24, 6)
@@ -99,6 +101,18 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean((gaps > 0) + (gaps == 0) / 2))
 
 
+def digest_service(fails_on_zero: bool = False) -> TextService:
+    """A made-up text service that replies with the prompt's MD5, and may fail if that starts with 0."""
+
+    def service(system: str, prompt: str, max_tokens: int, temperature: float) -> str:
+        digest = hashlib.md5(prompt.encode()).hexdigest()
+        if fails_on_zero and digest.startswith("0"):
+            raise ConnectionError("rehearsed outage")
+        return f"  advice:{digest} "
+
+    return service
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

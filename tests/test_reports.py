@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import time
 import urllib.error
 import uuid
 from datetime import datetime
@@ -17,12 +18,12 @@ from churn_spark.plans import advice, at_risk, quality, scoring, steps
 from churn_spark.sources import text_service
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import SCORING_ROWS, read_table
-from tests.support import assert_same_rows, frame, make_source, stopped_at_commit
+from tests.support import assert_same_rows, digest_service, frame, make_source, stopped_at_commit
 
 REPORT_HEADER = ["customer_id", *WEEKLY.features, "top_factor_1", "top_factor_2"]
 
 
-def recording_service(folder: Path, fails_for: str | None = None):
+def recording_service(folder: Path, fails_for: str | None = None, identity: str = "recording"):
     """A service that leaves a file per call, so that calls made in tasks can be counted."""
     folder.mkdir()
 
@@ -32,6 +33,7 @@ def recording_service(folder: Path, fails_for: str | None = None):
             raise TimeoutError("too slow")
         return " Call them. \n"
 
+    service.identity = identity
     return service
 
 
@@ -56,7 +58,7 @@ def test_the_report_is_one_sorted_csv_with_one_piece_of_advice(spark, small, tmp
     assert (summary["churn_count"], summary["recommendations"]) == (len(report), "Call them.")
     assert calls(tmp_path / "calls") == [[summary["prompt"], 300, 0.7]]
 
-    at_risk.next_week_at_risk(spark, small, output_dir=out, service=None, keep_company=True)
+    at_risk.next_week_at_risk(spark, small, output_dir=out, keep_company=True)
     files, summary = published(spark, out)
     assert files[0][0] == ["company_id", *REPORT_HEADER]
     assert summary["recommendations"] == text_service.UNAVAILABLE_NOTICE
@@ -118,8 +120,8 @@ def test_a_restart_asks_only_for_what_failed_or_was_never_stored(spark, lifetime
     rows = frame(spark, SCORING_ROWS, lapsed + others)
 
     def run(name: str, fails_for: str | None = None):
-        service = recording_service(tmp_path / name, fails_for)
-        return advice.advise(rows, "row_id", lifetime_model, service, Store(spark, out), prompts_per_wave=10).toPandas()
+        adviser = advice.Adviser(Store(spark, out), recording_service(tmp_path / name, fails_for), prompts_per_wave=10)
+        return adviser.advise(rows, "row_id", lifetime_model).toPandas()
 
     with stopped_at_commit(1, after_writing=True):
         run("stopped", fails_for="407.0")
@@ -134,8 +136,33 @@ def test_a_restart_asks_only_for_what_failed_or_was_never_stored(spark, lifetime
     assert recovered.recommendations.value_counts().to_dict() == {"Call them.": 200, "": 2}
 
 
+def test_companies_share_calls_and_only_another_service_is_asked_again(spark, medium, tmp_path, out):
+    for name, identity in [("first", "a"), ("again", "a"), ("other", "b")]:
+        service = recording_service(tmp_path / name, identity=identity)
+        prompts = [row.prompt for row in advice.company_recommendations(spark, medium, output_dir=out, service=service).collect()]
+    assert len(prompts) > len(set(prompts))
+    assert [len(calls(tmp_path / name)) for name in ("first", "again", "other")] == [len(set(prompts)), 0, len(set(prompts))]
+
+
+def test_services_without_an_identity_are_told_apart_by_their_state():
+    plain, same, failing = (text_service.identity_of(digest_service(fails)) for fails in (False, False, True))
+    assert plain == same != failing
+
+
+def test_no_more_calls_are_open_than_the_concurrency_allows(spark, out):
+    def slow(system: str, prompt: str, max_tokens: int, temperature: float) -> str:
+        started = time.time()
+        time.sleep(0.2)
+        return f"{started} {time.time()}"
+
+    prompts = spark.range(12).withColumn("prompt", F.col("id").cast("string"))
+    replies = advice.Adviser(Store(spark, out), slow, concurrency=2).answer(prompts, "id", "role").collect()
+    spans = [tuple(map(float, row.recommendations.split())) for row in replies]
+    assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 2
+
+
 def test_without_a_hosted_model_flagged_rows_get_a_notice_and_no_rehearsed_reply(spark, small, out):
-    advice.customer_recommendations(spark, small, output_dir=out)
+    advice.customer_recommendations(spark, small, output_dir=out, service=digest_service())
     flagged = scoring.score_rows(spark, small).where(F.col(PREDICTION) == 1)
     expected = flagged.select("row_id", F.lit(text_service.UNAVAILABLE_NOTICE), F.lit("unavailable"))
     assert_same_rows(advice.live_retention_advice(spark, small, output_dir=out).drop("prompt"), expected)
@@ -149,6 +176,7 @@ def test_the_configured_service_is_called_from_the_tasks(spark, small, tmp_path)
     session.conf.set(text_service.MODEL_SETTING, "a-model")
     advised = advice.live_retention_advice(session, small)
     assert_same_rows(advised.select("recommendations", "status").distinct(), [("Offer a voucher.", "ok")])
+    assert at_risk.at_risk_summary(session, small).first().recommendations == "Offer a voucher."
 
 
 def test_a_prompt_says_which_figures_are_missing(spark):
