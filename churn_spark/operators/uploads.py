@@ -8,7 +8,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churn_spark.domain import LIFETIME, PREDICTION, PROBABILITY
@@ -17,6 +17,7 @@ from churn_spark.functions.numbers import all_finite, parse_number
 from churn_spark.functions.text import names_where
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
+from churn_spark.sources.csv_parts import part_name, write_parts
 
 ACCEPTED = "ok"
 # An upload is accepted or rejected as a whole, with the first of these that applies to any of its lines.
@@ -25,66 +26,85 @@ TEXT_COLUMNS = ("customer_id", "note")
 LINES_PER_PART = 5000
 
 _PART_KEY = ["upload_id", "part_no"]
+_DESCRIPTION = ["upload_id", "file_name", "is_malformed", "width", "position", "missing_columns"]
+
+
+def with_header_layout(rows: DataFrame, header: Column, features: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """Add what a header record says: its ``width``, each wanted column's ``position``, and the ``missing_columns``."""
+    names = F.col("_names")
+    positions = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in (*features, *texts, PREDICTION)]
+    layout = {
+        "width": F.size(names),
+        "position": F.struct(*positions),
+        "missing_columns": names_where({name: ~F.array_contains(names, name) for name in sorted(features)}),
+    }
+    named = rows.withColumn("_names", F.transform(csv_text.split_fields(header), csv_text.unquote))
+    return named.withColumns(layout).drop("_names")
 
 
 def _parts(uploads: DataFrame, features: Sequence[str], lines_per_part: int) -> DataFrame:
-    """Each upload's ``records`` in one or more parts, each with what the header says about the columns."""
-    content, records, header = F.col("content"), F.col("records"), F.col("header")
+    """Each upload's ``records`` in one or more parts that each start with the header.
+
+    An upload with an open quote or a missing column is settled here, and only its header goes on.
+    """
+    content, records = F.col("content"), F.col("records")
     split = uploads.withColumns(
         {"records": csv_text.split_records(content), "has_open_quote": csv_text.has_open_quote(content)}
-    ).withColumn("header", F.transform(csv_text.split_fields(F.get(records, 0)), csv_text.unquote))
-    wanted = (*features, *TEXT_COLUMNS, PREDICTION)
-    starts = F.sequence(F.lit(1), F.greatest(F.size(records), F.lit(1)), F.lit(lines_per_part))
-    described = split.select(
-        "upload_id",
-        "file_name",
-        "has_open_quote",
-        F.size(header).alias("width"),
-        F.struct(*[(F.array_position(header, name) - 1).cast("int").alias(name) for name in wanted]).alias("position"),
-        names_where({name: ~F.array_contains(header, name) for name in sorted(features)}).alias("missing_columns"),
-        records,
     )
-    parts = F.posexplode(F.transform(starts, lambda start: F.slice(records, start, lines_per_part)))
-    return described.select(*described.columns[:-1], parts.alias("part_no", "records")).repartition(*_PART_KEY)
+    lacks_column = F.col("missing_columns") != ""
+    has_long_record = F.exists(records, lambda record: F.size(csv_text.split_fields(record)) > F.col("width"))
+    n_lines = F.when(F.col("has_open_quote") | lacks_column, 1).otherwise(F.size(records))
+    starts = F.sequence(F.lit(2), F.greatest(n_lines, F.lit(2)), F.lit(lines_per_part))
+    length = F.when(n_lines > 1, lines_per_part).otherwise(0)
+    parts = F.transform(starts, lambda start: F.concat(F.slice(records, 1, 1), F.slice(records, start, length)))
+    return (
+        with_header_layout(split, F.get(records, 0), features, TEXT_COLUMNS)
+        .withColumn("is_malformed", F.col("has_open_quote") | (lacks_column & has_long_record))
+        .select(*_DESCRIPTION, F.posexplode(parts).alias("part_no", "records"))
+        .repartition(*_PART_KEY)
+    )
 
 
 def _text_or_null(field: Column) -> Column:
     return F.when((field != "") & (field != '""'), csv_text.unquote(field))
 
 
+def with_texts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each ``record``'s ``fields`` as written, and the named columns as text; null if empty or absent."""
+    written = F.array(*[F.get("fields", F.col("position")[name]) for name in columns])
+    return (
+        lines.withColumn("fields", csv_text.split_fields(F.col("record")))
+        .withColumn("texts", F.when(F.col("line_no") > 0, F.transform(written, _text_or_null)))
+        .withColumns({name: F.get("texts", n) for n, name in enumerate(columns)})
+        .drop("texts")
+    )
+
+
 def parse_lines(
     uploads: DataFrame, features: Sequence[str] = LIFETIME.features, lines_per_part: int = LINES_PER_PART
 ) -> DataFrame:
     """One row per non-empty line, with its features as doubles and its own place in ``STATUSES``.
 
-    Line 0 is the header, and is there even for an empty upload. Columns bind by exact name, the first
-    of equal names counts, and a short record ends in empty values.
+    Line 0 is the header, which every part has, even that of an empty upload. Columns bind by exact name,
+    the first of equal names counts, and a short record ends in empty values.
     """
-    lines = (
-        _parts(uploads, features, lines_per_part)
-        .select("*", F.posexplode_outer("records").alias("offset", "record"))
-        .withColumn("line_no", F.col("part_no") * lines_per_part + F.coalesce("offset", F.lit(0)))
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
-    )
-    columns = (*features, *TEXT_COLUMNS)
-    written = F.array(*[F.get("fields", F.col("position")[name]) for name in columns])
-    texts = lines.withColumn("texts", F.when(F.col("line_no") > 0, F.transform(written, _text_or_null))).withColumns(
-        {name: F.get("texts", n) for n, name in enumerate(columns)}
-    )
+    line_no = F.when(F.col("offset") > 0, F.col("part_no") * lines_per_part + F.col("offset")).otherwise(0)
+    lines = _parts(uploads, features, lines_per_part).select("*", F.posexplode_outer("records").alias("offset", "record"))
+    texts = with_texts(lines.withColumn("line_no", line_no), (*features, *TEXT_COLUMNS))
 
     def n_filled() -> Column:
         return reduce(operator.add, (F.col(name).isNotNull().cast("int") for name in features))
 
     typed = texts.withColumns({"n_texts": n_filled()} | {name: parse_number(F.col(name)) for name in features})
     status = (
-        F.when(F.col("has_open_quote") | (F.size("fields") > F.col("width")), "malformed")
+        F.when(F.col("is_malformed") | (F.size("fields") > F.col("width")), "malformed")
         .when(F.col("record").isNull(), "empty")
         .when(F.col("missing_columns") != "", "missing_column")
         .when(n_filled() < F.col("n_texts"), "bad_value")
         .otherwise(ACCEPTED)
     )
     checked = typed.withColumn("status_no", F.array_position(F.lit(list(STATUSES)), status).cast("int"))
-    return checked.drop("records", "offset", "has_open_quote", "texts", "n_texts")
+    return checked.drop("records", "offset", "is_malformed", "n_texts")
 
 
 def upload_ledger(lines: DataFrame, features: Sequence[str] = LIFETIME.features, **more_counts: Column) -> DataFrame:
@@ -135,11 +155,16 @@ def typed_records(lines: DataFrame, *more_columns: str) -> DataFrame:
     return records.select("upload_id", "customer_id", *LIFETIME.features, "note", *more_columns)
 
 
-def scored_documents(lines: DataFrame) -> DataFrame:
-    """The scored CSV text in the form that uploads arrive in, a ``content`` per row.
+def as_part_files(lines: DataFrame, folder: Column) -> DataFrame:
+    """Scored lines as the records of the files ``<folder>/part-<n>.csv``, each file's together and in order."""
+    in_file = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.withColumn("file", F.concat(folder, F.lit("/"), part_name(F.col("part_no")))).select(
+        "file",
+        F.first("csv_line").over(in_file).alias("header"),
+        F.when(F.col("line_no") > 0, F.col("csv_line")).alias("record"),
+    )
 
-    A long upload comes in several parts, which make up the file when joined by ``part_no``.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "csv_line")))["csv_line"]
-    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
-    return lines.groupBy(*_PART_KEY, "file_name").agg(content.alias("content"))
+
+def write_scored(lines: DataFrame, path: str) -> int:
+    """Write each part of scored uploads as ``upload_id=<id>/part-<n>.csv``, and return the number of files."""
+    return write_parts(as_part_files(lines, F.format_string("upload_id=%d", "upload_id")), path).count()

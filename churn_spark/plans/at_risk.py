@@ -16,7 +16,7 @@ from churn_spark.operators import reports
 from churn_spark.operators.features import trailing_sums
 from churn_spark.plans.inputs import customers_to_report_on, scored_records
 from churn_spark.session import small_frame
-from churn_spark.sources.csv_files import write_csv
+from churn_spark.sources.csv_files import replace_csv
 from churn_spark.sources.files import Files
 from churn_spark.sources.store import Store, output_store
 from churn_spark.sources.tables import WEEKLY_TABLE, read_table
@@ -37,15 +37,16 @@ def publish_report(
 ) -> DataFrame:
     """Score weekly records and publish the flagged ones, in place of the store's earlier report.
 
-    One commit holds ``at_risk`` (Parquet, which is returned), ``report`` (CSV in key order) and
-    ``summary`` (JSON with the count and the advice). Only flagged customers are sorted.
+    One commit holds ``at_risk`` (Parquet, which is returned) and ``summary`` (JSON with the count and the
+    advice). The CSV for people follows, in key order and always as ``report/part-<n>.csv``. Only flagged
+    customers are sorted.
     """
     flagged = reports.at_risk(score(customers, model)).select(*CUSTOMER_KEY, *WEEKLY.features, PROBABILITY)
     with store.commit(model=model.name) as commit:
         report = commit.replace("at_risk", reports.with_top_factors(flagged, model.top_factors))
-        write_csv(reports.report_columns(report.orderBy(*CUSTOMER_KEY), keep_company), commit.new_folder("report"))
         summary = json.dumps(_summarise(report, model, service))
         Files(store.spark, commit.new_folder("summary")).create_text("summary.json", summary + "\n")
+    replace_csv(reports.report_columns(report.orderBy(*CUSTOMER_KEY), keep_company), f"{store.root}/report")
     return report
 
 

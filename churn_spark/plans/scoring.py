@@ -10,15 +10,16 @@ from churn_spark.functions.dates import current_time
 from churn_spark.models.per_company import read_company_models, score_by_company
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
-from churn_spark.operators import reports, uploads
+from churn_spark.operators import exports, reports, uploads
 from churn_spark.operators.advice import DEFAULT_CONCURRENCY
 from churn_spark.operators.joins import changed_rows
 from churn_spark.operators.requests import distinct_requests
 from churn_spark.operators.rollups import countable_orders
 from churn_spark.plans.advice import Adviser
 from churn_spark.plans.inputs import labelled_records
-from churn_spark.session import materialize
+from churn_spark.session import materialize, scratch_folder
 from churn_spark.sources import csv_files
+from churn_spark.sources.csv_parts import replace_parts
 from churn_spark.sources.store import output_store
 from churn_spark.sources.tables import FEED, REQUESTS, SCORING_ROWS, SUMMARY, UPLOADS, WEEKLY_TABLE, read_table
 from churn_spark.sources.text_service import TextService
@@ -41,14 +42,12 @@ def score_batch(
     csv_dir: str | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
-    as_files: bool = False,
 ) -> DataFrame:
     """Score uploaded CSV files, from the uploads table or from ``csv_dir``. Returns the accepted records.
 
-    Each accepted upload is written back under ``scored`` as CSV with a header, all its columns and
-    ``churn_prediction``, in the form it came in: a folder per upload for files, and a ``content`` per row
-    for the table, unless ``as_files`` is set. The others are listed with the reason under ``rejected``,
-    and all of them, by id and file name, under ``ledger``.
+    Each accepted upload is written back under ``scored`` as ``upload_id=<id>/part-<n>.csv``, every part
+    with a header, all the upload's columns and ``churn_prediction``. The others are listed with the reason
+    under ``rejected``, and all of them, by id and file name, under ``ledger``.
     """
     model = load_model(spark, model_dir or source, LIFETIME)
     files = csv_files.read_upload_folder(spark, csv_dir) if csv_dir else read_table(spark, source, UPLOADS)
@@ -57,28 +56,29 @@ def score_batch(
         ledger = commit.replace("ledger", uploads.upload_ledger(lines))
         accepted = uploads.accepted_lines(lines, ledger)
         commit.replace("rejected", uploads.rejected_uploads(ledger))
-        if csv_dir or as_files:
-            csv_files.write_upload_folders(accepted, commit.new_folder("scored"))
-        else:
-            commit.replace("scored", uploads.scored_documents(accepted))
+        uploads.write_scored(accepted, commit.new_folder("scored"))
     return uploads.typed_records(accepted, PREDICTION)
 
 
 def score_csv_export(
-    spark: SparkSession, source: str, *, model_dir: str, output_dir: str | None = None, single_line: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    model_dir: str,
+    output_dir: str | None = None,
+    records_per_part: int = exports.RECORDS_PER_PART,
 ) -> DataFrame:
-    """Score a CSV export too large to be one upload. ``source`` is a file, or a folder with one header.
+    """Score CSV exports too large to be one upload, from files to files, keeping every field's text.
 
-    No file is rejected: a record without five finite features just gets no prediction. With
-    ``single_line``, values may not hold line breaks, and even one file is read by many tasks.
+    ``source`` is a ``.csv`` file or a folder of them, in which quotes only enclose whole fields. Each is
+    written as ``<output_dir>/<its name>.scored/part-<n>.csv``, in place of an earlier run's parts. A record
+    without five finite features stays and gets no prediction; a missing feature column is an error.
     """
     model = load_model(spark, model_dir, LIFETIME)
-    rows = csv_files.read_csv(spark, source, multiline=not single_line).withColumn("_as_sent", F.struct("*"))
-    answered = F.col("_as_sent").withField(PREDICTION, F.col(PREDICTION)).alias("record")
-    scored = score(csv_files.with_numbers(rows, model.features), model).select(answered).select("record.*")
-    with output_store(spark, output_dir, "scored-export").commit(model=model.name) as commit:
-        csv_files.write_csv(scored, commit.new_folder("scored"))
-    return scored
+    lines = materialize(exports.score_export_lines(csv_files.read_lines(spark, source), model, records_per_part))
+    files = uploads.as_part_files(lines, F.concat("file_name", F.lit(".scored")))
+    replace_parts(files, output_dir or scratch_folder(spark, "scored-exports"))
+    return lines.where("line_no > 0").select("file_name", "customer_id", "segment", *LIFETIME.features, "note", PREDICTION)
 
 
 def score_explained(

@@ -32,10 +32,11 @@ def uploaded_records(spark: SparkSession, source: str) -> DataFrame:
 def export_scoring_rows(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the batch rows as CSV with a header, and return them as they read back."""
     store = output_store(spark, output_dir, "export")
+    rows = read_table(spark, source, SCORING_ROWS)
     with store.commit() as commit:
-        csv_files.write_csv(read_table(spark, source, SCORING_ROWS), commit.new_folder("rows"))
-    exported = csv_files.with_numbers(csv_files.read_csv(spark, store.path("rows")), LIFETIME.features)
-    return exported.withColumn("row_id", F.col("row_id").cast("long"))
+        csv_files.write_csv(rows, commit.new_folder("rows"))
+    exported = csv_files.read_csv(spark, store.path("rows"))
+    return exported.select(*[exported[name].cast(kind) for name, kind in rows.dtypes])
 
 
 def save_linear_model(

@@ -17,9 +17,7 @@ def _standardised(name: str) -> str:
 UPLOADED_RECORDS = sql.statement(sql.UPLOADS, "SELECT * EXCLUDE (line_no), line_no FROM accepted_records")
 
 EXPORT_SCORING_ROWS = f"""
-    SELECT row_id, nullif(customer_id, '') AS customer_id,
-           {", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in sql.LIFETIME_NAMES)},
-           nullif(note, '') AS note
+    SELECT row_id, nullif(customer_id, '') AS customer_id, {sql.LIFETIME_COLUMNS}, nullif(note, '') AS note
     FROM scoring_rows"""
 
 SCORE_WITH_STORED_MODELS = sql.statement(

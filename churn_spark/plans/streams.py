@@ -1,7 +1,8 @@
 """The streaming jobs.
 
-Given an ``inbox``, a job processes the Parquet files that have landed there since its last run into the
-same ``output_dir``, and with ``every`` it keeps watching. Without one, it replays the table in ``source``.
+A job processes the Parquet files that have landed in its ``inbox`` since its last run into the same
+``output_dir``, ``files_per_batch`` at a time, and with ``every`` it keeps watching. The inbox is by default
+the job's table in ``source``, be that one file or a folder of them.
 """
 
 from datetime import datetime
@@ -15,17 +16,19 @@ from churn_spark.functions.numbers import as_score
 from churn_spark.models.scoring import prediction
 from churn_spark.models.storage import ModelFolder, load_model, save_model
 from churn_spark.sources.store import Store, output_store
-from churn_spark.sources.tables import REQUESTS, WEEKLY_TABLE, read_table
-from churn_spark.streaming.job import StreamJob
-from churn_spark.streaming.orders import AtRiskKeeper, LapseWatcher, LifetimeRiskKeeper, WeeklyTableKeeper
+from churn_spark.sources.tables import REQUESTS, WEEKLY_TABLE, read_table, table_path
+from churn_spark.streaming.job import FILES_PER_BATCH, StreamJob
+from churn_spark.streaming.lapses import LapseWatcher
+from churn_spark.streaming.orders import AtRiskKeeper, LifetimeRiskKeeper, WeeklyTableKeeper
 from churn_spark.streaming.requests import RequestMonitor, RequestScorer, scored_requests
 from churn_spark.streaming.uploads import UploadScorer
 
 DEFAULT_ROLLOVER = datetime(2025, 8, 17)
 
 
-def _run(job: StreamJob, source: str, inbox: str | None, every: str | None) -> DataFrame:
-    return job.run(inbox, every=every) if inbox else job.replay(source)
+def _run(job: StreamJob, source: str, inbox: str | None, files_per_batch: int, every: str | None) -> DataFrame:
+    # Spark streams from a folder or a pattern, and only a pattern can match a single file too.
+    return job.run(inbox or table_path(source, f"{{{job.table}}}"), files_per_batch, every)
 
 
 def stream_score(
@@ -33,13 +36,14 @@ def stream_score(
     source: str,
     *,
     inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score requests as they arrive, answering each valid one exactly once across restarts."""
     job = RequestScorer(output_store(spark, output_dir, "answers"), load_model(spark, model_dir or source, LIFETIME))
-    return _run(job, source, inbox, every).drop("model_name")
+    return _run(job, source, inbox, files_per_batch, every).drop("model_name")
 
 
 def stream_model_rollover(
@@ -55,6 +59,8 @@ def stream_model_rollover(
 
     The stream serves whatever ``<output_dir>/model`` holds when it starts, which at first is
     ``old_model``. No request is lost or answered again, and each answer names the model that gave it.
+    Once both phases are done, a rerun takes no further requests from ``source``; ``stream_score`` carries on
+    from ``<output_dir>/inbox``.
     """
     models, store = ModelFolder(spark, model_dir or source), output_store(spark, output_dir, "answers")
     requests, is_early = read_table(spark, source, REQUESTS), F.col("received_at") < timestamp(rollover_at)
@@ -78,13 +84,14 @@ def stream_score_uploads(
     source: str,
     *,
     inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score CSV uploads as they land. Returns the ledger of accepted and rejected files."""
     job = UploadScorer(output_store(spark, output_dir, "uploads"), load_model(spark, model_dir or source, LIFETIME))
-    return _run(job, source, inbox, every)
+    return _run(job, source, inbox, files_per_batch, every)
 
 
 def stream_request_monitor(
@@ -92,13 +99,14 @@ def stream_request_monitor(
     source: str,
     *,
     inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The hourly health of the scoring stream. A late request corrects its own hour."""
     job = RequestMonitor(output_store(spark, output_dir, "monitor"), load_model(spark, model_dir or source, LIFETIME))
-    return _run(job, source, inbox, every)
+    return _run(job, source, inbox, files_per_batch, every)
 
 
 def stream_weekly_upsert(
@@ -106,11 +114,13 @@ def stream_weekly_upsert(
     source: str,
     *,
     inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a weekly table current from the order stream, with redelivered and late orders."""
-    return _run(WeeklyTableKeeper(output_store(spark, output_dir, "weekly")), source, inbox, every)
+    job = WeeklyTableKeeper(output_store(spark, output_dir, "weekly"))
+    return _run(job, source, inbox, files_per_batch, every)
 
 
 def stream_at_risk(
@@ -118,6 +128,7 @@ def stream_at_risk(
     source: str,
     *,
     inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     as_of: datetime | None = None,
     model_dir: str | None = None,
@@ -126,7 +137,8 @@ def stream_at_risk(
     """Keep the at-risk list live: start from the weekly table and rescore customers as their orders arrive."""
     as_of = as_of or current_time()
     weekly, model = read_table(spark, source, WEEKLY_TABLE), load_model(spark, model_dir or source, WEEKLY)
-    return _run(AtRiskKeeper(output_store(spark, output_dir, "at-risk"), weekly, model, as_of), source, inbox, every)
+    job = AtRiskKeeper(output_store(spark, output_dir, "at-risk"), weekly, model, as_of)
+    return _run(job, source, inbox, files_per_batch, every)
 
 
 def stream_lifetime_risk(
@@ -134,6 +146,7 @@ def stream_lifetime_risk(
     source: str,
     *,
     inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     as_of: datetime | None = None,
     model_dir: str | None = None,
@@ -142,7 +155,8 @@ def stream_lifetime_risk(
     """Keep each customer's lifetime summary and churn score current from the order stream."""
     as_of = as_of or current_time()
     model = load_model(spark, model_dir or source, LIFETIME)
-    return _run(LifetimeRiskKeeper(output_store(spark, output_dir, "risks"), model, as_of), source, inbox, every)
+    job = LifetimeRiskKeeper(output_store(spark, output_dir, "risks"), model, as_of)
+    return _run(job, source, inbox, files_per_batch, every)
 
 
 def stream_lapse_alerts(
@@ -150,10 +164,12 @@ def stream_lapse_alerts(
     source: str,
     *,
     inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert when a customer passes 90 days without an order, and close it when they return."""
     as_of = as_of or current_time()
-    return _run(LapseWatcher(output_store(spark, output_dir, "lapses"), as_of), source, inbox, every)
+    job = LapseWatcher(output_store(spark, output_dir, "lapses"), as_of)
+    return _run(job, source, inbox, files_per_batch, every)

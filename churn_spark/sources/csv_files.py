@@ -1,14 +1,13 @@
 """CSV files as spreadsheets write them: a header, doubled quotes and untouched white space."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.functions.numbers import parse_number
 from churn_spark.session import small_frame
-from churn_spark.sources.tables import require_columns
+from churn_spark.sources.csv_parts import part_name, replace_parts
+from churn_spark.sources.files import Files
 
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -17,18 +16,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """CSV files of any size that share one header, with every column as text.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share one header, with every column as text."""
+    return spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
 
-    Turn ``multiline`` off if no value holds a line break: Spark can then split one file among many tasks.
-    """
-    return spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
+
+def replace_csv(rows: DataFrame, path: str) -> None:
+    """``rows`` as ``part-00000.csv`` and so on, in their order and each with a header, in place of earlier ones."""
+    header = F.lit(",".join(rows.columns)).alias("header")
+    record = F.to_csv(F.struct("*"), {name: str(value) for name, value in _DIALECT.items()}).alias("record")
+    records = small_frame(rows.sparkSession, [(None,)], "record string") if rows.isEmpty() else rows.select(record)
+    replace_parts(records.select(part_name(F.spark_partition_id()).alias("file"), header, "record"), path)
 
 
-def with_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named text columns, which must be there, as doubles; null where they hold no finite number."""
-    require_columns(rows, names)
-    return rows.withColumns({name: parse_number(F.col(name)) for name in names})
+def _decoded_path(url: Column) -> Column:
+    return F.url_decode(F.replace(F.parse_url(url, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line`` rows of a ``.csv`` file, or of all below a folder, read in splits however large a file is.
+
+    ``file_name`` is relative to the folder, and ``(split_start, line_key)`` gives a file's lines their order.
+    """
+    scan = spark.read.text(path, lineSep="\n", **_CSV_FILES)
+    file_path, root = _decoded_path(F.col("_metadata.file_path")), _decoded_path(F.lit(Files(spark, path).uri.rstrip("/")))
+    below_root = F.nullif(F.substr(file_path, F.length(root) + 2), F.lit(""))
+    return scan.select(
+        F.coalesce(below_root, F.substring_index(file_path, "/", -1)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_key"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -36,14 +54,14 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
 
     ``upload_id`` is a hash of the file's path, so it is the same in every run.
     """
-    scan = spark.read.load(path, "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    scan = spark.read.load(path, "binaryFile", **_CSV_FILES)
     files = scan.select(F.col("_metadata.file_path").alias("url"), F.col("content").cast("string"))
     # Spark lists a file of zero bytes but makes no row of it, and it too must get its rejection.
     urls = [(url, "") for url in scan.inputFiles() if url.lower().endswith(".csv")]
     listed = small_frame(spark, urls, "url string, content string")
 
     def as_uploads(rows: DataFrame) -> DataFrame:
-        file_path = F.url_decode(F.replace(F.parse_url("url", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        file_path = _decoded_path(F.col("url"))
         return rows.select(
             F.shiftrightunsigned(F.xxhash64(file_path), 1).alias("upload_id"),
             F.substring_index(file_path, "/", -1).alias("file_name"),
@@ -51,9 +69,3 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
         )
 
     return as_uploads(files).unionByName(as_uploads(listed).join(as_uploads(files), "upload_id", "left_anti"))
-
-
-def write_upload_folders(lines: DataFrame, path: str) -> None:
-    """A folder ``upload_id=<id>`` per upload, holding one text file with its ``csv_line`` rows by ``line_no``."""
-    in_order = lines.dropna(subset="csv_line").repartition("upload_id").sortWithinPartitions("upload_id", "line_no")
-    in_order.select("upload_id", "csv_line").write.partitionBy("upload_id").text(path)

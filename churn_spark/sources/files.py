@@ -16,6 +16,11 @@ class Files:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.root}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """``root`` in full, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path("")).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 

@@ -1,6 +1,5 @@
 """What all streaming jobs have in common: reading an inbox, checkpoints and exactly-once commits."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from churn_spark.sources.store import Commit, Store
-from churn_spark.sources.tables import SCHEMAS, read_table, table_path
+from churn_spark.sources.tables import SCHEMAS
 
-REPLAY_BATCHES = 3
+FILES_PER_BATCH = 1000
 
 _NO_BATCH = -1
-_PARTITIONS = "spark.sql.shuffle.partitions"
 # Without a watermark the state grows with the input, so it is kept on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,11 +25,9 @@ _STATE_DEFAULTS = {
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, max_partitions: int | None) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Settings for the queries started in the block, which keep a copy. The caller's own choices win."""
     settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-    if max_partitions:
-        settings[_PARTITIONS] = str(min(max_partitions, int(spark.conf.get(_PARTITIONS))))
     with ExitStack() as undo:
         for name, value in settings.items():
             before = spark.conf.get(name, None)
@@ -57,19 +53,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
-    def run(
-        self, inbox: str, files_per_batch: int = 1000, every: str | None = None, max_partitions: int | None = None
-    ) -> DataFrame:
+    def run(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> DataFrame:
         """Process the files that have landed in ``inbox`` since the last run, and return the result.
 
         With ``every``, such as ``"1 minute"``, keep watching the inbox until a query fails or is stopped.
-        The first run fixes the state's partitions at the session's number, or ``max_partitions`` if lower.
+        The first run fixes the state's partitions at the session's number of shuffle partitions.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.table]).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with ExitStack() as running:
             queries = []
-            with _state_settings(self.spark, max_partitions):
+            with _state_settings(self.spark):
                 for name, writer in self.writers(reader.parquet(inbox)).items():
                     checkpoint = f"{self.store.root}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -82,23 +76,6 @@ class StreamJob(ABC):
             self._commit_no_rows()
         return self.result()
 
-    def replay(self, source: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Stream a stored table through the job in several batches, as a backfill or a rehearsal.
-
-        A table of enough files is read where it lies. Any other is first divided into an inbox.
-        """
-        rows, inbox = read_table(self.spark, source, self.table), table_path(source, self.table)
-        n_splits = max(1, rows.rdd.getNumPartitions())
-        n_files = sum(f"/{self.table}.parquet/" in name for name in rows.inputFiles())
-        if n_files < batches:
-            if "inbox" not in self.store:
-                with self.store.commit() as commit:
-                    commit.replace("inbox", rows.repartition(batches * n_splits))
-            inbox, n_files = self.store.path("inbox"), len(self.store.read("inbox").inputFiles())
-        # Spark never merges state partitions, so a small table should not pay for hundreds of them.
-        enough = max(self.spark.sparkContext.defaultParallelism, 4 * n_splits)
-        return self.run(inbox, math.ceil(n_files / batches), max_partitions=enough)
-
     def _on_each_batch(self, stream: DataFrame, apply: Callable[[Commit, DataFrame], None]) -> DataStreamWriter:
         """A writer that makes one commit per batch, and none for a batch that is replayed after a stop."""
 

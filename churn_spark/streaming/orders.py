@@ -14,7 +14,7 @@ from churn_spark.domain import CUSTOMER_KEY, PREDICTION, WEEK_KEY, WINDOW_FEATUR
 from churn_spark.functions.dates import window_start
 from churn_spark.models.model import Model
 from churn_spark.models.scoring import score
-from churn_spark.operators import features, lapses, rollups
+from churn_spark.operators import features, rollups
 from churn_spark.sources.store import Commit, Store
 from churn_spark.sources.tables import FEED, SCHEMAS, WEEKLY_TABLE
 from churn_spark.streaming.job import StreamJob
@@ -105,31 +105,3 @@ class LifetimeRiskKeeper(StreamJob):
 
     def result(self) -> DataFrame:
         return self.store.read("risks")
-
-
-class LapseWatcher(StreamJob):
-    """Keeps every customer's lapse alerts, each stored with the time at which it falls due.
-
-    An alert is written with the order that starts the silence, so a customer who never orders again
-    needs no timer. A later or a late order closes, postpones or withdraws it. The stored alerts are the
-    job's only state: each batch scans them for its own customers and rewrites just theirs.
-    """
-
-    table = FEED
-
-    def __init__(self, store: Store, as_of: datetime):
-        super().__init__(store)
-        self.as_of = as_of
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": self._on_each_batch(stream, self._revise)}
-
-    def _revise(self, commit: Commit, orders: DataFrame) -> None:
-        stretches = lapses.order_stretches(orders)
-        if "alerts" in self.store:
-            known = self.store.read("alerts").join(stretches, CUSTOMER_KEY, "left_semi")
-            stretches = known.select(*stretches.columns).unionByName(stretches)
-        commit.upsert("alerts", lapses.merge_spells(stretches), CUSTOMER_KEY)
-
-    def result(self) -> DataFrame:
-        return lapses.alerts_due(self.store.read("alerts"), self.as_of)

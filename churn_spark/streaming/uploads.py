@@ -1,5 +1,7 @@
 """The stream of uploaded CSV files."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,13 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from churn_spark.domain import PREDICTION
 from churn_spark.models.model import Model
 from churn_spark.operators import uploads
+from churn_spark.sources.files import Files
 from churn_spark.sources.store import Commit, Store
 from churn_spark.sources.tables import UPLOADS
 from churn_spark.streaming.job import StreamJob
 
 
 class UploadScorer(StreamJob):
-    """Scores uploads as they land. ``scored``, ``rejected`` and the ``ledger`` grow in one commit per batch."""
+    """Scores uploads as they land, into ``scored`` (CSV files), ``rejected`` and ``ledger``.
+
+    Each has a folder ``batch_no=<n>/attempt=<k>`` per batch. A commit records just the last batch, and the
+    rare attempts that a stop cut short, so it does not grow with the number of batches.
+    """
 
     table = UPLOADS
 
@@ -25,17 +32,30 @@ class UploadScorer(StreamJob):
         lines = uploads.score_lines(uploads.parse_lines(stream), self.model)
         return {"uploads": self._on_each_batch(lines, self._append)}
 
-    @staticmethod
-    def _append(commit: Commit, lines: DataFrame) -> None:
+    def _append(self, commit: Commit, lines: DataFrame) -> None:
+        root, stopped = self.store.root, commit.notes.setdefault("stopped_attempts", [])
+        for attempt in count():
+            folder = f"batch_no={commit.notes['batch_no']}/attempt={attempt}"
+            if not Files(self.spark, root).exists(f"ledger/{folder}"):
+                break
+            stopped.append(folder)
         counts = {"n_scored": F.count(PREDICTION), "n_flagged": F.count_if(F.col(PREDICTION) == 1)}
         lines.persist()
         try:
-            ledger = commit.append("ledger", uploads.upload_ledger(lines, **counts))
-            commit.append("rejected", uploads.rejected_uploads(ledger))
-            commit.append("scored", uploads.scored_documents(uploads.accepted_lines(lines, ledger)))
+            uploads.upload_ledger(lines, **counts).write.parquet(f"{root}/ledger/{folder}")
+            ledger = lines.sparkSession.read.parquet(f"{root}/ledger/{folder}")
+            uploads.rejected_uploads(ledger).write.parquet(f"{root}/rejected/{folder}")
+            uploads.write_scored(uploads.accepted_lines(lines, ledger), f"{root}/scored/{folder}")
         finally:
             lines.unpersist()
 
+    def committed(self, name: str) -> DataFrame:
+        """The rows of ``ledger`` or ``rejected``, each with its batch's ``folder`` under ``scored``."""
+        rows = self.spark.read.parquet(f"{self.store.root}/{name}")
+        folder, notes = F.format_string("batch_no=%d/attempt=%d", "batch_no", "attempt"), self.store.notes
+        in_force = (F.col("batch_no") <= notes["batch_no"]) & ~folder.isin(notes["stopped_attempts"])
+        return rows.where(in_force).withColumn("folder", folder)
+
     def result(self) -> DataFrame:
         accepted = (F.col("status") == uploads.ACCEPTED).alias("accepted")
-        return self.store.read("ledger").select("upload_id", accepted, "n_records", "n_scored", "n_flagged")
+        return self.committed("ledger").select("upload_id", accepted, "n_records", "n_scored", "n_flagged")

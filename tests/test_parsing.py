@@ -19,10 +19,11 @@ from churn_spark.functions import csv_text
 from churn_spark.operators import uploads
 from churn_spark.operators.requests import distinct_requests
 from churn_spark.plans import scoring
+from churn_spark.sources.csv_files import read_upload_folder
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import REQUESTS, UPLOADS
 from tests.awkward_tables import BOM
-from tests.support import AS_OF, assert_same_rows, frame
+from tests.support import AS_OF, assert_same_rows, frame, make_source
 
 HEADER = ",".join(LIFETIME.features)
 RECENCY = LIFETIME.features[0]
@@ -117,24 +118,44 @@ RETURNED = [
 ]
 
 
-def sent_back(spark, model, contents, lines_per_part: int) -> list[list[list[str]]]:
-    parsed = uploads.parse_lines(uploads_of(spark, contents), lines_per_part=lines_per_part)
-    lines = uploads.score_lines(parsed, model)
-    parts = uploads.scored_documents(uploads.accepted_lines(lines, uploads.upload_ledger(lines))).orderBy("part_no")
-    return [python_rows(text) for text in parts.toPandas().groupby("upload_id").content.sum()]
+def joined_parts(folder: Path) -> list[list[str]]:
+    """The rows of a folder's parts under one header, after making sure that every part has it."""
+    parts = [python_rows(path.read_bytes().decode()) for path in sorted(folder.iterdir())]
+    assert all(path.suffix == ".csv" for path in folder.iterdir()) and all(part[0] == parts[0][0] for part in parts)
+    return [parts[0][0], *(row for part in parts for row in part[1:])]
 
 
-def test_parts_make_up_the_file_and_a_fault_in_one_rejects_them_all(spark, lifetime_model):
+def sent_back(spark, model, contents, out: str, lines_per_part: int) -> list[list[list[str]]]:
+    lines = uploads.score_lines(uploads.parse_lines(uploads_of(spark, contents), lines_per_part=lines_per_part), model)
+    uploads.write_scored(uploads.accepted_lines(lines, uploads.upload_ledger(lines)), out)
+    return [joined_parts(folder) for folder in sorted(Path(out).iterdir())]
+
+
+def test_parts_make_up_the_file_and_a_fault_in_one_rejects_them_all(spark, lifetime_model, out):
     fault_at_the_end = f"{HEADER}\n{LOYAL}\n{LOYAL}\n{LOYAL}\nsoon"
-    assert sent_back(spark, lifetime_model, [*UPLOADED.values(), fault_at_the_end], lines_per_part=2) == RETURNED
+    assert sent_back(spark, lifetime_model, [*UPLOADED.values(), fault_at_the_end], out, lines_per_part=2) == RETURNED
+
+
+def test_only_the_header_of_an_upload_without_the_features_goes_on(spark):
+    assert uploads.parse_lines(uploads_of(spark, ["a,b\n" + "1,2\n" * 20_000])).count() == 1
+
 
+def test_a_long_upload_comes_back_as_parts_that_are_uploads_themselves(spark, small, tmp_path, out):
+    content = f"note,{HEADER}\n" + "".join(f'"n\n{n}",{LOYAL}\n' for n in range(12_000))
+    source = make_source(tmp_path / "source", small, score_uploads=[(7, AS_OF, "long.csv", content)])
+    scoring.score_batch(spark, source, output_dir=out)
+    scored = Path(Store(spark, out).path("scored"))
+    assert [row[:-1] for row in joined_parts(scored / "upload_id=7")] == python_rows(content)
+    read_back = sorted(read_upload_folder(spark, str(scored)).select("file_name", "content").collect())
+    assert read_back == [(path.name, path.read_text()) for path in sorted(scored.glob("*/*"))] and len(read_back) == 3
 
-def test_any_text_reads_back_unchanged(spark, lifetime_model):
+
+def test_any_text_reads_back_unchanged(spark, lifetime_model, out):
     rng, written = random.Random(8), io.StringIO()
     texts = [["".join(rng.choices('a ,"\r\n\\店', k=rng.randrange(5))) for _ in range(2)] for _ in range(500)]
     rows = [["a", *LIFETIME.features, "b"], *([first, *LOYAL.split(","), last] for first, last in texts)]
     csv.writer(written).writerows(rows)
-    (returned,) = sent_back(spark, lifetime_model, [written.getvalue()], lines_per_part=64)
+    (returned,) = sent_back(spark, lifetime_model, [written.getvalue()], out, lines_per_part=64)
     assert [row[:-1] for row in returned] == rows
 
 
@@ -154,14 +175,39 @@ def test_a_folder_of_files_comes_back_as_files(spark, small, tmp_path, out):
     assert_same_rows(rejected, [("wrong (2) + é%.csv", "missing_column"), ("blank.csv", "empty")])
 
 
-@pytest.mark.parametrize("single_line", [False, True])
-def test_a_large_export_keeps_its_text_and_survives_bad_values(spark, small, tmp_path, out, single_line):
+def test_a_large_export_keeps_its_text_and_survives_bad_values(spark, small, tmp_path, out):
     export = tmp_path / "export.csv"
     export.write_text(f'code,{HEADER}\n" 007, ""x""",{LAPSED}\nb,soon,1,1,1,1\n')
-    scoring.score_csv_export(spark, str(export), model_dir=small, output_dir=out, single_line=single_line)
-    (written,) = Path(Store(spark, out).path("scored")).glob("part-*")
-    assert python_rows(written.read_text()) == [
+    scoring.score_csv_export(spark, str(export), model_dir=small, output_dir=out)
+    assert joined_parts(Path(out, "export.csv.scored")) == [
         ["code", *LIFETIME.features, PREDICTION],
         [' 007, "x"', *LAPSED.split(","), "1"],
         ["b", "soon", "1", "1", "1", "1", ""],
     ]
+
+
+def test_exports_are_split_inside_quoted_values_and_a_rerun_replaces_their_parts(spark, small, tmp_path, out):
+    rng, written, folder = random.Random(9), io.StringIO(), tmp_path / "my exports"
+    notes = ["".join(rng.choices(["\n", "\n", '"', f"\nx,{LOYAL}\n", "\\", "店"], k=rng.randrange(9))) for _ in range(400)]
+    rows = [["note", *LIFETIME.features], *([note, *LAPSED.split(",")] for note in notes)]
+    csv.writer(written).writerows(rows)
+    folder.mkdir()
+    (folder / "a é.csv").write_bytes((BOM + written.getvalue() + "\r\n").encode())
+    (folder / "b.csv").write_text(f"{HEADER},segment\n\n +2 ,2.0,8,9e1,360,NA\n7d")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+
+    def run() -> list:
+        return scoring.score_csv_export(session, str(folder), model_dir=small, output_dir=out, records_per_part=150).collect()
+
+    others = [(None, "NA", " +2 ", "2.0", "8", "9e1", "360", None, 0), (None, None, "7d", *[None] * 6)]
+    expected = [("a é.csv", None, None, *LAPSED.split(","), note or None, 1) for note in notes]
+    assert_same_rows(run(), expected + [("b.csv", *row) for row in others])
+    assert [row[:-1] for row in joined_parts(Path(out, "a é.csv.scored"))] == rows
+
+    (folder / "a é.csv").write_text(HEADER)
+    assert len(run()) == 2 and joined_parts(Path(out, "a é.csv.scored")) == [[*LIFETIME.features, PREDICTION]]
+    for content in ("note\nx", ""):
+        (folder / "b.csv").write_text(content)
+        with pytest.raises(ValueError, match="Missing columns"):
+            run()

@@ -43,7 +43,7 @@ def calls(folder: Path) -> list[list]:
 
 def published(spark, out: str) -> tuple[list[list[list[str]]], dict]:
     store = Store(spark, out)
-    paths = sorted(Path(store.path("report")).glob("part*"))
+    paths = sorted(Path(out, "report").glob("part*"))
     files = [list(csv.reader(path.read_text().splitlines())) for path in paths]
     return files, json.loads(Path(store.path("summary"), "summary.json").read_text())
 

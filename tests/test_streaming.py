@@ -2,6 +2,7 @@
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -10,10 +11,13 @@ import pytest
 
 from churn_spark.domain import PROBABILITY
 from churn_spark.plans import streams, streams_sql
+from churn_spark.plans.catalog import jobs_of
 from churn_spark.sources.store import Store
-from churn_spark.sources.tables import FEED, REQUESTS, UPLOADS
-from churn_spark.streaming.orders import LapseWatcher, WeeklyTableKeeper
+from churn_spark.sources.tables import FEED, REQUESTS, UPLOADS, WEEKLY_TABLE
+from churn_spark.streaming.lapses import LapseWatcher
+from churn_spark.streaming.orders import WeeklyTableKeeper
 from churn_spark.streaming.requests import quarantined_requests
+from churn_spark.streaming.uploads import UploadScorer
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_OF, arrow_table, assert_matches_sql, assert_same_rows, make_source, stopped_at_commit
 
@@ -105,23 +109,43 @@ def test_a_rollover_that_stops_between_the_models_keeps_the_first_answers(spark,
     assert first_answers and all(path.read_bytes() == content for path, content in first_answers.items())
 
 
-def test_every_upload_is_either_written_back_or_rejected(spark, source, out):
-    ledger = streams.stream_score_uploads(spark, source, output_dir=out)
-    store = Store(spark, out)
-    assert store.notes["batch_no"] >= 2
-    assert_same_rows(store.read("scored").select("upload_id"), ledger.where("accepted").select("upload_id"))
-    assert_same_rows(store.read("rejected").select("upload_id"), ledger.where("not accepted").select("upload_id"))
-
-
-def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path, out):
-    folder = tmp_path / f"{FEED}.parquet"
-    folder.mkdir()
+def test_every_upload_is_either_written_back_or_rejected_and_commits_do_not_grow(spark, tables, source, inbox, out):
+    for start in range(3):
+        deliver(inbox, UPLOADS, tables[UPLOADS][start::3])
+    ledger = streams.stream_score_uploads(spark, source, inbox=inbox, files_per_batch=1, output_dir=out)
+    written = [(int(path.parent.name.removeprefix("upload_id=")),) for path in Path(out, "scored").rglob("*.csv")]
+    assert_same_rows(written, ledger.where("accepted").select("upload_id"))
+    rejected = UploadScorer(Store(spark, out), model=None).committed("rejected")
+    assert_same_rows(rejected.select("upload_id"), ledger.where("not accepted").select("upload_id"))
+    sizes = [path.stat().st_size for path in Path(out, "_commits").glob("*.json")]
+    assert sizes == sizes[:1] * 3
+
+
+def test_every_stream_follows_a_table_that_grows_from_one_file_to_three(spark, small, tables, tmp_path):
+    def follow(name: str) -> None:
+        table = {"stream_score": REQUESTS, "stream_request_monitor": REQUESTS, "stream_score_uploads": UPLOADS}.get(name, FEED)
+        session, weekly = spark.newSession(), {WEEKLY_TABLE: tables[WEEKLY_TABLE]}
+        source = make_source(tmp_path / name, small, **weekly)
+        Path(source, f"{table}.parquet").mkdir()
+        so_far = []
+        for n in range(3):
+            deliver(f"{source}/{table}.parquet", table, tables[table][n::3])
+            so_far += tables[table][n::3]
+            whole = make_source(tmp_path / f"{name}-{n}", small, **weekly, **{table: so_far})
+            result = getattr(streams, name)(session, source, output_dir=f"{source}/out")
+            assert_matches_sql(result, whole, getattr(streams_sql, name.upper()))
+
+    with ThreadPoolExecutor(4) as pool:
+        assert len(list(pool.map(follow, jobs_of("streams").keys() - {"stream_model_rollover"}))) == 7
+
+
+def test_redelivered_orders_are_counted_and_quarantined_once(spark, inbox, out):
     for rows in ([order(1, "2025-08-18")], [order(2, None)], [order(1, "2025-08-18"), order(2, None)]):
-        deliver(str(folder), FEED, rows)
+        deliver(inbox, FEED, rows)
     job = WeeklyTableKeeper(Store(spark, out))
-    assert [row.order_count for row in job.replay(str(tmp_path)).collect()] == [1]
+    assert [row.order_count for row in job.run(inbox, files_per_batch=1).collect()] == [1]
     assert_same_rows(job.quarantine().select("tx_id", "reason"), [(2, "missing_time")])
-    assert "inbox" not in job.store and job.store.notes["batch_no"] == 2
+    assert job.store.notes["batch_no"] == 2
 
 
 def test_customers_join_and_leave_the_live_list(spark, small, tmp_path, inbox, out):
