@@ -117,6 +117,15 @@ def current_summary(summary: DataFrame) -> DataFrame:
     return freshest.select(*CUSTOMER_KEY, *[f"row.{name}" for name in SUMMARY_FIGURES])
 
 
+def combine_rows(stored: DataFrame, increments: DataFrame, key: list[str], totals: list[Column]) -> DataFrame:
+    """One row per key in either table, with the ``action`` that ``increments`` take on it."""
+    both = stored.select(*increments.columns, F.lit(True).alias("is_stored")).unionByName(
+        increments.withColumn("is_stored", F.lit(False))
+    )
+    action = F.when(~F.bool_or("is_stored"), "inserted").when(~F.bool_and("is_stored"), "updated")
+    return both.groupBy(*key).agg(*totals, action.otherwise("unchanged").alias("action"))
+
+
 def merge_increments(
     stored: DataFrame,
     increments: DataFrame,
@@ -131,8 +140,4 @@ def merge_increments(
     """
     if increments.count() <= max_broadcast_rows:
         stored = stored.join(F.broadcast(increments.select(*key).distinct()), key, "left_semi")
-    both = stored.select(*increments.columns, F.lit(True).alias("is_stored")).unionByName(
-        increments.withColumn("is_stored", F.lit(False))
-    )
-    action = F.when(~F.bool_or("is_stored"), "inserted").when(~F.bool_and("is_stored"), "updated")
-    return both.groupBy(*key).agg(*totals, action.alias("action")).where(F.col("action").isNotNull())
+    return combine_rows(stored, increments, key, totals).where(F.col("action") != "unchanged")

@@ -8,31 +8,79 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import CUSTOMER_KEY, WEEK_KEY
 from churn_spark.operators import rollups
-from churn_spark.sources.store import Store, output_store
+from churn_spark.session import materialize
+from churn_spark.sources.store import Commit, Store, output_store
 from churn_spark.sources.tables import FEED, SUMMARY, WEEKLY_TABLE, read_table
 
-SEEN_ORDERS = "seen_orders"
 QUARANTINED_ORDERS = "quarantined_orders"
 QUARANTINED_ROWS = "quarantined_rows"
 
 
 @dataclass(frozen=True)
-class _Rollup:
+class Rollup:
+    """A stored table of totals, together with the ids of the orders that it counts.
+
+    Both change in the same commit. So a rerun after a stop, a repeated feed and a feed that overlaps an
+    earlier one all count each order exactly once, whether the table began with a build or with a merge.
+    """
+
     table: str
     key: list[str]
     as_rows: Callable[[DataFrame], DataFrame]
     totals: Callable[[], list[Column]]
-
-
-_SUMMARY = _Rollup(SUMMARY, CUSTOMER_KEY, rollups.as_summary_rows, rollups.summary_totals)
-_WEEKLY = _Rollup(WEEKLY_TABLE, WEEK_KEY, rollups.as_weekly_rows, rollups.weekly_totals)
-
-
-def _build(store: Store, feed: DataFrame, rollup: _Rollup, partition_by: str | None = None) -> DataFrame:
-    rows = rollup.as_rows(rollups.countable_orders(feed)).groupBy(*rollup.key).agg(*rollup.totals())
-    with store.commit() as commit:
+    partition_by: str | None = None
+
+    @property
+    def _seen(self) -> str:
+        return f"{self.table}_order_ids"
+
+    @property
+    def _loads(self) -> str:
+        return f"{self.table}_loads"
+
+    def start(self, commit: Commit, feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+        """Replace the table by the feed's totals, added to any ``existing`` rows. Returns the orders counted."""
+        orders = rollups.countable_orders(feed)
+        increments = self.as_rows(orders)
+        rows = rollups.combine_rows(increments.limit(0) if existing is None else existing, increments, self.key, self.totals())
+        commit.replace(self.table, rows.withColumn("load_no", F.lit(1)), self.partition_by)
+        commit.replace(self._seen, feed.select("tx_id").distinct())
         commit.replace(QUARANTINED_ORDERS, rollups.distinct_orders(rollups.unattributable_orders(feed)))
-        return commit.replace(rollup.table, rows, partition_by)
+        commit.notes[self._loads] = 1
+        return orders
+
+    def add(self, store: Store, commit: Commit, feed: DataFrame) -> DataFrame:
+        """Add the orders that the table has not seen, writing only the rows they touch. Returns those orders."""
+        if self._seen not in store:
+            raise ValueError(f"{self.table} in {store.root} was not stored with the ids of its orders")
+        orders = materialize(rollups.unseen_orders(feed, store.read(self._seen)))
+        if orders.isEmpty():
+            return orders
+        stored, increments = store.read(self.table), self.as_rows(orders.where(rollups.is_attributable()))
+        if self.partition_by:
+            touched = [value for (value,) in increments.select(self.partition_by).distinct().collect()]
+            stored = stored.where(F.col(self.partition_by).isin(touched))
+        commit.notes[self._loads] += 1
+        changed = rollups.merge_increments(stored, increments, self.key, self.totals())
+        commit.upsert(self.table, changed.withColumn("load_no", F.lit(commit.notes[self._loads])), self.key)
+        commit.append(self._seen, orders.select("tx_id"))
+        commit.upsert(QUARANTINED_ORDERS, rollups.unattributable_orders(orders), ["tx_id"])
+        return orders
+
+    def read(self, store: Store) -> DataFrame:
+        """The stored rows, with the ``action`` that the latest load took on each."""
+        action = F.when(F.col("load_no") == store.notes[self._loads], F.col("action")).otherwise("unchanged")
+        return store.read(self.table).withColumn("action", action).drop("load_no")
+
+
+SUMMARY_ROLLUP = Rollup(SUMMARY, CUSTOMER_KEY, rollups.as_summary_rows, rollups.summary_totals)
+WEEKLY_ROLLUP = Rollup(WEEKLY_TABLE, WEEK_KEY, rollups.as_weekly_rows, rollups.weekly_totals, "week_end_date")
+
+
+def _build(store: Store, feed: DataFrame, rollup: Rollup) -> DataFrame:
+    with store.commit() as commit:
+        rollup.start(commit, feed)
+    return rollup.read(store).drop("action")
 
 
 def tx_summary_build(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +88,7 @@ def tx_summary_build(spark: SparkSession, source: str, *, output_dir: str | None
 
     Orders without a customer or a time are quarantined with the reason. A rerun replaces both outputs.
     """
-    return _build(output_store(spark, output_dir, "summary"), read_table(spark, source, FEED), _SUMMARY)
+    return _build(output_store(spark, output_dir, "summary"), read_table(spark, source, FEED), SUMMARY_ROLLUP)
 
 
 def tx_weekly_build(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
@@ -48,60 +96,37 @@ def tx_weekly_build(spark: SparkSession, source: str, *, output_dir: str | None
 
     Orders without a customer or a time are quarantined with the reason. A rerun replaces both outputs.
     """
-    store = output_store(spark, output_dir, "weekly")
-    return _build(store, read_table(spark, source, FEED), _WEEKLY, partition_by="week_end_date")
-
-
-def _as_untouched(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"action": F.lit("unchanged"), "load_no": F.lit(0)})
-
-
-def _merge(store: Store, feed: DataFrame, rollup: _Rollup) -> DataFrame:
-    """Add the orders that the store has not seen, writing only the rows they touch.
-
-    The changed rows and the record of the orders behind them are one commit. So a rerun after a stop, a
-    repeated feed and a feed that overlaps an earlier one all count each order exactly once.
-    """
-    load_no = store.notes.get("load_no", 0)
-    unseen = rollups.unseen_orders(feed, store.read(SEEN_ORDERS)) if load_no else rollups.distinct_orders(feed)
-    with store.commit(load_no=load_no + 1) as commit:
-        orders = commit.append(SEEN_ORDERS, unseen)
-        if load_no and orders.isEmpty():
-            commit.abandon()
-        else:
-            increments = rollup.as_rows(orders.where(rollups.is_attributable()))
-            touched = rollups.merge_increments(store.read(rollup.table), increments, rollup.key, rollup.totals())
-            commit.upsert(rollup.table, touched.withColumn("load_no", F.lit(load_no + 1)), rollup.key)
-            commit.append(QUARANTINED_ORDERS, rollups.unattributable_orders(orders))
-    action = F.when(F.col("load_no") == store.notes["load_no"], F.col("action")).otherwise("unchanged")
-    return store.read(rollup.table).withColumn("action", action).drop("load_no")
+    return _build(output_store(spark, output_dir, "weekly"), read_table(spark, source, FEED), WEEKLY_ROLLUP)
 
 
 def tx_summary_merge(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
     """Upsert new and late orders into a stored copy of the summary, leaving one row per customer.
 
-    The first run makes the copy from each customer's freshest row. ``action`` tells what the latest
-    load did to a row: ``inserted``, ``updated`` or ``unchanged``.
+    Unless ``output_dir`` has a built or merged summary, the copy starts from each customer's freshest row.
+    ``action`` tells what the latest load did to a row: ``inserted``, ``updated`` or ``unchanged``.
     """
-    store = output_store(spark, output_dir, "summary")
-    if SUMMARY not in store:
-        with store.commit() as commit:
-            commit.replace(SUMMARY, _as_untouched(rollups.current_summary(read_table(spark, source, SUMMARY))))
-    return _merge(store, read_table(spark, source, FEED), _SUMMARY)
+    store, feed = output_store(spark, output_dir, "summary"), read_table(spark, source, FEED)
+    with store.commit() as commit:
+        if SUMMARY not in store:
+            SUMMARY_ROLLUP.start(commit, feed, rollups.current_summary(read_table(spark, source, SUMMARY)))
+        elif SUMMARY_ROLLUP.add(store, commit, feed).isEmpty():
+            commit.abandon()
+    return SUMMARY_ROLLUP.read(store)
 
 
 def tx_weekly_merge(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
     """Upsert new and late orders into a stored copy of the weekly table, correcting their own weeks.
 
-    The first run makes the copy, adding up repeated rows and quarantining undated ones. ``action``
-    tells what the latest load did to a row: ``inserted``, ``updated`` or ``unchanged``.
+    Unless ``output_dir`` has a built or merged weekly table, the copy starts by adding up repeated rows and
+    quarantining undated ones. It is stored by week, and a load reads only the weeks that it touches.
+    ``action`` tells what the latest load did to a row: ``inserted``, ``updated`` or ``unchanged``.
     """
-    store = output_store(spark, output_dir, "weekly")
-    if WEEKLY_TABLE not in store:
-        weekly, is_undated = read_table(spark, source, WEEKLY_TABLE), F.col("week_end_date").isNull()
-        # In date order within each file, so that a reader of recent weeks can skip the rest.
-        weeks = rollups.combine_weeks(weekly.where(~is_undated)).sortWithinPartitions("week_end_date")
-        with store.commit() as commit:
-            commit.replace(WEEKLY_TABLE, _as_untouched(weeks))
+    store, feed = output_store(spark, output_dir, "weekly"), read_table(spark, source, FEED)
+    with store.commit() as commit:
+        if WEEKLY_TABLE not in store:
+            weekly, is_undated = read_table(spark, source, WEEKLY_TABLE), F.col("week_end_date").isNull()
+            WEEKLY_ROLLUP.start(commit, feed, weekly.where(~is_undated))
             commit.replace(QUARANTINED_ROWS, weekly.where(is_undated).withColumn("reason", F.lit("missing_date")))
-    return _merge(store, read_table(spark, source, FEED), _WEEKLY)
+        elif WEEKLY_ROLLUP.add(store, commit, feed).isEmpty():
+            commit.abandon()
+    return WEEKLY_ROLLUP.read(store)

@@ -56,11 +56,12 @@ def test_a_rebuilt_weekly_table_replaces_the_old_one_and_feeds_other_jobs(spark,
 
 @each_merge
 def test_a_stop_and_a_repeated_feed_count_no_order_twice(spark, tables, source, out, merge, statement):
-    with stopped_at_commit(2):
+    with stopped_at_commit():
         merge(spark, source, output_dir=out)
+    assert Store(spark, out).version == 0
     for _ in range(2):
         assert_matches_sql(merge(spark, source, output_dir=out), source, statement)
-    assert Store(spark, out).version == 2
+    assert Store(spark, out).version == 1
     assert_same_rows(quarantined(spark, out), unattributable(tables))
 
 
@@ -75,6 +76,28 @@ def test_overlapping_feeds_add_up_to_the_whole(spark, tables, source, tmp_path,
     assert [row[:2] for row in merged.where(F.col("action") != "unchanged").collect()] == [last_order[1:3]]
 
 
+def test_merges_carry_on_from_builds_in_one_folder(spark, tables, source, tmp_path, out):
+    earlier = make_source(tmp_path / "earlier", customer_tx_feed=[order for order in tables[FEED] if order[0] % 3])
+    for build, merge, statement in [
+        (rollups.tx_summary_build, rollups.tx_summary_merge, rollups_sql.TX_SUMMARY_BUILD),
+        (rollups.tx_weekly_build, rollups.tx_weekly_merge, rollups_sql.TX_WEEKLY_BUILD),
+    ]:
+        build(spark, earlier, output_dir=out)
+        version = Store(spark, out).version
+        assert_matches_sql(merge(spark, earlier, output_dir=out).drop("action"), earlier, statement)
+        assert Store(spark, out).version == version
+        assert_matches_sql(merge(spark, source, output_dir=out).drop("action"), source, statement)
+        assert_same_rows(quarantined(spark, out), unattributable(tables))
+
+
+def test_a_table_whose_orders_are_unknown_is_not_merged_into(spark, source, out):
+    with Store(spark, out).commit() as commit:
+        commit.replace(WEEKLY_TABLE, read_table(spark, source, WEEKLY_TABLE))
+    with pytest.raises(ValueError, match="ids of its orders"):
+        rollups.tx_weekly_merge(spark, source, output_dir=out)
+    assert Store(spark, out).version == 1
+
+
 def test_a_load_too_large_to_broadcast_merges_to_the_same_rows(spark, source):
     stored = combine_weeks(read_table(spark, source, WEEKLY_TABLE))
     increments = as_weekly_rows(countable_orders(read_table(spark, source, FEED)))
@@ -83,8 +106,9 @@ def test_a_load_too_large_to_broadcast_merges_to_the_same_rows(spark, source):
     assert_same_rows(small_load, large_load)
 
 
-def test_undated_weekly_rows_are_quarantined(spark, tables, source, out):
+def test_undated_weekly_rows_are_quarantined_and_the_others_stored_by_week(spark, tables, source, out):
     rollups.tx_weekly_merge(spark, source, output_dir=out)
+    assert "PartitionFilters: [isnotnull(week_end_date" in physical_plan(features.weekly_features(spark, out))
     n_undated = sum(row[2] is None for row in tables["customer_tx_weekly"])
     assert Store(spark, out).read(rollups.QUARANTINED_ROWS).count() == n_undated > 0
 
