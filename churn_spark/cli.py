@@ -42,8 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about)
         command.add_argument("source", help="a folder of Parquet tables, a job's output folder or a JDBC URL")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            # A service is code, so the command line always uses the configured one.
-            if parameter.name != "service":
+            # These are code, so the command line always leaves them at their defaults.
+            if parameter.name not in ("service", "classifier"):
                 _add_option(command, parameter)
         command.add_argument("--save-to", help="a new folder for the returned rows as Parquet; else some are shown")
     return parser

@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churn_spark.domain import PREDICTION, PROBABILITY, SEED
+from churn_spark.domain import PREDICTION, PROBABILITY, SEED, Factor
 from churn_spark.functions.text import caption
+from churn_spark.models.classifiers import Classifier, as_classifier
 from churn_spark.models.model import LINEAR, Model
 from churn_spark.models.scoring import contributions, score
 from churn_spark.models.storage import ModelTables
@@ -102,14 +103,16 @@ def leading_features(rows: DataFrame, model: Model, group: str) -> DataFrame:
     )
 
 
-def _with_one_feature_replaced(rows: DataFrame, model: Model, feature_no: Column, value: Column) -> DataFrame:
+def _with_one_feature_replaced(
+    rows: DataFrame, model: Model | Classifier, feature_no: Column, value: Column
+) -> DataFrame:
     return rows.withColumns(
         {name: F.when(feature_no == n, value).otherwise(F.col(name)) for n, name in enumerate(model.features)}
     )
 
 
 def permutation_importance(
-    rows: DataFrame, model: Model, key: Sequence[str], repeats: int = 10, seed: int = SEED
+    rows: DataFrame, model: Model | Classifier, key: Sequence[str], repeats: int = 10, seed: int = SEED
 ) -> DataFrame:
     """Per feature, the mean share of the model's own predictions that change when it is shuffled.
 
@@ -117,8 +120,9 @@ def permutation_importance(
     order, and every row takes the next one's value. That is a permutation of the whole column in which
     any other row is equally likely to be the donor. A row given the value it had is not scored again.
     """
+    model = as_classifier(model, model.features)
     points = select_features(drop_incomplete(rows, model.features), model.features, keep=key)
-    baseline = materialize(score(points, model).select(*points.columns, F.col(PREDICTION).alias("baseline")))
+    baseline = materialize(model.predict(points).select(*points.columns, F.col(PREDICTION).alias("baseline")))
     n_rows = baseline.count()
     n_rings = max(1, math.ceil(n_rows / _SHUFFLE_RING_SIZE))
     drawn = (
@@ -133,7 +137,7 @@ def permutation_importance(
         .where(F.col("value") != F.get(own, "feature_no"))
     )
     changes = (
-        score(_with_one_feature_replaced(trials, model, F.col("feature_no"), F.col("value")), model)
+        model.predict(_with_one_feature_replaced(trials, model, F.col("feature_no"), F.col("value")))
         .groupBy("feature_no")
         .agg(F.count_if(F.col(PREDICTION) != F.col("baseline")).alias("n_changed"))
     )
@@ -145,6 +149,16 @@ def permutation_importance(
     )
 
 
+def rank_factors(rows: DataFrame, classifier: Classifier, key: Sequence[str]) -> list[Factor]:
+    """The features by the classifier's own importances, else by shuffling them in ``rows``; ties in feature order."""
+    importances = classifier.importances
+    if importances is None:
+        shuffled = dict(permutation_importance(rows, classifier, key).select("feature", "importance").collect())
+        importances = [shuffled[name] for name in classifier.features]
+    factors = [Factor(name, float(value)) for name, value in zip(classifier.features, importances, strict=True)]
+    return sorted(factors, key=lambda factor: -factor.importance)
+
+
 def partial_dependence(rows: DataFrame, model: Model, grid: Mapping[str, Sequence[float]]) -> DataFrame:
     """Per feature and ``grid_value``: the model's answer if every complete row had that value."""
     settings = [(name, model.features.index(name), float(value)) for name in grid for value in grid[name]]

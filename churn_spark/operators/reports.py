@@ -30,6 +30,15 @@ def with_top_factors(rows: DataFrame, factors: Sequence[Factor]) -> DataFrame:
     return rows.withColumns({f"top_factor_{n}": F.lit(factor.caption) for n, factor in enumerate(factors, 1)})
 
 
+def factor_columns(factors: Sequence[Factor]) -> list[Column]:
+    """``top_factor_1``, ``importance_1``, ``top_factor_2`` and so on."""
+    return [
+        F.lit(value).alias(f"{name}_{n}")
+        for n, factor in enumerate(factors, 1)
+        for name, value in (("top_factor", factor.caption), ("importance", factor.importance))
+    ]
+
+
 def report_columns(report: DataFrame, keep_company: bool = False) -> DataFrame:
     """The columns of the published report. Without the company, customer ids can collide."""
     key = CUSTOMER_KEY if keep_company else ["customer_id"]

@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.domain import CUSTOMER_KEY, LIFETIME, PROBABILITY, WEEKLY
+from churn_spark.domain import CUSTOMER_KEY, LIFETIME, PREDICTION, PROBABILITY, WEEKLY
 from churn_spark.functions.dates import current_time
+from churn_spark.models.classifiers import as_classifier, averaging
 from churn_spark.models.fitting import MAX_TRAIN_ROWS, fit_forest, fit_linear
 from churn_spark.models.scoring import score
 from churn_spark.models.storage import ModelFolder, load_model
 from churn_spark.operators import explain
-from churn_spark.operators.reports import at_risk
-from churn_spark.plans.inputs import complete_records, labelled_records
+from churn_spark.operators.reports import at_risk, factor_columns
+from churn_spark.plans.inputs import complete_records, customers_to_report_on, labelled_records
 from churn_spark.plans.training import hold_out
 from churn_spark.session import materialize, small_frame
 from churn_spark.sources.tables import SCORING_ROWS, read_table
@@ -58,6 +59,28 @@ def permutation_importance(
     return explain.permutation_importance(labelled_records(spark, source, WEEKLY, as_of), model, CUSTOMER_KEY)
 
 
+def explain_any_classifier(
+    spark: SparkSession,
+    source: str,
+    *,
+    classifier: object = None,
+    as_of: datetime | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Each customer's prediction by any classifier on the weekly features, with its top two factors.
+
+    ``classifier`` is anything that :func:`~churn_spark.models.classifiers.as_classifier` takes, by default
+    the mean of all stored weekly models. Features rank by its own importances, else by its absolute
+    coefficients, else by how many predictions change when they are shuffled. An empty window is an error.
+    """
+    customers = materialize(customers_to_report_on(spark, source, as_of or current_time()))
+    if classifier is None:
+        classifier = averaging(ModelFolder(spark, model_dir or source).of_family(WEEKLY), WEEKLY.features)
+    classifier = as_classifier(classifier, WEEKLY.features)
+    factors = explain.rank_factors(customers, classifier, CUSTOMER_KEY)[: explain.N_TOP_FACTORS]
+    return classifier.predict(customers).select(*CUSTOMER_KEY, PREDICTION, *factor_columns(factors))
+
+
 def customer_factor_contributions(
     spark: SparkSession, source: str, *, as_of: datetime | None = None, model_dir: str | None = None
 ) -> DataFrame:

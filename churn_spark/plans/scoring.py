@@ -103,11 +103,7 @@ def score_explained(
         answers.select("request_id", *reports.result_fields(model.top_factors)).write.json(commit.new_folder("answers"))
         invalid = requests.where(~F.col("is_valid"))
         commit.replace("quarantine", invalid.select("request_id", "received_at", "invalid_fields"))
-    factors = [
-        F.lit(value).alias(f"{name}_{n}")
-        for n, factor in enumerate(model.top_factors, 1)
-        for name, value in (("top_factor", factor.caption), ("importance", factor.importance))
-    ]
+    factors = reports.factor_columns(model.top_factors)
     return answers.select("request_id", PREDICTION, *factors, "prompt", "recommendations")
 
 
