@@ -1,16 +1,24 @@
 """Parallel reads from a relational database."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 OPTION_PREFIX = "spark.churn.jdbc."
-_HISTOGRAM_BUCKETS = 65_536
+_HISTOGRAM_BUCKETS = 2048
+# Enough to get from the whole range of 64-bit ids down to single values.
+_MAX_SPLITS = 6
+
+
+class _Span(NamedTuple):
+    least: int
+    greatest: int
+    n_rows: int
 
 
 @dataclass(frozen=True)
@@ -51,10 +59,26 @@ class Database:
     def _ask(self, spark: SparkSession, query: str) -> list:
         return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties()).collect()
 
+    def _split(self, spark: SparkSession, relation: str, column: str, spans: list[_Span]) -> list[_Span]:
+        """The given spans, each cut into many of equal width, from one query."""
+        holds = [f"{column} BETWEEN {span.least} AND {span.greatest}" for span in spans]
+        widths = [(span.greatest - span.least) // _HISTOGRAM_BUCKETS + 1 for span in spans]
+
+        def choice(values: Iterable[int]) -> str:
+            return f"CASE {' '.join(f'WHEN {held} THEN {value}' for held, value in zip(holds, values, strict=True))} END"
+
+        bucketed = (
+            f"SELECT {column} AS id, {choice(range(len(spans)))} AS span_no, FLOOR({column} / {choice(widths)}) AS bucket "
+            f"FROM {relation} WHERE {' OR '.join(holds)}"
+        )
+        query = f"SELECT MIN(id) AS lo, MAX(id) AS hi, COUNT(*) AS n FROM ({bucketed}) bucketed GROUP BY span_no, bucket"
+        return [_Span(*map(int, row)) for row in self._ask(spark, query)]
+
     def _cut_points(self, spark: SparkSession, relation: str, column: str) -> list[int]:
         """Values that divide the rows evenly, from a histogram that the database computes.
 
-        Ranges of equal width would leave nearly all rows to one task as soon as a few ids lie far out.
+        Ranges of equal width would leave nearly all rows to one task as soon as a few ids lie far out, so
+        a crowded bucket is split again until it is small or holds a single value.
         """
         ((least, greatest, n_rows),) = self._ask(
             spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {relation}"
@@ -62,18 +86,16 @@ class Database:
         n_tasks = min(math.ceil(n_rows / self.rows_per_task), self.max_connections)
         if n_tasks < 2:
             return []
-        width = (int(greatest) - int(least)) // _HISTOGRAM_BUCKETS + 1
-        buckets = self._ask(
-            spark,
-            f"SELECT MIN(id) AS lo, COUNT(*) AS n FROM (SELECT {column} AS id, FLOOR({column} / {width}) AS "
-            f"bucket FROM {relation} WHERE {column} IS NOT NULL) bucketed GROUP BY bucket",
-        )
+        spans, share = {_Span(int(least), int(greatest), int(n_rows))}, int(n_rows) / n_tasks
+        for _ in range(_MAX_SPLITS):
+            if crowded := [span for span in spans if span.n_rows > share / 8 and span.least < span.greatest]:
+                spans = spans.difference(crowded).union(self._split(spark, relation, column, crowded))
         cuts, rows_in_range = [], 0
-        for first_value, rows_in_bucket in sorted(buckets):
-            if rows_in_range >= n_rows / n_tasks:
-                cuts.append(int(first_value))
+        for span in sorted(spans):
+            if rows_in_range >= share:
+                cuts.append(span.least)
                 rows_in_range = 0
-            rows_in_range += rows_in_bucket
+            rows_in_range += span.n_rows
         return cuts
 
 

@@ -44,8 +44,9 @@ def test_every_row_arrives_unchanged_however_the_read_is_divided(spark, source,
     assert sum(row.n_rows for row in totals.collect()) == summary.count() + window.count()
 
 
-def test_ranges_are_even_despite_far_out_ids_and_keep_null_ones(spark):
-    ids = [*range(1000), -(10**6), 10**6, None]
+@pytest.mark.parametrize("far_out", [10**6, 2**62])
+def test_ranges_are_even_despite_far_out_ids_and_keep_null_ones(spark, far_out):
+    ids = [*range(1000), -far_out, far_out, None]
     database = Database(database_of(spark, ids=frame(spark, "id bigint", zip(ids))), rows_per_task=251)
     rows = database.read(spark, "SELECT id, id AS copied FROM ids", "id bigint, copied double", split_by="id")
     assert_same_rows(rows, [(value, None if value is None else float(value)) for value in ids])
