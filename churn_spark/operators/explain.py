@@ -48,8 +48,11 @@ def _impurity_importances(nodes: DataFrame) -> DataFrame:
 
 
 def with_impact_share(ranked: DataFrame, amount: str, groups: Sequence[str]) -> DataFrame:
-    """Add ``impact_pct``: for the top factors, their percentage of what the top factors add up to."""
-    top_amount = F.when(F.col("factor_rank") <= N_TOP_FACTORS, F.col(amount))
+    """Add ``impact_pct``: for the top factors, their percentage of what the top factors add up to.
+
+    A factor that lowers the risk has no share in it, and where no factor raises it the percentage is null.
+    """
+    top_amount = F.when(F.col("factor_rank") <= N_TOP_FACTORS, F.greatest(F.col(amount), F.lit(0.0)))
     top_total = F.sum(top_amount).over(Window.partitionBy(*groups))
     return ranked.withColumn("impact_pct", 100 * F.try_divide(top_amount, top_total))
 

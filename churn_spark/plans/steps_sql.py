@@ -57,8 +57,8 @@ SUMS_IN_CUSTOMER_ORDER = f"""
 FACTOR_SHARES = sql.statement(
     sql.CONTRIBUTIONS,
     f"""SELECT company_id, customer_id, factor_rank, {sql.CAPTION} AS caption,
-               100 * contribution / nullif(sum(contribution) OVER (PARTITION BY point_no), 0) AS impact_pct
-        FROM contributions WHERE factor_rank <= 2""",
+               100 * impact / nullif(sum(impact) OVER (PARTITION BY point_no), 0) AS impact_pct
+        FROM (SELECT *, greatest(contribution, 0) AS impact FROM contributions) WHERE factor_rank <= 2""",
 )
 
 ACTIVE_PERIODS = _lifetime(
