@@ -24,17 +24,24 @@ _CUT_STEP = 0.01
 
 
 def _features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each token and of the pair that it ends, as two rows, and the texts' offsets.
+    """The buckets of the three n-grams that end at each token, as three rows, and the texts' offsets.
 
-    Tokens are words and runs of punctuation. All pairs of one token twice share a bucket, so that
-    stuttering text is recognised whichever word it repeats.
+    Tokens are words and runs of punctuation. The n-grams are the token, the pair, and the shapes of the
+    last three. A word's shape is only whether it repeats the token before, so what is learnt from shapes
+    holds in any language and needs few labels.
     """
     tokens = _split(texts)
+
+    def before(values: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[tokens.offsets[:-1][tokens.counts > 0]] = 0
+        return shifted
+
     hashes = tokens.hashes()
-    previous = np.roll(hashes, 1)
-    previous[tokens.offsets[:-1][tokens.counts > 0]] = 0
-    pairs = combine(previous, hashes) * (previous != hashes)
-    return (np.stack([hashes, pairs]) >> 64 - bits).view(np.int64), tokens.offsets
+    previous = before(hashes)
+    shapes = np.where(tokens.kinds == 1, (previous == hashes) + np.uint64(1), hashes)
+    ngrams = [hashes, combine(previous, hashes), combine(before(before(shapes)), before(shapes), shapes)]
+    return (np.stack(ngrams) >> 64 - bits).view(np.int64), tokens.offsets
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class ImportanceModel:
 
         def weigh_piece(texts: pa.Array) -> pa.Array:
             buckets, offsets = _features(texts, bits)
-            sums = [run_sums(log_ratios.take(buckets).sum(axis=0), offsets), 2 * np.diff(offsets)]
+            sums = [run_sums(log_ratios.take(buckets).sum(axis=0), offsets), len(buckets) * np.diff(offsets)]
             return pa.StructArray.from_arrays(sums, ["log_weight", "n_features"])
 
         def weigh(texts: pa.Array) -> pa.Array:

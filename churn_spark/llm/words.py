@@ -92,6 +92,12 @@ class Words(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
     byte_offsets: np.ndarray
+    byte_kinds: np.ndarray
+
+    @property
+    def kinds(self) -> np.ndarray:
+        """Which of the splitter's character classes each word is made of, from 1."""
+        return self.byte_kinds[self.starts]
 
     @property
     def counts(self) -> np.ndarray:
@@ -138,7 +144,7 @@ class Splitter:
         opening = np.flatnonzero(kinds[changes])
         starts, ends = changes[opening], changes[opening + 1]
         offsets = np.searchsorted(starts, byte_offsets)
-        return Words(data.lower() if self._lower else data, starts, ends, offsets, byte_offsets + 1)
+        return Words(data.lower() if self._lower else data, starts, ends, offsets, byte_offsets + 1, kinds)
 
 
 NOT_SPACE = rb"[^\x20\x09-\x0D]"
