@@ -19,7 +19,8 @@ def test_held_out_labels_are_predicted(spark, medium):
 
 
 def test_the_draw_is_in_proportion_to_the_weights(spark):
-    model = ImportanceModel(np.full(16, np.log(3) / 2))
+    # A token ends three n-grams, so each one triples the weight.
+    model = ImportanceModel(np.full(16, np.log(3) / 3))
     rows = [(doc_id, "a b" if doc_id % 2 else "a") for doc_id in range(20_000)]
     drawn = with_importance(texts_frame(spark, rows), model, size=1000).collect()
     assert sorted(row.draw_rank for row in drawn) == list(range(20_000))
