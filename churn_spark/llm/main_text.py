@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churn_spark.llm.markup import Token, main_landmark, tokenize, visible_text
+from churn_spark.llm.markup import Token, element_kind, main_landmark, tokenize, visible_text
 from churn_spark.llm.tables import Table, column
 
 MAX_LABELLED_PAGES = 5000
@@ -23,7 +23,7 @@ TokenClass = tuple[str, str, str]
 
 # The probabilities assumed before any labelled page is seen: of words by setting, and of tags by kind.
 _WORD_PRIORS = {"prose": 0.9, "layout": 0.3, "link": 0.05, "furniture": 0.01}
-_TAG_PRIORS = {"inline": 0.95, "prose": 0.9, "layout": 0.05}
+_TAG_PRIORS = {"inline": 0.95, "prose": 0.9, "box": 0.5, "layout": 0.05}
 _SIDES = ("inside", "outside", "unmarked")
 _PRIOR_TOKENS = 5
 
@@ -34,15 +34,15 @@ def _prior(kind: str, setting: str, side: str) -> float:
     return _WORD_PRIORS[setting] if kind == "text" or setting == "furniture" else _TAG_PRIORS[kind]
 
 
+def _setting(token: Token) -> str:
+    if token.place.is_furniture:
+        return "furniture"
+    return "link" if token.place.is_link and token.words else element_kind(token.place.block)
+
+
 def token_classes(tokens: list[Token], landmark: int) -> list[TokenClass]:
-    return [
-        (
-            token.kind,
-            "furniture" if token.place.is_furniture else "link" if token.place.is_link and token.words else token.place.block,
-            "unmarked" if not landmark else "inside" if token.place.landmark == landmark else "outside",
-        )
-        for token in tokens
-    ]
+    inside, outside = ("inside", "outside") if landmark else ("unmarked", "unmarked")
+    return [(token.kind, _setting(token), inside if token.place.landmark == landmark else outside) for token in tokens]
 
 
 def token_sizes(tokens: list[Token]) -> list[int]:

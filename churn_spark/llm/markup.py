@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # Elements by their part in the HTML standard.
@@ -15,18 +16,22 @@ _PROSE = frozenset(
     "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody td tfoot th "
     "thead tr ul".split()
 )
+_RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("aside button dialog footer form menu nav noscript select svg template".split())
+_SIGNS_OF_CONTENT = ("main", "h1", "article")
 # The open element that a start tag ends, if it stands directly in it. Any block ends a paragraph.
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Words in a class, id or role that name page furniture, and words before them that only say a page has some.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr login masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 _QUALIFIERS = frozenset("category has no tag with without".split())
+_ARTICLE_NAMES = frozenset("article content entry post section story".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -42,10 +47,13 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Place(NamedTuple):
-    """An open element. ``landmark`` numbers the outermost article around it, or else the main element; 0 is neither."""
+    """An open element, and the ``block`` element that it is or lies in.
+
+    ``landmark`` numbers the outermost article around it, or else the main element; 0 is neither.
+    """
 
     name: str = ""
-    block: str = "layout"
+    block: str = ""
     is_furniture: bool = False
     is_link: bool = False
     landmark: int = 0
@@ -65,14 +73,13 @@ class Token:
 def _names_furniture(names: str, in_landmark: bool) -> bool:
     for name in names.split():
         parts = [part.lower() for part in _NAME_PART.findall(name)]
-        if _QUALIFIERS.isdisjoint(parts) and (
-            not _FURNITURE_NAMES.isdisjoint(parts) or (parts[-2:] in (["header"], ["site", "header"]) and not in_landmark)
-        ):
+        is_page_header = parts[-1:] == ["header"] and _ARTICLE_NAMES.isdisjoint(parts) and not in_landmark
+        if _QUALIFIERS.isdisjoint(parts) and (is_page_header or not _FURNITURE_NAMES.isdisjoint(parts)):
             return True
     return False
 
 
-def _kind(name: str) -> str:
+def element_kind(name: str) -> str:
     return "inline" if name in _INLINE else "prose" if name in _PROSE else "layout"
 
 
@@ -88,7 +95,7 @@ def _enter(outer: Place, name: str, attribute_text: str, number: int, trust_name
         is_main |= attributes.get("role") == "main"
     return Place(
         name,
-        outer.block if name in _INLINE else _kind(name),
+        outer.block if name in _INLINE else name,
         is_furniture,
         outer.is_link or name == "a",
         number if (is_main or name == "article") and not outer.in_article else outer.landmark,
@@ -101,7 +108,7 @@ class _Reader:
 
     def __init__(self, wrappers: frozenset[int]):
         self.tokens: list[Token] = []
-        self.headline_wrappers: frozenset[int] | None = None
+        self.wrappers_of: dict[str, frozenset[int]] = {}
         self._wrappers = wrappers
         self._open, self._opened_at, self._depths = [Place()], [0], Counter()
 
@@ -116,7 +123,7 @@ class _Reader:
         return place
 
     def _add_tag(self, name: str, place: Place) -> None:
-        self.tokens.append(Token(_kind(name), "" if name in _INLINE else " ", 0, place))
+        self.tokens.append(Token(element_kind(name), "" if name in _INLINE else " ", 0, place))
 
     def text(self, text: str) -> None:
         if "&" in text:
@@ -135,8 +142,8 @@ class _Reader:
             self._open.append(place)
             self._opened_at.append(number)
             self._depths[name] += 1
-        if self.headline_wrappers is None and name in ("article", "main", "h1"):
-            self.headline_wrappers = frozenset(self._opened_at)
+        if name in _SIGNS_OF_CONTENT and name not in self.wrappers_of:
+            self.wrappers_of[name] = frozenset(self._opened_at)
 
     def end_tag(self, name: str) -> None:
         self._add_tag(name, self._close_through(name) if self._depths[name] else self._open[-1])
@@ -154,17 +161,36 @@ class _Reader:
         return self.tokens
 
 
+def _mark_blocks(tokens: list[Token]) -> None:
+    """A block of nothing but links is a menu entry, and a layout element with words of its own is a "box"."""
+    edges = [place for place, token in enumerate(tokens) if token.kind in ("prose", "layout")]
+    for start, end in pairwise(edges):
+        worded = [token.place for token in tokens[start:end] if token.words and any(map(str.isalnum, token.text))]
+        if not worded or worded[0].is_furniture or worded[0].block in _RUNNING_TEXT:
+            continue
+        own_tags = [tag for tag in (tokens[start], tokens[end]) if tag.place.name == worded[0].block]
+        if all(place.is_link for place in worded):
+            for token in [*own_tags, *tokens[start + 1 : end]]:
+                token.place = token.place._replace(is_furniture=True)
+        elif element_kind(worded[0].block) == "layout":
+            for tag in own_tags:
+                tag.kind = "box"
+
+
 def tokenize(html: str | None) -> list[Token]:
     """A page's tags and text in order, without comments, scripts, styles and the title.
 
-    If every word looks like furniture, the page is read again without trusting the names of the elements
-    around its first article or headline, since some sites wrap everything in a form or a named layout.
+    If there is no paragraph and hardly a word outside the furniture, the page is read again without trusting
+    the names of the elements around its content, since some sites wrap it all in a form or a named layout.
     """
     html = (html or "").removeprefix("\N{BYTE ORDER MARK}")
     reader = _Reader(frozenset())
     tokens = reader.read(html)
-    if reader.headline_wrappers and not any(token.words and not token.place.is_furniture for token in tokens):
-        return _Reader(reader.headline_wrappers).read(html)
+    plain = [token for token in tokens if token.words and not token.place.is_furniture]
+    is_bare = 20 * sum(token.words for token in plain) < sum(token.words for token in tokens)
+    if reader.wrappers_of and is_bare and not any(token.place.block == "p" for token in plain):
+        tokens = _Reader(reader.wrappers_of[min(reader.wrappers_of, key=_SIGNS_OF_CONTENT.index)]).read(html)
+    _mark_blocks(tokens)
     return tokens
 
 

@@ -26,6 +26,9 @@ PAGES = {
     "teased": f"<main><article><p>Other story</p></article><article>{STORY}</article></main>",
     "wrapped": f"<body class=sidebar><form><div class='has-sidebar'>{STORY}</div><footer>Foot</footer></form>",
     "scripted": f"<TITLE>T</TITLE><script>'</p><p>x'</script><style>a>b{{}}</style><!-- <p>x -->{STORY}<p hidden>x",
+    "boxed": f"<div><a>Home</a> | <a>News</a></div><div><div>Title {FIRST}</div><div>{SECOND} End.</div></div>",
+    "linked": f"<article>{LINKS}{STORY.replace('Title', '<a>Title</a>')}{LINKS}</article>",
+    "misnamed": f"<a>Skip</a><div class=sidebar-layout><main>{STORY}</main><div class=sidebar>{SECOND}</div></div>",
     "tabled": f"<table><tr><td class=menu>{LINKS}<td>{STORY}<td class=sidebar>{SECOND}</table>",
 }
 
