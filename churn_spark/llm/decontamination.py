@@ -172,14 +172,22 @@ def with_contamination(
 
 
 def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, max_coverage: float = 0.5, text_col: str = "text"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    max_coverage: float = 0.5,
+    text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
-    """The documents with the spans of ``with_contamination`` cut from their texts, and no other change.
+    """The documents with the spans of ``with_contamination`` cut from their texts. Clean rows stay as they are.
 
-    A document goes altogether if the spans cover more than ``max_coverage`` of its words.
+    A document goes altogether if the spans cover more than ``max_coverage`` of its words. Where a text is
+    cut, its number of characters in ``length_col`` is corrected.
     """
     name = unused_name(documents, "findings")
     rows = _with_findings(documents, name, text_col, _item_blocks(_items(benchmark), window_words, BLOCK_BYTES))
     findings = F.col(name)
     kept = rows.where(findings["n_hit"] <= max_coverage * findings["n_words"])
+    if length_col:
+        kept = kept.withColumn(length_col, F.coalesce(F.length(findings["clean_text"]), column(length_col)))
     return kept.withColumn(text_col, F.coalesce(findings["clean_text"], column(text_col))).drop(name)
