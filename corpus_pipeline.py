@@ -5,7 +5,6 @@ all that the stage before it kept. All but the last return the columns that they
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churn_spark.llm.decontamination import decontaminate
 from churn_spark.llm.jobs import SHARDS, SOURCE_WEIGHTS, quality_labels, read
@@ -28,8 +27,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of test items out, drop documents that are mostly such, and count the characters anew."""
-    return decontaminate(docs, read(spark, sf_dir, "benchmark")).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut passages of test items out, and drop documents that are mostly such. Null texts and clean rows all stay."""
+    return decontaminate(docs, read(spark, sf_dir, "benchmark"), length_col="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
