@@ -115,7 +115,7 @@ class Mixture:
         contents = F.xxhash64(self._id, self._source.isNull(), self._source, self._text)
         return F.struct(self._id.alias("id"), contents.alias("hash"))
 
-    def _with_plan(self, documents: DataFrame, name: str) -> DataFrame:
+    def _plan(self, documents: DataFrame, name: str) -> DataFrame:
         source = F.struct(self._source.alias("name")).alias("source")
         sized = documents.select(source, self._unit.alias("unit"), word_count(self._text).alias("size"))
         units = Table(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")), "units").rows
@@ -125,8 +125,10 @@ class Mixture:
         chances = units.join(sources.lookup, "source").select("source", "unit", "rows", "size", (rate % 1).alias("chance"))
         drawn = _balanced_sample(chances, self._seed, self._block_units).join(sources.lookup, "source")
         copies = (F.floor(rate) + F.col("chance")).cast("int").alias("copies")
-        plan = drawn.select("unit", F.struct("size", "source_size", "target", copies).alias(name))
-        return with_lookup(documents, self._unit, Table(plan, "mixture"))
+        return drawn.select("unit", F.struct("size", "source_size", "target", copies).alias(name))
+
+    def _with_plan(self, documents: DataFrame, name: str) -> DataFrame:
+        return with_lookup(documents, self._unit, Table.built_by(lambda: self._plan(documents, name), "mixture"))
 
     def with_copies(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, ``size``, ``copies``, and the source's ``source_size`` and ``target``."""

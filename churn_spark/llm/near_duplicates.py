@@ -215,7 +215,8 @@ def near_duplicate_classes(
     are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = one_row_per_id(_texts(documents, id_col, text_col), "node", "text")
-    return _classes(texts, minhash, tile_documents).withColumnRenamed("node", id_col)
+    classes = Table.built_by(lambda: _classes(texts, minhash, tile_documents), "classes")
+    return classes.rows.withColumnRenamed("node", id_col)
 
 
 def drop_near_duplicates(
@@ -223,6 +224,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row of each class that ``near_duplicate_classes`` keeps, with all its columns unchanged."""
     unique, name = one_row_per_id(documents, id_col, text_col), unused_name(documents, "dropped_id")
-    classes = _classes(_texts(unique, id_col, text_col), minhash, TILE_DOCUMENTS)
-    dropped = Table(classes.where("NOT kept").select(F.col("node").alias(name)), "dropped")
+    texts = _texts(unique, id_col, text_col)
+    dropped = Table.built_by(
+        lambda: _classes(texts, minhash, TILE_DOCUMENTS).where("NOT kept").select(F.col("node").alias(name)), "dropped"
+    )
     return unique.join(dropped.lookup, column(id_col) == F.col(name), "anti")

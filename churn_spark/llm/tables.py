@@ -2,9 +2,11 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 4,
 }
+_working_tables: ContextVar[list["Table"]] = ContextVar("working_tables")
 
 
 @contextmanager
@@ -43,9 +46,24 @@ class Table:
     def __init__(self, rows: DataFrame, purpose: str, bucket_by: str | None = None):
         self._spark = rows.sparkSession
         self._folder = scratch_folder(self._spark, purpose)
+        _working_tables.get([]).append(self)
         with _releasing_shuffles(self._spark):
             self.rows = self._write_buckets(rows, bucket_by) if bucket_by else self._write(rows)
 
+    @classmethod
+    def built_by(cls, build: Callable[[], DataFrame], purpose: str) -> Self:
+        """The rows that ``build`` returns. The tables that it made on the way are discarded."""
+        working = []
+        token = _working_tables.set(working)
+        try:
+            rows = build()
+        finally:
+            _working_tables.reset(token)
+        result = cls(rows, purpose)
+        for table in working:
+            table.discard()
+        return result
+
     def _write(self, rows: DataFrame) -> DataFrame:
         rows.write.options(**_PARQUET_OPTIONS).parquet(self._folder)
         return self._spark.read.schema(rows.schema).parquet(self._folder)
