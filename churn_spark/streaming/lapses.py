@@ -28,7 +28,8 @@ LAPSE_AFTER = timedelta(days=MAX_IDLE_DAYS + 1)
 # Times cross over to Python as microseconds, which no time zone can touch.
 _MICROSECOND = timedelta(microseconds=1)
 _LAPSE = LAPSE_AFTER // _MICROSECOND
-_SPANS = "company_id bigint, customer_id bigint, start bigint, end bigint"
+_SPAN_COLUMNS = [*CUSTOMER_KEY, "start", "end"]
+_SPANS = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +41,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = batch["tx_ts"].cast(pa.int64()).to_numpy()
         orders = pa.table({name: batch[name] for name in CUSTOMER_KEY} | {"stretch": times // _LAPSE, "time": times})
         spans = orders.group_by([*CUSTOMER_KEY, "stretch"], use_threads=False).aggregate([("time", "min"), ("time", "max")])
-        yield from spans.drop_columns("stretch").rename_columns([*CUSTOMER_KEY, "start", "end"]).to_batches()
+        yield from spans.drop_columns("stretch").rename_columns(_SPAN_COLUMNS).to_batches()
 
 
 def merge_spells(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -60,7 +61,8 @@ def _revise(key: tuple, stretches: Iterator[pd.DataFrame], state: GroupState) ->
     spells = merge_spells([*known, *(tuple(row[2:]) for frame in stretches for row in frame.to_numpy().tolist())])
     if spells != known:
         state.update(tuple(map(list, zip(*spells, strict=True))))
-        yield pd.DataFrame([(*key, *spell) for spell in spells])
+        # As objects, because Spark pads these rows with nulls, which would turn integers into floats.
+        yield pd.DataFrame([(*key, *spell) for spell in spells], columns=_SPAN_COLUMNS, dtype=object)
 
 
 def _moment(name: str) -> Column:
