@@ -29,7 +29,9 @@ def averaging(models: Sequence[Model], features: tuple[str, ...]) -> Classifier:
     """Flags a row if the mean of the models' probabilities does."""
     if not models:
         raise LookupError("There is no model to average")
-    return Classifier(features, lambda rows: rows.withColumn(PREDICTION, prediction(sum(map(probability, models)) / len(models))))
+    return Classifier(
+        features, lambda rows: rows.withColumn(PREDICTION, prediction(sum(map(probability, models)) / len(models)))
+    )
 
 
 def _predict_with_mllib(rows: DataFrame, model: Transformer, features: Sequence[str]) -> DataFrame:

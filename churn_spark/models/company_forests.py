@@ -71,7 +71,9 @@ def _best_splits(samples: DataFrame, class_weights: DataFrame, family: Family) -
     best = cuts.groupBy(*node, "feature_no").agg(F.min(F.when(F.col("threshold").isNotNull(), split)).alias("split"))
     lot = F.struct(F.xxhash64(F.lit(SEED), "tree_no", "node_no", "feature_no").alias("lot"), "split")
     drawn = F.sort_array(F.collect_list(F.when(F.col("split").isNotNull(), lot)))["split"]
-    return best.groupBy(*node).agg(F.array_min(F.slice(drawn, 1, features_per_split(len(family.features)))).alias("split"))
+    return best.groupBy(*node).agg(
+        F.array_min(F.slice(drawn, 1, features_per_split(len(family.features)))).alias("split")
+    )
 
 
 def _child_no(side: str) -> Column:

@@ -44,7 +44,9 @@ def save_company_models(commit: Commit, nodes: DataFrame) -> CompanyModels:
     features_name, nodes_name = _SCHEMAS
     nodes = commit.replace(nodes_name, nodes.hint("rebalance", "company_id"))
     names = F.posexplode(F.lit(list(WEEKLY.features))).alias("feature_no", "feature")
-    features = nodes.select("company_id").distinct().select("*", names, F.lit(0.0).alias("mean"), F.lit(1.0).alias("scale"))
+    features = nodes.select("company_id").distinct().select(
+        "*", names, F.lit(0.0).alias("mean"), F.lit(1.0).alias("scale")
+    )
     return CompanyModels(commit.replace(features_name, features), nodes)
 
 
@@ -95,7 +97,9 @@ def score_by_company(
     values = F.create_map(*[part for name in WEEKLY.features for part in (F.lit(name), F.col(name).cast("double"))])
     point = F.transform("scaler", lambda of: (values[of["feature"]] - of["mean"]) / of["scale"]).alias("point")
     shard = F.pmod(F.xxhash64("customer_id"), "n_shards").alias("shard")
-    sharded = materialize(salted_lookup(rows, companies, "company_id", "customer_id").select(*rows.columns, point, shard))
+    sharded = materialize(
+        salted_lookup(rows, companies, "company_id", "customer_id").select(*rows.columns, point, shard)
+    )
     forests = models.nodes.join(companies.drop("scaler"), "company_id").withColumn(
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_shards") - 1))
     )

@@ -31,13 +31,17 @@ def with_prompts(scored: DataFrame, model: Model) -> DataFrame:
 def with_prompt_ids(prompted: DataFrame, service: TextService, system: str) -> DataFrame:
     """Add ``prompt_id``, a digest of all that decides a reply: who is asked, in what role, and what."""
     asked = hashlib.sha256(repr((identity_of(service), system)).encode()).hexdigest()
-    return prompted.withColumn("prompt_id", F.when(F.col("prompt") != "", F.sha2(F.concat(F.lit(asked), "prompt"), 256)))
+    return prompted.withColumn(
+        "prompt_id", F.when(F.col("prompt") != "", F.sha2(F.concat(F.lit(asked), "prompt"), 256))
+    )
 
 
 def with_notices(prompted: DataFrame) -> DataFrame:
     """The ``recommendations`` and ``status`` of each row when there is no service to ask."""
     has_prompt = F.col("prompt") != ""
-    notice, status = F.when(has_prompt, UNAVAILABLE_NOTICE).otherwise(""), F.when(has_prompt, UNAVAILABLE).otherwise(SKIPPED)
+    notice, status = F.when(
+        has_prompt, UNAVAILABLE_NOTICE
+    ).otherwise(""), F.when(has_prompt, UNAVAILABLE).otherwise(SKIPPED)
     return prompted.withColumns({"recommendations": notice, "status": status})
 
 

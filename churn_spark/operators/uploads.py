@@ -32,7 +32,9 @@ _DESCRIPTION = ["upload_id", "file_name", "is_malformed", "width", "position", "
 def with_header_layout(rows: DataFrame, header: Column, features: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """Add what a header record says: its ``width``, each wanted column's ``position``, and the ``missing_columns``."""
     names = F.col("_names")
-    positions = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in (*features, *texts, PREDICTION)]
+    positions = [
+        (F.array_position(names, name) - 1).cast("int").alias(name) for name in (*features, *texts, PREDICTION)
+    ]
     layout = {
         "width": F.size(names),
         "position": F.struct(*positions),
@@ -89,7 +91,9 @@ def parse_lines(
     the first of equal names counts, and a short record ends in empty values.
     """
     line_no = F.when(F.col("offset") > 0, F.col("part_no") * lines_per_part + F.col("offset")).otherwise(0)
-    lines = _parts(uploads, features, lines_per_part).select("*", F.posexplode_outer("records").alias("offset", "record"))
+    lines = _parts(uploads, features, lines_per_part).select(
+        "*", F.posexplode_outer("records").alias("offset", "record")
+    )
     texts = with_texts(lines.withColumn("line_no", line_no), (*features, *TEXT_COLUMNS))
 
     def n_filled() -> Column:

@@ -74,5 +74,7 @@ def scheduled_refresh(
         customers = score(features.with_lifetime_features(store.read(SUMMARY), as_of), lifetime_model)
         counts = _company_counts(store.read(_NEW_ORDERS).where(F.col("run_date") == run_date), customers, weeks, report)
         with store.commit(last_run_date=run_date.isoformat()) as commit:
-            commit.upsert(_RUN_COUNTS, counts.select(F.lit(run_date).alias("run_date"), "*"), ["run_date", "company_id"])
+            commit.upsert(
+                _RUN_COUNTS, counts.select(F.lit(run_date).alias("run_date"), "*"), ["run_date", "company_id"]
+            )
     return store.read(_RUN_COUNTS)

@@ -42,7 +42,9 @@ class Rollup:
         """Replace the table by the feed's totals, added to any ``existing`` rows. Returns the orders counted."""
         orders = rollups.countable_orders(feed)
         increments = self.as_rows(orders)
-        rows = rollups.combine_rows(increments.limit(0) if existing is None else existing, increments, self.key, self.totals())
+        rows = rollups.combine_rows(
+            increments.limit(0) if existing is None else existing, increments, self.key, self.totals()
+        )
         commit.replace(self.table, rows.withColumn("load_no", F.lit(1)), self.partition_by)
         commit.replace(self._seen, feed.select("tx_id").distinct())
         commit.replace(QUARANTINED_ORDERS, rollups.distinct_orders(rollups.unattributable_orders(feed)))

@@ -78,7 +78,9 @@ def score_csv_export(
     lines = materialize(exports.score_export_lines(csv_files.read_lines(spark, source), model, records_per_part))
     files = uploads.as_part_files(lines, F.concat("file_name", F.lit(".scored")))
     replace_parts(files, output_dir or scratch_folder(spark, "scored-exports"))
-    return lines.where("line_no > 0").select("file_name", "customer_id", "segment", *LIFETIME.features, "note", PREDICTION)
+    return lines.where("line_no > 0").select(
+        "file_name", "customer_id", "segment", *LIFETIME.features, "note", PREDICTION
+    )
 
 
 def score_explained(

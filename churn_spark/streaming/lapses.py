@@ -40,7 +40,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         times = batch["tx_ts"].cast(pa.int64()).to_numpy()
         orders = pa.table({name: batch[name] for name in CUSTOMER_KEY} | {"stretch": times // _LAPSE, "time": times})
-        spans = orders.group_by([*CUSTOMER_KEY, "stretch"], use_threads=False).aggregate([("time", "min"), ("time", "max")])
+        spans = orders.group_by([*CUSTOMER_KEY, "stretch"], use_threads=False).aggregate(
+            [("time", "min"), ("time", "max")]
+        )
         yield from spans.drop_columns("stretch").rename_columns(_SPAN_COLUMNS).to_batches()
 
 

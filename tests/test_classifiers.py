@@ -35,8 +35,12 @@ def test_importances_come_before_coefficients_and_shuffling_last(spark, medium):
 
 
 def test_bundles_and_mllib_models_rank_their_own_features(spark, small, weekly_model):
-    assert top_two(spark, small, weekly_model)[:2] == (weekly_model.factors[0].caption, weekly_model.factors[0].importance)
-    vectors = VectorAssembler(inputCols=WEEKLY.features, outputCol="x").transform(complete_records(spark, small, WEEKLY, AS_OF))
+    assert top_two(spark, small, weekly_model)[:2] == (
+        weekly_model.factors[0].caption, weekly_model.factors[0].importance
+    )
+    vectors = VectorAssembler(inputCols=WEEKLY.features, outputCol="x").transform(
+        complete_records(spark, small, WEEKLY, AS_OF)
+    )
     model = LogisticRegression(featuresCol="x", labelCol=LABEL, maxIter=5).fit(vectors)
     explained = explain_any_classifier(spark, small, classifier=model)
     assert explained.first().importance_1 == np.abs(model.coefficients.toArray()).max()

@@ -37,7 +37,10 @@ def models(spark, rows, tmp_path_factory):
 
 
 def test_each_company_learns_its_own_rule(rows, models, weekly_model):
-    assert_same_rows(models.nodes.where("node_no = 0 AND company_id < 4").groupBy("company_id").count().drop("company_id"), [(200,)] * 3)
+    assert_same_rows(
+        models.nodes.where("node_no = 0 AND company_id < 4").groupBy("company_id").count().drop("company_id"),
+        [(200,)] * 3,
+    )
     scored = per_company.score_by_company(rows, models, weekly_model, max_rows_per_task=400).toPandas()
     assert len(scored) == 2710 and (scored.model_scope == "own").all()
     is_right = (scored[PREDICTION] == scored[LABEL])[scored.company_id < 4]
@@ -64,8 +67,12 @@ def test_a_forest_depends_on_neither_other_companies_nor_partitioning(rows, mode
 
 
 def test_stored_company_forests_score_with_their_own_feature_order_and_scaler(spark, medium):
-    scalers = pq.read_table(f"{medium}/company_model_features.parquet").to_pandas().set_index(["company_id", "feature_no"])
-    nodes = pq.read_table(f"{medium}/company_forest_nodes.parquet").to_pandas().set_index(["company_id", "tree_no", "node_no"])
+    scalers = pq.read_table(f"{medium}/company_model_features.parquet").to_pandas().set_index(
+        ["company_id", "feature_no"]
+    )
+    nodes = pq.read_table(f"{medium}/company_forest_nodes.parquet").to_pandas().set_index(
+        ["company_id", "tree_no", "node_no"]
+    )
     scalers, nodes = ({row.Index: row for row in table.itertuples()} for table in (scalers, nodes))
 
     def walk(customer, tree_no: int) -> float:
@@ -76,7 +83,9 @@ def test_stored_company_forests_score_with_their_own_feature_order_and_scaler(sp
             node = nodes[customer.company_id, tree_no, node.left_no if goes_left else node.right_no]
         return node.weight_1 / (node.weight_0 + node.weight_1)
 
-    scored = scoring.score_per_company(spark, medium).join(features.weekly_features(spark, medium), ["company_id", "customer_id"])
+    scored = scoring.score_per_company(spark, medium).join(
+        features.weekly_features(spark, medium), ["company_id", "customer_id"]
+    )
     customers = scored.collect()
     assert {row.model_scope for row in customers} == {"own", "shared"}
     for customer in customers:

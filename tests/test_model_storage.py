@@ -31,7 +31,9 @@ def test_saving_replaces_only_its_own_family(spark, small, out, lifetime_model,
     assert_matches_sql(scoring.customer_risk_table(spark, small, model_dir=out), small, scoring_sql.CUSTOMER_RISK_TABLE)
 
 
-def test_saving_beside_plain_tables_leaves_their_other_models_loadable(spark, small, tmp_path, lifetime_model, linear_model):
+def test_saving_beside_plain_tables_leaves_their_other_models_loadable(
+    spark, small, tmp_path, lifetime_model, linear_model
+):
     source = make_source(tmp_path, small)
     save_model(Store(spark, source), replace(linear_model, intercept=9.0))
     folder = ModelFolder(spark, source)

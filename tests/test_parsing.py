@@ -188,7 +188,9 @@ def test_a_large_export_keeps_its_text_and_survives_bad_values(spark, small, tmp
 
 def test_exports_are_split_inside_quoted_values_and_a_rerun_replaces_their_parts(spark, small, tmp_path, out):
     rng, written, folder = random.Random(9), io.StringIO(), tmp_path / "my exports"
-    notes = ["".join(rng.choices(["\n", "\n", '"', f"\nx,{LOYAL}\n", "\\", "店"], k=rng.randrange(9))) for _ in range(400)]
+    notes = [
+        "".join(rng.choices(["\n", "\n", '"', f"\nx,{LOYAL}\n", "\\", "店"], k=rng.randrange(9))) for _ in range(400)
+    ]
     rows = [["note", *LIFETIME.features], *([note, *LAPSED.split(",")] for note in notes)]
     csv.writer(written).writerows(rows)
     folder.mkdir()
@@ -198,7 +200,9 @@ def test_exports_are_split_inside_quoted_values_and_a_rerun_replaces_their_parts
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
 
     def run() -> list:
-        return scoring.score_csv_export(session, str(folder), model_dir=small, output_dir=out, records_per_part=150).collect()
+        return scoring.score_csv_export(
+            session, str(folder), model_dir=small, output_dir=out, records_per_part=150
+        ).collect()
 
     others = [(None, "NA", " +2 ", "2.0", "8", "9e1", "360", None, 0), (None, None, "7d", *[None] * 6)]
     expected = [("a é.csv", None, None, *LAPSED.split(","), note or None, 1) for note in notes]

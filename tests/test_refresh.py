@@ -37,5 +37,7 @@ def test_overlapping_stopped_and_repeated_runs_count_each_order_once(spark, smal
     assert_same_rows(run(second, 24), expected)
     assert_same_rows(run(first, 17), expected)
     assert_same_rows(Store(spark, out).read(QUARANTINED_ORDERS).select("tx_id"), [(101,)])
-    reported = [row for path in Path(out, "report").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    reported = [
+        row for path in Path(out, "report").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())
+    ]
     assert [(row["customer_id"], row["last12weeks_order_total"]) for row in reported] == [("2", "10.0")]

@@ -139,9 +139,14 @@ def test_a_restart_asks_only_for_what_failed_or_was_never_stored(spark, lifetime
 def test_companies_share_calls_and_only_another_service_is_asked_again(spark, medium, tmp_path, out):
     for name, identity in [("first", "a"), ("again", "a"), ("other", "b")]:
         service = recording_service(tmp_path / name, identity=identity)
-        prompts = [row.prompt for row in advice.company_recommendations(spark, medium, output_dir=out, service=service).collect()]
+        prompts = [
+            row.prompt
+            for row in advice.company_recommendations(spark, medium, output_dir=out, service=service).collect()
+        ]
     assert len(prompts) > len(set(prompts))
-    assert [len(calls(tmp_path / name)) for name in ("first", "again", "other")] == [len(set(prompts)), 0, len(set(prompts))]
+    assert [len(calls(tmp_path / name)) for name in ("first", "again", "other")] == [
+        len(set(prompts)), 0, len(set(prompts))
+    ]
 
 
 def test_services_without_an_identity_are_told_apart_by_their_state():

@@ -123,7 +123,9 @@ def test_every_upload_is_either_written_back_or_rejected_and_commits_do_not_grow
 
 def test_every_stream_follows_a_table_that_grows_from_one_file_to_three(spark, small, tables, tmp_path):
     def follow(name: str) -> None:
-        table = {"stream_score": REQUESTS, "stream_request_monitor": REQUESTS, "stream_score_uploads": UPLOADS}.get(name, FEED)
+        table = {
+            "stream_score": REQUESTS, "stream_request_monitor": REQUESTS, "stream_score_uploads": UPLOADS
+        }.get(name, FEED)
         session, weekly = spark.newSession(), {WEEKLY_TABLE: tables[WEEKLY_TABLE]}
         source = make_source(tmp_path / name, small, **weekly)
         Path(source, f"{table}.parquet").mkdir()

@@ -96,7 +96,9 @@ def test_the_same_rows_in_another_layout_give_the_same_forest(spark, small):
 
 def test_the_bound_on_training_rows_samples_each_class_and_still_scores_everyone(spark, small, out):
     rows = spark.range(1000).withColumn(LABEL, (F.col("id") < 100).cast("int"))
-    sample, again = (fitting.bounded_sample(table, LABEL, {0: 900, 1: 100}, 50)[0] for table in (rows, rows.repartition(3)))
+    sample, again = (
+        fitting.bounded_sample(table, LABEL, {0: 900, 1: 100}, 50)[0] for table in (rows, rows.repartition(3))
+    )
     assert_same_rows(sample.groupBy(LABEL).count(), [(0, 45), (1, 5)])
     assert_same_rows(sample, again)
 

@@ -45,7 +45,9 @@ def models(spark, tmp_path_factory) -> str:
     for family, nodes in [(WEEKLY, WEEKLY_TREE), (LIFETIME, LIFETIME_TREE)]:
         size = len(family.features)
         trees = Trees.from_table(arrow_table(NODE_SCHEMA, [(0, node_no, *node) for node_no, node in enumerate(nodes)]))
-        save_model(store, Model(family.name, family.name, FOREST, Scaler(family.features, (0.0,) * size, (1.0,) * size), trees))
+        save_model(
+            store, Model(family.name, family.name, FOREST, Scaler(family.features, (0.0,) * size, (1.0,) * size), trees)
+        )
     return store.root
 
 
@@ -59,7 +61,9 @@ def order(tx_id: int, customer_id: int | None, placed: str) -> tuple:
 
 def test_factor_shares_lie_between_0_and_100_even_if_the_second_factor_lowers_the_risk(spark, tmp_path, models):
     shares = steps.factor_shares(spark, make_source(tmp_path, customer_tx_weekly=CUSTOMERS), model_dir=models)
-    assert_same_rows(shares, [(1, 1, 1, COUNT, 100.0), (1, 1, 2, TOTAL, 0.0), (1, 2, 1, COUNT, 80.0), (1, 2, 2, TOTAL, 20.0)])
+    assert_same_rows(
+        shares, [(1, 1, 1, COUNT, 100.0), (1, 1, 2, TOTAL, 0.0), (1, 2, 1, COUNT, 80.0), (1, 2, 2, TOTAL, 20.0)]
+    )
 
 
 def test_revenue_at_risk(spark, tmp_path, models):
@@ -69,7 +73,9 @@ def test_revenue_at_risk(spark, tmp_path, models):
 
 def test_feed_rescore(spark, tmp_path, models):
     summary = [(1, customer_id, "2025-01-01", "2025-02-01", 3, 30) for customer_id in (1, 2)]
-    feed = [order(1, 1, "2025-08-20"), order(1, 1, "2025-08-20"), order(2, 3, "2025-03-01"), order(3, None, "2025-08-20")]
+    feed = [
+        order(1, 1, "2025-08-20"), order(1, 1, "2025-08-20"), order(2, 3, "2025-03-01"), order(3, None, "2025-08-20")
+    ]
     source = make_source(tmp_path, customer_tx_summary=summary, customer_tx_feed=feed)
     assert_same_rows(scoring.feed_rescore(spark, source, model_dir=models), [(1, 1, 1, 0.8, 0.2), (1, 3, 1, None, 0.8)])
 
@@ -105,7 +111,9 @@ def test_churn_survival(spark, tmp_path):
 
 def test_lapse_threshold_sweep(spark, tmp_path):
     # Silences of 30 and 91 days that end in a return, and one of 114 days that has not ended.
-    feed = [order(n, 1, day) for n, day in enumerate(["2025-01-01", "2025-01-31", "2025-01-31", "2025-05-02", "2025-09-01"])]
+    feed = [
+        order(n, 1, day) for n, day in enumerate(["2025-01-01", "2025-01-31", "2025-01-31", "2025-05-02", "2025-09-01"])
+    ]
     expected = [*((1, limit, 3, 2, 1, 0.5) for limit in (30, 60, 90)), (1, 120, 3, 0, 0, None), (1, 180, 3, 0, 0, None)]
     assert_same_rows(lifecycle.lapse_threshold_sweep(spark, make_source(tmp_path, customer_tx_feed=feed)), expected)
 
@@ -113,15 +121,25 @@ def test_lapse_threshold_sweep(spark, tmp_path):
 def test_source_quality_audit(spark, tmp_path):
     sound = (1, 1, "2025-01-01", "2025-02-01", 2, 20)
     summary = [sound, sound, (1, 1, "2025-03-01", "2025-02-01", 2, -1), (1, 2, None, "2025-08-24T06:01", 1, 5)]
-    weekly = [week(1, "2025-08-24"), week(1, "2025-08-24", 2), week(1, "2025-08-30"), week(2, None, -1), week(2, None, -1)]
-    audit = quality.source_quality_audit(spark, make_source(tmp_path, customer_tx_summary=summary, customer_tx_weekly=weekly))
-    assert_same_rows(audit, [("customer_tx_summary", 1, 4, 1, 1, 1, 1, 1, 1), ("customer_tx_weekly", 1, 5, 1, 1, 2, 2, 1, 1)])
+    weekly = [
+        week(1, "2025-08-24"), week(1, "2025-08-24", 2), week(1, "2025-08-30"), week(2, None, -1), week(2, None, -1)
+    ]
+    audit = quality.source_quality_audit(
+        spark, make_source(tmp_path, customer_tx_summary=summary, customer_tx_weekly=weekly)
+    )
+    assert_same_rows(
+        audit, [("customer_tx_summary", 1, 4, 1, 1, 1, 1, 1, 1), ("customer_tx_weekly", 1, 5, 1, 1, 2, 2, 1, 1)]
+    )
 
 
 def test_weeks_until_churned(spark, tmp_path):
     weekly = [week(1, "2025-06-08", 1, 10), week(1, "2025-08-17", 1, 60), week(2, "2025-08-17", 5, 49.99)]
     weekly += [week(3, "2025-06-01", 2, 50)]
-    expected = [(1, 1, 2, date(2025, 9, 7), "orders"), (1, 2, 0, date(2025, 8, 24), "spend"), (1, 3, 1, date(2025, 8, 31), "both")]
+    expected = [
+        (1, 1, 2, date(2025, 9, 7), "orders"),
+        (1, 2, 0, date(2025, 8, 24), "spend"),
+        (1, 3, 1, date(2025, 8, 31), "both"),
+    ]
     assert_same_rows(lifecycle.weeks_until_churned(spark, make_source(tmp_path, customer_tx_weekly=weekly)), expected)
 
 
