@@ -44,9 +44,8 @@ def save_company_models(commit: Commit, nodes: DataFrame) -> CompanyModels:
     features_name, nodes_name = _SCHEMAS
     nodes = commit.replace(nodes_name, nodes.hint("rebalance", "company_id"))
     names = F.posexplode(F.lit(list(WEEKLY.features))).alias("feature_no", "feature")
-    features = nodes.select("company_id").distinct().select(
-        "*", names, F.lit(0.0).alias("mean"), F.lit(1.0).alias("scale")
-    )
+    unscaled = {"mean": F.lit(0.0), "scale": F.lit(1.0)}
+    features = nodes.select("company_id").distinct().select("*", names).withColumns(unscaled)
     return CompanyModels(commit.replace(features_name, features), nodes)
 
 

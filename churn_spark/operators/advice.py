@@ -39,9 +39,8 @@ def with_prompt_ids(prompted: DataFrame, service: TextService, system: str) -> D
 def with_notices(prompted: DataFrame) -> DataFrame:
     """The ``recommendations`` and ``status`` of each row when there is no service to ask."""
     has_prompt = F.col("prompt") != ""
-    notice, status = F.when(
-        has_prompt, UNAVAILABLE_NOTICE
-    ).otherwise(""), F.when(has_prompt, UNAVAILABLE).otherwise(SKIPPED)
+    notice = F.when(has_prompt, UNAVAILABLE_NOTICE).otherwise("")
+    status = F.when(has_prompt, UNAVAILABLE).otherwise(SKIPPED)
     return prompted.withColumns({"recommendations": notice, "status": status})
 
 

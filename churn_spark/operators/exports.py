@@ -50,13 +50,11 @@ def score_export_lines(lines: DataFrame, model: Model, records_per_part: int = R
         raise ValueError("Missing columns: one of the files has no header")
 
     last_part = F.floor(F.greatest(F.col("records_in_all") - 2, F.lit(0)) / records_per_part)
-    parts = (
-        headers.withColumn("part_no", F.explode(F.sequence(F.lit(0).cast("long"), last_part))).drop("missing_columns")
-    )
+    part_no = F.explode(F.sequence(F.lit(0).cast("long"), last_part))
+    parts = headers.drop("missing_columns").withColumn("part_no", part_no)
     body = records.where("line_no > 0").withColumn("part_no", F.floor((F.col("line_no") - 1) / records_per_part))
     laid_out = body.join(parts.select(*_PART_KEY, "width", "position"), _PART_KEY).unionByName(parts)
-    texts = uploads.with_texts(laid_out, (*model.features, *TEXT_COLUMNS)).withColumn(
-        "as_sent", F.struct(*model.features)
-    )
-    scored = uploads.score_lines(texts.withColumns({name: parse_number(F.col(name)) for name in model.features}), model)
+    numbers = {name: parse_number(F.col(name)) for name in model.features} | {"as_sent": F.struct(*model.features)}
+    texts = uploads.with_texts(laid_out, (*model.features, *TEXT_COLUMNS))
+    scored = uploads.score_lines(texts.withColumns(numbers), model)
     return scored.select(*_PART_KEY, "line_no", "csv_line", *TEXT_COLUMNS, "as_sent.*", PREDICTION)

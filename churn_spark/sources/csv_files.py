@@ -39,9 +39,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``file_name`` is relative to the folder, and ``(split_start, line_key)`` gives a file's lines their order.
     """
     scan = spark.read.text(path, lineSep="\n", **_CSV_FILES)
-    file_path, root = _decoded_path(F.col("_metadata.file_path")), _decoded_path(
-        F.lit(Files(spark, path).uri.rstrip("/"))
-    )
+    file_path = _decoded_path(F.col("_metadata.file_path"))
+    root = _decoded_path(F.lit(Files(spark, path).uri.rstrip("/")))
     below_root = F.nullif(F.substr(file_path, F.length(root) + 2), F.lit(""))
     return scan.select(
         F.coalesce(below_root, F.substring_index(file_path, "/", -1)).alias("file_name"),

@@ -65,13 +65,14 @@ class Database:
         widths = [(span.greatest - span.least) // _HISTOGRAM_BUCKETS + 1 for span in spans]
 
         def choice(values: Iterable[int]) -> str:
-            return f"CASE {' '.join(f'WHEN {held} THEN {value}' for held, value in zip(holds, values, strict=True))} END"
+            branches = [f"WHEN {held} THEN {value}" for held, value in zip(holds, values, strict=True)]
+            return f"CASE {' '.join(branches)} END"
 
-        bucketed = (
-            f"SELECT {column} AS id, {choice(range(len(spans)))} AS span_no, FLOOR({column} / {choice(widths)}) AS bucket "
-            f"FROM {relation} WHERE {' OR '.join(holds)}"
+        query = (
+            f"SELECT MIN(id) AS lo, MAX(id) AS hi, COUNT(*) AS n FROM (SELECT {column} AS id, "
+            f"{choice(range(len(spans)))} AS span_no, FLOOR({column} / {choice(widths)}) AS bucket "
+            f"FROM {relation} WHERE {' OR '.join(holds)}) bucketed GROUP BY span_no, bucket"
         )
-        query = f"SELECT MIN(id) AS lo, MAX(id) AS hi, COUNT(*) AS n FROM ({bucketed}) bucketed GROUP BY span_no, bucket"
         return [_Span(*map(int, row)) for row in self._ask(spark, query)]
 
     def _cut_points(self, spark: SparkSession, relation: str, column: str) -> list[int]:

@@ -48,7 +48,7 @@ def ask(service: TextService | None, system: str, prompt: str) -> Reply:
 
 
 def identity_of(service: TextService) -> str:
-    """What tells a service's stored replies from another's: its ``identity``, or else a digest of its code and state."""
+    """What tells one service's stored replies from another's: its ``identity``, or a digest of its code and state."""
     return getattr(service, "identity", None) or hashlib.sha256(cloudpickle.dumps(service)).hexdigest()
 
 
