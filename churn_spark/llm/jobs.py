@@ -107,3 +107,17 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     pages = read(spark, source, "pages")
     extracted = with_main_text(pages, fit_token_weights(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    quality_selection,
+    document_perplexity,
+    near_duplicates,
+    repeated_passages,
+    benchmark_overlap,
+    source_mixture,
+    document_shards,
+    similar_embeddings,
+)

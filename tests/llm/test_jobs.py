@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from churn_spark.llm import jobs, jobs_sql
+from churn_spark.llm.__main__ import main
 from tests.llm.corpus import by_id
 from tests.support import assert_matches_sql
 
@@ -36,8 +37,9 @@ def test_languages_of_held_out_documents(spark, small):
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.97
 
 
-def test_shards_describe_every_document(spark, small):
-    sharded = by_id(jobs.document_shards(spark, small))
+def test_shards_from_the_command_line_describe_every_document(spark, small, out):
+    main(["document_shards", small, out])
+    sharded = by_id(spark.read.parquet(out))
     for document in jobs.read(spark, small, "documents").collect():
         row, encoded = sharded.pop(document.doc_id), document.text.encode()
         assert (row.size, row.text_crc32, row.law) == (len(encoded) + 1, zlib.crc32(encoded), "key")
