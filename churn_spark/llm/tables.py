@@ -124,7 +124,7 @@ def with_lookup(rows: DataFrame, key: Column, table: Table) -> DataFrame:
     first, *others = table.rows.columns
     key_name, name = unused_name(rows, "key"), unused_name(rows, "fields")
     found = table.lookup.select(F.col(first).alias(key_name), F.struct(*others).alias(name))
-    return unnested(rows.join(found, key == F.col(key_name), "left").drop(key_name), name)
+    return unnested(rows.withColumn(key_name, key).join(found, key_name, "left").drop(key_name), name)
 
 
 def uniform(*inputs: Column) -> Column:
