@@ -8,13 +8,17 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
 from churn_spark.llm.parcels import bucket_order, run_offsets
-from churn_spark.llm.words import combine, mix, offsets_of
+from churn_spark.llm.words import combine, offsets_of
+
+# A run has four fingerprints on average, and this many are compared in one step.
+_PROBE = 8
 
 
 def _runs(hashes: np.ndarray, run_count: int) -> np.ndarray:
@@ -27,13 +31,14 @@ def write_hash_array(folder: str, hashes: np.ndarray, values: np.ndarray, finger
     Every attempt of a task writes a file of its own, so a retry never meets half of one.
     """
     run_count = len(hashes) // 4 + 1
-    codes = pa.array(combine(*mix(values.astype(np.uint64).T))).dictionary_encode().indices.to_numpy()
-    distinct = np.zeros((codes.max() + 1, values.shape[1]), np.int64)
+    codes = pa.array(combine(*values.astype(np.uint64).T)).dictionary_encode().indices.to_numpy()
+    # The last code stands for zeros, the answer to a hash that is not stored.
+    distinct = np.zeros((codes.max() + 2, values.shape[1]), np.int64)
     distinct[codes] = values
     parts = {
         "directory": offsets_of(np.bincount(_runs(hashes, run_count), minlength=run_count)).astype(np.int32),
-        "fingerprints": hashes.astype(fingerprint),
-        "codes": codes.astype(np.min_scalar_type(len(distinct))),
+        "fingerprints": np.pad(hashes.astype(fingerprint), (0, _PROBE)),
+        "codes": np.append(codes, len(distinct) - 1).astype(np.min_scalar_type(len(distinct))),
         "values": distinct.ravel().astype(np.min_scalar_type(distinct.max())),
     }
     row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
@@ -64,18 +69,24 @@ class HashArray:
             parts = [part.values.to_numpy() for part in pa.ipc.open_file(file).get_batch(0).columns]
         self._directory, self._fingerprints, self._codes, self._values = parts
 
-    def find(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the hashes that are stored, and their values."""
-        runs = _runs(hashes, len(self._directory) - 1)
+    def _probe(self, places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """How far after each place its fingerprint stands, or ``_PROBE`` if it is not that near."""
+        stored = self._fingerprints
+        windows = np.ndarray(len(stored) - _PROBE + 1, f"V{_PROBE * stored.itemsize}", stored, strides=stored.strides)
+        equal = (windows[places].view(stored.dtype) == np.repeat(wanted, _PROBE)).view("<u8")
+        return np.bitwise_count((equal - np.uint64(1)) & ~equal) >> 3
+
+    def get(self, hashes: np.ndarray, width: int) -> np.ndarray:
+        runs, wanted = _runs(hashes, len(self._directory) - 1), hashes.astype(self._fingerprints.dtype)
         places, ends = self._directory.take(runs).astype(np.int64), self._directory[1:].take(runs)
-        wanted = hashes.astype(self._fingerprints.dtype)
-        searching = np.flatnonzero(self._fingerprints.take(places, mode="clip") != wanted)
+        steps = self._probe(places, wanted)
+        places += steps
+        searching = np.flatnonzero((steps == _PROBE) & (places < ends))
         while len(searching):
-            places[searching] = onward = places.take(searching) + 1
-            differs = self._fingerprints.take(onward, mode="clip") != wanted.take(searching)
-            searching = searching.compress(differs & (onward < ends.take(searching)))
-        found = np.flatnonzero(places < ends)
-        return found, self._values.reshape(-1, width).take(self._codes.take(places.take(found)), axis=0)
+            steps = self._probe(places[searching], wanted[searching])
+            places[searching] += steps
+            searching = searching[(steps == _PROBE) & (places[searching] < ends[searching])]
+        return self._values.reshape(-1, width).take(self._codes.take(np.where(places < ends, places, -1)), axis=0)
 
 
 class ShardedHashArray:
@@ -86,13 +97,17 @@ class ShardedHashArray:
 
     def get(self, hashes: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """The row of values for each hash, sought in its given shard; zeros where it is not stored."""
-        values = np.zeros((len(hashes), self._width), np.int64)
-        order = bucket_order(shards)
-        for asked in np.split(order, run_offsets(shards[order])[1:])[:-1]:
-            shard = int(shards[asked[0]])
-            if shard in self._files:
-                if shard not in self._opened:
-                    self._opened[shard] = HashArray(self._folder, self._files[shard])
-                found, stored = self._opened[shard].find(hashes.take(asked), self._width)
-                values[asked.take(found)] = stored
-        return values
+        order, found = bucket_order(shards), [np.zeros((0, self._width), np.uint8)]
+        hashes, shards = hashes.take(order), shards.take(order)
+        for start, end in pairwise(run_offsets(shards).tolist()):
+            found.append(self._get_from(int(shards[start]), hashes[start:end]))
+        original_order = np.empty_like(order)
+        original_order[order] = np.arange(len(order))
+        return np.concatenate(found).take(original_order, axis=0)
+
+    def _get_from(self, shard: int, hashes: np.ndarray) -> np.ndarray:
+        if shard not in self._files:
+            return np.zeros((len(hashes), self._width), np.uint8)
+        if shard not in self._opened:
+            self._opened[shard] = HashArray(self._folder, self._files[shard])
+        return self._opened[shard].get(hashes, self._width)

@@ -9,7 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.llm.ngram_counts import START, NgramCounts, count_ngrams, gram_keys, look_up_words, token_hashes
+from churn_spark.llm.ngram_counts import (
+    START,
+    NgramCounts,
+    count_ngrams,
+    extended_keys,
+    gram_keys,
+    look_up_words,
+    token_hashes,
+)
 from churn_spark.llm.parcels import BUCKET_RECORDS
 from churn_spark.llm.tables import column, with_fields
 from churn_spark.llm.words import offsets_of, run_sums, slices
@@ -43,36 +51,46 @@ class _Scorer:
             for order, counts in model.count_of_counts.items()
         }
 
-    def _interpolate(self, words: list[np.ndarray], lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each last word after the others, given that after one fewer, and if the context is known."""
-        grams, contexts, discount = self._orders[len(words)]
-        shares = self._model.share_of(words[-2]) if len(words) > 1 else 0
-        gram, context = gram_keys(words, len(lower)), gram_keys(words[:-1], len(lower))
-        count = grams.get(gram, self._model.shard_of(gram, shares))[:, 0]
-        total, ones, twos, more = contexts.get(context, self._model.shard_of(context, shares)).T
-        freed = discount[1] * ones + discount[2] * twos + discount[3] * more
-        mass = count - discount.take(count, mode="clip") + freed * lower
-        return np.divide(mass, total, out=lower.copy(), where=total > 0), total > 0
+    def _context_masses(self, order: int, keys: np.ndarray, shares: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's total count and how much of it the discounts free. An unknown context frees all of 1."""
+        _, contexts, discount = self._orders[order]
+        total, ones, twos, more = contexts.get(keys, self._model.shard_of(keys, shares)).T
+        return np.maximum(total, 1), discount[1] * ones + discount[2] * twos + discount[3] * more + (total == 0)
+
+    def _discounted_counts(self, order: int, keys: np.ndarray, shares: np.ndarray | int) -> np.ndarray:
+        grams, _, discount = self._orders[order]
+        counts = grams.get(keys, self._model.shard_of(keys, shares))[:, 0]
+        return counts - discount.take(np.minimum(counts, 3).astype(np.intp))
+
+    def _probabilities(self, distinct: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """Of the word ``distinct[which[i]]`` after those before it. What depends on one word is looked up once."""
+        nothing = gram_keys([], 1)
+        keys, shares = extended_keys(nothing, distinct), self._model.share_of(distinct)
+        total, freed = self._context_masses(1, nothing, 0)
+        probability = (self._discounted_counts(1, keys, 0) + freed / (self._model.vocabulary + 1)) / total
+        numbers, probability, previous = distinct.take(which), probability.take(which), np.roll(which, 1)
+        total, freed, keys, shares = (part.take(previous) for part in (*self._context_masses(2, keys, shares), keys, shares))
+        keys = extended_keys(keys, numbers)
+        probability = (self._discounted_counts(2, keys, shares) + freed * probability) / total
+        for order in range(3, self._model.order + 1):
+            contexts = np.roll(keys, 1)
+            keys, (total, freed) = extended_keys(contexts, numbers), self._context_masses(order, contexts, shares)
+            mass = self._discounted_counts(order, keys, shares) + freed * probability
+            # A context reaches back to the first start mark and no further.
+            np.divide(mass, total, out=probability, where=np.roll(numbers, order - 2) != START)
+        return probability
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         model = self._model
         hashes, places, lengths = token_hashes(texts, model.order)
         distinct, counts, which = look_up_words(hashes, self._words, model.word_shards)
-        outcomes = model.vocabulary + 1
-        additive = (counts + ADDED_COUNT) / (model.tokens + ADDED_COUNT * outcomes)
-        unigram, _ = self._interpolate([distinct], np.full(len(distinct), 1 / outcomes))
-        numbers, tokens = distinct.take(which), which.take(places)
-        probability, open_ended = unigram.take(tokens), np.arange(len(places))
-        for order in range(2, model.order + 1):
-            ends = places.take(open_ended)
-            words = [numbers.take(ends - back) for back in reversed(range(order))]
-            probability[open_ended], is_known = self._interpolate(words, probability.take(open_ended))
-            open_ended = open_ended.compress(is_known & (words[0] != START))
+        additive = (counts + ADDED_COUNT) / (model.tokens + ADDED_COUNT * (model.vocabulary + 1))
+        probability, tokens = self._probabilities(distinct, which).take(places), which.take(places)
         offsets = offsets_of(lengths)
         score = run_sums(np.log10(probability), offsets)
         results = {
             "n_tokens": lengths,
-            "n_known": run_sums(np.sign(counts).take(tokens), offsets),
+            "n_known": run_sums((counts > 0).astype(np.int64).take(tokens), offsets),
             "base_score": run_sums(np.log10(additive).take(tokens), offsets),
             "score": score,
             "perplexity": 10 ** (-score / lengths),

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from churn_spark.llm.hash_arrays import ShardedHashArray, write_hash_array
 from churn_spark.llm.parcels import (
     BUCKET_RECORDS,
+    COUNT,
     Records,
     concatenate,
     gathered,
@@ -32,14 +33,14 @@ from churn_spark.llm.parcels import (
     unpack,
 )
 from churn_spark.llm.tables import Table
-from churn_spark.llm.words import combine, mix, offsets_of, ranges, slices, split_lower_at_spaces
+from churn_spark.llm.words import mix, offsets_of, ranges, slices, split_lower_at_spaces, spread
 
 # The numbers of an unknown word and of the marks before and after a text. The marks are also their own hashes.
 UNKNOWN, START, END, _FIRST_WORD = 0, 1, 2, 3
 
-_WORD_FIELDS = {"key": np.uint64, "count": np.int64}
+_WORD_FIELDS = {"key": np.uint64, "count": COUNT}
 # Of a context: the sum of its followers' counts, and how many followers have a count of 1, of 2 and of more.
-_CONTEXT_FIELDS = {"key": np.uint64, "count": np.int64, "ones": np.uint32, "twos": np.uint32, "more": np.uint32}
+_CONTEXT_FIELDS = {"key": np.uint64, "count": COUNT, "ones": COUNT, "twos": COUNT, "more": COUNT}
 _SUMMED = ("count", "ones", "twos", "more")
 _FILE_COLUMNS = "bucket long, file string, summary array<long>"
 _WIDTHS = {"words": 2, "grams": 1, "contexts": 4}
@@ -67,20 +68,21 @@ class NgramCounts:
 
     def share_of(self, previous_words: np.ndarray) -> np.ndarray:
         """The pass that counts an n-gram, by its last word but one, which it shares with its context and suffix."""
-        return mix(previous_words.astype(np.uint64)) % self.passes
+        return spread(previous_words, self.passes)
 
     def shard_of(self, keys: np.ndarray, shares: np.ndarray | int) -> np.ndarray:
-        return shares * self.shards + mix(keys) % self.shards
+        return shares * self.shards + spread(keys, self.shards)
 
 
 def token_hashes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text as ``order - 1`` start marks, its words and an end mark; its tokens' places, and their number."""
-    words = split_lower_at_spaces(texts)
-    offsets = offsets_of(words.counts + order)
+    pieces = (split_lower_at_spaces(texts[piece]) for piece in slices(texts))
+    word_hashes, counts = map(np.concatenate, zip(*((words.hashes(), words.counts) for words in pieces), strict=True))
+    offsets = offsets_of(counts + order)
     hashes = np.full(offsets[-1], START, np.uint64)
-    hashes[ranges(offsets[:-1] + order - 1, words.counts)] = words.hashes()
+    hashes[ranges(offsets[:-1] + order - 1, counts)] = word_hashes
     hashes[offsets[1:] - 1] = END
-    return hashes, ranges(offsets[:-1] + order - 1, words.counts + 1), words.counts + 1
+    return hashes, ranges(offsets[:-1] + order - 1, counts + 1), counts + 1
 
 
 def look_up_words(hashes: np.ndarray, words: ShardedHashArray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,12 +90,17 @@ def look_up_words(hashes: np.ndarray, words: ShardedHashArray, shards: int) -> t
     encoded = pa.array(hashes).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
     numbers, counts = words.get(distinct, distinct % shards).T
-    return np.where(distinct == START, START, numbers).astype(np.uint32), counts, encoded.indices.to_numpy()
+    return np.where(distinct == START, START, numbers).astype(np.uint32), counts, encoded.indices.to_numpy().astype(np.intp)
+
+
+def extended_keys(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of sequences with one more word at their end."""
+    return mix(keys + words)
 
 
 def gram_keys(words: list[np.ndarray], size: int) -> np.ndarray:
     """The hash of ``size`` sequences of word numbers, given place by place; the empty sequence has one too."""
-    return combine(np.zeros(size, np.uint64), *(mix(numbers.astype(np.uint64)) for numbers in words))
+    return reduce(extended_keys, words, np.zeros(size, np.uint64))
 
 
 def _summed(records: Records) -> Records:
@@ -102,9 +109,7 @@ def _summed(records: Records) -> Records:
     offsets = run_offsets(records["key"].take(order))
     firsts = order.take(offsets[:-1])
     return {
-        name: np.diff(offsets_of(values.take(order)).take(offsets)).astype(values.dtype, copy=False)
-        if name in _SUMMED
-        else values.take(firsts)
+        name: np.diff(offsets_of(values.take(order)).take(offsets)) if name in _SUMMED else values.take(firsts)
         for name, values in records.items()
     }
 
@@ -115,8 +120,8 @@ def _summed_all(parts: Iterable[Records]) -> Records:
     return reduce(lambda total, run: _summed(concatenate([total, run])), runs, _summed(next(runs)))
 
 
-def _gram_fields(order: int) -> dict[str, type]:
-    return {f"word_{place}": np.uint32 for place in range(order)} | {"count": np.int64}
+def _gram_fields(order: int) -> dict[str, type | str]:
+    return {f"word_{place}": np.uint32 for place in range(order)} | {"count": COUNT}
 
 
 def _grams(words: list[np.ndarray], counts: np.ndarray) -> Records:
@@ -125,7 +130,7 @@ def _grams(words: list[np.ndarray], counts: np.ndarray) -> Records:
 
 def _gram_parcels(counts: NgramCounts, grams: Records, share: int) -> pa.RecordBatch:
     grams = _summed(grams)
-    return pack(grams, counts.shard_of(grams.pop("key"), share))
+    return pack(grams, counts.shard_of(grams.pop("key"), share), _SUMMED)
 
 
 def _file_row(shard: int, name: str, summary: list[int]) -> pa.RecordBatch:
@@ -148,7 +153,7 @@ def _count_words(counts: NgramCounts, texts: DataFrame) -> None:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (tokens(batch["text"][piece]) for batch in batches for piece in slices(batch["text"]))
-        return (pack(words, words["key"] % counts.word_shards) for words in map(_summed, gathered(pieces)))
+        return (pack(words, words["key"] % counts.word_shards, _SUMMED) for words in map(_summed, gathered(pieces)))
 
     def store(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard = _summed_all(unpack(batch, _WORD_FIELDS) for batch in batches), key[0].as_py()
@@ -206,9 +211,9 @@ def _store_order(counts: NgramCounts, order: int, share: int, parcels: DataFrame
         is_whole = words[1] != START if order > 1 else np.ones(len(count), bool)
         name = write_hash_array(counts.folder, grams["key"], count[:, np.newaxis])
         yield _file_row(shard, name, [np.count_nonzero(is_whole & (count == times)) for times in (1, 2, 3, 4)])
-        kinds = [flags.astype(np.uint32) for flags in (count == 1, count == 2, count > 2)]
+        kinds = count == 1, count == 2, count > 2
         contexts = _summed(dict(zip(_CONTEXT_FIELDS, [gram_keys(words[:-1], len(count)), count, *kinds], strict=True)))
-        yield pack(contexts, counts.shard_of(contexts["key"], share))
+        yield pack(contexts, counts.shard_of(contexts["key"], share), _SUMMED)
         if order > 1:
             # No word comes before a start mark, so a suffix that begins with one keeps its plain count.
             yield _gram_parcels(counts, _grams(words[1:], np.where(is_whole, 1, count)), share if order > 2 else 0)

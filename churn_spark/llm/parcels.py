@@ -4,14 +4,17 @@ A record per word would spend most of its time and space on being a Spark row. A
 the records that a task has for one bucket: a ``bucket`` number and one binary cell per field.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Records = dict[str, np.ndarray]
 
 BUCKET_RECORDS = 600_000
+# The kind of a field of counts. It travels in the narrowest type that fits, and cannot be the first field.
+COUNT = "count"
 
 
 def parcel_schema(fields: Iterable[str]) -> str:
@@ -51,28 +54,45 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def bucket_order(buckets: np.ndarray) -> np.ndarray:
     """The stable order of the bucket numbers, by radix sort where they are small."""
-    return np.argsort(buckets.astype(np.min_scalar_type(int(buckets.max(initial=0)))), kind="stable")
+    return np.argsort(_narrowest(buckets), kind="stable")
 
 
-def pack(records: Records, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each distinct bucket number, none of which may be negative."""
+def pack(records: Records, buckets: np.ndarray, counts: Collection[str] = ()) -> pa.RecordBatch:
+    """One parcel for each distinct bucket number, none of which may be negative. ``counts`` names such fields."""
     order = bucket_order(buckets)
     buckets = buckets[order].astype(np.int64)
     offsets = run_offsets(buckets)
     cells = {"bucket": pa.array(buckets[offsets[:-1]])}
-    for name, values in take(records, order).items():
-        width = values.itemsize * int(np.prod(values.shape[1:]))
-        buffers = [None, pa.py_buffer(offsets * width), pa.py_buffer(values.ravel())]
+    for name, values in records.items():
+        values = (_narrowest(values) if name in counts else values).take(order)
+        buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
         cells[name] = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
     return pa.record_batch(cells)
 
 
+def _values(cells: pa.Array, kind: np.typing.DTypeLike) -> np.ndarray:
+    start, end = np.frombuffer(cells.buffers()[1], np.int64)[[cells.offset, cells.offset + len(cells)]]
+    return np.frombuffer(cells.buffers()[2][start:end], kind)
+
+
+def _counts(cells: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    widths, counts = pc.binary_length(cells).to_numpy() // sizes, np.empty(sizes.sum(), np.int64)
+    for width in np.unique(widths):
+        counts[np.repeat(widths == width, sizes)] = _values(cells.filter(widths == width), f"<u{width}")
+    return counts
+
+
 def unpack(parcels: pa.Table | pa.RecordBatch, fields: Mapping[str, np.typing.DTypeLike]) -> Records:
-    records = {}
-    for name, kind in fields.items():
-        cells = pa.chunked_array(parcels[name]).cast(pa.large_binary()).combine_chunks()
-        edges = np.frombuffer(cells.buffers()[1], np.int64)[[cells.offset, cells.offset + len(cells)]]
-        records[name] = np.frombuffer(cells.buffers()[2][edges[0] : edges[1]], kind)
-    return records
+    cells = {name: pa.table(parcels)[name].cast(pa.large_binary()).combine_chunks() for name in fields}
+    first = next(iter(fields))
+    sizes = pc.binary_length(cells[first]).to_numpy() // np.dtype(fields[first]).itemsize
+    return {
+        name: _counts(cells[name], sizes) if kind == COUNT else _values(cells[name], kind)
+        for name, kind in fields.items()
+    }

@@ -31,6 +31,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def spread(values: np.ndarray, count: int) -> np.ndarray:
+    """Deal values evenly over the numbers below ``count``, by multiplying, which is faster than a remainder."""
+    dealt = values * _STEP
+    dealt >>= 32
+    dealt *= np.uint64(count)
+    dealt >>= 32
+    return dealt.astype(np.uint32)
+
+
 def combine(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     """One hash for each sequence of hashes, given as one array per place in the sequence."""
     combined = first.copy()

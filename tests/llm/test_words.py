@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from churn_spark.llm.parcels import pack, unpack
+from churn_spark.llm.parcels import COUNT, pack, unpack
 from churn_spark.llm.words import slices, split_at_spaces, split_lower_at_spaces
 from tests.llm.corpus import words_of
 
@@ -37,3 +37,11 @@ def test_parcels_bring_each_record_to_its_bucket(buckets):
     for row, bucket in enumerate(parcels["bucket"].to_pylist()):
         places = unpack(parcels[row : row + 1], {"place": np.int32})["place"]
         assert places.tolist() == [place for place, own in enumerate(buckets) if own == bucket]
+
+
+def test_counts_of_different_widths_arrive_whole():
+    sent = [[1, 255], [2**40], [300, 1, 2]]
+    records = [{"key": np.array(counts, np.uint64), "n": np.array(counts)} for counts in sent]
+    parcels = pa.Table.from_batches(pack(part, np.zeros(len(part["n"]), int), ["n"]) for part in records)
+    assert [len(cell) for cell in parcels["n"].to_pylist()] == [2, 8, 6]
+    assert unpack(parcels, {"key": np.uint64, "n": COUNT})["n"].tolist() == sum(sent, [])
