@@ -78,8 +78,8 @@ def stratified_split(rows: DataFrame, label: str, key: Sequence[str] | None, see
 
 def stratified_sample(rows: DataFrame, label: str, quotas: Mapping[int, int], seed: int = SEED) -> DataFrame:
     """Exactly the quota of each class, from rows that may repeat."""
-    drawn = with_hold_out(shuffle_within(rows, [label], None, seed), label, quotas)
-    return drawn.where("is_test").select(*rows.columns)
+    packed = rows.select(label, F.struct("*").alias("row"))
+    return with_hold_out(shuffle_within(packed, [label], None, seed), label, quotas).where("is_test").select("row.*")
 
 
 def stratified_folds(
