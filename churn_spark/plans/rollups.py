@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churn_spark.domain import CUSTOMER_KEY, WEEK_KEY
 from churn_spark.operators import rollups
-from churn_spark.session import materialize
+from churn_spark.session import in_parallel, materialize
 from churn_spark.sources.store import Commit, Store, output_store
 from churn_spark.sources.tables import FEED, SUMMARY, WEEKLY_TABLE, read_table
 
@@ -42,12 +42,14 @@ class Rollup:
         """Replace the table by the feed's totals, added to any ``existing`` rows. Returns the orders counted."""
         orders = rollups.countable_orders(feed)
         increments = self.as_rows(orders)
-        rows = rollups.combine_rows(
-            increments.limit(0) if existing is None else existing, increments, self.key, self.totals()
-        )
-        commit.replace(self.table, rows.withColumn("load_no", F.lit(1)), self.partition_by)
-        commit.replace(self._seen, feed.select("tx_id").distinct())
-        commit.replace(QUARANTINED_ORDERS, rollups.distinct_orders(rollups.unattributable_orders(feed)))
+        existing = increments.limit(0) if existing is None else existing
+        rows = rollups.combine_rows(existing, increments, self.key, self.totals())
+        outputs = [
+            (self.table, rows.withColumn("load_no", F.lit(1)), self.partition_by),
+            (self._seen, feed.select("tx_id").distinct()),
+            (QUARANTINED_ORDERS, rollups.distinct_orders(rollups.unattributable_orders(feed))),
+        ]
+        in_parallel(feed.sparkSession, lambda output: commit.replace(*output), outputs)
         commit.notes[self._loads] = 1
         return orders
 
