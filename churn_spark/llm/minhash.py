@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from churn_spark.llm.words import combine, mix, offsets_of, ranges, sliding_hashes, split_lower_at_spaces
 
@@ -93,7 +94,7 @@ class MinHash:
             least.append(np.argmax(above >= allowed))
         return np.array(least)
 
-    def is_similar(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
+    def is_similar(self, shared: np.ndarray | Column, united: np.ndarray | Column) -> np.ndarray | Column:
         """The threshold test in whole numbers, so that a pair exactly on it is linked."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         return shared * threshold.denominator >= united * threshold.numerator

@@ -5,7 +5,9 @@ Only the classes matter, so no pair is examined whose documents are already know
 1. Documents with equal shingle sets are joined by a digest, and one of them goes on.
 2. Every bucket's members are compared with its leader alone, which settles a group of near copies of
    any size in linear time.
-3. What is left of each bucket, the pairs that are still in different classes, is compared in full.
+3. In buckets too large for one tile, documents go that have too many shingles of their own to resemble
+   anyone there, which settles a crowd that merely shares a passage in linear time too.
+4. What is left of each bucket, the pairs that are still in different classes, is compared in full.
 
 Comparisons run in tiles of bounded size, so a large bucket is many tasks and yields only spanning links.
 """
@@ -22,7 +24,7 @@ from churn_spark.llm.minhash import MinHash, shingle_sets, surviving_pairs
 from churn_spark.llm.tables import Table, column, one_row_per_id, unused_name
 from churn_spark.llm.words import mix, offsets_of, ranges, run_sums, slices
 
-TILE_DOCUMENTS = 400
+TILE_DOCUMENTS = 200
 # A longer document counts as several, so that a tile's texts are bounded as well as its pairs.
 _SHINGLES_PER_DOCUMENT = 1500
 
@@ -109,6 +111,36 @@ def _across_classes(members: DataFrame, classes: Table) -> DataFrame:
     )
 
 
+def _loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents that would miss the threshold even against all the others' shingles put together."""
+
+    def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            shingles, offsets = shingle_sets(piece["text"], minhash.shingle_words)
+            distinct, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
+            owners = np.searchsorted(offsets, firsts, "right") - 1
+            columns = [distinct.view(np.int64), holders, piece["node"].take(owners), np.diff(offsets)[owners]]
+            yield pa.record_batch(columns, ["shingle", "holders", "node", "size"])
+
+    by_shingle = texts.mapInArrow(shingle_rows, "shingle long, holders long, node long, size long").groupBy("shingle")
+    held = by_shingle.agg(F.sum("holders").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+    own = held.where("holders = 1").groupBy("node", "size").count()
+    return own.where(~minhash.is_similar(F.col("size") - F.col("count"), F.col("size"))).select("node")
+
+
+def _thinned(entrants: DataFrame, texts: DataFrame, minhash: MinHash, tile_documents: int) -> DataFrame:
+    """The entrants without those of crowded contests who can have no link in any of them."""
+    loads = entrants.groupBy("contest").agg((F.sum("load") > tile_documents).alias("is_crowded"))
+    crowded = Table(loads.where("is_crowded"), "crowded")
+    if not crowded.count:
+        return entrants
+    marked = entrants.join(crowded.lookup, "contest", "left")
+    crowd = Table(marked.where("is_crowded").select("node").distinct(), "crowd")
+    loners = Table(_loners(texts.join(crowd.lookup, "node", "semi"), minhash).toDF("loner"), "loners")
+    is_hopeless = F.col("is_crowded") & (F.col("node") == F.col("loner"))
+    return Table(marked.join(loners.lookup, is_hopeless, "anti").drop("is_crowded"), "entrants").rows
+
+
 def _tiles(entrants: DataFrame, tile_documents: int) -> DataFrame:
     """Cut both sides of each contest into chunks, and put each entrant in the tiles of its chunk."""
     chunk_counts = [
@@ -172,7 +204,7 @@ def _verify_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
 
 def _links(entrants: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
     least_matches = minhash.least_matches()
-    tiles = _tiles(Table(entrants, "entrants").rows, tile_size)
+    tiles = _tiles(entrants, tile_size)
     signed = tiles.join(sketches.select("node", "signature", "buckets"), "node").groupBy("tile")
     schema = "tile string, node long, component long, partners array<long>"
     survivors = Table(signed.applyInArrow(lambda tile: _prune_tile(tile, least_matches), schema), "survivors").rows
@@ -186,13 +218,16 @@ def _classes(texts: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
     comparable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
     copies = _copies(comparable)
     members = _bucket_members(comparable.join(copies.lookup, "node", "anti")).rows
-    classes = connected_components(_links(_against_leaders(members), sketches, texts, minhash, tile_size))
-    late_links = _links(_across_classes(members, classes), sketches, texts, minhash, tile_size)
+    entrants = Table(_against_leaders(members), "entrants").rows
+    classes = connected_components(_links(entrants, sketches, texts, minhash, tile_size))
+    entrants = _thinned(Table(_across_classes(members, classes), "entrants").rows, texts, minhash, tile_size)
+    late_links = _links(entrants, sketches, texts, minhash, tile_size)
     classes = connected_components(classes.rows.union(late_links))
     originals = sketches.join(copies.lookup, "node", "left").withColumn("original", F.coalesce("original", "node"))
     classed = originals.join(classes.lookup.withColumnRenamed("node", "original"), "original", "left")
     component = F.coalesce("component", "original")
-    return classed.select("node", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("node")).alias("kept"))
+    is_first = component.eqNullSafe(F.col("node"))
+    return classed.select("node", "n_shingles", component.alias("component_id"), is_first.alias("kept"))
 
 
 def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:

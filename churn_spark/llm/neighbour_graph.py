@@ -8,7 +8,7 @@ and vectors travel as one byte per component; searches check their final candida
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +71,13 @@ class NeighbourGraph:
     dimensions: int
     entry_points: list[int]
 
-    def links(self, edges: DataFrame) -> DataFrame:
-        """``(hub, node, is_new)``: a hub's own neighbours, and as many of the nearest that have it as theirs."""
-        backward = best_per(edges, "other", "node", self.degree).select(F.col("other").alias("hub"), "node", "is_new")
-        return backward.union(edges.select("node", "other", "is_new"))
+
+def neighbourhoods(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Per ``hub``, the rows of ``nodes`` at the other end of its ``size`` best edges in either direction."""
+    ends = [F.struct(F.col(hub).alias("hub"), F.col(node).alias("node")) for hub, node in permutations(["node", "other"])]
+    links = edges.select("score", "is_new", F.inline(F.array(*ends))).join(nodes.hint("shuffle_hash"), "node")
+    members = F.collect_list(F.struct(*nodes.columns, "is_new")).alias("members")
+    return best_per(links, "hub", "node", size).groupBy("hub").agg(members)
 
 
 def _introduce(batches: Iterator[pa.RecordBatch], dimensions: int, count: int) -> Iterator[pa.RecordBatch]:
@@ -96,10 +99,9 @@ def _introduce(batches: Iterator[pa.RecordBatch], dimensions: int, count: int) -
         yield pa.record_batch(list(map(np.concatenate, zip(*offers, strict=True))), ["node", "other", "score"])
 
 
-def _offers(members: DataFrame, dimensions: int, count: int) -> DataFrame:
-    neighbourhoods = members.repartition("hub").groupBy("hub")
-    listed = neighbourhoods.agg(F.collect_list(F.struct("node", "code", "floor", "is_new")).alias("members"))
-    return listed.mapInArrow(lambda batches: _introduce(batches, dimensions, count), _EDGES).withColumn("is_new", F.lit(True))
+def _offers(groups: DataFrame, dimensions: int, count: int) -> DataFrame:
+    offers = groups.mapInArrow(lambda batches: _introduce(batches, dimensions, count), _EDGES)
+    return offers.withColumn("is_new", F.lit(True))
 
 
 def _best_edges(offers: DataFrame, degree: int) -> Table:
@@ -130,13 +132,13 @@ def build_neighbour_graph(
     groups = max(1, math.ceil(codes.count / _FIRST_GROUP))
     hubs = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw * groups for draw in range(2)))
     no_floor = F.lit(-2.0).cast("float")
-    grouped = codes.rows.withColumn("hub", F.explode(hubs)).withColumns({"floor": no_floor, "is_new": F.lit(True)})
+    member = F.struct("node", "code", no_floor.alias("floor"), F.lit(True).alias("is_new"))
+    grouped = codes.rows.withColumn("hub", F.explode(hubs)).groupBy("hub").agg(F.collect_list(member).alias("members"))
     edges = _best_edges(_offers(grouped, dimensions, degree), degree)
-    graph = NeighbourGraph(vectors, codes, edges.rows, degree, dimensions, entry_points)
     for _ in range(max_iterations):
         worst = edges.rows.where(F.col("rank") == degree).select("node", "score")
         nodes = codes.rows.join(worst, "node", "left").select("node", "code", F.coalesce("score", no_floor).alias("floor"))
-        offers = _offers(graph.links(edges.rows).join(nodes.hint("shuffle_hash"), "node"), dimensions, max(2, degree // 8))
+        offers = _offers(neighbourhoods(edges.rows, nodes, 2 * degree), dimensions, max(2, degree // 8))
         used, edges = edges, _best_edges(edges.rows.select(*offers.columns).union(offers), degree)
         used.discard()
         if edges.rows.where("is_new").count() <= settled_share * degree * codes.count:

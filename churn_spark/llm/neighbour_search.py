@@ -1,25 +1,38 @@
 """Greedy search of a neighbour graph, with all queries advancing together, one join per step."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churn_spark.llm.neighbour_graph import NeighbourGraph, best_per, padded, quantised, unit_rows, usable_vectors
+from churn_spark.llm.neighbour_graph import (
+    NeighbourGraph,
+    best_per,
+    neighbourhoods,
+    padded,
+    quantised,
+    unit_rows,
+    usable_vectors,
+)
 from churn_spark.llm.tables import Table
 
+log = logging.getLogger(__name__)
+
+RECALL_SAMPLE = 256
+
 _STARTS_PER_QUERY = 8
 _CANDIDATES = "probe long, node long, score float"
 
 
 def _adjacency(graph: NeighbourGraph) -> Table:
     """One row per node with itself and its neighbours, and their codes, so that a step needs no second join."""
-    links = graph.links(graph.edges).select("hub", "node").union(graph.codes.rows.select("node", "node"))
-    coded = links.join(graph.codes.rows.hint("shuffle_hash"), "node").repartition("hub")
-    listed = coded.groupBy(F.col("hub")).agg(F.array_distinct(F.collect_list(F.struct("node", "code"))).alias("members"))
-    return Table(listed.withColumnRenamed("hub", "node"), "adjacency", bucket_by="node")
+    loops = graph.codes.rows.select("node", "node", F.lit(2.0).cast("float"), F.lit(False))
+    edges = graph.edges.select("node", "other", "score", F.lit(False).alias("is_new")).union(loops)
+    listed = neighbourhoods(edges, graph.codes.rows, 3 * graph.degree)
+    return Table(listed.select(F.col("hub").alias("node"), F.array_distinct("members").alias("members")), "adjacency", "node")
 
 
 def _visit(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
@@ -33,34 +46,65 @@ def _visit(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.Re
         yield pa.record_batch(found, ["probe", "node", "score"])
 
 
-def _beams(graph: NeighbourGraph, probes: DataFrame, width: int) -> DataFrame:
+def _search(adjacency: DataFrame, probes: DataFrame, starts: DataFrame, width: int, dimensions: int) -> DataFrame:
     """Each probe's ``width`` best nodes, once visiting all of them has turned up no better one.
 
-    A probe starts from a few entry points of its own, and from its own node if its vector is indexed.
+    A row for a node that is still to be visited carries its probe's code and the score that a node must beat.
     """
-    adjacency, dimensions = _adjacency(graph), graph.dimensions
-    entries = F.lit(graph.entry_points or [0]).cast("array<long>")
-    picks = (F.pmod(F.hash("probe", F.lit(draw)), F.size(entries)) for draw in range(_STARTS_PER_QUERY))
-    starts = F.array_distinct(F.array("probe", *(F.get(entries, pick) for pick in picks)))
-    no_floor = F.lit(-2.0).cast("float")
-    visits, beams = probes.withColumn("node", F.explode(starts)).withColumn("floor", no_floor), None
-    while True:
-        visited = visits.hint("shuffle_hash").join(adjacency.rows, "node")
+    no_floor, beam = F.lit(-2.0).cast("float"), Window.partitionBy("probe")
+    visits, beams = starts.join(probes, "probe").withColumn("floor", no_floor), None
+    while not (beams and visits.isEmpty()):
+        visited = visits.hint("shuffle_hash").join(adjacency, "node")
         found = visited.mapInArrow(lambda batches: _visit(batches, dimensions), _CANDIDATES).withColumn("is_new", F.lit(True))
         if beams:
             found = found.union(beams.rows.select("probe", "node", "score", F.lit(False)))
         distinct = found.repartition("probe").groupBy("probe", "node")
         merged = distinct.agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
-        used, beams = beams, Table(best_per(merged, "probe", "node", width), "beams")
+        floor = F.coalesce(F.max(F.when(F.col("rank") == width, F.col("score"))).over(beam), no_floor)
+        best = best_per(merged, "probe", "node", width).withColumn("floor", floor).join(probes, "probe")
+        used, beams = beams, Table(best.withColumn("code", F.when(F.col("is_new"), F.col("code"))), "beams")
         if used:
             used.discard()
-        unvisited = beams.rows.where("is_new").select("probe", "node")
-        if unvisited.isEmpty():
-            adjacency.discard()
-            return beams.rows
-        worst = beams.rows.where(F.col("rank") == width).select("probe", "score")
-        floors = probes.join(worst, "probe", "left").select("probe", "code", F.coalesce("score", no_floor).alias("floor"))
-        visits = unvisited.join(floors, "probe")
+        visits = beams.rows.where("is_new").select("probe", "node", "code", "floor")
+    return beams.rows.select("probe", "node")
+
+
+def _entry_nodes(graph: NeighbourGraph, probes: DataFrame) -> DataFrame:
+    """A probe starts from a few entry points of its own, and from its own node if its vector is indexed."""
+    entries = F.lit(np.array(graph.entry_points or [0], np.int64))
+    picks = (F.pmod(F.hash("probe", F.lit(draw)), F.size(entries)) for draw in range(_STARTS_PER_QUERY))
+    starts = F.array_distinct(F.array("probe", *(F.get(entries, pick) for pick in picks)))
+    return probes.select("probe", F.explode(starts).alias("node"))
+
+
+def _true_neighbours(graph: NeighbourGraph, probes: DataFrame, count: int) -> Table:
+    """``(probe, node)`` for the nearest other nodes of a bounded sample of the probes, by brute force in one scan."""
+    sample, dimensions = probes.orderBy("probe").limit(RECALL_SAMPLE).toArrow(), graph.dimensions
+    names, units = sample["probe"].to_numpy(), unit_rows(sample["code"].combine_chunks(), dimensions)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = units @ unit_rows(batch["code"], dimensions).T
+            best = np.argpartition(-scores, min(count, len(batch) - 1), axis=1)[:, : count + 1]
+            found = [names.repeat(best.shape[1]), batch["node"].take(best.ravel()), np.take_along_axis(scores, best, 1).ravel()]
+            yield pa.record_batch(found, ["probe", "node", "score"])
+
+    candidates = graph.codes.rows.mapInArrow(scan, _CANDIDATES).where("probe != node")
+    return Table(best_per(candidates, "probe", "node", count).select("probe", "node"), "true-neighbours")
+
+
+def _beams(graph: NeighbourGraph, probes: DataFrame, count: int, width: int, min_recall: float) -> DataFrame:
+    """Search, and go on with a beam of twice the width for as long as the measured recall is too low but rising."""
+    adjacency, truth = _adjacency(graph).rows, _true_neighbours(graph, probes, count)
+    beams, recall = _entry_nodes(graph, probes), -1.0
+    while True:
+        beams = _search(adjacency, probes, beams, width, graph.dimensions)
+        found = beams.join(truth.lookup, ["probe", "node"], "semi").count()
+        before, recall = recall, found / truth.count if truth.count else 1.0
+        log.info("A beam of %d finds %.3f of the sampled queries' true neighbours", width, recall)
+        if recall >= min_recall or recall <= before:
+            return beams
+        width *= 2
 
 
 def _cosine(first: Column, second: Column) -> Column:
@@ -71,28 +115,39 @@ def _cosine(first: Column, second: Column) -> Column:
     return F.try_divide(dot(first, second), F.sqrt(dot(first, first)) * F.sqrt(dot(second, second)))
 
 
+def _answers(graph: NeighbourGraph, queries: DataFrame, count: int, width: int, min_recall: float) -> DataFrame:
+    asked = Table(queries.withColumnRenamed("node", "probe"), "queries").rows
+    distinct = asked.select("probe", F.col("vector").alias("wanted"), quantised(F.col("vector")).alias("code"))
+    probes = Table(distinct.dropDuplicates(["probe"]), "probes").rows
+    coded = probes.select("probe", padded(F.col("code"), graph.dimensions).alias("code"))
+    beams = _beams(graph, coded, count, width, min_recall)
+    # Of rows with equal vectors only the first few can be in any answer, and one more makes up for the query's own.
+    rows = best_per(graph.vectors.withColumn("score", F.lit(0)), "node", "id", count + 1).select("node", "id", "vector")
+    score = _cosine(F.col("wanted"), F.col("vector")).alias("score")
+    exact = beams.join(rows, "node").join(probes, "probe").select("probe", F.col("id").alias("vec_id"), score)
+    best = Table(best_per(exact, "probe", "vec_id", count + 1), "neighbours")
+    answers = asked.select("probe", F.col("id").alias("query_id")).join(best.lookup, "probe").where("query_id != vec_id")
+    return best_per(answers, "query_id", "vec_id", count).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     count: int = 5,
     beam_width: int = 192,
+    min_recall: float = 0.92,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Each query's ``count`` nearest rows found, but for the one with its own id: ``query_id, rank, vec_id, score``.
 
     ``score`` is the cosine of the original vectors in double precision, and ties go to the smaller id.
-    A wider beam finds more of the true neighbours. Queries are chosen as ``build_neighbour_graph``
-    chooses rows, and those with equal vectors share one search. No queries or no rows give no rows.
+    Recall is measured, and logged, by comparing ``RECALL_SAMPLE`` queries with every node's code, and the beam
+    is widened while it is under ``min_recall``. Queries are chosen as ``build_neighbour_graph`` chooses rows,
+    and those with equal vectors share one search. No queries or no rows give no rows.
     """
-    asked = Table(usable_vectors(queries, id_col, vector_col).withColumnRenamed("node", "probe"), "queries").rows
-    probes = Table(asked.select("probe", F.col("vector").alias("wanted")).dropDuplicates(["probe"]), "probes").rows
-    coded = Table(probes.select("probe", padded(quantised(F.col("wanted")), graph.dimensions).alias("code")), "probes")
-    beams = _beams(graph, coded.rows, max(beam_width, count + 1)).select("probe", "node")
-    # Of rows with equal vectors only the first few can be in any answer, and one more makes up for the query's own.
-    rows = best_per(graph.vectors.withColumn("score", F.lit(0)), "node", "id", count + 1).select("node", "id", "vector")
-    score = _cosine(F.col("wanted"), F.col("vector")).alias("score")
-    exact = beams.join(rows, "node").join(probes, "probe").select("probe", F.col("id").alias("vec_id"), score)
-    best = Table(best_per(exact, "probe", "vec_id", count + 1), "neighbours")
-    answers = asked.select("probe", F.col("id").alias("query_id")).join(best.lookup, "probe").where("query_id != vec_id")
-    return best_per(answers, "query_id", "vec_id", count).select("query_id", "rank", "vec_id", "score")
+
+    def answers() -> DataFrame:
+        return _answers(graph, usable_vectors(queries, id_col, vector_col), count, max(beam_width, count + 1), min_recall)
+
+    return Table.built_by(answers, "neighbours").rows

@@ -32,11 +32,11 @@ from churn_spark.llm.parcels import (
     take,
     unpack,
 )
-from churn_spark.llm.tables import Table
+from churn_spark.llm.tables import Table, TableOfShares
 from churn_spark.llm.words import mix, offsets_of, ranges, slices, split_lower_at_spaces, spread
 
-# The numbers of an unknown word and of the marks before and after a text. The marks are also their own hashes.
-UNKNOWN, START, END, _FIRST_WORD = 0, 1, 2, 3
+# The hashes of the marks before and after a text. The first is also its word number, and an unknown word has 0.
+START, END, _FIRST_WORD = 1, 2, 3
 
 _WORD_FIELDS = {"key": np.uint64, "count": COUNT}
 # Of a context: the sum of its followers' counts, and how many followers have a count of 1, of 2 and of more.
@@ -45,7 +45,7 @@ _SUMMED = ("count", "ones", "twos", "more")
 _FILE_COLUMNS = "bucket long, file string, summary array<long>"
 _WIDTHS = {"words": 2, "grams": 1, "contexts": 4}
 # N-grams are counted a share at a time, which divides the shuffle space needed at once.
-_MAX_PASSES = 4
+_MAX_PASSES = 5
 _SHARDS_PER_PASS = 40
 
 
@@ -128,9 +128,10 @@ def _grams(words: list[np.ndarray], counts: np.ndarray) -> Records:
     return dict(zip(_gram_fields(len(words)), [*words, counts], strict=True)) | {"key": gram_keys(words, len(counts))}
 
 
-def _gram_parcels(counts: NgramCounts, grams: Records, share: int) -> pa.RecordBatch:
+def _gram_parcels(counts: NgramCounts, grams: Records, order: int) -> pa.RecordBatch:
     grams = _summed(grams)
-    return pack(grams, counts.shard_of(grams.pop("key"), share), _SUMMED)
+    shares = counts.share_of(grams[f"word_{order - 2}"]) if order > 1 else 0
+    return pack(grams, counts.shard_of(grams.pop("key"), shares), _SUMMED)
 
 
 def _file_row(shard: int, name: str, summary: list[int]) -> pa.RecordBatch:
@@ -170,20 +171,21 @@ def _count_words(counts: NgramCounts, texts: DataFrame) -> None:
     stored.discard()
 
 
-def _longest_grams(counts: NgramCounts, texts: DataFrame, share: int) -> DataFrame:
+def _longest_grams(counts: NgramCounts, texts: DataFrame) -> DataFrame:
     def grams(piece: pa.Array, words: ShardedHashArray) -> Records:
         hashes, places, _ = token_hashes(piece, counts.order)
-        numbers, _, which = look_up_words(hashes, words, counts.word_shards)
-        places = places.compress((counts.share_of(numbers) == share).take(which.take(places - 1)))
-        columns = [numbers.take(which.take(places - back)) for back in reversed(range(counts.order))]
-        return _grams(columns, np.ones(len(places), np.int64))
+        distinct, _, which = look_up_words(hashes, words, counts.word_shards)
+        numbers = distinct.take(which)
+        columns = [numbers.take(places - back) for back in reversed(range(counts.order))]
+        return _grams(columns, np.ones(len(places), np.uint8))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = counts.array("words")
         pieces = (grams(batch["text"][piece], words) for batch in batches for piece in slices(batch["text"], 1 << 20))
-        return (_gram_parcels(counts, run, share) for run in gathered(pieces))
+        return (_gram_parcels(counts, run, counts.order) for run in gathered(pieces))
 
-    return texts.mapInArrow(send, parcel_schema(_gram_fields(counts.order)))
+    parcels = texts.mapInArrow(send, parcel_schema(_gram_fields(counts.order)))
+    return parcels.withColumn("share", F.floor(F.col("bucket") / counts.shards))
 
 
 def _store_contexts(counts: NgramCounts, order: int, parcels: DataFrame) -> None:
@@ -216,7 +218,7 @@ def _store_order(counts: NgramCounts, order: int, share: int, parcels: DataFrame
         yield pack(contexts, counts.shard_of(contexts["key"], share), _SUMMED)
         if order > 1:
             # No word comes before a start mark, so a suffix that begins with one keeps its plain count.
-            yield _gram_parcels(counts, _grams(words[1:], np.where(is_whole, 1, count)), share if order > 2 else 0)
+            yield _gram_parcels(counts, _grams(words[1:], np.where(is_whole, 1, count)), order - 1)
 
     def store(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = (unpack(batch, fields).values() for batch in batches)
@@ -243,9 +245,10 @@ def count_ngrams(texts: DataFrame, order: int, folder: str, shard_records: int =
     all_shards = max(1, math.ceil(counts.tokens / shard_records))
     counts.passes = min(_MAX_PASSES, math.ceil(all_shards / _SHARDS_PER_PASS))
     counts.shards = math.ceil(all_shards / counts.passes)
-    bigrams = []
+    longest, bigrams = TableOfShares(_longest_grams(counts, texts), "ngrams"), []
     for share in range(counts.passes):
-        stored = _store_order(counts, order, share, _longest_grams(counts, texts, share))
+        stored = _store_order(counts, order, share, longest.rows.where(F.col("share") == share))
+        longest.discard_share(share)
         for shorter in range(order - 1, 1, -1):
             used, stored = stored, _store_order(counts, shorter, share, _suffixes([stored]))
             used.discard()

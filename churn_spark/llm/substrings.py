@@ -24,6 +24,8 @@ _FIELDS = {"name": np.uint64, "check": np.uint64, "doc": np.int64, "start": np.i
 _PARCELS = parcel_schema(_FIELDS)
 _SPANS = "array<struct<start: int, end: int>>"
 _BYTES_PER_WORD = 6
+# Up to this many spans, 8 bytes each and 50 more per document, go to the texts, so that those are not shuffled.
+_MAX_BROADCAST_SPANS = 1_000_000
 # The first level holds every word position. Taking its names a share at a time divides its shuffle space.
 _MAX_PASSES = 3
 _BUCKETS_PER_PASS = 64
@@ -50,6 +52,7 @@ class _Level:
         """Address windows to their name's bucket, but at most two of a name, so that no name is a hot key.
 
         The others are certain to survive. They travel under their document's bucket, counted on from the last.
+        Which two are sent depends on the windows' order, so a task that is run again must present the same one.
         """
         order, sizes = self._runs(windows)
         certain = order[ranges(0, sizes) >= 2]
@@ -66,13 +69,15 @@ class _Level:
             windows = take(windows, np.sort(order[survives]))
         return pa.table(pack(windows, self._home(windows)))
 
-    def survivors(self, sent: DataFrame) -> Table:
-        return Table(sent.groupBy("bucket").applyInArrow(lambda parcels: self.judge(parcels), _PARCELS), "windows")
+
+def _survivors(sent: DataFrame, level: _Level) -> Table:
+    return Table(sent.groupBy("bucket").applyInArrow(lambda parcels: level.judge(parcels), _PARCELS), "windows")
 
 
 def _in_text_order(parcels: pa.Table) -> Records:
     windows = unpack(parcels, _FIELDS)
-    documents = pa.array(windows["doc"]).dictionary_encode().indices.to_numpy().astype(np.int64)
+    encoded = pa.array(windows["doc"]).dictionary_encode()
+    documents = np.argsort(np.argsort(encoded.dictionary.to_numpy())).take(encoded.indices.to_numpy())
     return take(windows, np.argsort(documents << 32 | windows["start"]))
 
 
@@ -93,7 +98,7 @@ def _first_windows(texts: DataFrame, level: _Level, share: int, shares: int) ->
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(level.send, gathered(windows(batch[piece]) for batch in batches for piece in slices(batch["text"])))
 
-    return texts.mapInArrow(send, _PARCELS)
+    return texts.sortWithinPartitions("doc").mapInArrow(send, _PARCELS)
 
 
 def _extended_windows(survivors: DataFrame, shift: int, level: _Level) -> DataFrame:
@@ -119,7 +124,7 @@ def _levels(texts: DataFrame, first: int, last: float, bucket_records: int) -> I
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     level = _Level(first, math.ceil(text_bytes / _BYTES_PER_WORD / bucket_records), first == last)
     shares = min(_MAX_PASSES, math.ceil(level.buckets / _BUCKETS_PER_PASS))
-    tables = [level.survivors(_first_windows(texts, level, share, shares)) for share in range(shares)]
+    tables = [_survivors(_first_windows(texts, level, share, shares), level) for share in range(shares)]
     while True:
         survivors = reduce(DataFrame.union, [table.rows for table in tables])
         yield level.length, survivors
@@ -127,7 +132,7 @@ def _levels(texts: DataFrame, first: int, last: float, bucket_records: int) -> I
             return
         length = min(2 * level.length, last)
         shift, level = length - level.length, replace(level, length=length, decides=length == last)
-        used, tables = tables, [level.survivors(_extended_windows(survivors, shift, level))]
+        used, tables = tables, [_survivors(_extended_windows(survivors, shift, level), level)]
         for table in used:
             table.discard()
 
@@ -189,7 +194,9 @@ def remove_repeated_passages(
     spans = repeats.groupBy("bucket").applyInArrow(
         lambda parcels: _covered_spans(parcels, length), f"doc long, spans {_SPANS}"
     )
-    marked = texts.join(Table(spans, "spans").rows, "doc", "left")
+    spans = Table(spans, "spans").rows
+    are_few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= _MAX_BROADCAST_SPANS
+    marked = texts.join(spans.hint("broadcast" if are_few else "shuffle_hash"), "doc", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     cut = marked.mapInArrow(_cut, f"doc long, n_words long, n_removed long, removed_spans {_SPANS}, kept_text string")
     return cut.withColumnRenamed("doc", id_col)

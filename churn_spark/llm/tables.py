@@ -93,10 +93,24 @@ class Table:
 
     def discard(self) -> None:
         """Remove the folder that this object made, once everything that reads it has been written."""
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        self._remove(self._folder)
+
+    def _remove(self, own_folder: str) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
         path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+class TableOfShares(Table):
+    """A table that is stored by its integer column ``share``, and used up one share at a time."""
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy("share").parquet(self._folder)
+        return self._spark.read.schema(rows.schema).parquet(self._folder)
+
+    def discard_share(self, share: int) -> None:
+        self._remove(f"{self._folder}/share={share:d}")
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds a dot."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from churn_spark.llm import near_duplicates
 from churn_spark.llm.components import connected_components
 from churn_spark.llm.minhash import MinHash, shingle_sets, surviving_pairs
 from churn_spark.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -44,6 +45,17 @@ def test_classes_equal_those_from_all_pairs_even_in_small_tiles(spark):
     assert_same_rows(result, classes_from_all_pairs(rows, 3, 85))
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_in_pairs(spark, monkeypatch):
+    entered, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda rows, size: entered.append(rows.collect()) or tiles(rows, size))
+    passage = [f"p{number}" for number in range(70)]
+    rows = [(doc_id, " ".join(passage + [f"{doc_id}-{number}" for number in range(20)])) for doc_id in range(600)]
+    rows.append((600, f"{rows[7][1]} more"))
+    result = near_duplicate_classes(texts_frame(spark, rows), MinHash(3, 0.85), tile_documents=2)
+    assert_same_rows(result.where("NOT kept").select("doc_id", "component_id"), [(600, 7)])
+    assert len(entered[1]) < 100
+
+
 def test_dropping_keeps_one_whole_row_of_each_class(spark):
     text = " ".join(prose(3, 200))
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (1, None), (2, None), (3, "a"), (3, "b")]

@@ -11,11 +11,13 @@ from tests.support import assert_same_rows, frame
 VECTORS = "vec_id long, embedding array<double>"
 
 
-def test_recall_against_brute_force_for_indexed_and_new_queries(spark):
+def test_recall_against_brute_force_for_indexed_and_new_queries_from_too_narrow_a_beam(spark, caplog):
+    caplog.set_level("INFO", "churn_spark")
     vectors = np.random.default_rng(0).normal(size=(3050, 32))
     rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
     graph = build_neighbour_graph(rows.where("vec_id < 3000"))
-    found = nearest_neighbours(graph, rows.where("vec_id >= 2950"), beam_width=48).collect()
+    found = nearest_neighbours(graph, rows.where("vec_id >= 2950"), beam_width=12, min_recall=0.98).collect()
+    assert "A beam of 24 finds" in caplog.text
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units[:3000].T
     np.fill_diagonal(cosines, -2)

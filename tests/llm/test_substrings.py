@@ -1,7 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from churn_spark.llm import substrings
+from churn_spark.llm.parcels import pack
 from churn_spark.llm.substrings import longest_repeats, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, with_clashes, words_of
 from tests.support import assert_same_rows
@@ -47,5 +51,13 @@ def test_doubling_goes_on_until_nothing_repeats(spark):
     assert_same_rows(longest_repeats(texts_frame(spark, rows), 4), [(1, 16), (2, 16), (3, 4)])
 
 
+def test_a_repeated_task_sees_its_windows_in_the_same_order_however_they_arrive():
+    chance = np.random.default_rng(0)
+    windows = {name: chance.permutation(500).astype(kind) for name, kind in substrings._FIELDS.items()}
+    parcels = pa.table(pack(windows, chance.integers(0, 9, 500)))
+    first, second = (substrings._in_text_order(parcels.take(order)) for order in (np.arange(9), np.arange(9)[::-1]))
+    assert all((first[name] == second[name]).all() for name in windows)
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(texts_frame(spark, [])).collect() == []
