@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churn_spark.llm.tables import Table
+from churn_spark.llm.tables import Checkpoint
 
 
-def connected_components(links: DataFrame) -> Table:
+def connected_components(links: DataFrame) -> Checkpoint:
     """``(node, component)`` for each node that is linked, however indirectly, with a smaller one.
 
     ``links`` has two integer columns, and a component is named after its smallest node. Each step is a
@@ -14,17 +14,13 @@ def connected_components(links: DataFrame) -> Table:
     """
     pairs = links.toDF("a", "b").where("a != b")
     ordered = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    edges = Table(ordered.distinct(), "links")
+    edges = Checkpoint(ordered.distinct())
     while True:
-        lowest = Table(edges.rows.groupBy(F.col("node").alias("of")).agg(F.min("component").alias("lowest")), "lowest")
+        lowest = Checkpoint(edges.rows.groupBy(F.col("node").alias("of")).agg(F.min("component").alias("lowest")))
         onward = edges.rows.join(lowest.lookup, F.col("component") == F.col("of"), "left")
         if lowest.count == edges.count and onward.where("lowest IS NOT NULL").isEmpty():
-            lowest.discard()
             return edges
-        raised = Table(onward.select("node", F.coalesce("lowest", "component").alias("component")), "links")
-        centres = Table(raised.rows.groupBy("node").agg(F.min("component").alias("centre")), "centres")
+        raised = Checkpoint(onward.select("node", F.coalesce("lowest", "component").alias("component")))
+        centres = Checkpoint(raised.rows.groupBy("node").agg(F.min("component").alias("centre")))
         siblings = raised.rows.join(centres.lookup, "node").where("component != centre").select("component", "centre")
-        merged = Table(centres.rows.union(siblings).toDF("node", "component").distinct(), "links")
-        for used in (edges, lowest, raised, centres):
-            used.discard()
-        edges = merged
+        edges = Checkpoint(centres.rows.union(siblings).toDF("node", "component").distinct())

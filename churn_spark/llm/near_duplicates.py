@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churn_spark.llm.components import connected_components
 from churn_spark.llm.minhash import MinHash, shingle_sets, surviving_pairs
-from churn_spark.llm.tables import Table, column, one_row_per_id, unused_name
+from churn_spark.llm.tables import Checkpoint, Table, column, one_row_per_id, unused_name
 from churn_spark.llm.words import mix, offsets_of, ranges, run_sums, slices
 
 TILE_DOCUMENTS = 200
@@ -54,30 +54,30 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return texts.mapInArrow(sketch, "node long, n_shingles long, digest binary, signature binary, buckets array<long>")
 
 
-def _copies(sketches: DataFrame) -> Table:
+def _copies(sketches: DataFrame) -> Checkpoint:
     """``(node, original)`` for each document whose set a document with a smaller id has too."""
     groups = sketches.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("size"))
-    originals = Table(groups.where("size > 1"), "originals")
+    originals = Checkpoint(groups.where("size > 1"))
     copies = sketches.join(originals.lookup, "digest").where("node != original")
-    return Table(copies.select("node", "original"), "copies")
+    return Checkpoint(copies.select("node", "original"))
 
 
-def _bucket_members(sketches: DataFrame) -> Table:
-    """``(bucket, band, node, load, leader)`` for all buckets with several members.
+def _bucket_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(bucket, band, node, load, leader)`` for all buckets with several members, and those members' sketches.
 
     The leader is the member that meets the most others over all bands, and so the likeliest to resemble them.
     """
     load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT, F.lit(1.0)).alias("load")
     entries = sketches.select("node", load, F.posexplode("buckets").alias("band", "bucket"))
-    shared = Table(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    shared = Checkpoint(entries.groupBy("bucket").count().where("count > 1"))
     members = Table(entries.join(shared.lookup, "bucket"), "members")
-    meetings = Table(members.rows.groupBy("node").agg(F.sum("count").alias("meetings")), "meetings")
+    meetings = Checkpoint(members.rows.groupBy("node").agg(F.sum("count").alias("meetings")))
     leader = F.max_by("node", F.struct("meetings", "node")).alias("leader")
-    leaders = Table(members.rows.join(meetings.lookup, "node").groupBy("bucket").agg(leader), "leaders")
+    leaders = Checkpoint(members.rows.join(meetings.lookup, "node").groupBy("bucket").agg(leader))
     led = Table(members.rows.join(leaders.lookup, "bucket").drop("count"), "members")
-    for used in (shared, members, meetings, leaders):
-        used.discard()
-    return led
+    members.discard()
+    signed = sketches.join(meetings.lookup, "node", "semi").select("node", "signature", "buckets")
+    return led.rows, Table(signed, "signatures").rows
 
 
 def _against_leaders(members: DataFrame) -> DataFrame:
@@ -93,13 +93,13 @@ def _against_leaders(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _across_classes(members: DataFrame, classes: Table) -> DataFrame:
+def _across_classes(members: DataFrame, classes: Checkpoint) -> DataFrame:
     """One contest per bucket that still spans classes: those outside its largest class against all members."""
     followers = members.where("node != leader").join(classes.lookup, "node", "left")
     followers = followers.withColumn("component", F.coalesce("component", "node"))
     by_bucket = followers.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    contested = Table(by_bucket.agg(largest, F.count("*").alias("classes")).where("classes > 1"), "contested")
+    contested = Checkpoint(by_bucket.agg(largest, F.count("*").alias("classes")).where("classes > 1"))
     return followers.join(contested.lookup, "bucket").select(
         F.col("bucket").alias("contest"),
         "band",
@@ -131,14 +131,14 @@ def _loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _thinned(entrants: DataFrame, texts: DataFrame, minhash: MinHash, tile_documents: int) -> DataFrame:
     """The entrants without those of crowded contests who can have no link in any of them."""
     loads = entrants.groupBy("contest").agg((F.sum("load") > tile_documents).alias("is_crowded"))
-    crowded = Table(loads.where("is_crowded"), "crowded")
+    crowded = Checkpoint(loads.where("is_crowded"))
     if not crowded.count:
         return entrants
     marked = entrants.join(crowded.lookup, "contest", "left")
-    crowd = Table(marked.where("is_crowded").select("node").distinct(), "crowd")
-    loners = Table(_loners(texts.join(crowd.lookup, "node", "semi"), minhash).toDF("loner"), "loners")
+    crowd = Checkpoint(marked.where("is_crowded").select("node").distinct())
+    loners = Checkpoint(_loners(texts.join(crowd.lookup, "node", "semi"), minhash).toDF("loner"))
     is_hopeless = F.col("is_crowded") & (F.col("node") == F.col("loner"))
-    return Table(marked.join(loners.lookup, is_hopeless, "anti").drop("is_crowded"), "entrants").rows
+    return Checkpoint(marked.join(loners.lookup, is_hopeless, "anti").drop("is_crowded")).rows
 
 
 def _tiles(entrants: DataFrame, tile_documents: int) -> DataFrame:
@@ -147,7 +147,7 @@ def _tiles(entrants: DataFrame, tile_documents: int) -> DataFrame:
         F.ceil(F.sum(F.when(F.col(f"is_{side}"), F.col("load"))) / tile_documents).alias(f"{side}_chunks")
         for side in ("left", "right")
     ]
-    sized = entrants.join(Table(entrants.groupBy("contest").agg(*chunk_counts), "contests").lookup, "contest")
+    sized = entrants.join(Checkpoint(entrants.groupBy("contest").agg(*chunk_counts)).lookup, "contest")
 
     def placed(side: str, other: str) -> DataFrame:
         own_chunk = F.pmod(F.xxhash64("node"), F.col(f"{side}_chunks"))
@@ -204,11 +204,10 @@ def _verify_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
 
 def _links(entrants: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
     least_matches = minhash.least_matches()
-    tiles = _tiles(entrants, tile_size)
-    signed = tiles.join(sketches.select("node", "signature", "buckets"), "node").groupBy("tile")
+    signed = _tiles(entrants, tile_size).join(sketches, "node").groupBy("tile")
     schema = "tile string, node long, component long, partners array<long>"
-    survivors = Table(signed.applyInArrow(lambda tile: _prune_tile(tile, least_matches), schema), "survivors").rows
-    needed = Table(survivors.select("node").distinct(), "needed")
+    survivors = Checkpoint(signed.applyInArrow(lambda tile: _prune_tile(tile, least_matches), schema)).rows
+    needed = Checkpoint(survivors.select("node").distinct())
     with_text = survivors.join(texts.join(needed.lookup, "node", "semi"), "node").groupBy("tile")
     return with_text.applyInArrow(lambda tile: _verify_tile(tile, minhash), "a long, b long")
 
@@ -217,12 +216,13 @@ def _classes(texts: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
     sketches = Table(_sketches(texts, minhash), "sketches").rows
     comparable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
     copies = _copies(comparable)
-    members = _bucket_members(comparable.join(copies.lookup, "node", "anti")).rows
-    entrants = Table(_against_leaders(members), "entrants").rows
-    classes = connected_components(_links(entrants, sketches, texts, minhash, tile_size))
-    entrants = _thinned(Table(_across_classes(members, classes), "entrants").rows, texts, minhash, tile_size)
-    late_links = _links(entrants, sketches, texts, minhash, tile_size)
-    classes = connected_components(classes.rows.union(late_links))
+    members, signed = _bucket_members(comparable.join(copies.lookup, "node", "anti"))
+    entrants = Checkpoint(_against_leaders(members)).rows
+    classes = connected_components(_links(entrants, signed, texts, minhash, tile_size))
+    unsettled = Checkpoint(_across_classes(members, classes))
+    if unsettled.count:
+        late_links = _links(_thinned(unsettled.rows, texts, minhash, tile_size), signed, texts, minhash, tile_size)
+        classes = connected_components(classes.rows.union(late_links))
     originals = sketches.join(copies.lookup, "node", "left").withColumn("original", F.coalesce("original", "node"))
     classed = originals.join(classes.lookup.withColumnRenamed("node", "original"), "original", "left")
     component = F.coalesce("component", "original")

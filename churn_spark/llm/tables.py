@@ -8,10 +8,10 @@ from contextvars import ContextVar
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from churn_spark.session import scratch_folder, small_frame
+from churn_spark.session import materialize, scratch_folder, small_frame
 
 MAX_BROADCAST_ROWS = 300_000
 
@@ -37,8 +37,37 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-class Table:
-    """Rows computed once into a new folder under ``spark.checkpoint.dir``, where they outlive any executor.
+class Stored:
+    """Rows computed once and kept under ``spark.checkpoint.dir``, where they outlive any executor."""
+
+    rows: DataFrame
+    count: int
+
+    @property
+    def lookup(self) -> DataFrame:
+        """Narrow rows as the smaller side of a join.
+
+        They are broadcast if they are few. Otherwise both sides are plainly shuffled, which is the form
+        of join whose hot keys adaptive execution splits over several tasks.
+        """
+        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
+
+
+class Checkpoint(Stored):
+    """Keys and counts in a reliable checkpoint, which costs each task far less than a Parquet file does.
+
+    Spark removes the files once nothing refers to them, if the session has it clean checkpoints.
+    """
+
+    def __init__(self, rows: DataFrame):
+        written = Observation()
+        with _releasing_shuffles(rows.sparkSession):
+            self.rows = materialize(rows.observe(written, F.count("*").alias("rows")))
+        self.count = written.get["rows"]
+
+
+class Table(Stored):
+    """Bulky rows as Parquet in a new folder, which is compact, can be read by column and is removed on demand.
 
     With ``bucket_by``, joins on that column do not shuffle the table again.
     """
@@ -82,15 +111,6 @@ class Table:
     def count(self) -> int:
         return self.rows.count()
 
-    @property
-    def lookup(self) -> DataFrame:
-        """Narrow rows as the smaller side of a join.
-
-        They are broadcast if they are few. Otherwise both sides are plainly shuffled, which is the form
-        of join whose hot keys adaptive execution splits over several tasks.
-        """
-        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
-
     def discard(self) -> None:
         """Remove the folder that this object made, once everything that reads it has been written."""
         self._remove(self._folder)
@@ -133,7 +153,7 @@ def unnested(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def with_lookup(rows: DataFrame, key: Column, table: Table) -> DataFrame:
+def with_lookup(rows: DataFrame, key: Column, table: Stored) -> DataFrame:
     """Add the other columns of ``table`` to the rows whose ``key`` equals its first, replacing namesakes."""
     first, *others = table.rows.columns
     key_name, name = unused_name(rows, "key"), unused_name(rows, "fields")
@@ -153,9 +173,8 @@ def one_row_per_id(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:
     """
     ids, name = column(id_col), unused_name(rows, "repeated_id")
     counts = rows.where(ids.isNotNull()).groupBy(ids.alias(name)).count()
-    repeated = Table(counts.where("count > 1").select(name), "repeated-ids")
+    repeated = Checkpoint(counts.where("count > 1").select(name))
     if not repeated.count:
-        repeated.discard()
         return rows
     is_repeated = ids == F.col(name)
     preference = F.struct(column(value_col), F.xxhash64(F.to_json(F.struct("*"))))
