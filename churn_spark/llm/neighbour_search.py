@@ -17,7 +17,7 @@ from churn_spark.llm.neighbour_graph import (
     unit_rows,
     usable_vectors,
 )
-from churn_spark.llm.tables import Table
+from churn_spark.llm.tables import Checkpoint, Table
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +62,7 @@ def _search(adjacency: DataFrame, probes: DataFrame, starts: DataFrame, width: i
         merged = distinct.agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
         floor = F.coalesce(F.max(F.when(F.col("rank") == width, F.col("score"))).over(beam), no_floor)
         best = best_per(merged, "probe", "node", width).withColumn("floor", floor).join(probes, "probe")
-        used, beams = beams, Table(best.withColumn("code", F.when(F.col("is_new"), F.col("code"))), "beams")
-        if used:
-            used.discard()
+        beams = Checkpoint(best.withColumn("code", F.when(F.col("is_new"), F.col("code"))))
         visits = beams.rows.where("is_new").select("probe", "node", "code", "floor")
     return beams.rows.select("probe", "node")
 
@@ -77,7 +75,7 @@ def _entry_nodes(graph: NeighbourGraph, probes: DataFrame) -> DataFrame:
     return probes.select("probe", F.explode(starts).alias("node"))
 
 
-def _true_neighbours(graph: NeighbourGraph, probes: DataFrame, count: int) -> Table:
+def _true_neighbours(graph: NeighbourGraph, probes: DataFrame, count: int) -> Checkpoint:
     """``(probe, node)`` for the nearest other nodes of a bounded sample of the probes, by brute force in one scan."""
     sample, dimensions = probes.orderBy("probe").limit(RECALL_SAMPLE).toArrow(), graph.dimensions
     names, units = sample["probe"].to_numpy(), unit_rows(sample["code"].combine_chunks(), dimensions)
@@ -90,7 +88,7 @@ def _true_neighbours(graph: NeighbourGraph, probes: DataFrame, count: int) -> Ta
             yield pa.record_batch(found, ["probe", "node", "score"])
 
     candidates = graph.codes.rows.mapInArrow(scan, _CANDIDATES).where("probe != node")
-    return Table(best_per(candidates, "probe", "node", count).select("probe", "node"), "true-neighbours")
+    return Checkpoint(best_per(candidates, "probe", "node", count).select("probe", "node"))
 
 
 def _beams(graph: NeighbourGraph, probes: DataFrame, count: int, width: int, min_recall: float) -> DataFrame:
@@ -125,7 +123,7 @@ def _answers(graph: NeighbourGraph, queries: DataFrame, count: int, width: int,
     rows = best_per(graph.vectors.withColumn("score", F.lit(0)), "node", "id", count + 1).select("node", "id", "vector")
     score = _cosine(F.col("wanted"), F.col("vector")).alias("score")
     exact = beams.join(rows, "node").join(probes, "probe").select("probe", F.col("id").alias("vec_id"), score)
-    best = Table(best_per(exact, "probe", "vec_id", count + 1), "neighbours")
+    best = Checkpoint(best_per(exact, "probe", "vec_id", count + 1))
     answers = asked.select("probe", F.col("id").alias("query_id")).join(best.lookup, "probe").where("query_id != vec_id")
     return best_per(answers, "query_id", "vec_id", count).select("query_id", "rank", "vec_id", "score")
 
