@@ -12,7 +12,7 @@ from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from churn_spark.llm.tables import Table, column, one_row_per_id
@@ -104,10 +104,13 @@ def _offers(groups: DataFrame, dimensions: int, count: int) -> DataFrame:
     return offers.withColumn("is_new", F.lit(True))
 
 
-def _best_edges(offers: DataFrame, degree: int) -> Table:
+def _best_edges(offers: DataFrame, degree: int) -> tuple[Table, int]:
+    """Each node's best offers, and how many of them are new, which is counted while they are written."""
     distinct = offers.repartition("node").groupBy("node", "other")
     merged = distinct.agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
-    return Table(best_per(merged, "node", "other", degree), "edges")
+    written = Observation()
+    best = best_per(merged, "node", "other", degree).observe(written, F.count_if("is_new").alias("new"))
+    return Table(best, "edges"), written.get["new"]
 
 
 def build_neighbour_graph(
@@ -134,13 +137,14 @@ def build_neighbour_graph(
     no_floor = F.lit(-2.0).cast("float")
     member = F.struct("node", "code", no_floor.alias("floor"), F.lit(True).alias("is_new"))
     grouped = codes.rows.withColumn("hub", F.explode(hubs)).groupBy("hub").agg(F.collect_list(member).alias("members"))
-    edges = _best_edges(_offers(grouped, dimensions, degree), degree)
+    edges, _ = _best_edges(_offers(grouped, dimensions, degree), degree)
     for _ in range(max_iterations):
         worst = edges.rows.where(F.col("rank") == degree).select("node", "score")
         nodes = codes.rows.join(worst, "node", "left").select("node", "code", F.coalesce("score", no_floor).alias("floor"))
         offers = _offers(neighbourhoods(edges.rows, nodes, 2 * degree), dimensions, max(2, degree // 8))
-        used, edges = edges, _best_edges(edges.rows.select(*offers.columns).union(offers), degree)
+        used = edges
+        edges, new_edges = _best_edges(used.rows.select(*offers.columns).union(offers), degree)
         used.discard()
-        if edges.rows.where("is_new").count() <= settled_share * degree * codes.count:
+        if new_edges <= settled_share * degree * codes.count:
             break
     return NeighbourGraph(vectors, codes, edges.rows, degree, dimensions, entry_points)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from churn_spark.llm.neighbour_graph import (
@@ -53,7 +53,7 @@ def _search(adjacency: DataFrame, probes: DataFrame, starts: DataFrame, width: i
     """
     no_floor, beam = F.lit(-2.0).cast("float"), Window.partitionBy("probe")
     visits, beams = starts.join(probes, "probe").withColumn("floor", no_floor), None
-    while not (beams and visits.isEmpty()):
+    while True:
         visited = visits.hint("shuffle_hash").join(adjacency, "node")
         found = visited.mapInArrow(lambda batches: _visit(batches, dimensions), _CANDIDATES).withColumn("is_new", F.lit(True))
         if beams:
@@ -62,9 +62,12 @@ def _search(adjacency: DataFrame, probes: DataFrame, starts: DataFrame, width: i
         merged = distinct.agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
         floor = F.coalesce(F.max(F.when(F.col("rank") == width, F.col("score"))).over(beam), no_floor)
         best = best_per(merged, "probe", "node", width).withColumn("floor", floor).join(probes, "probe")
-        beams = Checkpoint(best.withColumn("code", F.when(F.col("is_new"), F.col("code"))))
+        written = Observation()
+        best = best.withColumn("code", F.when(F.col("is_new"), F.col("code")))
+        beams = Checkpoint(best.observe(written, F.count_if("is_new").alias("unvisited")))
+        if not written.get["unvisited"]:
+            return beams.rows.select("probe", "node")
         visits = beams.rows.where("is_new").select("probe", "node", "code", "floor")
-    return beams.rows.select("probe", "node")
 
 
 def _entry_nodes(graph: NeighbourGraph, probes: DataFrame) -> DataFrame:
