@@ -31,16 +31,33 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.withColumn("node", F.xxhash64(vector))
 
 
+def _scaled(values: np.ndarray) -> np.ndarray:
+    return values / np.abs(values).max() * 127
+
+
 def quantised(vector: Column) -> Column:
     """A vector's direction as signed bytes."""
 
     def quantise(vectors: pa.Array) -> pa.Array:
         values = (vector.values.to_numpy() for vector in vectors)
-        return pa.array([np.rint(row / np.abs(row).max() * 127).astype(np.int8).tobytes() for row in values], pa.binary())
+        return pa.array([np.rint(_scaled(row)).astype(np.int8).tobytes() for row in values], pa.binary())
 
     return F.arrow_udf(quantise, "binary")(vector)
 
 
+def rounding_angle(vector: Column, dimensions: int) -> Column:
+    """The angle between a vector and its code of ``dimensions`` bytes."""
+
+    def angle(row: np.ndarray) -> float:
+        code = np.rint(row[:dimensions])
+        return math.acos(min(1, row[:dimensions] @ code / (np.linalg.norm(row) * max(1, np.linalg.norm(code)))))
+
+    def angles(vectors: pa.Array) -> pa.Array:
+        return pa.array([angle(_scaled(vector.values.to_numpy())) for vector in vectors], pa.float64())
+
+    return F.arrow_udf(angles, "double")(vector)
+
+
 def unit_rows(codes: pa.Array, dimensions: int) -> np.ndarray:
     """Quantised vectors, one or several to a cell, as the unit-length rows of a matrix."""
     cells = codes.cast(pa.large_binary())

@@ -1,4 +1,7 @@
-"""Greedy search of a neighbour graph, with all queries advancing together, one join per step."""
+"""Greedy search of a neighbour graph, with all queries advancing together, one join per step.
+
+The search compares one-byte codes. A query that they cannot settle is answered by an exact scan instead.
+"""
 
 import logging
 from collections.abc import Iterator
@@ -14,9 +17,11 @@ from churn_spark.llm.neighbour_graph import (
     neighbourhoods,
     padded,
     quantised,
+    rounding_angle,
     unit_rows,
     usable_vectors,
 )
+from churn_spark.llm.neighbour_scan import exact_neighbours
 from churn_spark.llm.tables import Checkpoint, Table
 
 log = logging.getLogger(__name__)
@@ -66,7 +71,7 @@ def _search(adjacency: DataFrame, probes: DataFrame, starts: DataFrame, width: i
         best = best.withColumn("code", F.when(F.col("is_new"), F.col("code")))
         beams = Checkpoint(best.observe(written, F.count_if("is_new").alias("unvisited")))
         if not written.get["unvisited"]:
-            return beams.rows.select("probe", "node")
+            return beams.rows.select("probe", "node", "score", "rank")
         visits = beams.rows.where("is_new").select("probe", "node", "code", "floor")
 
 
@@ -78,34 +83,20 @@ def _entry_nodes(graph: NeighbourGraph, probes: DataFrame) -> DataFrame:
     return probes.select("probe", F.explode(starts).alias("node"))
 
 
-def _true_neighbours(graph: NeighbourGraph, probes: DataFrame, count: int) -> Checkpoint:
-    """``(probe, node)`` for the nearest other nodes of a bounded sample of the probes, by brute force in one scan."""
-    sample, dimensions = probes.orderBy("probe").limit(RECALL_SAMPLE).toArrow(), graph.dimensions
-    names, units = sample["probe"].to_numpy(), unit_rows(sample["code"].combine_chunks(), dimensions)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = units @ unit_rows(batch["code"], dimensions).T
-            best = np.argpartition(-scores, min(count, len(batch) - 1), axis=1)[:, : count + 1]
-            found = [names.repeat(best.shape[1]), batch["node"].take(best.ravel()), np.take_along_axis(scores, best, 1).ravel()]
-            yield pa.record_batch(found, ["probe", "node", "score"])
+def _true_neighbours(probes: DataFrame, rows: Table, dimensions: int, count: int) -> set[tuple[int, int]]:
+    """``(probe, vec_id)`` for the nearest rows of other nodes, for a bounded sample of the probes, on the originals."""
+    sample = Checkpoint(probes.orderBy("probe").limit(RECALL_SAMPLE))
+    nearest = exact_neighbours(sample, rows, dimensions, count + 1).where("probe != node")
+    return set(map(tuple, best_per(nearest, "probe", "vec_id", count).select("probe", "vec_id").collect()))
 
-    candidates = graph.codes.rows.mapInArrow(scan, _CANDIDATES).where("probe != node")
-    return Checkpoint(best_per(candidates, "probe", "node", count).select("probe", "node"))
 
-
-def _beams(graph: NeighbourGraph, probes: DataFrame, count: int, width: int, min_recall: float) -> DataFrame:
-    """Search, and go on with a beam of twice the width for as long as the measured recall is too low but rising."""
-    adjacency, truth = _adjacency(graph).rows, _true_neighbours(graph, probes, count)
-    beams, recall = _entry_nodes(graph, probes), -1.0
-    while True:
-        beams = _search(adjacency, probes, beams, width, graph.dimensions)
-        found = beams.join(truth.lookup, ["probe", "node"], "semi").count()
-        before, recall = recall, found / truth.count if truth.count else 1.0
-        log.info("A beam of %d finds %.3f of the sampled queries' true neighbours", width, recall)
-        if recall >= min_recall or recall <= before:
-            return beams
-        width *= 2
+def _recall(found: DataFrame, truth: set[tuple[int, int]]) -> float:
+    """Of the sampled probes that ``found`` answers, so that those left to the exact scan hide no misses."""
+    sampled = found.where(F.col("probe").isin({probe for probe, _ in truth}))
+    pairs = set(map(tuple, sampled.select("probe", "vec_id").collect()))
+    answered = {probe for probe, _ in pairs}
+    wanted = sum(probe in answered for probe, _ in truth)
+    return len(pairs & truth) / wanted if wanted else 1.0
 
 
 def _cosine(first: Column, second: Column) -> Column:
@@ -116,17 +107,59 @@ def _cosine(first: Column, second: Column) -> Column:
     return F.try_divide(dot(first, second), F.sqrt(dot(first, first)) * F.sqrt(dot(second, second)))
 
 
+def _angle(cosine: Column) -> Column:
+    return F.acos(F.when(cosine > 1, 1.0).otherwise(cosine))
+
+
+def _settled(beams: DataFrame, probes: DataFrame, rows: DataFrame, dimensions: int, count: int, cut: int) -> DataFrame:
+    """Each beam's ``count`` best rows by the originals, for the probes whose answer no rounding can have changed.
+
+    A node that the codes put beyond place ``cut`` is nearer than they say by at most the probe's ``error``.
+    If that could bring it into the answer, or the beam does not reach that place, the probe gets no rows.
+    """
+    beam, slack = Window.partitionBy("probe"), 2 * (dimensions + 2) * float(np.finfo(np.float32).eps)
+    at_cut = F.when(F.col("rank") == cut, F.col("score").cast("double") + slack).alias("at_cut")
+    score = _cosine(F.col("wanted"), F.col("vector")).alias("score")
+    exact = beams.join(rows, "node").join(probes, "probe").select("probe", "vec_id", "error", at_cut, score)
+    best = best_per(exact.withColumn("at_cut", F.max("at_cut").over(beam)), "probe", "vec_id", count)
+    last = F.max(F.when(F.col("rank") == count, F.col("score"))).over(beam)
+    is_settled = _angle(last) + F.col("error") < _angle(F.col("at_cut"))
+    return best.withColumn("is_settled", is_settled).where("is_settled").select("probe", "vec_id", "score")
+
+
+def _searched(graph: NeighbourGraph, probes: DataFrame, rows: Table, count: int, width: int, min_recall: float) -> DataFrame:
+    """The ``count + 1`` best rows of the probes that the graph settles, from a beam doubled while recall is too low."""
+    dimensions, adjacency = graph.dimensions, _adjacency(graph).rows
+    truth = _true_neighbours(probes, rows, dimensions, count)
+    row_error = rows.rows.select(rounding_angle(F.col("vector"), dimensions).alias("error")).agg(F.max("error")).first()[0]
+    originals = probes.select("probe", "wanted", (F.col("error") + (row_error or 0.0)).alias("error"))
+    coded = probes.select("probe", padded(F.col("code"), dimensions).alias("code"))
+    starts, recall = _entry_nodes(graph, coded), -1.0
+    while True:
+        beams = _search(adjacency, coded, starts, width, dimensions)
+        # The codes also choose each node's neighbours, so of many equal codes a search may meet only twice the degree.
+        found = Checkpoint(_settled(beams, originals, rows.rows, dimensions, count + 1, min(width, 2 * graph.degree)))
+        before, recall = recall, _recall(found.rows, truth)
+        log.info("A beam of %d finds %.3f of the sampled queries' true neighbours", width, recall)
+        if recall >= min_recall or recall <= before:
+            return found.rows
+        starts, width = beams.join(found.lookup, "probe", "semi").select("probe", "node"), 2 * width
+
+
 def _answers(graph: NeighbourGraph, queries: DataFrame, count: int, width: int, min_recall: float) -> DataFrame:
-    asked = Table(queries.withColumnRenamed("node", "probe"), "queries").rows
-    distinct = asked.select("probe", F.col("vector").alias("wanted"), quantised(F.col("vector")).alias("code"))
+    asked, vector = Table(queries.withColumnRenamed("node", "probe"), "queries").rows, F.col("vector")
+    error = rounding_angle(vector, graph.dimensions).alias("error")
+    distinct = asked.select("probe", vector.alias("wanted"), quantised(vector).alias("code"), error)
     probes = Table(distinct.dropDuplicates(["probe"]), "probes").rows
-    coded = probes.select("probe", padded(F.col("code"), graph.dimensions).alias("code"))
-    beams = _beams(graph, coded, count, width, min_recall)
     # Of rows with equal vectors only the first few can be in any answer, and one more makes up for the query's own.
-    rows = best_per(graph.vectors.withColumn("score", F.lit(0)), "node", "id", count + 1).select("node", "id", "vector")
-    score = _cosine(F.col("wanted"), F.col("vector")).alias("score")
-    exact = beams.join(rows, "node").join(probes, "probe").select("probe", F.col("id").alias("vec_id"), score)
-    best = Checkpoint(best_per(exact, "probe", "vec_id", count + 1))
+    firsts = best_per(graph.vectors.withColumn("score", F.lit(0)), "node", "id", count + 1)
+    rows = Table(firsts.select("node", F.col("id").alias("vec_id"), "vector"), "candidates")
+    found = _searched(graph, probes, rows, count, width, min_recall)
+    unsettled = Table(probes.join(found, "probe", "anti"), "unsettled")
+    log.info("%d distinct queries are answered by an exact scan", unsettled.count)
+    if unsettled.count:
+        found = found.union(exact_neighbours(unsettled, rows, graph.dimensions, count + 1).select(*found.columns))
+    best = Checkpoint(found)
     answers = asked.select("probe", F.col("id").alias("query_id")).join(best.lookup, "probe").where("query_id != vec_id")
     return best_per(answers, "query_id", "vec_id", count).select("query_id", "rank", "vec_id", "score")
 
@@ -143,9 +176,13 @@ def nearest_neighbours(
     """Each query's ``count`` nearest rows found, but for the one with its own id: ``query_id, rank, vec_id, score``.
 
     ``score`` is the cosine of the original vectors in double precision, and ties go to the smaller id.
-    Recall is measured, and logged, by comparing ``RECALL_SAMPLE`` queries with every node's code, and the beam
-    is widened while it is under ``min_recall``. Queries are chosen as ``build_neighbour_graph`` chooses rows,
-    and those with equal vectors share one search. No queries or no rows give no rows.
+    Recall is measured, and logged, by comparing ``RECALL_SAMPLE`` queries with every original vector, and
+    the beam is widened while it is under ``min_recall``.
+
+    A query is compared with every row if its candidates lie too close together for their codes to order them,
+    as in a large group of near copies, or when ``count`` nears twice the graph's degree. Queries are chosen as
+    ``build_neighbour_graph`` chooses rows, and those with equal vectors share one search. No queries or no
+    rows give no rows.
     """
 
     def answers() -> DataFrame:

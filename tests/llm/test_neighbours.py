@@ -3,14 +3,21 @@ import math
 import numpy as np
 import pytest
 
+from churn_spark.llm import neighbour_scan
 from churn_spark.llm.neighbour_graph import build_neighbour_graph
 from churn_spark.llm.neighbour_search import nearest_neighbours
+from churn_spark.llm.tables import Checkpoint
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, frame
 
 VECTORS = "vec_id long, embedding array<double>"
 
 
+def true_pairs(vectors: np.ndarray, queries: range) -> set[tuple[int, int]]:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return {(query, int(other)) for query in queries for other in np.argsort(-(units @ units[query]))[1:6]}
+
+
 def test_recall_against_brute_force_for_indexed_and_new_queries_from_too_narrow_a_beam(spark, caplog):
     caplog.set_level("INFO", "churn_spark")
     vectors = np.random.default_rng(0).normal(size=(3050, 32))
@@ -28,6 +35,34 @@ def test_recall_against_brute_force_for_indexed_and_new_queries_from_too_narrow_
         assert np.mean([cosines[row.query_id, row.vec_id] >= fifth[row.query_id] for row in own]) >= 0.95
 
 
+def test_thousands_of_near_copies_are_ordered_by_their_originals(spark, caplog):
+    caplog.set_level("INFO", "churn_spark")
+    vectors = np.random.default_rng(1).normal(size=(4000, 32))
+    # One group whose codes differ by their rounding alone, and one whose codes are all the same.
+    vectors[:2000] = vectors[0] + 3e-3 * vectors[:2000]
+    vectors[2000:3000] = np.sign(vectors[2000]) + 1e-4 * vectors[2000:3000]
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    found = nearest_neighbours(build_neighbour_graph(rows), rows.where("vec_id % 50 = 0")).collect()
+    pairs = {(row.query_id, row.vec_id) for row in found}
+    truths = [true_pairs(vectors, range(*ends, 50)) for ends in ((0, 2000), (2000, 3000), (3000, 4000))]
+    recalls = [len(pairs & truth) / len(truth) for truth in truths]
+    assert len(found) == 400 and recalls[:2] == [1, 1] and recalls[2] >= 0.95, recalls
+    assert 60 <= next(record.args[0] for record in caplog.records if "distinct queries" in record.msg) < 70
+
+
+def test_the_exact_scan_joins_its_tiles_and_breaks_ties_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_scan, "_BLOCK_VALUES", 60)
+    vectors = np.random.default_rng(2).integers(1, 4, size=(90, 3)).astype(float)
+    probes = Checkpoint(frame(spark, "probe long, wanted array<double>", enumerate(vectors[:50].tolist())))
+    rows = frame(spark, "vec_id long, vector array<double>", enumerate(vectors.tolist()))
+    found = neighbour_scan.exact_neighbours(probes, Checkpoint(rows.withColumn("node", rows.vec_id)), 3, 5)
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = vectors[:50] @ vectors.T / np.outer(norms[:50], norms)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(probe, rank, vec_id) for probe, own in enumerate(nearest) for rank, vec_id in enumerate(own, 1)]
+    assert_same_rows(found.select("probe", "rank", "vec_id"), expected)
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), *((vec_id, [2.0, 0.0]) for vec_id in range(20, 300))]
