@@ -141,8 +141,11 @@ def _searched(graph: NeighbourGraph, probes: DataFrame, rows: Table, count: int,
         found = Checkpoint(_settled(beams, originals, rows.rows, dimensions, count + 1, min(width, 2 * graph.degree)))
         before, recall = recall, _recall(found.rows, truth)
         log.info("A beam of %d finds %.3f of the sampled queries' true neighbours", width, recall)
-        if recall >= min_recall or recall <= before:
+        if recall >= min_recall:
             return found.rows
+        if recall <= before:
+            log.warning("Recall stalls at %.3f, under %.3f, so every query gets an exact scan", recall, min_recall)
+            return found.rows.limit(0)
         starts, width = beams.join(found.lookup, "probe", "semi").select("probe", "node"), 2 * width
 
 
@@ -177,7 +180,8 @@ def nearest_neighbours(
 
     ``score`` is the cosine of the original vectors in double precision, and ties go to the smaller id.
     Recall is measured, and logged, by comparing ``RECALL_SAMPLE`` queries with every original vector, and
-    the beam is widened while it is under ``min_recall``.
+    the beam is widened while it is under ``min_recall``. If a wider beam brings no gain, the graph does not
+    lead to the missing neighbours, and all queries are answered by an exact scan.
 
     A query is compared with every row if its candidates lie too close together for their codes to order them,
     as in a large group of near copies, or when ``count`` nears twice the graph's degree. Queries are chosen as

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -50,6 +51,18 @@ def test_thousands_of_near_copies_are_ordered_by_their_originals(spark, caplog):
     assert 60 <= next(record.args[0] for record in caplog.records if "distinct queries" in record.msg) < 70
 
 
+def test_neighbours_that_the_graph_does_not_lead_to_are_found(spark, caplog):
+    vectors = np.random.default_rng(3).normal(size=(400, 8))
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    graph = build_neighbour_graph(rows, max_iterations=0)
+    # No edge leads to the half of the nodes whose hash is odd.
+    torn = replace(graph, edges=graph.edges.where("node % 2 = 0 AND other % 2 = 0"))
+    found = nearest_neighbours(torn, rows.where("vec_id < 40")).collect()
+    recall = len({(row.query_id, row.vec_id) for row in found} & true_pairs(vectors, range(40))) / 200
+    assert len(found) == 200 and recall == 1, recall
+    assert "Recall stalls" in caplog.text
+
+
 def test_the_exact_scan_joins_its_tiles_and_breaks_ties_by_id(spark, monkeypatch):
     monkeypatch.setattr(neighbour_scan, "_BLOCK_VALUES", 60)
     vectors = np.random.default_rng(2).integers(1, 4, size=(90, 3)).astype(float)
