@@ -7,7 +7,7 @@ region. A word then scores ``p`` and a tag ``ln p``, so words pull the region wi
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import product
+from itertools import pairwise, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,13 +18,13 @@ from churn_spark.llm.tables import Table, column
 
 MAX_LABELLED_PAGES = 5000
 
-# A token's kind, the kind of block around it or else "link" or "furniture", and its side of the page's landmark.
+# A token's kind, the kind of block around it or else "link" or "furniture", and how article and main elements mark it.
 TokenClass = tuple[str, str, str]
 
 # The probabilities assumed before any labelled page is seen: of words by setting, and of tags by kind.
 _WORD_PRIORS = {"prose": 0.9, "layout": 0.3, "link": 0.05, "furniture": 0.01}
 _TAG_PRIORS = {"inline": 0.95, "prose": 0.9, "box": 0.5, "layout": 0.05}
-_SIDES = ("inside", "outside", "unmarked")
+_SIDES = ("inside", "edge", "unmarked")
 _PRIOR_TOKENS = 5
 
 
@@ -40,9 +40,23 @@ def _setting(token: Token) -> str:
     return "link" if token.place.is_link and token.words else element_kind(token.place.block)
 
 
-def token_classes(tokens: list[Token], landmark: int) -> list[TokenClass]:
-    inside, outside = ("inside", "outside") if landmark else ("unmarked", "unmarked")
-    return [(token.kind, _setting(token), inside if token.place.landmark == landmark else outside) for token in tokens]
+def _worded(tokens: list[Token]) -> list[int]:
+    return [place for place, token in enumerate(tokens) if token.words and not token.place.is_furniture]
+
+
+def token_classes(tokens: list[Token]) -> list[TokenClass]:
+    """Every article or main element holds its own words together, and none is preferred: the scan chooses.
+
+    What lies outside them scores as on a page without any. Passing between the two costs one "edge" tag.
+    """
+    sides = ["inside" if token.words and token.place.landmark else "unmarked" for token in tokens]
+    for before, after in pairwise(_worded(tokens)):
+        left, entered = tokens[before].place.landmark, tokens[after].place.landmark
+        if left and left == entered:
+            sides[before:after] = ["inside"] * (after - before)
+        elif bool(left) != bool(entered):
+            sides[next(place for place in range(before, after) if tokens[place].kind != "text")] = "edge"
+    return [(token.kind, _setting(token), side) for token, side in zip(tokens, sides, strict=True)]
 
 
 def token_sizes(tokens: list[Token]) -> list[int]:
@@ -68,14 +82,14 @@ def best_region(scores: Sequence[float]) -> slice:
 
 def main_text(html: str | None, weights: Mapping[TokenClass, float]) -> str:
     tokens = tokenize(html)
-    classes = token_classes(tokens, main_landmark(tokens))
+    classes = token_classes(tokens)
     scores = [weights[token_class] * size for token_class, size in zip(classes, token_sizes(tokens), strict=True)]
     return visible_text(tokens[best_region(scores)])
 
 
 def _labelled_region(tokens: list[Token], text: str | None) -> range:
     """The tokens that spell ``text``, or without one, those of the page's landmark; empty if there are none."""
-    worded = [place for place, token in enumerate(tokens) if token.words and not token.place.is_furniture]
+    worded = _worded(tokens)
     if text is None:
         landmark = main_landmark(tokens)
         inside = [place for place in worded if landmark and tokens[place].place.landmark == landmark]
@@ -96,9 +110,9 @@ def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if not (region := _labelled_region(tokens, text.as_py())):
                 continue
             sizes = token_sizes(tokens)
-            # A page with a landmark also teaches how it would look without one.
-            for landmark in {0, main_landmark(tokens)}:
-                for place, token_class in enumerate(token_classes(tokens, landmark)):
+            for place, (kind, setting, side) in enumerate(token_classes(tokens)):
+                # A page with a landmark also teaches how it would look without one.
+                for token_class in {(kind, setting, side), (kind, setting, "unmarked")}:
                     seen[token_class] += sizes[place]
                     inside[token_class] += sizes[place] * (place in region)
     if seen:

@@ -48,6 +48,17 @@ def test_layouts_that_were_not_learnt_from(weights, priors, layout):
     assert main_text(PAGES[layout], weights) == main_text(PAGES[layout], priors) == TEXT
 
 
+def test_a_story_split_over_sibling_articles_stays_whole(weights, priors):
+    page = f"<nav>{LINKS}</nav><article>{CHATTER}</article><article>{STORY}</article>"
+    assert main_text(page, weights) == main_text(page, priors) == f"{' '.join(prose(3, 300))} {TEXT}"
+
+
+def test_a_story_in_a_plain_div_is_not_lost_to_a_teaser_article(weights, priors):
+    teaser = f"<div><div><div><article><p>{' '.join(prose(4, 16))}</p></article></div></div></div>"
+    for page in (f"<div>{STORY}</div>{teaser}", f"{teaser}<div>{STORY}</div>"):
+        assert main_text(page, weights) == main_text(page, priors) == TEXT
+
+
 def test_references_white_space_and_blocks(weights):
     page = f"<article><p>a&amp;amp;b &lt;i&gt; &#233;&#x21;\n\t un<b>bro</b>ken<br>line<p>1 < 2 &#{'0' * 5000}65;"
     assert main_text(page, weights) == "a&amp;b <i> é! unbroken line 1 < 2 A"
