@@ -21,7 +21,7 @@ RECORDS_PER_PART = 20_000
 _PART_KEY = ["file_name", "part_no"]
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def file_records(lines: DataFrame) -> DataFrame:
     """Each file's ``record`` texts by ``line_no``, the header being 0. Empty lines outside quotes are left out."""
     line, in_file = F.col("line"), {"order": ["line_key"], "groups": ["file_name"]}
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
@@ -42,7 +42,7 @@ def score_export_lines(lines: DataFrame, model: Model, records_per_part: int = R
 
     A record without five finite features gets no prediction. A file that lacks a feature column is an error.
     """
-    records = materialize(_records(lines))
+    records = materialize(file_records(lines))
     headers = uploads.with_header_layout(records.where("line_no = 0"), F.col("record"), model.features, TEXT_COLUMNS)
     if faulty := headers.where(F.col("missing_columns") != "").first():
         raise ValueError(f"Missing columns in {faulty.file_name}: {faulty.missing_columns}")
