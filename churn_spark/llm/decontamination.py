@@ -68,8 +68,10 @@ class _ItemBlock:
         is_break[1:] = ~self._seen.take((sliding_hashes(hashes, 2) & slots).view(np.int64))
         is_break[words.offsets] = True
         breaks = np.flatnonzero(is_break)
-        long_enough = np.flatnonzero(np.diff(breaks) >= self._shortest)
-        promising = long_enough[self._seen[hashes[breaks[long_enough]] & slots]]
+        lengths = np.diff(breaks)
+        long_enough = np.flatnonzero(lengths >= self._shortest)
+        # A pair taken for seen can put an unknown word before a match, so only a lone unknown word is skipped.
+        promising = long_enough[(lengths[long_enough] > 1) | self._seen[hashes[breaks[long_enough]] & slots]]
         return zip(breaks[promising].tolist(), breaks[promising + 1].tolist(), strict=True)
 
     def scan(self, words: Words, hashes: np.ndarray, found: dict[int, _Hits]) -> None:

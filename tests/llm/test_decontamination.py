@@ -75,3 +75,12 @@ def test_empty_tables(spark):
     assert with_contamination(texts_frame(spark, []), frame(spark, ITEMS, [(1, "a")])).collect() == []
     (row,) = with_contamination(texts_frame(spark, [(1, "a b")]), frame(spark, ITEMS, [])).collect()
     assert (row.n_words, row.n_hit, row.item_ids, row.clean_text) == (2, 0, [], "a b")
+
+
+@pytest.mark.parametrize("length", [1, 4, 10, 30])
+def test_a_passage_is_found_whatever_word_comes_before_it(spark, length):
+    # Made-up test item.
+    item = " ".join(f"item{place}" for place in range(length))
+    documents = texts_frame(spark, [(number, f"other{number} {item} tail") for number in range(500)])
+    result = with_contamination(documents, frame(spark, ITEMS, [(7, item)]))
+    assert_same_rows(result.select("doc_id", "n_hit", "item_ids"), [(number, length, ["7"]) for number in range(500)])
