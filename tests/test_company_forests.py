@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churn_spark.domain import LABEL, PREDICTION, PROBABILITY, WEEKLY
-from churn_spark.models import per_company
+from churn_spark.models import company_forests, per_company
 from churn_spark.models.company_forests import fit_company_forests
 from churn_spark.models.trees import LEAF, Trees
 from churn_spark.plans import features, scoring
@@ -66,6 +66,20 @@ def test_a_forest_depends_on_neither_other_companies_nor_partitioning(rows, mode
     assert sorted(alone.collect()) == sorted(models.nodes.where("company_id = 3").collect())
 
 
+def test_a_company_too_large_for_a_task_gets_the_same_forest(rows, models):
+    nodes = fit_company_forests(rows.where("NOT is_test AND company_id >= 3"), WEEKLY, max_rows_per_task=100)
+    assert sorted(nodes.collect()) == sorted(models.nodes.where("company_id >= 3").collect())
+
+
+def test_trees_dealt_over_groups_are_the_same_and_no_row_is_stored_per_tree(rows, models, monkeypatch):
+    stored, store = [], company_forests.materialize
+    monkeypatch.setattr(company_forests, "materialize", lambda table: stored.append(store(table)) or stored[-1])
+    monkeypatch.setattr(company_forests, "_ROWS_PER_GROUP", 90)
+    train = rows.where("NOT is_test")
+    assert sorted(fit_company_forests(train, WEEKLY).collect()) == sorted(models.nodes.collect())
+    assert sum(table.count() for table in stored) <= train.count()
+
+
 def test_stored_company_forests_score_with_their_own_feature_order_and_scaler(spark, medium):
     scalers = pq.read_table(f"{medium}/company_model_features.parquet").to_pandas().set_index(
         ["company_id", "feature_no"]
