@@ -5,9 +5,10 @@ has either fallen due or will if nothing more is ordered. Spells only ever grow
 orders in any sequence, any number of times, gives the same result, and no order has to be kept.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,13 @@ LAPSE_AFTER = timedelta(days=MAX_IDLE_DAYS + 1)
 # Times cross over to Python as microseconds, which no time zone can touch.
 _MICROSECOND = timedelta(microseconds=1)
 _LAPSE = LAPSE_AFTER // _MICROSECOND
-_SPAN_COLUMNS = [*CUSTOMER_KEY, "start", "end"]
+# A missing company crosses over as a flag, because a null would turn all ids beside it into floats.
+_OWNER = ["has_company", *CUSTOMER_KEY]
+_SPAN_COLUMNS = [*_OWNER, "start", "end"]
 _SPANS = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
+# Visiting a state entry costs as much as merging thousands of spells, so customers share this many entries.
+# A checkpoint can be resumed only with the number that it was begun with.
+_STATE_BUCKETS = 8192
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,32 +45,46 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         times = batch["tx_ts"].cast(pa.int64()).to_numpy()
-        orders = pa.table({name: batch[name] for name in CUSTOMER_KEY} | {"stretch": times // _LAPSE, "time": times})
-        spans = orders.group_by([*CUSTOMER_KEY, "stretch"], use_threads=False).aggregate(
+        orders = pa.table({name: batch[name] for name in _OWNER} | {"stretch": times // _LAPSE, "time": times})
+        spans = orders.group_by([*_OWNER, "stretch"], use_threads=False).aggregate(
             [("time", "min"), ("time", "max")]
         )
         yield from spans.drop_columns("stretch").rename_columns(_SPAN_COLUMNS).to_batches()
 
 
-def merge_spells(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join stretches or earlier spells, which may overlap, wherever no lapse lies between them."""
-    spells = []
-    for start, end in sorted(spans):
-        if spells and start < spells[-1][1] + _LAPSE:
-            spells[-1] = spells[-1][0], max(spells[-1][1], end)
-        else:
-            spells.append((start, end))
-    return spells
+def _is_new_customer(spans: np.ndarray) -> np.ndarray:
+    return np.append(True, (spans[1:, :-2] != spans[:-1, :-2]).any(axis=1))[: len(spans)]
 
 
-def _revise(key: tuple, stretches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a customer's new stretches to their spells, and emit the spells if that changes any."""
-    known = list(zip(*state.get, strict=True)) if state.exists else []
-    spells = merge_spells([*known, *(tuple(row[2:]) for frame in stretches for row in frame.to_numpy().tolist())])
-    if spells != known:
-        state.update(tuple(map(list, zip(*spells, strict=True))))
+def merge_spells(spans: np.ndarray) -> np.ndarray:
+    """Join each customer's stretches or earlier spells, which may overlap, wherever no lapse lies between them.
+
+    A row is a customer's key, a start and an end. With starts and ends sorted apart, each start follows
+    the last end before it, unless a span is still open there.
+    """
+    *owner, starts, ends = spans.T
+    spans, ends = spans[np.lexsort((starts, *owner))], ends[np.lexsort((ends, *owner))]
+    opens = _is_new_customer(spans) | (spans[:, -2] >= np.roll(ends, 1) + _LAPSE)
+    return np.column_stack([spans[opens, :-1], ends[np.roll(opens, -1)]])
+
+
+def _of_changed_customers(spells: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """All spells of the customers who have one that is not among the ``known``."""
+    now, before = (np.frombuffer(rows.tobytes(), f"V{rows.itemsize * rows.shape[1]}").tolist() for rows in (spells, known))
+    is_known = np.fromiter(map(set(before).__contains__, now), bool)
+    customers = np.cumsum(_is_new_customer(spells))
+    return spells[np.bincount(customers, ~is_known)[customers] > 0]
+
+
+def _revise(_: tuple, stretches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a bucket's new stretches to its spells, and emit the spells of the customers whom that changes."""
+    spells = known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_SPAN_COLUMNS))
+    for frame in stretches:
+        spells = merge_spells(np.concatenate([spells, frame.to_numpy(np.int64)[:, 1:]]))
+    if len(changed := _of_changed_customers(spells, known)):
+        state.update((spells.astype("<i8").tobytes(),))
         # As objects, because Spark pads these rows with nulls, which would turn integers into floats.
-        yield pd.DataFrame([(*key, *spell) for spell in spells], columns=_SPAN_COLUMNS, dtype=object)
+        yield pd.DataFrame(changed, columns=_SPAN_COLUMNS, dtype=object)
 
 
 def _moment(name: str) -> Column:
@@ -86,10 +106,16 @@ class LapseWatcher(StreamJob):
         self.as_of = as_of
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        stretches = stream.where(is_attributable()).select(*CUSTOMER_KEY, "tx_ts").mapInArrow(_stretches, _SPANS)
-        spells = stretches.groupBy(*CUSTOMER_KEY).applyInPandasWithState(
-            _revise, _SPANS, "starts array<bigint>, ends array<bigint>", "update", GroupStateTimeout.NoTimeout
+        company = F.col("company_id")
+        orders = stream.where(is_attributable()).select(
+            company.isNotNull().cast("long").alias("has_company"), *CUSTOMER_KEY, "tx_ts"
+        )
+        bucket = F.pmod(F.xxhash64(*CUSTOMER_KEY), F.lit(_STATE_BUCKETS)).alias("bucket")
+        stretches = orders.fillna(0, ["company_id"]).mapInArrow(_stretches, _SPANS).select(bucket, *_SPAN_COLUMNS)
+        revised = stretches.groupBy("bucket").applyInPandasWithState(
+            _revise, _SPANS, "spells binary", "update", GroupStateTimeout.NoTimeout
         )
+        spells = revised.withColumn("company_id", F.when(F.col("has_company") == 1, company))
         return {"alerts": self._on_each_batch(spells, self._store_alerts)}
 
     @staticmethod

@@ -1,9 +1,10 @@
 """Streaming jobs across stops, restarts and late rows."""
 
+import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from churn_spark.plans import streams, streams_sql
 from churn_spark.plans.catalog import jobs_of
 from churn_spark.sources.store import Store
 from churn_spark.sources.tables import FEED, REQUESTS, UPLOADS, WEEKLY_TABLE
+from churn_spark.streaming import lapses
 from churn_spark.streaming.lapses import LapseWatcher
 from churn_spark.streaming.orders import WeeklyTableKeeper
 from churn_spark.streaming.requests import quarantined_requests
@@ -188,6 +190,24 @@ def test_an_alert_is_raised_closed_and_withdrawn(spark, inbox, out):
     assert alerts(AS_OF) == []
 
 
+def test_customers_share_state_entries_and_only_changed_ones_are_rewritten(spark, inbox, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(lapses, "_STATE_BUCKETS", 3)
+    chance, first_id = random.Random(0), 2**60
+    orders = [
+        (n, n % 2, first_id + chance.randrange(40), AS_OF - timedelta(days=13 * chance.randrange(60)), 5, 0, 0, AS_OF)
+        for n in range(600)
+    ]
+    early = (600, 1, first_id + 1, datetime(2020, 1, 1), 5, 0, 0, AS_OF)
+    for batch in (orders[:300], orders[300:], [*orders, early]):
+        deliver(inbox, FEED, batch)
+        alerts = LapseWatcher(Store(spark, out), AS_OF).run(inbox)
+    everything = make_source(tmp_path / "all", customer_tx_feed=[*orders, early])
+    assert_matches_sql(alerts, everything, streams_sql.STREAM_LAPSE_ALERTS)
+    rewritten = spark.read.parquet(Store(spark, out).folders()["alerts"][-1])
+    assert_same_rows(rewritten.select("company_id", "customer_id").distinct(), [early[1:3]])
+    assert spark.read.format("statestore").load(f"{out}/checkpoints/alerts").count() == 3
+
+
 def test_a_watching_job_picks_up_files_until_it_is_stopped(spark, inbox, out):
     def deliver_then_stop() -> None:
         deliver(inbox, FEED, [order(1, "2025-01-01")])
