@@ -1,10 +1,12 @@
 """Audits of the two roll-up tables."""
 
+import math
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,31 @@ from churn_spark.domain import CUSTOMER_KEY, MEASURES, WEEK_KEY
 from churn_spark.functions.dates import timestamp, week_end
 from churn_spark.operators.rollups import current_summary
 
+# This many groups take about 300 MB of a task's memory.
+_GROUPS_PER_TASK = 1_000_000
+
 
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def _summed(rows: DataFrame, by: list[str], n_tasks: int) -> DataFrame:
+    """The sums of the other columns, where there may be nearly as many groups as rows.
+
+    A plain aggregation would hold every group of an input split in memory before the shuffle. Here only each
+    Arrow batch is combined first, which is enough to keep one very large group from flooding a task.
+    """
+    counts = [name for name in rows.columns if name not in by]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by(by, use_threads=False).aggregate([(name, "sum") for name in counts])
+            yield from sums.rename_columns([*by, *counts]).to_batches()
+
+    combined = rows.mapInArrow(combine, rows.select(*by, *counts).schema.toNullable())
+    return combined.repartition(n_tasks, *by).groupBy(*by).agg(*[F.sum(name).alias(name) for name in counts])
+
+
 def _audit(rows: DataFrame, key: list[str], figures: Sequence[str], future: Column, bad_dates: Column) -> DataFrame:
     """Fault counts per company, rolled up from distinct rows over keys so that each step shrinks the data."""
     faults = {
@@ -25,14 +47,21 @@ def _audit(rows: DataFrame, key: list[str], figures: Sequence[str], future: Colu
         "n_future": future,
         "n_bad_dates": bad_dates,
     }
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
-    keys = distinct_rows.groupBy(*key).agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.col("n") - 1).alias("n_copies"),
-        (F.count("*") - 1).alias("n_extra_keys"),
-        *[F.sum(F.when(fault, F.col("n")).otherwise(0)).alias(name) for name, fault in faults.items()],
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / _GROUPS_PER_TASK))
+    one = F.lit(1).cast("long")
+    distinct_rows = _summed(rows.withColumn("n_rows", one), rows.columns, n_tasks).select(
+        *key,
+        "n_rows",
+        one.alias("n_distinct"),
+        *[F.when(fault, F.col("n_rows")).otherwise(0).alias(name) for name, fault in faults.items()],
+    )
+    keys = _summed(distinct_rows, key, n_tasks)
+    return keys.groupBy("company_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.col("n_rows") - F.col("n_distinct")).alias("n_copies"),
+        F.sum(F.col("n_distinct") - 1).alias("n_extra_keys"),
+        *[F.sum(name).alias(name) for name in faults],
     )
-    return keys.groupBy("company_id").agg(*[F.sum(name).alias(name) for name in keys.columns[len(key) :]])
 
 
 def audit_summary(summary: DataFrame, as_of: datetime) -> DataFrame:
