@@ -44,9 +44,9 @@ _CONTEXT_FIELDS = {"key": np.uint64, "count": COUNT, "ones": COUNT, "twos": COUN
 _SUMMED = ("count", "ones", "twos", "more")
 _FILE_COLUMNS = "bucket long, file string, summary array<long>"
 _WIDTHS = {"words": 2, "grams": 1, "contexts": 4}
-# N-grams are counted a share at a time, which divides the shuffle space needed at once.
+# N-grams are counted a share at a time, which divides the shuffle space needed at once. That space is
+# several times the text at any size, so only a corpus of fewer shards takes fewer passes.
 _MAX_PASSES = 5
-_SHARDS_PER_PASS = 40
 
 
 @dataclass
@@ -243,7 +243,7 @@ def count_ngrams(texts: DataFrame, order: int, folder: str, shard_records: int =
     counts = NgramCounts(folder, order, word_shards=math.ceil(text_bytes / (100 * shard_records)))
     _count_words(counts, texts)
     all_shards = max(1, math.ceil(counts.tokens / shard_records))
-    counts.passes = min(_MAX_PASSES, math.ceil(all_shards / _SHARDS_PER_PASS))
+    counts.passes = min(_MAX_PASSES, all_shards)
     counts.shards = math.ceil(all_shards / counts.passes)
     longest, bigrams = TableOfShares(_longest_grams(counts, texts), "ngrams"), []
     for share in range(counts.passes):

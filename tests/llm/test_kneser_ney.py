@@ -55,6 +55,15 @@ def test_scores_equal_the_textbook_models(spark, out, order, shard_records):
     assert sum(plain.probability(("w1",) * (order - 1), word) for word in [*plain.followers[()], "?"]) == pytest.approx(1)
 
 
+def test_a_corpus_of_few_shards_is_also_counted_a_share_at_a_time(spark):
+    texts = [" ".join(prose(seed, 49, 300)) for seed in range(40)]
+    documents = texts_frame(spark, enumerate(texts))
+    model = train_language_model(documents, shard_records=1000)
+    assert (model.tokens, model.passes, model.shards) == (2000, 2, 1)
+    scores = [row.score for row in with_perplexity(documents, model).collect()]
+    assert scores == pytest.approx(list(map(PlainModel(texts, 3).score, texts)), rel=1e-9)
+
+
 def test_discounts_by_hand():
     assert discounts([8, 4, 2, 1]).tolist() == [0, 0.5, 1.25, 2]
     assert discounts([8, 0, 2, 1]).tolist() == [0, 0.5, 1, 1.5]
