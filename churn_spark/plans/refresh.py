@@ -22,10 +22,14 @@ _NEW_ORDERS, _RUN_COUNTS = "new_orders", "run_counts"
 
 def _take_in(store: Store, load: DataFrame, as_of: datetime) -> None:
     with store.commit() as commit:
+        ids = None
         for rollup in (WEEKLY_ROLLUP, SUMMARY_ROLLUP):
-            orders = rollup.add(store, commit, load) if rollup.table in store else rollup.start(commit, load)
-        counted = orders.where(is_attributable()).groupBy(F.lit(as_of.date()).alias("run_date"), "company_id")
-        commit.append(_NEW_ORDERS, counted.agg(F.count("*").alias("new_orders")))
+            if rollup.table in store:
+                added = rollup.as_rows(rollup.add(store, commit, load).where(is_attributable()))
+            else:
+                added, ids = rollup.start(commit, load, ids=ids)
+        counted = added.groupBy(F.lit(as_of.date()).alias("run_date"), "company_id")
+        commit.append(_NEW_ORDERS, counted.agg(F.sum("order_count").alias("new_orders")))
 
 
 def _company_counts(new_orders: DataFrame, customers: DataFrame, weeks: DataFrame, report: DataFrame) -> DataFrame:

@@ -38,20 +38,27 @@ class Rollup:
     def _loads(self) -> str:
         return f"{self.table}_loads"
 
-    def start(self, commit: Commit, feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-        """Replace the table by the feed's totals, added to any ``existing`` rows. Returns the orders counted."""
+    def start(
+        self, commit: Commit, feed: DataFrame, existing: DataFrame | None = None, ids: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Replace the table by the feed's totals, added to any ``existing`` rows. Returns it and its ids, as stored.
+
+        If another table of the commit has started from this feed, pass its ``ids``: they and the quarantine
+        then need not be found again.
+        """
         orders = rollups.countable_orders(feed)
         increments = self.as_rows(orders)
         existing = increments.limit(0) if existing is None else existing
         rows = rollups.combine_rows(existing, increments, self.key, self.totals())
         outputs = [
             (self.table, rows.withColumn("load_no", F.lit(1)), self.partition_by),
-            (self._seen, feed.select("tx_id").distinct()),
-            (QUARANTINED_ORDERS, rollups.distinct_orders(rollups.unattributable_orders(feed))),
+            (self._seen, feed.select("tx_id").distinct() if ids is None else ids),
         ]
-        in_parallel(feed.sparkSession, lambda output: commit.replace(*output), outputs)
+        if ids is None:
+            outputs.append((QUARANTINED_ORDERS, rollups.distinct_orders(rollups.unattributable_orders(feed))))
+        table, ids, *_ = in_parallel(feed.sparkSession, lambda output: commit.replace(*output), outputs)
         commit.notes[self._loads] = 1
-        return orders
+        return table, ids
 
     def add(self, store: Store, commit: Commit, feed: DataFrame) -> DataFrame:
         """Add the orders that the table has not seen, writing only the rows they touch. Returns those orders."""

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+from churn_spark.operators import rollups
 from churn_spark.plans.refresh import scheduled_refresh
 from churn_spark.plans.rollups import QUARANTINED_ORDERS
 from churn_spark.sources.store import Store
@@ -41,3 +42,14 @@ def test_overlapping_stopped_and_repeated_runs_count_each_order_once(spark, smal
         row for path in Path(out, "report").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())
     ]
     assert [(row["customer_id"], row["last12weeks_order_total"]) for row in reported] == [("2", "10.0")]
+
+
+def test_the_first_run_finds_the_quarantine_once_and_gives_both_tables_the_ids(spark, small, tmp_path, out, monkeypatch):
+    searches, search = [], rollups.unattributable_orders
+    monkeypatch.setattr(rollups, "unattributable_orders", lambda feed: searches.append(feed) or search(feed))
+    orders = [order(1, 1, 1, "2025-08-04", 9), order(2, 1, 1, "2025-08-12", 9), order(3, 1, None, "2025-08-12", 9)]
+    load = make_source(tmp_path / "load", customer_tx_feed=orders * 2)
+    assert scheduled_refresh(spark, load, as_of=AS_OF, model_dir=small, output_dir=out).first().new_orders == 2
+    for table in ("customer_tx_weekly", "customer_tx_summary"):
+        assert_same_rows(Store(spark, out).read(f"{table}_order_ids"), [(1,), (2,), (3,)])
+    assert len(searches) == 1
