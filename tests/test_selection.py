@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from churn_spark.domain import FORWARD_LABEL, LABEL, PROBABILITY, WEEKLY, NotEnoughData
-from churn_spark.models import calibration
+from churn_spark.models import calibration, fitting
 from churn_spark.models.fitting import fit_forest, forecast_shape
 from churn_spark.models.scoring import score
 from churn_spark.models.segments import with_segments
@@ -26,6 +26,15 @@ def test_cross_validation_deals_even_folds_and_finds_the_rule(spark, medium):
     assert folds.mean_auc[0] >= 0.99
 
 
+def test_a_folds_rows_are_prepared_once_for_all_depths(spark, small, monkeypatch):
+    prepared, prepare = [], fitting._examples
+    monkeypatch.setattr(fitting, "_examples", lambda *arguments: prepared.append(arguments) or prepare(*arguments))
+    monkeypatch.setattr(selection, "CANDIDATE_DEPTHS", (1, 2))
+    results = selection.tune_forest(spark, small).where("roc_auc IS NOT NULL")
+    assert_same_rows(results.select("max_depth", "fold"), [(depth, fold) for depth in (1, 2) for fold in range(5)])
+    assert len(prepared) == 5
+
+
 def test_cross_validation_needs_a_row_of_each_class_in_every_fold(spark, tmp_path):
     summary = [(1, n, "2025-01-01", "2025-02-01" if n < 4 else "2025-08-20", 50, 500) for n in range(20)]
     with pytest.raises(NotEnoughData, match="at least 5"):
