@@ -12,7 +12,7 @@ from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churn_spark.llm.tables import Table, column, one_row_per_id
@@ -122,12 +122,11 @@ def _offers(groups: DataFrame, dimensions: int, count: int) -> DataFrame:
 
 
 def _best_edges(offers: DataFrame, degree: int) -> tuple[Table, int]:
-    """Each node's best offers, and how many of them are new, which is counted while they are written."""
+    """Each node's best offers, and how many of them are new."""
     distinct = offers.repartition("node").groupBy("node", "other")
     merged = distinct.agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
-    written = Observation()
-    best = best_per(merged, "node", "other", degree).observe(written, F.count_if("is_new").alias("new"))
-    return Table(best, "edges"), written.get["new"]
+    edges = Table(best_per(merged, "node", "other", degree), "edges")
+    return edges, edges.rows.where("is_new").count()
 
 
 def build_neighbour_graph(

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churn_spark.llm.neighbour_graph import (
@@ -67,10 +67,9 @@ def _search(adjacency: DataFrame, probes: DataFrame, starts: DataFrame, width: i
         merged = distinct.agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
         floor = F.coalesce(F.max(F.when(F.col("rank") == width, F.col("score"))).over(beam), no_floor)
         best = best_per(merged, "probe", "node", width).withColumn("floor", floor).join(probes, "probe")
-        written = Observation()
         best = best.withColumn("code", F.when(F.col("is_new"), F.col("code")))
-        beams = Checkpoint(best.observe(written, F.count_if("is_new").alias("unvisited")))
-        if not written.get["unvisited"]:
+        beams = Checkpoint(best, marked="is_new")
+        if not beams.n_marked:
             return beams.rows.select("probe", "node", "score", "rank")
         visits = beams.rows.where("is_new").select("probe", "node", "code", "floor")
 
